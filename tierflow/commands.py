@@ -1,0 +1,191 @@
+"""The jobs of the command line. A function's parameters are its options, and a returned frame is shown."""
+
+import logging
+from collections.abc import Sequence
+from datetime import datetime, timezone
+from typing import Literal
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tierflow.catalog import QUERIES
+from tierflow.errors import VerificationError
+from tierflow.plans.audit.publishing import publish_audit
+from tierflow.plans.bronze.inspection import inspect_bronze
+from tierflow.plans.gold.publishing import CORE_TABLES, GOLD_TABLES, publish_gold
+from tierflow.plans.gold.refresh import refresh_daily_revenue, refresh_status_fulfillment
+from tierflow.plans.lakehouse import STAGES, Lakehouse
+from tierflow.plans.landing.checks import validate_files
+from tierflow.plans.landing.loading import load_export, load_export_text
+from tierflow.plans.landing.splitting import split_by_day
+from tierflow.plans.silver.merging import merge_lines
+from tierflow.plans.silver.quarantine import quarantine_rows
+from tierflow.plans.silver.rebuild import SILVER_LAYOUT, rebuild_silver
+from tierflow.plans.silver.versions import diff_versions
+from tierflow.schema import ARRIVAL_ORDER, EXPORT_ORDER
+from tierflow.sources.landing import read_lines
+from tierflow.sources.tables import Layout, VersionedTable, publish, read_table
+from tierflow.sources.workspace import materialize_measured
+from tierflow.streaming import dedup, monitoring, tiers
+from tierflow.streaming.ingest import SOURCE_SYSTEM, ingest_files
+from tierflow.streaming.replay import replay_by_day
+
+log = logging.getLogger(__name__)
+
+LINE_ORDERS = {"last-ingested": ARRIVAL_ORDER, "last-exported": EXPORT_ORDER}
+
+
+def run(
+    spark: SparkSession,
+    root: str,
+    landing: str | None = None,
+    stages: Sequence[Literal[*STAGES]] = STAGES,
+    keep: Literal[*LINE_ORDERS] = "last-ingested",
+) -> None:
+    """Run all stages, or some, from landed files to Gold under one storage root."""
+    Lakehouse(spark, root, landing, LINE_ORDERS[keep]).run(stages)
+
+
+def ingest(
+    spark: SparkSession,
+    landing: str,
+    bronze: str,
+    checkpoint: str,
+    source_system: str = SOURCE_SYSTEM,
+    batch_bytes: int | None = None,
+    every: str | None = None,
+) -> None:
+    """Append the new CSV files of a landing folder to Bronze."""
+    ingest_files(spark, landing, bronze, checkpoint, source_system, batch_bytes, every)
+
+
+def rebuild(
+    spark: SparkSession,
+    bronze: str,
+    silver: str,
+    partition_by: Sequence[str] = SILVER_LAYOUT.partition_by,
+    keep: Literal[*LINE_ORDERS] = "last-ingested",
+) -> None:
+    """Overwrite Silver with the cleaned, latest row of each order line in Bronze."""
+    rebuild_silver(spark, bronze, silver, LINE_ORDERS[keep], Layout(partition_by, SILVER_LAYOUT.cluster_by))
+
+
+def aggregate(
+    spark: SparkSession, silver: str, gold: str, tables: Sequence[Literal[*GOLD_TABLES]] = CORE_TABLES
+) -> None:
+    """Overwrite Gold tables from Silver, verify them and log their first rows."""
+    publish_gold(spark, silver, gold, tables)
+
+
+def inspect(spark: SparkSession, bronze: str) -> DataFrame:
+    """Show Bronze's size, schema and newest rows."""
+    return inspect_bronze(spark, bronze)
+
+
+def audit(spark: SparkSession, export: str, reports: str) -> DataFrame:
+    """Store the quality and distribution reports of a CSV export and show their headline figures."""
+    table = publish(load_export(spark, export).drop("source_file"), f"{reports}/export")
+    return publish_audit(table, reports)
+
+
+def split(spark: SparkSession, export: str, output: str) -> DataFrame:
+    """Split a CSV export into daily file sets that can be ingested."""
+    daily = split_by_day(load_export_text(spark, export).drop("source_file"), output)
+    print(f"landing folder: {daily.folder}")
+    return daily.days
+
+
+def validate(spark: SparkSession, landing: str) -> DataFrame:
+    """Check the headers and record widths of landed files; fail if any file is unsafe to ingest."""
+    files = validate_files(read_lines(spark, landing))
+    files, found = materialize_measured(files, rejected=F.count_if(~F.col("accepted")))
+    if found["rejected"]:
+        files.where(~F.col("accepted")).show(truncate=False)
+        raise VerificationError(f"{found['rejected']} files in {landing} do not have the export's layout")
+    return files
+
+
+def replay(spark: SparkSession, archive: str, root: str) -> DataFrame:
+    """Backfill a new storage root from a table of archived file lines, one landing day per batch."""
+    target = Lakehouse(spark, root)
+    lines = read_table(spark, archive)
+    return replay_by_day(lines, target.landing, target.bronze, target.checkpoint, f"{root}/replay_log")
+
+
+def screen(spark: SparkSession, bronze: str, accepted: str, quarantine: str) -> None:
+    """Store Bronze's well-formed and malformed rows in two tables."""
+    quarantine_rows(read_table(spark, bronze), accepted, quarantine)
+
+
+def merge(spark: SparkSession, silver: str, updates: str) -> None:
+    """Merge a table of clean updates into Silver."""
+    merge_lines(VersionedTable(spark, silver), read_table(spark, updates))
+
+
+def refresh(spark: SparkSession, silver: str, gold: str) -> None:
+    """Bring the daily and the status table up to date with the changes in Silver."""
+    lines = VersionedTable(spark, silver)
+    refresh_daily_revenue(lines, VersionedTable(spark, f"{gold}/daily_revenue"))
+    refresh_status_fulfillment(lines, VersionedTable(spark, f"{gold}/status_fulfillment"))
+
+
+def follow(
+    spark: SparkSession,
+    bronze: str,
+    table: str,
+    checkpoint: str,
+    job: Literal["silver", "new-lines", "monitor", "alerts"],
+    every: str | None = None,
+) -> None:
+    """Keep a table current from the rows appended to Bronze."""
+    rows, target = spark.readStream.schema(read_table(spark, bronze).schema).parquet(bronze), VersionedTable(spark, table)
+    if job == "alerts":
+        monitoring.alert_unshipped(rows, VersionedTable(spark, f"{target.path}_waiting"), target, checkpoint, every=every)
+    else:
+        jobs = {"silver": tiers.maintain_silver, "new-lines": dedup.append_new_lines, "monitor": monitoring.monitor_ingestion}
+        jobs[job](rows, target, checkpoint, every)
+
+
+def show(spark: SparkSession, table: str, version: int | None = None, at: datetime | None = None) -> DataFrame:
+    """Show a stored table as it is now, in a numbered version, or at an ISO time (UTC unless it names a zone)."""
+    if at is None and version is None:
+        return read_table(spark, table)
+    stored = VersionedTable(spark, table)
+    if version is not None:
+        return stored.read(version)
+    return stored.scan(stored.version_at(at.replace(tzinfo=at.tzinfo or timezone.utc)))
+
+
+def history(spark: SparkSession, table: str) -> DataFrame:
+    """List the versions of a stored table."""
+    return VersionedTable(spark, table).history()
+
+
+def diff(spark: SparkSession, silver: str, old: int, new: int) -> DataFrame:
+    """List the order lines that differ between two versions of Silver."""
+    return diff_versions(VersionedTable(spark, silver), old, new)
+
+
+def restore(spark: SparkSession, table: str, version: int) -> None:
+    """Make an earlier version of a stored table the current one."""
+    VersionedTable(spark, table).restore(version)
+
+
+def check_storage(spark: SparkSession, root: str) -> None:
+    """Write a probe table from several tasks and read it back, to test a storage root and its credentials."""
+    publish(spark.range(spark.sparkContext.defaultParallelism), f"{root}/storage_check")
+    log.info("%s can be written and read with Spark %s", root, spark.version)
+
+
+def query(spark: SparkSession, name: Literal[*QUERIES], data_dir: str, output: str | None = None) -> DataFrame:
+    """Run a ready-made query on a data folder, and store its result if an output table is given."""
+    result = QUERIES[name](spark, data_dir)
+    return publish(result, output) if output else result
+
+
+COMMANDS = (
+    *(run, ingest, rebuild, aggregate, inspect),
+    *(audit, split, validate, replay, screen),
+    *(merge, refresh, follow),
+    *(show, history, diff, restore, check_storage, query),
+)
