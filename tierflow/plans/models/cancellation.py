@@ -32,8 +32,8 @@ class Quality:
     mean_squared_error: float | None
 
 
-def train_model(history: DataFrame) -> LogisticRegressionModel:
-    """Fit a logistic regression to past lines.
+def train_model(history: DataFrame, model_path: str) -> LogisticRegressionModel:
+    """Fit a logistic regression to past lines, store it in a new folder and return it as read back.
 
     Lines that agree in all predictors and in their outcome become one weighted row, so the lines are read once
     and the iterations run on a table that stops growing.
@@ -52,7 +52,9 @@ def train_model(history: DataFrame) -> LogisticRegressionModel:
     cells, total = materialize_measured(cells, weight=F.sum("weight"))
     penalty = 1 / (_PRIOR_VARIANCE * total["weight"])
     regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-5)
-    return regression.fit(_with_features(cells))
+    regression.fit(_with_features(cells)).save(model_path)
+    # A freshly fitted model refers to the session, which cannot be sent to tasks once it has observed metrics.
+    return LogisticRegressionModel.load(model_path)
 
 
 def score_lines(model: LogisticRegressionModel, lines: DataFrame) -> DataFrame:
@@ -105,8 +107,7 @@ def assess_cancellation_risk(lines: DataFrame, train_before: date, model_path: s
     """Train on the earlier lines, store the model in a new folder, score all others and log the quality."""
     is_history = (F.col("date") < train_before) & F.isnotnull("date")
     history = lines.where(is_history)
-    model = train_model(history)
-    model.save(model_path)
+    model = train_model(history, model_path)
 
     scored = score_lines(model, lines.where(~is_history)).withColumn("is_cancelled", is_cancelled())
     quality = measure_quality(with_baseline(history, scored), ["cancel_probability", "baseline_probability"])

@@ -42,7 +42,7 @@ def merge_lines(silver: VersionedTable, updates: DataFrame, order: Sequence[str]
             keys = keys.union(stored.groupBy(*LINE_KEY).count().where(F.col("count") > 1).drop("count"))
         keys = broadcast_if_small(*materialize_counted(keys))
         files = silver.files_of(join_on_keys(stored, keys, LINE_KEY, "left_semi"))
-        winners = merged_lines(silver.scan(base, files), updates, order)
+        winners = merged_lines(silver.scan(base.only(files)), updates, order)
         return silver.replace_files(base, files, winners, "merge", {UNIQUE_LINES: True})
 
     return _on_latest_version(silver, attempt)
@@ -53,7 +53,7 @@ def delete_lines(silver: VersionedTable, condition: Column) -> Version:
 
     def attempt(base: Version) -> Version:
         files = silver.files_of(silver.scan_with_file(base).where(condition))
-        kept = silver.scan(base, files).where(~condition.eqNullSafe(True))
+        kept = silver.scan(base.only(files)).where(~condition.eqNullSafe(True))
         return silver.replace_files(base, files, kept, "delete")
 
     return _on_latest_version(silver, attempt)

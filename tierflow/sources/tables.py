@@ -13,6 +13,7 @@ from collections.abc import Collection, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
+from itertools import accumulate
 from typing import Any
 from urllib.parse import unquote
 
@@ -28,6 +29,7 @@ log = logging.getLogger(__name__)
 
 FILE_COLUMN = "_file"
 _VERSIONS = "_versions"
+_GLOB_CHARACTER = re.compile(r"[{}\[\]*?\\]")
 
 
 @dataclass(frozen=True)
@@ -48,8 +50,8 @@ class Layout:
 class Version:
     """One state of a table.
 
-    `files` maps each file to its number of rows, and `folder` holds those that this version added. `notes` are
-    kept for the job that maintains the table.
+    `files` maps each file to its number of rows, and `folder` holds those that this version added. The
+    `mixed_folders` also hold files that have been replaced. `notes` belong to the job that maintains the table.
     """
 
     operation: str
@@ -58,6 +60,7 @@ class Version:
     files: Mapping[str, int]
     notes: Mapping[str, Any]
     folder: str | None = None
+    mixed_folders: Sequence[str] = ()
     number: int | None = None
     committed_at: datetime | None = None
 
@@ -66,6 +69,21 @@ class Version:
         """The rows of the whole table."""
         return sum(self.files.values())
 
+    def without(self, files: Collection[str]) -> "Version":
+        """This version less some of its files."""
+        kept = {name: self.files[name] for name in sorted(self.files.keys() - set(files))}
+        mixed = (set(self.mixed_folders) | _folders_of(files)) & _folders_of(kept)
+        return replace(self, files=kept, mixed_folders=sorted(mixed))
+
+    def only(self, files: Collection[str]) -> "Version":
+        """This version reduced to some of its files."""
+        return self.without(self.files.keys() - set(files))
+
+    def paths(self) -> list[str]:
+        """The fewest folders and files that cover exactly this version. Listing beats looking up each file."""
+        mixed = set(self.mixed_folders)
+        return sorted({next(path for path in _path_to(name) if path not in mixed) for name in self.files})
+
     def require_schema(self, rows: DataFrame) -> None:
         """Refuse rows whose column names or types differ from the table's. Their order is free."""
         expected, given = ({(f.name, f.dataType.simpleString()) for f in s} for s in (self.schema, rows.schema))
@@ -94,6 +112,7 @@ class Version:
             files=record["files"],
             notes=record["notes"],
             folder=record["folder"],
+            mixed_folders=record["mixed_folders"],
             number=record["number"],
             committed_at=datetime.fromisoformat(record["committed_at"]),
         )
@@ -136,21 +155,17 @@ class VersionedTable:
         """The rows of a version, by default the latest. Later commits do not change the returned frame."""
         return self.scan(self.version(number))
 
-    def scan(self, version: Version, files: Collection[str] | None = None) -> DataFrame:
-        """The rows in some files of a version, by default in all."""
-        return self.scan_with_file(version, files).drop(FILE_COLUMN)
+    def scan(self, version: Version) -> DataFrame:
+        """The rows in a version's files."""
+        return self.scan_with_file(version).drop(FILE_COLUMN)
 
-    def scan_with_file(self, version: Version, files: Collection[str] | None = None) -> DataFrame:
+    def scan_with_file(self, version: Version) -> DataFrame:
         """`scan`, with each row's file in FILE_COLUMN for `files_of`."""
-        names = version.files if files is None else files
-        return self._load(version, [re.sub(r"([{}\[\]*?\\])", r"\\\1", name) for name in names])
+        return self._load(version, [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in version.paths()])
 
     def changes(self, old: Version, new: Version) -> tuple[DataFrame, DataFrame]:
         """The rows of the files that only `old` has, and of those that only `new` has."""
-        return (
-            self.scan(old, sorted(old.files.keys() - new.files.keys())),
-            self.scan(new, sorted(new.files.keys() - old.files.keys())),
-        )
+        return self.scan(old.only(old.files.keys() - new.files)), self.scan(new.only(new.files.keys() - old.files))
 
     @staticmethod
     def files_of(rows: DataFrame) -> dict[str, int]:
@@ -185,8 +200,7 @@ class VersionedTable:
         Raises CommitConflictError if `base` is no longer the latest version.
         """
         base.require_schema(rows)
-        kept = {name: base.files[name] for name in sorted(base.files.keys() - set(files))}
-        draft = replace(base, operation=operation, files=kept, notes={**base.notes, **(notes or {})})
+        draft = replace(base.without(files), operation=operation, notes={**base.notes, **(notes or {})})
         return self._commit(self._write(rows.select(*base.schema.names), draft), base.number + 1)
 
     def restore(self, number: int) -> Version:
@@ -253,3 +267,12 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     if Folder(spark, path).is_empty("_spark_metadata"):
         return spark.read.load([], "parquet", BRONZE_SCHEMA)
     return read_table(spark, path)
+
+
+def _path_to(file: str) -> list[str]:
+    """'a/b/c' gives 'a', 'a/b' and 'a/b/c'."""
+    return list(accumulate(file.split("/"), "{}/{}".format))
+
+
+def _folders_of(files: Collection[str]) -> set[str]:
+    return {folder for file in files for folder in _path_to(file)[:-1]}
