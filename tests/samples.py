@@ -3,7 +3,7 @@
 import csv
 import io
 import random
-from datetime import date, datetime, timedelta, timezone
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -37,7 +37,7 @@ HEADER_LINE = ",".join(EXPORT_HEADER)
 
 def hour(hours: float) -> datetime:
     """An instant counted from the start of February 2024."""
-    return datetime(2024, 2, 1, tzinfo=timezone.utc) + timedelta(hours=hours)
+    return datetime(2024, 2, 1, tzinfo=UTC) + timedelta(hours=hours)
 
 
 def raw_row(index: int, order_id: str | None = "A", **values) -> dict:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.operators.joins import attach_group_figures, broadcast_if_small
-from tierflow.sources.workspace import materialize, materialize_counted
+from tierflow.sources.workspace import materialize, measure
 
 # Baskets above this size take the costlier route that does not depend on their size. No result depends on it.
 BULK_BASKET_ITEMS = 100
@@ -23,12 +23,12 @@ def repeated_pairs(items: DataFrame, bulk_items: int = BULK_BASKET_ITEMS) -> Dat
     no candidates at all, and a second giant only pairs that belong in the result.
     """
     sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-    bulk_sizes, bulk_count = materialize_counted(sizes.where(F.col("size") > bulk_items))
-    if not bulk_count:
+    bulk_sizes = measure(sizes.where(F.col("size") > bulk_items))
+    if not bulk_sizes.row_count:
         return _count(_pairs(items, items, ["basket"])).where(F.col("baskets") >= 2)
 
-    ordinary = items.join(broadcast_if_small(bulk_sizes, bulk_count), "basket", "left_anti")
-    bulk = materialize(attach_group_figures(items, bulk_sizes, ["basket"], "size"))
+    ordinary = items.join(broadcast_if_small(bulk_sizes), "basket", "left_anti")
+    bulk = materialize(attach_group_figures(items, bulk_sizes.rows, ["basket"], "size"))
     anchors = materialize(bulk.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("anchor")))
     unanchored = bulk.drop("size").join(anchors.select("item", "anchor.basket"), ["basket", "item"], "left_anti")
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierflow.sources.workspace import materialize_measured
+from tierflow.sources.workspace import measure
 
 
 def fill_calendar(daily: DataFrame, day: str, by: Sequence[str] = ()) -> DataFrame:
@@ -14,12 +14,12 @@ def fill_calendar(daily: DataFrame, day: str, by: Sequence[str] = ()) -> DataFra
     `daily` has one row per group and non-null day; its other columns are numbers and become 0 on added
     days. Each row fills the gap that follows it, so no calendar has to be joined.
     """
-    daily, span = materialize_measured(daily, first=F.min(day), last=F.max(day))
-    first, last = (F.lit(span[end]).cast("date") for end in ("first", "last"))
+    known = measure(daily, first=F.min(day), last=F.max(day))
+    first, last = (F.lit(known.figures[end]).cast("date") for end in ("first", "last"))
     by_day = Window.partitionBy(*by).orderBy(day)
     start = F.when(F.row_number().over(by_day) == 1, first).otherwise(F.col(day))
     end = F.coalesce(F.date_sub(F.lead(day).over(by_day), 1), last)
-    filled = daily.withColumn("_days", F.sequence(start, end)).withColumn("_day", F.explode("_days"))
+    filled = known.rows.withColumn("_days", F.sequence(start, end)).withColumn("_day", F.explode("_days"))
 
     figures = [name for name in daily.columns if name not in (*by, day)]
     is_own_day = F.col("_day") == F.col(day)

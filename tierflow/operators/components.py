@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.operators.joins import broadcast_if_small
-from tierflow.sources.workspace import materialize_counted
+from tierflow.sources.workspace import Measured, materialize_as_table, measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,34 +14,40 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes on average. So chains of any length need only logarithmically many passes, each on a smaller
     graph than the one before. Nodes linked only to themselves are left out.
 
-    Both sides of every join are checkpoints. Beyond the broadcast limit both are therefore shuffled afresh,
-    which is the shape in which adaptive execution splits the partition of a hub.
+    Beyond the broadcast limit both sides of every join are shuffled afresh, which is the shape in which
+    adaptive execution splits the partition of a hub.
     """
-    edges, edge_count = _simplified(edges)
+    graph = _simplified(edges)
     merges = []
-    while edge_count:
-        targets = broadcast_if_small(*materialize_counted(_merge_targets(edges, seed=len(merges))))
+    while graph.row_count:
+        targets = measure(_merge_targets(graph.rows, step=len(merges)))
         merges.append(targets)
-        edges, edge_count = _simplified(_follow(_follow(edges, "a", targets), "b", targets))
+        graph = _simplified(_follow(_follow(graph.rows, "a", targets), "b", targets))
 
     if not merges:
-        return edges.toDF("node", "component")
-    labels = merges[0].toDF("node", "component")
+        return graph.rows.toDF("node", "component")
+    labels = merges[0].rows.toDF("node", "component")
     for targets in merges[1:]:
         labels = _follow(labels, "component", targets)
     return labels
 
 
-def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
+def _simplified(edges: DataFrame) -> Measured:
+    """The graph without loops and repeated edges."""
     proper = edges.where(F.col("a") != F.col("b"))
-    return materialize_counted(proper.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct())
+    distinct = proper.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct()
+    return measure(distinct, materialize_as_table)
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the smallest hash among itself and its neighbours."""
+def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
+    """For each node, the one with the smallest ticket among itself and its neighbours.
+
+    The first step goes by the nodes' own order, so that a star around its smallest node collapses at once.
+    """
 
     def ticket(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("node"))
+        draw = F.xxhash64(F.lit(step), node) if step else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(node).alias("node"))
 
     ends = edges.select(
         F.explode(F.array("a", "b")).alias("_source"), F.least(ticket("a"), ticket("b")).alias("_ticket")
@@ -49,6 +55,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("_source").agg(F.min("_ticket")["node"].alias("_target"))
 
 
-def _follow(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:
-    joined = rows.join(targets, F.col(column) == F.col("_source"), "left")
+def _follow(rows: DataFrame, column: str, targets: Measured) -> DataFrame:
+    """Replace the nodes in a column by those they were merged into."""
+    joined = rows.join(broadcast_if_small(targets), F.col(column) == F.col("_source"), "left")
     return joined.withColumn(column, F.coalesce("_target", column)).drop("_source", "_target")

@@ -1,4 +1,4 @@
-"""Choosing one row per key, and telling copies of a row from different rows."""
+"""Choosing the first rows of each key."""
 
 from collections.abc import Sequence
 
@@ -24,12 +24,3 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row with the smallest `order` values of each key."""
     return top_per_key(rows, keys, [F.asc(name) for name in order], 1).drop("position")
-
-
-def fingerprint(columns: Sequence[str]) -> Column:
-    """A 64-bit digest that stands in for wide columns in a shuffle.
-
-    Use it beside a record's identifying columns, so that it only has to tell a handful of rows apart.
-    The null flags are there because the hash function skips nulls.
-    """
-    return F.xxhash64(*columns, *[F.isnull(name) for name in columns])

@@ -1,14 +1,17 @@
-"""Joins on keys that may be null or hot."""
+"""Joins on keys that may be null or hot. This is the only module that asks Spark for a broadcast."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.sources.workspace import materialize_measured
+from tierflow.sources.workspace import Measured, measure
 
-# The most rows of a narrow lookup table that are ever sent to every executor.
-MAX_BROADCAST_ROWS = 200_000
+# The largest table that is ever sent to every executor.
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+# A group is hot above this share of all rows, so there are always fewer than 100,000 hot groups.
+HOT_SHARE = 1 / 100_000
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -18,22 +21,26 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark a counted table for broadcast if it is small enough; otherwise leave it to a shuffle join."""
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+def is_small(table: Measured) -> bool:
+    """Whether a table may be broadcast."""
+    return table.byte_count <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: Measured) -> DataFrame:
+    """A table's rows, marked for broadcast if they are small enough and otherwise left to a shuffle join."""
+    return F.broadcast(table.rows) if is_small(table) else table.rows
 
 
 def attach_group_figures(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """Join rows to figures about their own group, without gathering any group in one task.
 
-    `groups` has one row per key, with the group's number of rows in `size`; rows of other keys are left
-    out. A small table is broadcast whole. Of a large one, only the groups above a 1/MAX_BROADCAST_ROWS share
-    of all rows are broadcast, of which there cannot be more than that limit. Their rows are never
-    shuffled, and what remains for the shuffle join has no hot key.
+    `groups` has one row per key, with the group's number of rows in `size`; rows of other keys are left out.
+    A small table is broadcast whole. Of a large one only the hot groups are: their rows are never shuffled,
+    and what remains for the shuffle join has no hot key.
     """
-    groups, totals = materialize_measured(groups, groups=F.count("*"), rows=F.sum(size))
-    if totals["groups"] <= MAX_BROADCAST_ROWS:
-        return join_on_keys(rows, F.broadcast(groups), keys)
-    hot = F.broadcast(groups.where(F.col(size) > totals["rows"] / MAX_BROADCAST_ROWS))
+    table = measure(groups, members=F.sum(size))
+    if is_small(table):
+        return join_on_keys(rows, F.broadcast(table.rows), keys)
+    hot = broadcast_if_small(measure(table.rows.where(F.col(size) > max(1, table.figures["members"] * HOT_SHARE))))
     other_rows = join_on_keys(rows, hot, keys, "left_anti")
-    return join_on_keys(rows, hot, keys).unionByName(join_on_keys(other_rows, groups, keys))
+    return join_on_keys(rows, hot, keys).unionByName(join_on_keys(other_rows, table.rows, keys))

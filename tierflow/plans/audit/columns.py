@@ -53,17 +53,31 @@ def missing_by(rows: DataFrame, groups: Sequence[str] = ("fulfilment",)) -> Data
         if name not in groups
     ]
     counts = rows.groupBy(*groups).agg(F.count("*").alias("row_count"), F.array(*missing).alias("columns"))
-    share = percent(F.col("missing_count"), F.col("row_count")).alias("missing_pct")
-    return counts.select("*", F.inline("columns")).select(*groups, "column_name", "row_count", "missing_count", share)
+    per_column = counts.select("*", F.inline("columns"))
+    return per_column.select(*groups, "column_name", "row_count", "missing_count", _missing_share())
 
 
 def missing_values(rows: DataFrame) -> DataFrame:
     """The columns that have nulls, worst first."""
-    gaps = missing_by(rows, groups=[]).where(F.col("missing_count") > 0)
-    return gaps.drop("row_count").orderBy(F.desc("missing_count"), "column_name")
+    return _worst_gaps(missing_by(rows, groups=[]))
+
+
+def missing_values_in_profile(profile: DataFrame) -> DataFrame:
+    """`missing_values` from the result of `profile_columns`, which saves a second scan of all columns."""
+    nulls = F.col("null_count")
+    return _worst_gaps(profile.withColumns({"missing_count": nulls, "row_count": nulls + F.col("non_null_count")}))
 
 
 def missing_amounts_by_status(export: DataFrame) -> DataFrame:
     """The statuses under which amounts are missing, most often first. Only cancellations are harmless."""
     counts = export.where(F.isnull("amount")).groupBy("status").agg(F.count("*").alias("missing_rows"))
     return counts.orderBy(F.desc("missing_rows"), "status")
+
+
+def _missing_share() -> Column:
+    return percent(F.col("missing_count"), F.col("row_count")).alias("missing_pct")
+
+
+def _worst_gaps(counts: DataFrame) -> DataFrame:
+    gaps = counts.where(F.col("missing_count") > 0).select("column_name", "missing_count", _missing_share())
+    return gaps.orderBy(F.desc("missing_count"), "column_name")

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.measures import sum_or_zero
-from tierflow.operators.dedup import fingerprint
 from tierflow.operators.joins import attach_group_figures
 from tierflow.schema import LINE_KEY
 
@@ -26,7 +25,7 @@ def count_duplicates(export: DataFrame, keys: Mapping[str, Sequence[str]] = CAND
         extra_rows = sum_or_zero(F.col("count") - 1).alias("duplicate_count")
         return export.groupBy(*key).count().agg(F.lit(name).alias("check_name"), extra_rows)
 
-    checks = {"full_row": ("index", *LINE_KEY, fingerprint(export.columns)), **keys}
+    checks = {"full_row": ("index", *LINE_KEY, _digest(export.columns)), **keys}
     return reduce(DataFrame.unionByName, [surplus(name, key) for name, key in checks.items()])
 
 
@@ -37,3 +36,12 @@ def list_duplicates(export: DataFrame, key: Sequence[str] = LINE_KEY) -> DataFra
     # The last sort key lets the ranges of the sort cut through a hot key, even through copies of one row.
     in_order = rows.orderBy(*[F.asc_nulls_last(name) for name in key], "index", F.spark_partition_id())
     return in_order.select(*LISTED_COLUMNS, "key_rows")
+
+
+def _digest(columns: Sequence[str]) -> Column:
+    """64 bits that stand in for wide columns in a shuffle.
+
+    Beside the record number and the key, they only have to tell different exports of one record apart. The
+    null flags are there because the hash function skips nulls.
+    """
+    return F.xxhash64(*columns, *[F.isnull(name) for name in columns])

@@ -15,7 +15,6 @@ AUDIT_REPORTS = {
     "schema_profile": columns.profile_columns,
     "numeric_summary": distributions.describe_numbers,
     "duplicates": duplicates.count_duplicates,
-    "missing_values": columns.missing_values,
     "dates": dates.audit_dates,
     "value_counts": distributions.value_counts,
     "amount_histogram": distributions.histogram,
@@ -27,12 +26,14 @@ AUDIT_REPORTS = {
 
 
 def publish_audit(export: DataFrame, reports_path: str) -> DataFrame:
-    """Store all AUDIT_REPORTS under one folder, side by side, and return their `headline`."""
+    """Store the AUDIT_REPORTS, side by side, and the missing values under one folder, and return their `headline`."""
 
     def store(name: str) -> DataFrame:
         return publish(AUDIT_REPORTS[name](export), f"{reports_path}/{name}")
 
-    return headline(dict(zip(AUDIT_REPORTS, run_together(export.sparkSession, store, AUDIT_REPORTS))))
+    reports = dict(zip(AUDIT_REPORTS, run_together(export.sparkSession, store, AUDIT_REPORTS)))
+    publish(columns.missing_values_in_profile(reports["schema_profile"]), f"{reports_path}/missing_values")
+    return headline(reports)
 
 
 def headline(reports: Mapping[str, DataFrame]) -> DataFrame:

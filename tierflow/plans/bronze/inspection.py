@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.functions.parsing import is_decimal_text, is_integer_text
@@ -46,7 +46,7 @@ def type_census(rows: DataFrame, columns: Sequence[str] = ("ship_postal_code", "
 def sketch_columns(rows: DataFrame) -> DataFrame:
     """Exact null counts and estimated distinct counts of all columns, in one scan that shuffles only sketches."""
 
-    def profile(name: str):
+    def profile(name: str) -> Column:
         # Hashing lets the sketch take any type, and count empty text, which it would otherwise ignore.
         sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _SKETCH_BITS)
         return F.struct(
@@ -69,7 +69,7 @@ def frequent_values(
     """
     counters, most_reported = round(35 / min_share), round(2 / min_share)
 
-    def summary(name: str):
+    def summary(name: str) -> Column:
         value = F.col(name).cast("string")
         top = F.call_function("approx_top_k", value, F.lit(most_reported), F.lit(counters))
         return F.struct(F.lit(name).alias("column_name"), F.count(name).alias("filled"), top.alias("top"))

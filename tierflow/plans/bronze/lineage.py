@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tierflow.functions.instants import utc_day
 from tierflow.functions.measures import line_count, money, percent, sum_or_zero, sum_where
 from tierflow.functions.parsing import parse_date
-from tierflow.operators.dedup import earliest_per_key, fingerprint
+from tierflow.operators.dedup import earliest_per_key
 from tierflow.plans.silver.cleaning import cleaned
 from tierflow.schema import ARRIVAL_ORDER, LINE_KEY
 
@@ -46,10 +46,12 @@ def file_contributions(bronze: DataFrame) -> DataFrame:
 
 
 def reconcile_stages(bronze: DataFrame) -> DataFrame:
-    """One row that explains the difference between Bronze, Silver and Gold, in rows and in revenue."""
-    content = fingerprint([name for name in bronze.columns if name not in (*LINE_KEY, *ARRIVAL_ORDER)])
+    """One row that explains the difference between Bronze, Silver and Gold, in rows and in revenue.
+
+    Rows with the same record number from the same file are copies, so the wide columns are never read.
+    """
     records = (
-        bronze.groupBy(*LINE_KEY, *ARRIVAL_ORDER, "amount", content.alias("content"))
+        bronze.groupBy(*LINE_KEY, *ARRIVAL_ORDER, "amount")
         .agg(F.count("*").alias("copies"))
         .withColumn("amount", cleaned("amount"))
     )

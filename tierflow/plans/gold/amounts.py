@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierflow.functions.measures import line_count
 from tierflow.operators.joins import attach_group_figures, broadcast_if_small, join_on_keys
 from tierflow.operators.running import exact_quantiles
-from tierflow.sources.workspace import materialize, materialize_measured
+from tierflow.sources.workspace import Measured, materialize, measure
 
 # Keeps rounding errors from clipping a category whose amounts are all equal.
 _CLIP_MARGIN = 0.000001
@@ -76,13 +76,16 @@ def clipped_mean(lines: DataFrame, deviations: float = 3.0) -> DataFrame:
         F.sum(copies).alias("line_count"),
         F.count("*").alias("amounts"),
     )
-    state, step = describe(attach_group_figures(amounts, origins, ["category"], "amounts"), 0), 0
-    while True:
-        state, left = materialize_measured(state, categories=F.count_if(is_unsettled))
-        if not left["categories"]:
-            return state.drop("origin", "deviation")
+
+    def checkpoint(categories: DataFrame) -> Measured:
+        return measure(categories, unsettled=F.count_if(is_unsettled))
+
+    step = 0
+    state = checkpoint(describe(attach_group_figures(amounts, origins, ["category"], "amounts"), step))
+    while state.figures["unsettled"]:
         step += 1
-        bounds = broadcast_if_small(state.where(is_unsettled), left["categories"])
+        bounds = broadcast_if_small(state).where(is_unsettled)
         was_kept = amount.between(F.col("min_kept"), F.col("max_kept"))
         kept = join_on_keys(amounts, bounds, ["category"]).where(was_kept & ~is_outlier(amount))
-        state = state.where(~is_unsettled).unionByName(describe(kept, step)).hint("rebalance")
+        state = checkpoint(state.rows.where(~is_unsettled).unionByName(describe(kept, step)).hint("rebalance"))
+    return state.rows.drop("origin", "deviation")

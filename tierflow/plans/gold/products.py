@@ -1,6 +1,6 @@
 """Product rankings, product pairs and product identity."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.measures import money, percent, sum_or_zero
@@ -9,9 +9,9 @@ from tierflow.functions.parsing import is_blank
 from tierflow.operators.baskets import repeated_pairs
 from tierflow.operators.components import connected_components
 from tierflow.operators.dedup import top_per_key
-from tierflow.operators.joins import attach_group_figures, broadcast_if_small
+from tierflow.operators.joins import attach_group_figures
 from tierflow.operators.running import running_totals
-from tierflow.sources.workspace import materialize, materialize_counted
+from tierflow.sources.workspace import materialize
 
 
 def top_skus_per_category(lines: DataFrame, count: int = 10) -> DataFrame:
@@ -32,18 +32,26 @@ def revenue_concentration(lines: DataFrame) -> DataFrame:
 
 
 def bought_together(lines: DataFrame) -> DataFrame:
-    """Products that share at least two orders. A `lift` above 1 means more often than by chance."""
-    items = materialize(lines.select("order_id", "sku").toDF("basket", "item").dropna().distinct())
-    all_orders = items.agg(F.count_distinct("basket").cast("double")).scalar()
-    orders_per_sku = broadcast_if_small(*materialize_counted(items.groupBy("item").count()))
-    pairs = (
-        repeated_pairs(items)
-        .toDF("sku_a", "sku_b", "pair_orders")
-        .join(orders_per_sku.toDF("sku_a", "orders_a"), "sku_a")
-        .join(orders_per_sku.toDF("sku_b", "orders_b"), "sku_b")
+    """Products that share at least two orders. A `lift` above 1 means more often than by chance.
+
+    A product with a single order cannot be in such a pair and is dropped before pairing. The others carry their
+    number of orders along, so that nothing has to be joined to the pairs.
+    """
+    ordered = materialize(lines.select("order_id", "sku").dropna().distinct())
+    all_orders = ordered.agg(F.count_distinct("order_id").cast("double")).scalar()
+    reordered = ordered.groupBy("sku").agg(F.count("*").alias("orders")).where(F.col("orders") > 1)
+    items = attach_group_figures(ordered, reordered, ["sku"], "orders").select(
+        F.col("order_id").alias("basket"), F.struct("sku", "orders").alias("item")
+    )
+    first, second = F.col("item_a"), F.col("item_b")
+    return repeated_pairs(materialize(items)).select(
+        first["sku"].alias("sku_a"),
+        second["sku"].alias("sku_b"),
+        F.col("baskets").alias("pair_orders"),
+        first["orders"].alias("orders_a"),
+        second["orders"].alias("orders_b"),
+        (F.col("baskets") * all_orders / (first["orders"].cast("double") * second["orders"])).alias("lift"),
     )
-    lift = F.col("pair_orders") * all_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
-    return pairs.select("sku_a", "sku_b", "pair_orders", "orders_a", "orders_b", lift.alias("lift"))
 
 
 def identity_groups(lines: DataFrame) -> DataFrame:
@@ -79,5 +87,5 @@ def _net_sales(lines: DataFrame, *dimensions: str) -> DataFrame:
     )
 
 
-def _best_first():
+def _best_first() -> list[Column]:
     return [F.desc("net_revenue"), F.asc("sku")]

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.measures import line_count, money, unique_orders
-from tierflow.operators.joins import broadcast_if_small, join_on_keys
+from tierflow.operators.joins import broadcast_if_small, is_small, join_on_keys
 from tierflow.plans.gold.sales import daily_revenue
 from tierflow.schema import ARRIVAL_ORDER, LINE_KEY
-from tierflow.sources.tables import Version, VersionedTable
-from tierflow.sources.workspace import materialize_counted
+from tierflow.sources.tables import VersionedTable
+from tierflow.sources.versions import Version
+from tierflow.sources.workspace import measure
 
 SILVER_VERSION = "silver_version"
 
@@ -56,14 +57,16 @@ def refresh_status_fulfillment(silver: VersionedTable, gold: VersionedTable) ->
         return rounded(lines.groupBy(*_STATUS_GROUP).agg(line_count(), unique_orders(), revenue))
 
     def update(stored: DataFrame, old: Version, new: Version) -> DataFrame:
-        changes, change_count = materialize_counted(_net_changes(silver, old, new, [*order_in_group, "amount"]))
-        touched = broadcast_if_small(changes.select(*order_in_group), change_count)
-        lines_now = join_on_keys(silver.scan(new).select(*order_in_group), touched, order_in_group, "left_semi")
+        changes = measure(_net_changes(silver, old, new, [*order_in_group, "amount"]))
+        lines_now = silver.scan(new).select(*order_in_group)
+        if is_small(changes):
+            # Orders without a change add nothing below; this only spares them the shuffle.
+            lines_now = join_on_keys(lines_now, broadcast_if_small(changes), order_in_group, "left_semi")
 
         now, gained = F.count_if(F.isnull("gained")), F.sum("gained")
         presence = (now > 0).cast("int") - (now - gained > 0).cast("int")
         differences = (
-            changes.unionByName(lines_now, allowMissingColumns=True)
+            changes.rows.unionByName(lines_now, allowMissingColumns=True)
             .groupBy(*order_in_group)
             .agg(
                 gained.alias("line_count"),
@@ -87,6 +90,7 @@ def _catch_up(
     build: Callable[[DataFrame, Version], DataFrame],
     update: Callable[[DataFrame, Version, Version], DataFrame],
 ) -> Version:
+    """Build the table if no refresh has written it yet, and otherwise update it if Silver has moved on."""
     source = silver.version()
     current = gold.version() if gold.exists() else None
     if current is None or SILVER_VERSION not in current.notes:

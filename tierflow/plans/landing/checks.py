@@ -6,7 +6,7 @@ summarised by shape first, and the header's share is taken out of that small sum
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.functions.measures import sum_where
@@ -87,7 +87,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .withColumn("values", F.col("values") - F.col("has_header").cast("int"))
     )
 
-    def all_values_are(*allowed: str):
+    def all_values_are(*allowed: str) -> Column:
         return sum_where(~F.col("kind").isin("empty", *allowed), "values") == 0
 
     inferred_type = (

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.parsing import empty_to_null, parse_date
 from tierflow.sources.landing import CSV_OPTIONS
-from tierflow.sources.tables import Layout, VersionedTable
+from tierflow.sources.tables import VersionedTable
+from tierflow.sources.versions import Layout
 
 # Rows without a valid date are listed under this day, ahead of all real orders.
 UNDATED_SORT_DAY = date(2022, 1, 1)

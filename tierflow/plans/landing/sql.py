@@ -1,6 +1,6 @@
 """The results of the landing queries in DuckDB SQL."""
 
-from tierflow.plans.sql import LANDED_FILES, DECIMAL_PATTERN, INTEGER_PATTERN, blank, boolean, number, valid_date
+from tierflow.plans.sql import DECIMAL_PATTERN, INTEGER_PATTERN, LANDED_FILES, blank, boolean, number, valid_date
 from tierflow.schema import EXPORT_COLUMNS
 
 HEADER_NAMES = f"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tierflow.functions.measures import rate
 from tierflow.functions.orders import folded, has_promotion, is_cancelled
 from tierflow.operators.joins import broadcast_if_small, join_on_keys
-from tierflow.sources.workspace import materialize_measured
+from tierflow.sources.workspace import measure
 
 log = logging.getLogger(__name__)
 
@@ -49,10 +49,10 @@ def train_model(history: DataFrame, model_path: str) -> LogisticRegressionModel:
         F.col("id").cast("double").alias("label"), F.lit(0.5).alias("weight")
     )
     cells = cells.unionByName(prior, allowMissingColumns=True).hint("rebalance")
-    cells, total = materialize_measured(cells, weight=F.sum("weight"))
-    penalty = 1 / (_PRIOR_VARIANCE * total["weight"])
+    training = measure(cells, lines=F.sum("weight"))
+    penalty = 1 / (_PRIOR_VARIANCE * training.figures["lines"])
     regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-5)
-    regression.fit(_with_features(cells)).save(model_path)
+    regression.fit(_with_features(training.rows)).save(model_path)
     # A freshly fitted model refers to the session, which cannot be sent to tasks once it has observed metrics.
     return LogisticRegressionModel.load(model_path)
 
@@ -69,9 +69,9 @@ def with_baseline(history: DataFrame, lines: DataFrame) -> DataFrame:
     history, lines = (rows.withColumn("_unpromoted", F.isnull("promotion_ids")) for rows in (history, lines))
     rates = history.groupBy(*alike).agg(rate(is_cancelled()).alias("_rate"), F.count("*").alias("_lines"))
     overall = F.sum(F.col("_rate") * F.col("_lines")) / F.sum("_lines")
-    rates, found = materialize_measured(rates, groups=F.count("*"), overall=F.coalesce(overall, F.lit(0.5)))
-    joined = join_on_keys(lines, broadcast_if_small(rates, found["groups"]), alike, "left")
-    baseline = F.coalesce("_rate", F.lit(found["overall"]))
+    known = measure(rates, overall=F.coalesce(overall, F.lit(0.5)))
+    joined = join_on_keys(lines, broadcast_if_small(known), alike, "left")
+    baseline = F.coalesce("_rate", F.lit(known.figures["overall"]))
     return joined.withColumn("baseline_probability", baseline).drop("_unpromoted", "_rate", "_lines")
 
 

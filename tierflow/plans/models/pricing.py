@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.orders import folded
 from tierflow.functions.parsing import empty_to_null, parse_date
-from tierflow.operators.dedup import fingerprint
-from tierflow.sources.tables import Layout, publish
+from tierflow.sources.tables import publish
+from tierflow.sources.versions import Layout
 from tierflow.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -68,7 +68,8 @@ def estimate_amounts(export: DataFrame, train_before: date, model_path: str) ->
     Logs the mean absolute error on those whose amount is known, beside that of category prices alone.
     """
     used = ("index", "date", "sku", "asin", "category", "qty", "amount")
-    records = export.where(F.col("qty") > 0).select(*used, fingerprint(export.columns)).distinct()
+    # Rows with the same record number are copies, so the other columns need not be read to find them.
+    records = export.where(F.col("qty") > 0).select(*used).distinct()
     is_history = ((F.col("amount") > 0) & (parse_date(F.col("date")) < train_before)).eqNullSafe(True)
     records = materialize(records.select(*used, is_history.alias("is_history")))
     prices = publish(learn_prices(records.where("is_history")), model_path, Layout(partition_by=["level"]))

@@ -1,22 +1,18 @@
 """Changing stored Silver lines. Only the files that hold an affected line are written again."""
 
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.errors import CommitConflictError
 from tierflow.operators.dedup import latest_per_key
-from tierflow.operators.joins import broadcast_if_small, join_on_keys
+from tierflow.operators.joins import broadcast_if_small, is_small, join_on_keys
 from tierflow.plans.silver.rebuild import UNIQUE_LINES
 from tierflow.schema import ARRIVAL_ORDER, LINE_KEY
-from tierflow.sources.tables import Version, VersionedTable
-from tierflow.sources.workspace import materialize_counted
-
-log = logging.getLogger(__name__)
-
-MAX_CONFLICTS = 20
+from tierflow.sources.maintenance import on_latest_version
+from tierflow.sources.tables import VersionedTable, files_of
+from tierflow.sources.versions import Version
+from tierflow.sources.workspace import measure
 
 
 def merged_lines(stored: DataFrame, updates: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
@@ -31,39 +27,47 @@ def merged_lines(stored: DataFrame, updates: DataFrame, order: Sequence[str] = A
 def merge_lines(silver: VersionedTable, updates: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> Version:
     """Commit the `merged_lines` as a new version, all or nothing. Updates with another schema are refused.
 
-    Of the files that stay, only the key columns are read.
+    Of the files that stay, only the key columns are read. If the updated keys are few enough to broadcast, the
+    other lines of an affected file are copied over without a shuffle.
     """
 
+    def commit(base: Version, files: dict[str, int], rows: DataFrame) -> Version:
+        return silver.replace_files(base, files, rows, "merge", {UNIQUE_LINES: True})
+
     def attempt(base: Version) -> Version:
         base.require_schema(updates)
+        if not base.files:
+            return commit(base, {}, base.layout.gather(latest_per_key(updates, LINE_KEY, order)))
+
         stored = silver.scan_with_file(base)
-        keys = updates.select(*LINE_KEY).distinct()
-        if not base.notes.get(UNIQUE_LINES):
-            keys = keys.union(stored.groupBy(*LINE_KEY).count().where(F.col("count") > 1).drop("count"))
-        keys = broadcast_if_small(*materialize_counted(keys))
-        files = silver.files_of(join_on_keys(stored, keys, LINE_KEY, "left_semi"))
-        winners = merged_lines(silver.scan(base.only(files)), updates, order)
-        return silver.replace_files(base, files, winners, "merge", {UNIQUE_LINES: True})
+        contested = measure(_contested_keys(stored, updates, base.notes.get(UNIQUE_LINES, False)))
+        keys = broadcast_if_small(contested)
+        files = files_of(join_on_keys(stored, keys, LINE_KEY, "left_semi"))
+        affected = silver.scan(base.only(files))
+        if not is_small(contested):
+            return commit(base, files, base.layout.gather(merged_lines(affected, updates, order)))
+
+        winners = merged_lines(join_on_keys(affected, keys, LINE_KEY, "left_semi"), updates, order)
+        bystanders = join_on_keys(affected, keys, LINE_KEY, "left_anti")
+        return commit(base, files, base.layout.gather(winners).unionByName(bystanders))
 
-    return _on_latest_version(silver, attempt)
+    return on_latest_version(silver, attempt)
 
 
 def delete_lines(silver: VersionedTable, condition: Column) -> Version:
-    """Commit a version without the lines for which `condition` is true."""
+    """Commit a version without the lines for which `condition` is true. No row is shuffled."""
 
     def attempt(base: Version) -> Version:
-        files = silver.files_of(silver.scan_with_file(base).where(condition))
+        files = files_of(silver.scan_with_file(base).where(condition))
         kept = silver.scan(base.only(files)).where(~condition.eqNullSafe(True))
         return silver.replace_files(base, files, kept, "delete")
 
-    return _on_latest_version(silver, attempt)
+    return on_latest_version(silver, attempt)
 
 
-def _on_latest_version(table: VersionedTable, attempt: Callable[[Version], Version]) -> Version:
-    """Start over when another writer commits first, so that neither change is lost."""
-    for _ in range(MAX_CONFLICTS):
-        try:
-            return attempt(table.version())
-        except CommitConflictError as conflict:
-            log.info("%s; starting over from that version", conflict)
-    return attempt(table.version())
+def _contested_keys(stored: DataFrame, updates: DataFrame, stored_once: bool) -> DataFrame:
+    """The keys for which a merge has to choose a row: the updated ones, and any that is stored repeatedly."""
+    keys = updates.select(*LINE_KEY).distinct()
+    if stored_once:
+        return keys
+    return keys.union(stored.groupBy(*LINE_KEY).count().where(F.col("count") > 1).drop("count"))

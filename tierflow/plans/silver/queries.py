@@ -1,23 +1,21 @@
 """Silver jobs on a data folder. Tables are stored in the session's shared folder."""
 
 import logging
-from datetime import datetime, timezone
-from functools import reduce
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.plans.silver import enrichment, merging, quarantine, rebuild, versions
+from tierflow.plans.silver import concurrency, enrichment, merging, quarantine, rebuild, versions
 from tierflow.schema import LINE_KEY
-from tierflow.session import run_together
 from tierflow.sources.datasets import bronze_lines, dataset_path, order_report, silver_lines, silver_updates
 from tierflow.sources.tables import VersionedTable, read_table
-from tierflow.sources.workspace import materialize, new_folder
+from tierflow.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
 # Updates ingested before this time make version 1, and the later ones version 2.
-VERSION_CUTOFF = datetime(2024, 2, 29, tzinfo=timezone.utc)
+VERSION_CUTOFF = datetime(2024, 2, 29, tzinfo=UTC)
 
 
 def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,29 +54,10 @@ def silver_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.diff_versions(silver, 0, purged.number)
 
 
-def silver_concurrent_access(spark: SparkSession, data_dir: str, writers: int = 3) -> DataFrame:
-    """Let several writers merge their share of the update files at once, while readers total up the table.
-
-    Each job merges and then reads whichever version is current, with the others still committing; job 0 only
-    reads. A row shows what one reader saw beside the size recorded for that version. The highest version holds
-    all updates, since a writer that loses a race starts over from the winner's version.
-    """
-    silver, updates = _stored_silver(spark, data_dir), silver_updates(spark, data_dir)
-
-    def merge_then_read(job: int) -> DataFrame:
-        if job:
-            merging.merge_lines(silver, updates.where(F.pmod(F.xxhash64("source_file"), writers) == job - 1))
-        seen = silver.version()
-        totals = versions.table_totals(silver.scan(seen)).select(
-            F.lit(job).alias("reader"),
-            F.lit(seen.number).alias("version"),
-            "row_count",
-            "total_revenue",
-            (F.col("row_count") == seen.row_count).alias("is_whole"),
-        )
-        return materialize(totals)
-
-    return reduce(DataFrame.unionByName, run_together(spark, merge_then_read, range(writers + 1)))
+def silver_concurrent_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge three feeds of updates at once while reports read Silver; show that none is torn and nothing is lost."""
+    feeds = concurrency.feeds_by_event(silver_updates(spark, data_dir))
+    return concurrency.merge_side_by_side(_stored_silver(spark, data_dir), feeds, new_folder(spark, "reports"))
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from tierflow.errors import VerificationError
 from tierflow.operators.dedup import latest_per_key
 from tierflow.plans.silver.cleaning import clean_rows
 from tierflow.schema import ARRIVAL_ORDER, LINE_KEY
-from tierflow.sources.tables import Layout, VersionedTable, read_bronze
+from tierflow.sources.tables import VersionedTable, read_bronze
+from tierflow.sources.versions import Layout
 
 log = logging.getLogger(__name__)
 

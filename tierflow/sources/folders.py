@@ -1,12 +1,9 @@
 """Small file operations on any path that Spark can reach, with the session's own storage credentials."""
 
-import json
-import uuid
-from bisect import bisect_left
 from contextlib import closing
-from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -14,24 +11,22 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        # PySpark has no file system API of its own, so this class is the one place that reaches into the JVM.
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._resolve("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def _resolve(self, name: str):
-        return self._path_class(f"{self.path}/{name}")
-
     def exists(self, name: str = "") -> bool:
         """Whether there is a file or folder of that name."""
         return self._system.exists(self._resolve(name))
 
+    def is_folder(self) -> bool:
+        """Whether the path is a folder. Some file systems refuse any question about a path below a file."""
+        return self._system.isDirectory(self._resolve(""))
+
     def is_empty(self, name: str = "") -> bool:
         """Whether a folder of that name exists and holds nothing."""
         return self.exists(name) and not self._system.listStatusIterator(self._resolve(name)).hasNext()
 
-    def create(self, name: str = "") -> None:
-        """Make a folder and its parents, unless they exist."""
-        self._system.mkdirs(self._resolve(name))
-
     def find(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern, sorted."""
         depth = pattern.count("/") + 1
@@ -48,52 +43,9 @@ class Folder:
         with closing(self._system.create(self._resolve(name), False)) as stream:
             stream.write(text.encode())
 
-    def move(self, name: str, target: "Folder", target_name: str) -> bool:
-        """Rename within one file system; False if the file system refuses."""
-        return self._system.rename(self._resolve(name), target._resolve(target_name))
-
-
-class Journal:
-    """Small JSON records numbered from 0 without gaps, each written once and never changed."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._folder = Folder(spark, path)
-
-    @staticmethod
-    def _slot(number: int) -> str:
-        return f"{number:010d}"
-
-    def __contains__(self, number: int) -> bool:
-        return self._folder.exists(f"{self._slot(number)}/record.json")
-
-    def __len__(self) -> int:
-        limit = 1
-        while limit - 1 in self:
-            limit *= 2
-        return bisect_left(range(limit - 1), True, lo=limit // 2, key=lambda number: number not in self)
-
-    def __getitem__(self, number: int) -> dict[str, Any]:
-        return self._load(number)["record"]
+    def rename(self, name: str, new_name: str) -> bool:
+        """Rename a file or folder; False if the file system refuses."""
+        return self._system.rename(self._resolve(name), self._resolve(new_name))
 
-    def _load(self, number: int) -> dict[str, Any]:
-        if number not in self:
-            raise IndexError(f"{self._folder.path} has no record {number}")
-        return json.loads(self._folder.read_text(f"{self._slot(number)}/record.json"))
-
-    def claim(self, number: int, record: dict[str, Any]) -> bool:
-        """Store a record under a number; False if another writer has taken it.
-
-        The record appears whole, by renaming a draft folder. A rename never replaces a filled folder, but some
-        file systems move the draft into it and report success, so the outcome is read back.
-        """
-        writer = uuid.uuid4().hex
-        draft = f"_draft-{writer}"
-        self._folder.write_text(f"{draft}/record.json", json.dumps({"writer": writer, "record": record}))
-        self._folder.move(draft, self._folder, self._slot(number))
-        return self._load(number)["writer"] == writer
-
-    def to_frame(self, schema: str) -> DataFrame:
-        """All records as rows with the given columns."""
-        paths = [f"{self._folder.path}/[0-9]*/record.json"] if 0 in self else []
-        return self._spark.read.load(paths, "json", f"record struct<{schema}>").select("record.*")
+    def _resolve(self, name: str) -> JavaObject:
+        return self._path_class(f"{self.path}/{name}")

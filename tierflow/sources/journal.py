@@ -1,0 +1,59 @@
+"""Numbered JSON records in a folder: the versions of a table, or the progress of a backfill."""
+
+import json
+import uuid
+from bisect import bisect_left
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tierflow.sources.folders import Folder
+
+_FILE = "record.json"
+
+
+class Journal:
+    """Records numbered from 0 without gaps, each written once and never changed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._folder = Folder(spark, path)
+
+    def __contains__(self, number: int) -> bool:
+        return self._folder.exists(f"{_slot(number)}/{_FILE}")
+
+    def __len__(self) -> int:
+        """Search for the first free number. A stream adds a record per batch, too many to list each time."""
+        limit = 1
+        while limit - 1 in self:
+            limit *= 2
+        return bisect_left(range(limit - 1), True, lo=limit // 2, key=lambda number: number not in self)
+
+    def __getitem__(self, number: int) -> dict[str, Any]:
+        if number not in self:
+            raise IndexError(f"{self._folder.path} has no record {number}")
+        return self._load(number)["record"]
+
+    def claim(self, number: int, record: dict[str, Any]) -> bool:
+        """Store a record under a number; False if another writer has taken it.
+
+        The record appears whole, by renaming a draft folder. A rename never replaces a filled folder, but some
+        file systems move the draft into it and report success, so the outcome is read back.
+        """
+        writer = uuid.uuid4().hex
+        draft = f"_draft-{writer}"
+        self._folder.write_text(f"{draft}/{_FILE}", json.dumps({"writer": writer, "record": record}))
+        self._folder.rename(draft, _slot(number))
+        return self._load(number)["writer"] == writer
+
+    def to_frame(self, schema: str) -> DataFrame:
+        """All records as rows with the given columns."""
+        paths = [f"{self._folder.path}/[0-9]*/{_FILE}"] if 0 in self else []
+        return self._spark.read.load(paths, "json", f"record struct<{schema}>").select("record.*")
+
+    def _load(self, number: int) -> dict[str, Any]:
+        return json.loads(self._folder.read_text(f"{_slot(number)}/{_FILE}"))
+
+
+def _slot(number: int) -> str:
+    return f"{number:010d}"

@@ -1,0 +1,61 @@
+"""Looking after a versioned table that many writes have gone into."""
+
+import logging
+import posixpath
+from collections import Counter
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tierflow.errors import CommitConflictError
+from tierflow.sources.tables import VersionedTable
+from tierflow.sources.versions import Version
+
+log = logging.getLogger(__name__)
+
+MAX_CONFLICTS = 20
+SMALL_FILE_ROWS = 100_000
+
+
+def on_latest_version(table: VersionedTable, attempt: Callable[[Version], Version]) -> Version:
+    """Apply a change to the latest version. Start over if another writer commits first, so that neither is lost."""
+    for _ in range(MAX_CONFLICTS):
+        try:
+            return attempt(table.version())
+        except CommitConflictError as conflict:
+            log.info("%s; starting over from that version", conflict)
+    return attempt(table.version())
+
+
+def compact_files(table: VersionedTable, small_file_rows: int = SMALL_FILE_ROWS) -> Version:
+    """Combine the small files that frequent merges and appends leave in a partition. The rows stay the same."""
+
+    def partition_of(file: str) -> str:
+        return posixpath.dirname(file).partition("/")[2]
+
+    def attempt(base: Version) -> Version:
+        small = [file for file, rows in base.files.items() if rows < small_file_rows]
+        per_partition = Counter(map(partition_of, small))
+        files = [file for file in small if per_partition[partition_of(file)] > 1]
+        if not files:
+            return base
+        rows = table.scan(base.only(files)).hint("rebalance", *base.layout.columns)
+        return table.replace_files(base, files, rows, "compact")
+
+    return on_latest_version(table, attempt)
+
+
+def expired_files(table: VersionedTable, keep_versions: int) -> DataFrame:
+    """The files that none of the latest `keep_versions` versions uses, each with the last version that did.
+
+    The library never deletes them. Whoever does gives up reading and restoring the older versions.
+    """
+    if keep_versions < 1:
+        raise ValueError("the current version has to be kept")
+    return (
+        table.file_history()
+        .groupBy(F.concat(F.lit(f"{table.path}/"), "file").alias("path"), "row_count")
+        .agg(F.max("version").alias("last_version"))
+        .where(F.col("last_version") <= table.version().number - keep_versions)
+    )

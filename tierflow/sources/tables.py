@@ -9,11 +9,10 @@ import logging
 import re
 import uuid
 from bisect import bisect_right
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from contextlib import suppress
-from dataclasses import asdict, dataclass, field, replace
-from datetime import datetime, timezone
-from itertools import accumulate
+from dataclasses import replace
+from datetime import UTC, datetime
 from typing import Any
 from urllib.parse import unquote
 
@@ -21,101 +20,23 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierflow.errors import CommitConflictError, SchemaMismatchError, UnknownVersionError, VerificationError
+from tierflow.errors import CommitConflictError, UnknownVersionError, VerificationError
 from tierflow.schema import BRONZE_SCHEMA
-from tierflow.sources.folders import Folder, Journal
+from tierflow.sources.folders import Folder
+from tierflow.sources.journal import Journal
+from tierflow.sources.versions import PLAIN_LAYOUT, Layout, Version
 
 log = logging.getLogger(__name__)
 
 FILE_COLUMN = "_file"
-_VERSIONS = "_versions"
-_GLOB_CHARACTER = re.compile(r"[{}\[\]*?\\]")
 
+# The folder in which Spark's streaming file sink lists its committed batches.
+SINK_LOG = "_spark_metadata"
 
-@dataclass(frozen=True)
-class Layout:
-    """How a table's rows are arranged in files.
-
-    `partition_by` columns become folders, in which empty text turns into null. Rows that agree in `cluster_by`
-    share files within a partition, so that a filter on those columns, or a change to them, touches few files.
-    """
-
-    partition_by: Sequence[str] = ()
-    cluster_by: Sequence[str] = ()
-    file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
-
-
-@dataclass(frozen=True)
-class Version:
-    """One state of a table.
-
-    `files` maps each file to its number of rows, and `folder` holds those that this version added. The
-    `mixed_folders` also hold files that have been replaced. `notes` belong to the job that maintains the table.
-    """
-
-    operation: str
-    schema: StructType
-    layout: Layout
-    files: Mapping[str, int]
-    notes: Mapping[str, Any]
-    folder: str | None = None
-    mixed_folders: Sequence[str] = ()
-    number: int | None = None
-    committed_at: datetime | None = None
-
-    @property
-    def row_count(self) -> int:
-        """The rows of the whole table."""
-        return sum(self.files.values())
-
-    def without(self, files: Collection[str]) -> "Version":
-        """This version less some of its files."""
-        kept = {name: self.files[name] for name in sorted(self.files.keys() - set(files))}
-        mixed = (set(self.mixed_folders) | _folders_of(files)) & _folders_of(kept)
-        return replace(self, files=kept, mixed_folders=sorted(mixed))
-
-    def only(self, files: Collection[str]) -> "Version":
-        """This version reduced to some of its files."""
-        return self.without(self.files.keys() - set(files))
-
-    def paths(self) -> list[str]:
-        """The fewest folders and files that cover exactly this version. Listing beats looking up each file."""
-        mixed = set(self.mixed_folders)
-        return sorted({next(path for path in _path_to(name) if path not in mixed) for name in self.files})
-
-    def require_schema(self, rows: DataFrame) -> None:
-        """Refuse rows whose column names or types differ from the table's. Their order is free."""
-        expected, given = ({(f.name, f.dataType.simpleString()) for f in s} for s in (self.schema, rows.schema))
-        if expected != given:
-            raise SchemaMismatchError(
-                f"missing columns {sorted(expected - given)}, unexpected columns {sorted(given - expected)}"
-            )
-
-    def to_record(self) -> dict[str, Any]:
-        """The version as JSON data."""
-        return vars(self) | {
-            "schema": self.schema.jsonValue(),
-            "layout": asdict(self.layout),
-            "committed_at": self.committed_at.isoformat(),
-            "row_count": self.row_count,
-            "file_count": len(self.files),
-        }
-
-    @classmethod
-    def from_record(cls, record: Mapping[str, Any]) -> "Version":
-        """The reverse of `to_record`."""
-        return cls(
-            operation=record["operation"],
-            schema=StructType.fromJson(record["schema"]),
-            layout=Layout(**record["layout"]),
-            files=record["files"],
-            notes=record["notes"],
-            folder=record["folder"],
-            mixed_folders=record["mixed_folders"],
-            number=record["number"],
-            committed_at=datetime.fromisoformat(record["committed_at"]),
-        )
+_VERSIONS = "_versions"
+# Named like a partition, so that Spark reads the folders of several writes as one partitioned table.
+_WRITE_PREFIX = "write_id="
+_GLOB_CHARACTER = re.compile(r"[{}\[\]*?\\]")
 
 
 class VersionedTable:
@@ -151,6 +72,11 @@ class VersionedTable:
         columns = "number int, committed_at timestamp, operation string, row_count bigint, file_count bigint"
         return self._journal.to_frame(columns).withColumnRenamed("number", "version").orderBy("version")
 
+    def file_history(self) -> DataFrame:
+        """One row per `version` and `file` in it, with the file's `row_count`."""
+        records = self._journal.to_frame("number int, files map<string, bigint>")
+        return records.select(F.col("number").alias("version"), F.explode("files").alias("file", "row_count"))
+
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later commits do not change the returned frame."""
         return self.scan(self.version(number))
@@ -167,14 +93,8 @@ class VersionedTable:
         """The rows of the files that only `old` has, and of those that only `new` has."""
         return self.scan(old.only(old.files.keys() - new.files)), self.scan(new.only(new.files.keys() - old.files))
 
-    @staticmethod
-    def files_of(rows: DataFrame) -> dict[str, int]:
-        """Count rows of `scan_with_file` per file. The result is no larger than Spark's own file listing."""
-        counts = rows.groupBy(FILE_COLUMN).count().collect()
-        return {unquote(uri[uri.rindex("/write_id=") + 1 :]): count for uri, count in sorted(counts)}
-
     def create_if_absent(
-        self, schema: StructType, layout: Layout = Layout(), notes: Mapping[str, Any] | None = None
+        self, schema: StructType, layout: Layout = PLAIN_LAYOUT, notes: Mapping[str, Any] | None = None
     ) -> None:
         """Commit an empty version 0, unless some writer has committed one."""
         if not self.exists():
@@ -182,10 +102,11 @@ class VersionedTable:
                 self._commit(Version("create", schema, layout, {}, notes or {}), 0)
 
     def overwrite(
-        self, rows: DataFrame, layout: Layout = Layout(), notes: Mapping[str, Any] | None = None
+        self, rows: DataFrame, layout: Layout = PLAIN_LAYOUT, notes: Mapping[str, Any] | None = None
     ) -> Version:
         """Make `rows` the whole table, whatever it held before."""
-        return self._commit_next(self._write(rows, Version("overwrite", rows.schema, layout, {}, notes or {})))
+        draft = Version("overwrite", rows.schema, layout, {}, notes or {})
+        return self._commit_next(self._write(layout.gather(rows), draft))
 
     def replace_files(
         self,
@@ -197,7 +118,8 @@ class VersionedTable:
     ) -> Version:
         """Swap some files of `base` for new rows; without files, append.
 
-        Raises CommitConflictError if `base` is no longer the latest version.
+        The rows are not shuffled: those that do not come straight from the table's files should have passed
+        through `Layout.gather`. Raises CommitConflictError if `base` is no longer the latest version.
         """
         base.require_schema(rows)
         draft = replace(base.without(files), operation=operation, notes={**base.notes, **(notes or {})})
@@ -214,26 +136,18 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, draft: Version) -> Version:
         """Write and verify rows, and return the draft with their files added."""
-        layout = draft.layout
-        arrangement = [*layout.partition_by, *layout.cluster_by]
-        if arrangement:
-            # Unlike a repartition, a rebalance splits a dominant value over many tasks and merges rare ones.
-            rows = rows.hint("rebalance", *arrangement).sortWithinPartitions(*arrangement)
-
-        folder = f"write_id={uuid.uuid4()}"
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.options(**layout.options).save(
-            f"{self.path}/{folder}", layout.file_format, partitionBy=list(layout.partition_by)
-        )
-        files = self.files_of(self._load(draft, [folder]))
-        if sum(files.values()) != written.get["rows"]:
-            raise VerificationError(
-                f"{self.path}: wrote {written.get['rows']} rows but read back {sum(files.values())}"
-            )
+        folder = f"{_WRITE_PREFIX}{uuid.uuid4()}"
+        observation = Observation()
+        draft.layout.write(rows.observe(observation, F.count("*").alias("rows")), f"{self.path}/{folder}")
+
+        files = files_of(self._load(draft, [folder]))
+        written, read_back = observation.get["rows"], sum(files.values())
+        if written != read_back:
+            raise VerificationError(f"{self.path}: wrote {written} rows but read back {read_back}")
         return replace(draft, files={**draft.files, **files}, folder=folder)
 
     def _commit(self, draft: Version, number: int) -> Version:
-        version = replace(draft, number=number, committed_at=datetime.now(timezone.utc))
+        version = replace(draft, number=number, committed_at=datetime.now(UTC))
         if not self._journal.claim(number, version.to_record()):
             raise CommitConflictError(f"{self.path}: another writer has committed version {number}")
         log.info("%s: version %d (%s) has %d rows", self.path, number, version.operation, version.row_count)
@@ -248,7 +162,13 @@ class VersionedTable:
                 log.info("%s; taking the next number", conflict)
 
 
-def publish(rows: DataFrame, path: str, layout: Layout = Layout()) -> DataFrame:
+def files_of(rows: DataFrame) -> dict[str, int]:
+    """Count rows of `scan_with_file` per file. The result is no larger than Spark's own file listing."""
+    counts = rows.groupBy(FILE_COLUMN).count().collect()
+    return {unquote(uri[uri.rindex(f"/{_WRITE_PREFIX}") + 1 :]): count for uri, count in sorted(counts)}
+
+
+def publish(rows: DataFrame, path: str, layout: Layout = PLAIN_LAYOUT) -> DataFrame:
     """Overwrite the table at `path`, verify its row count and return it as read back."""
     table = VersionedTable(rows.sparkSession, path)
     return table.scan(table.overwrite(rows, layout))
@@ -257,22 +177,16 @@ def publish(rows: DataFrame, path: str, layout: Layout = Layout()) -> DataFrame:
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a versioned table, a Delta table (if the cluster has that package) or plain Parquet."""
     folder = Folder(spark, path)
-    if folder.exists(_VERSIONS) or folder.find("write_id=*"):
+    if not folder.is_folder():
+        return spark.read.parquet(path)
+    if folder.exists(_VERSIONS) or folder.find(f"{_WRITE_PREFIX}*"):
         return VersionedTable(spark, path).read()
     return spark.read.load(path, "delta" if folder.exists("_delta_log") else "parquet")
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     """`read_table` for Bronze, which has no file to take its columns from until a batch is committed."""
-    if Folder(spark, path).is_empty("_spark_metadata"):
+    folder = Folder(spark, path)
+    if folder.is_folder() and folder.is_empty(SINK_LOG):
         return spark.read.load([], "parquet", BRONZE_SCHEMA)
     return read_table(spark, path)
-
-
-def _path_to(file: str) -> list[str]:
-    """'a/b/c' gives 'a', 'a/b' and 'a/b/c'."""
-    return list(accumulate(file.split("/"), "{}/{}".format))
-
-
-def _folders_of(files: Collection[str]) -> set[str]:
-    return {folder for file in files for folder in _path_to(file)[:-1]}

@@ -5,15 +5,31 @@ A cluster names it in `spark.checkpoint.dir`. Whatever is written there outlives
 
 import tempfile
 import uuid
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tierflow.errors import ConfigurationError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_VARIABLE_WIDTH_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType)
+_BYTES_PER_FIELD = 8
+
+
+@dataclass(frozen=True)
+class Measured:
+    """Rows that lie in the shared folder, with their size and the `figures` taken while they were written."""
+
+    rows: DataFrame
+    row_count: int
+    byte_count: int
+    figures: Mapping[str, Any]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a session on a single machine may fall back to a temporary one."""
@@ -39,14 +55,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(frame: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """`materialize`, and take some aggregates of the rows in the same pass."""
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage with a written table, whose true size Spark then knows.
+
+    A checkpoint keeps the size estimate of the plan behind it. In a loop that joins a result to itself, these
+    estimates multiply until computing them takes longer than the work; such a loop needs this instead.
+    """
+    path = new_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def measure(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, /, **aggregates: Column
+) -> Measured:
+    """Materialise rows, and take their size and any further aggregates in the same pass."""
+    aggregates |= {"row_count": F.count("*"), "byte_count": F.sum(_row_bytes(rows.schema))}
     observation = Observation()
-    observed = frame.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
-    return materialize(observed), observation.get
+    stored = store(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
+    figures = observation.get
+    return Measured(stored, figures.pop("row_count"), figures.pop("byte_count") or 0, figures)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """`materialize`, and count the rows in the same pass."""
-    rows, measured = materialize_measured(rows, count=F.count("*"))
-    return rows, measured["count"]
+def _row_bytes(schema: StructType) -> Column:
+    """About the memory that Spark needs for a row: a slot per field, and the content of the longer ones."""
+    texts = [F.col(field.name).cast("string") for field in schema if isinstance(field.dataType, _VARIABLE_WIDTH_TYPES)]
+    return sum((F.zeroifnull(F.octet_length(text)) for text in texts), F.lit(_BYTES_PER_FIELD * len(schema)))

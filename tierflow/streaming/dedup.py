@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.schema import LINE_KEY
-from tierflow.sources.tables import Version, VersionedTable
-from tierflow.streaming.running import exactly_once, run_stream, state_on_disk
+from tierflow.sources.tables import VersionedTable
+from tierflow.sources.versions import Version
+from tierflow.streaming.running import exactly_once, run_keyed_stream
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,6 +32,4 @@ def append_new_lines(stream: DataFrame, table: VersionedTable, checkpoint: str,
     def append(batch: DataFrame, base: Version | None, notes: Mapping[str, Any]) -> Version:
         return table.replace_files(base, [], batch, "append", notes) if base else table.overwrite(batch, notes=notes)
 
-    writer = first_arrivals(stream, LINE_KEY).writeStream.outputMode("update")
-    with state_on_disk(table.spark):
-        run_stream(writer.foreachBatch(exactly_once(table, append)), checkpoint, every)
+    run_keyed_stream(first_arrivals(stream, LINE_KEY), exactly_once(table, append), checkpoint, every)

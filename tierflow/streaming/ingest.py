@@ -1,18 +1,19 @@
 """Landed CSV files to the append-only Bronze table."""
 
 import logging
-from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tierflow.errors import VerificationError
+from tierflow.errors import ConfigurationError, VerificationError
 from tierflow.functions.names import with_safe_names
 from tierflow.schema import EXPORT_HEADER
 from tierflow.sources.folders import Folder
 from tierflow.sources.landing import CSV_OPTIONS, delivery_name
-from tierflow.sources.tables import read_bronze
+from tierflow.sources.tables import SINK_LOG, read_bronze
 from tierflow.streaming.running import run_stream
 
 log = logging.getLogger(__name__)
@@ -22,13 +23,8 @@ SOURCE_SYSTEM = "order_export"
 # By default Spark skips a file that is a week older than the newest one, and forgets the names of such files.
 _NEVER_TOO_OLD = "36500d"
 
-
-@dataclass(frozen=True)
-class IngestReport:
-    """The records that a run appended, and the size of Bronze afterwards."""
-
-    new_rows: int
-    bronze_rows: int
+# How far the storage's clock may lag behind this machine's.
+_CLOCK_SLACK = timedelta(days=1)
 
 
 def landed_records(
@@ -56,8 +52,17 @@ def landed_records(
     return with_safe_names(with_lineage)
 
 
-def append_to_bronze(records: DataFrame, bronze_path: str, checkpoint: str, every: str | None = None):
-    """Append a stream to Bronze. Spark's file sink shows a batch to readers only once it is complete."""
+def append_to_bronze(records: DataFrame, bronze_path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Append a stream to Bronze. Spark's file sink shows a batch to readers only once it is complete.
+
+    The sink knows batches only by their number. Under a new checkpoint it would take the first ones for repeats
+    and silently discard them, so that is refused.
+    """
+    spark = records.sparkSession
+    bronze = Folder(spark, bronze_path)
+    has_batches = bronze.exists(SINK_LOG) and not bronze.is_empty(SINK_LOG)
+    if has_batches and not Folder(spark, checkpoint).exists("offsets"):
+        raise ConfigurationError(f"{bronze_path} was filled from another checkpoint than {checkpoint}")
     return run_stream(records.writeStream.format("parquet").option("path", bronze_path), checkpoint, every)
 
 
@@ -69,19 +74,24 @@ def ingest_files(
     source_system: str = SOURCE_SYSTEM,
     batch_bytes: int | None = None,
     every: str | None = None,
-) -> IngestReport:
-    """Append each landed file to Bronze exactly once, and check that Bronze grew by the records read.
+) -> int:
+    """Append each landed file to Bronze exactly once, check that Bronze grew by the records read, and count them.
 
     A file is known by its path: written again it is ignored, and under a new name it is ingested again.
     """
-    rows_before = read_bronze(spark, bronze_path).count() if Folder(spark, bronze_path).exists() else 0
+    recently = datetime.now(UTC) - _CLOCK_SLACK
+
+    def recent_rows() -> int:
+        # Spark applies this filter to its file list, so the check does not grow with the table.
+        return read_bronze(spark, bronze_path).where(F.col("_metadata.file_modification_time") >= recently).count()
+
+    rows_before = recent_rows() if Folder(spark, bronze_path).exists(SINK_LOG) else 0
     query = append_to_bronze(landed_records(spark, landing, source_system, batch_bytes), bronze_path, checkpoint, every)
-    rows_after = read_bronze(spark, bronze_path).count()
-    report = IngestReport(rows_after - rows_before, rows_after)
+    new_rows = recent_rows() - rows_before
 
     # Spark remembers only its latest batches, so this is a lower bound for a very long run.
     records_read = sum(batch.numInputRows for batch in query.recentProgress)
-    if report.new_rows < records_read:
-        raise VerificationError(f"{bronze_path}: read {records_read} records but stored {report.new_rows}")
-    log.info("%s", report)
-    return report
+    if new_rows < records_read:
+        raise VerificationError(f"{bronze_path}: read {records_read} records but stored {new_rows}")
+    log.info("%s: appended %d rows", bronze_path, new_rows)
+    return new_rows

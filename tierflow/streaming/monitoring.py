@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.orders import folded, is_cancelled
-from tierflow.operators.joins import join_on_keys
+from tierflow.operators.joins import broadcast_if_small, join_on_keys
 from tierflow.schema import ARRIVAL_ORDER, LINE_KEY
 from tierflow.sources.tables import VersionedTable
-from tierflow.sources.workspace import materialize_measured
-from tierflow.streaming.running import run_stream, state_on_disk
+from tierflow.sources.workspace import measure
+from tierflow.streaming.running import run_keyed_stream, run_stream
 
 SHIPPING_DEADLINE = timedelta(hours=72)
 
@@ -25,10 +25,11 @@ def window_quality(bronze: DataFrame, length: str = "3 days", slide: str = "1 da
         "missing_amounts": F.count_if(F.isnull("amount")),
         "cancelled_rows": F.count_if(is_cancelled()),
     }
+    bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
     return (
         bronze.groupBy(F.window("ingest_timestamp", length, slide), "category")
         .agg(*[figure.alias(name) for name, figure in figures.items()])
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "category", *figures)
+        .select(*bounds, "category", *figures)
     )
 
 
@@ -62,14 +63,13 @@ def alert_unshipped(
     )
 
     def process(batch: DataFrame, _: int) -> None:
-        touched, seen = materialize_measured(batch, latest=F.max(F.unix_micros("last_seen")))
-        rows, clock = touched.where("is_waiting").drop("is_waiting"), seen["latest"] or 0
+        touched = measure(batch, latest=F.max(F.unix_micros("last_seen")))
+        rows, clock = touched.rows.where("is_waiting").drop("is_waiting"), touched.figures["latest"] or 0
         if waiting.exists():
             base = waiting.version()
-            rows = join_on_keys(waiting.scan(base), touched, LINE_KEY, "left_anti").unionByName(rows)
-            clock = max(clock, base.notes[_CLOCK])
+            without_news = join_on_keys(waiting.scan(base), broadcast_if_small(touched), LINE_KEY, "left_anti")
+            rows, clock = without_news.unionByName(rows), max(clock, base.notes[_CLOCK])
         stored = waiting.scan(waiting.overwrite(rows, notes={_CLOCK: clock}))
         alerts.overwrite(stored.where(F.unix_micros("first_seen") < clock - deadline // timedelta(microseconds=1)))
 
-    with state_on_disk(alerts.spark):
-        run_stream(lines.writeStream.outputMode("update").foreachBatch(process), checkpoint, every)
+    run_keyed_stream(lines, process, checkpoint, every)

@@ -1,12 +1,15 @@
 """Streaming jobs on a data folder. Each runs to the end of its input and returns its table as read back."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.plans.silver.rebuild import store_silver
-from tierflow.schema import LINE_KEY
+from tierflow.schema import ARRIVAL_ORDER, LINE_KEY
 from tierflow.sources.datasets import dataset_path, landing_lines, silver_lines
 from tierflow.sources.landing import land_files
 from tierflow.sources.tables import VersionedTable, read_bronze
+from tierflow.sources.versions import Layout
 from tierflow.sources.workspace import new_folder
 from tierflow.streaming import dedup, ingest, monitoring, replay, tiers
 
@@ -29,7 +32,7 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each order line of the raw stream on exactly once."""
     columns = (*LINE_KEY, "index", "status", "ingest_timestamp", "source_file")
     lines = _table(spark, "new-lines")
-    dedup.append_new_lines(_stream(spark, data_dir, "bronze_lines").select(*columns), lines, _checkpoint(spark))
+    dedup.append_new_lines(_stream(spark, data_dir, "bronze_lines", columns), lines, _checkpoint(spark))
     return lines.read()
 
 
@@ -42,35 +45,41 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gold_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily revenue current while the clean lines stream in."""
+    lines = _stream(spark, data_dir, "silver_lines", ("date", "order_id", "qty", "amount"))
     daily = _table(spark, "daily-revenue")
-    tiers.maintain_daily_revenue(_stream(spark, data_dir, "silver_lines"), daily, _checkpoint(spark))
+    tiers.maintain_daily_revenue(lines, daily, _checkpoint(spark))
     return daily.read().drop("unrounded_revenue")
 
 
 def stream_gold_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the status and fulfilment table right while streamed updates change stored lines."""
-    silver = store_silver(silver_lines(spark, data_dir), new_folder(spark, "silver"))
-    gold = _table(spark, "status-fulfillment")
-    tiers.maintain_status_fulfillment(_stream(spark, data_dir, "silver_updates"), silver, gold, _checkpoint(spark))
+    # Nothing else reads these lines, so they are stored with just the columns that the table needs.
+    columns = (*LINE_KEY, *ARRIVAL_ORDER, "date", "status", "fulfilment", "amount")
+    stored = silver_lines(spark, data_dir).select(*columns)
+    lines = store_silver(stored, new_folder(spark, "line-states"), Layout(cluster_by=["date"]))
+    updates, gold = _stream(spark, data_dir, "silver_updates", columns), _table(spark, "status-fulfillment")
+    tiers.maintain_status_fulfillment(updates, lines, gold, _checkpoint(spark))
     return gold.read().drop("unrounded_revenue")
 
 
 def stream_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the raw stream's volume and quality per category in sliding three-day windows."""
+    columns = (*LINE_KEY, "ingest_timestamp", "category", "status", "amount")
     windows = _table(spark, "ingest-monitor")
-    monitoring.monitor_ingestion(_stream(spark, data_dir, "bronze_lines"), windows, _checkpoint(spark))
+    monitoring.monitor_ingestion(_stream(spark, data_dir, "bronze_lines", columns), windows, _checkpoint(spark))
     return windows.read()
 
 
 def stream_unshipped_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines that are still unshipped more than three days after they were first seen."""
+    columns = (*LINE_KEY, *ARRIVAL_ORDER, "status", "courier_status", "fulfilment")
     waiting, alerts = _table(spark, "waiting-lines"), _table(spark, "alerts")
-    monitoring.alert_unshipped(_stream(spark, data_dir, "bronze_lines"), waiting, alerts, _checkpoint(spark))
+    monitoring.alert_unshipped(_stream(spark, data_dir, "bronze_lines", columns), waiting, alerts, _checkpoint(spark))
     return alerts.read()
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return replay.stream_table(spark, dataset_path(data_dir, name))
+def _stream(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    return replay.stream_table(spark, dataset_path(data_dir, name), columns)
 
 
 def _table(spark: SparkSession, label: str) -> VersionedTable:

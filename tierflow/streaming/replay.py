@@ -2,78 +2,110 @@
 
 import logging
 import math
-from collections import defaultdict
-from datetime import date
+import uuid
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tierflow.errors import CommitConflictError
 from tierflow.functions.instants import utc_day
-from tierflow.sources.folders import Folder, Journal
-from tierflow.sources.landing import StagedPart, deliver, stage_files
+from tierflow.functions.measures import sum_or_zero
+from tierflow.operators.joins import attach_group_figures
+from tierflow.sources.folders import Folder
+from tierflow.sources.journal import Journal
+from tierflow.sources.landing import land_files
 from tierflow.sources.tables import read_bronze
 from tierflow.sources.workspace import new_folder
 from tierflow.streaming.ingest import append_to_bronze, landed_records
 
 log = logging.getLogger(__name__)
 
+_MAX_ROWS_PER_FILE = 200_000
 _LOG_SCHEMA = "landing_day date, batch_no int, file_count bigint, records bigint, bronze_rows bigint"
 
 
-def stream_table(spark: SparkSession, path: str, batches: int = 3) -> DataFrame:
-    """Read all of a Parquet table as a stream, in about that many batches.
+@dataclass(frozen=True)
+class _LogEntry:
+    """One replayed day. The defaults stand for the time before the first."""
+
+    landing_day: str = "0001-01-01"
+    batch_no: int = 0
+    file_count: int = 0
+    records: int = 0
+    bronze_rows: int = 0
+
+
+def follow_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stream of the rows that are appended to Bronze, or to any folder of Parquet files."""
+    return spark.readStream.schema(read_bronze(spark, path).schema).parquet(path)
+
+
+def stream_table(spark: SparkSession, path: str, columns: Sequence[str] = ("*",), batches: int = 3) -> DataFrame:
+    """Read all rows of a Parquet table as a stream, in about that many batches.
 
     A folder with enough files is read where it lies. A file cannot span batches, so a table with fewer files
-    is first spread over more of them in the shared folder.
+    is first cut into more of them in the shared folder, without a shuffle.
     """
-    table = spark.read.parquet(path)
+    table = spark.read.parquet(path).select(*columns)
     files = len(table.inputFiles())
     if files < batches:
-        path, files = new_folder(spark, "stream-source"), batches * max(table.rdd.getNumPartitions(), 1)
-        table.repartition(files).write.parquet(path)
+        path = new_folder(spark, "stream-source")
+        rows_per_file = min(math.ceil(table.count() / batches), _MAX_ROWS_PER_FILE)
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
 
 
 def replay_by_day(lines: DataFrame, landing: str, bronze_path: str, checkpoint: str, log_path: str) -> DataFrame:
     """Fill a new Bronze table from archived files, one landing day per batch, and return the progress log.
 
-    `lines` holds the files as text lines with their `landed_at`. A day's files are delivered while no stream
-    runs, then ingested and logged, so that a batch never mixes or splits days. Stopped anywhere, the replay
-    resumes after the last logged day. Regular ingestion can carry on from the same checkpoint.
+    `lines` holds the files as text lines with their `landed_at`. They are written once, into one hidden folder
+    per day. Each day's folder is then renamed into view, ingested and logged, so that a batch never mixes or
+    splits days. Stopped anywhere, the replay resumes after the last logged day, provided that the file system
+    renames folders atomically. Regular ingestion can carry on from the same checkpoint.
     """
     spark = lines.sparkSession
     folder, progress = Folder(spark, landing), Journal(spark, log_path)
-    folder.create()
-    figures = [F.size(F.collect_set("source_file")).alias("file_count"), F.count("*").alias("records")]
-    records = landed_records(spark, landing).observe("day", *figures)
-
-    last = progress[len(progress) - 1] if 0 in progress else {"landing_day": "", "batch_no": 0, "bronze_rows": 0}
-    for day, parts in sorted(_parts_by_day(lines).items()):
-        if day.isoformat() <= last["landing_day"]:
-            continue
-        deliver(parts, folder)
+    last = _LogEntry(**progress[len(progress) - 1]) if 0 in progress else _LogEntry()
+
+    files = _landing_days(lines).where(F.col("landing_day") > last.landing_day)
+    hidden = f"_replay-{uuid.uuid4().hex}"
+    land_files(attach_group_figures(lines, files, ["file_name"], "lines"), f"{folder.path}/{hidden}", ["landing_day"])
+
+    records = landed_records(spark, landing).observe("batch", *_batch_figures())
+    for staged in folder.find(f"{hidden}/landing_day=*"):
+        day = staged.rpartition("=")[2]
+        if not folder.exists(day) and not folder.rename(staged, day):
+            raise OSError(f"could not deliver the files of {day} to {folder.path}")
+
         batch = append_to_bronze(records, bronze_path, checkpoint).lastProgress
         if batch and batch.numInputRows:
-            stored = batch.observedMetrics["day"]
+            stored = batch.observedMetrics["batch"]
         else:
             # Either the day has no records, or an earlier run committed them and stopped before logging them.
-            is_of_day = F.col("source_file").isin([part.file_name for part in parts])
-            stored = read_bronze(spark, bronze_path).where(is_of_day).agg(*figures).first()
+            stored = _stored_figures(read_bronze(spark, bronze_path), files.where(F.col("landing_day") == day))
         if stored.records:
-            last = stored.asDict() | {
-                "landing_day": day.isoformat(),
-                "batch_no": last["batch_no"] + 1,
-                "bronze_rows": last["bronze_rows"] + stored.records,
-            }
-            progress.claim(last["batch_no"] - 1, last)
-            log.info("replayed %s", last)
+            bronze_rows = last.bronze_rows + stored.records
+            last = _LogEntry(day, last.batch_no + 1, stored.file_count, stored.records, bronze_rows)
+            if not progress.claim(last.batch_no - 1, asdict(last)):
+                raise CommitConflictError(f"another replay is writing to {log_path}")
+            log.info("replayed %s: %d records, %d in Bronze", day, last.records, last.bronze_rows)
     return progress.to_frame(_LOG_SCHEMA).orderBy("batch_no")
 
 
-def _parts_by_day(lines: DataFrame) -> dict[date, list[StagedPart]]:
-    """Stage all files, and group their names by the UTC day on which each began to land."""
-    days = dict(lines.groupBy("file_name").agg(utc_day(F.min("landed_at"))).collect())
-    parts = defaultdict(list)
-    for part in stage_files(lines):
-        parts[days[part.file_name]].append(part)
-    return parts
+def _landing_days(lines: DataFrame) -> DataFrame:
+    """Each file's number of `lines` and the UTC day on which it began to land."""
+    return lines.groupBy("file_name").agg(utc_day(F.min("landed_at")).alias("landing_day"), F.count("*").alias("lines"))
+
+
+def _batch_figures() -> list[Column]:
+    """An observed metric cannot be a distinct count. The set holds no more names than the batch's file list."""
+    return [F.size(F.collect_set("source_file")).alias("file_count"), F.count("*").alias("records")]
+
+
+def _stored_figures(bronze: DataFrame, files: DataFrame) -> Row:
+    """The figures of `_batch_figures` for the rows that some files already have in Bronze."""
+    stored = bronze.groupBy(F.col("source_file").alias("file_name")).count().join(files, "file_name", "left_semi")
+    return stored.agg(F.count("*").alias("file_count"), sum_or_zero("count").alias("records")).first()

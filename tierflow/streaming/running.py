@@ -1,5 +1,6 @@
 """Running a stream, and committing its batches to a table exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
@@ -8,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tierflow.errors import ConfigurationError
-from tierflow.sources.tables import Version, VersionedTable
+from tierflow.sources.tables import VersionedTable
+from tierflow.sources.versions import Version
 
 # Spark's default store keeps all state on the heap, which suits only state that does not grow with the data.
 DISK_STATE_SETTINGS = {
@@ -18,34 +20,31 @@ DISK_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+BatchFunction = Callable[[DataFrame, int], object]
 BatchWriter = Callable[[DataFrame, Version | None, Mapping[str, Any]], object]
 
+_settings_lock = threading.Lock()
+
 
 def run_stream(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Run until the input present at the start is processed, or forever if `every` is given. Failures raise."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    return query
+    return _await(_start(writer, checkpoint, every))
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let streams started in this block keep their state in RocksDB, unless the session has chosen a store."""
-    added = [key for key in DISK_STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, DISK_STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in added:
-            spark.conf.unset(key)
+def run_keyed_stream(
+    updates: DataFrame, process: BatchFunction, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """`run_stream` for a stream with state per order or line. `process` gets the rows that a batch changed.
+
+    The state is kept on disk in RocksDB, unless the session has chosen a store.
+    """
+    writer = updates.writeStream.outputMode("update").foreachBatch(process)
+    with _defaults(updates.sparkSession, DISK_STATE_SETTINGS):
+        query = _start(writer, checkpoint, every)
+    return _await(query)
 
 
-def exactly_once(table: VersionedTable, write: BatchWriter) -> Callable[[DataFrame, int], None]:
+def exactly_once(table: VersionedTable, write: BatchWriter) -> BatchFunction:
     """Turn a write that must not be repeated into a function for `foreachBatch`.
 
     Spark runs a batch again if it stopped before checkpointing it. So `write` gets the batch, the table's
@@ -68,3 +67,30 @@ def exactly_once(table: VersionedTable, write: BatchWriter) -> Callable[[DataFra
             write(batch, base, {"stream_id": stream_id, "batch_id": batch_id})
 
     return process
+
+
+def _start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+
+
+def _await(query: StreamingQuery) -> StreamingQuery:
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    return query
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in unset session settings for a moment. A stream copies them when it starts."""
+    with _settings_lock:
+        added = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in added:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in added:
+                spark.conf.unset(key)

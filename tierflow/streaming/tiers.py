@@ -11,16 +11,20 @@ from tierflow.plans.gold.refresh import refresh_status_fulfillment
 from tierflow.plans.silver.cleaning import clean_rows
 from tierflow.plans.silver.merging import merge_lines
 from tierflow.plans.silver.rebuild import SILVER_LAYOUT, UNIQUE_LINES
-from tierflow.sources.tables import Version, VersionedTable
+from tierflow.sources.tables import VersionedTable
+from tierflow.sources.versions import Version
 from tierflow.streaming.dedup import first_arrivals
-from tierflow.streaming.running import exactly_once, run_stream, state_on_disk
+from tierflow.streaming.running import exactly_once, run_keyed_stream, run_stream
 
 
 def maintain_silver(bronze: DataFrame, silver: VersionedTable, checkpoint: str, every: str | None = None) -> None:
     """Clean each batch of raw rows and merge it into Silver. Merging a batch twice changes nothing."""
-    lines = clean_rows(bronze)
-    silver.create_if_absent(lines.schema, SILVER_LAYOUT, {UNIQUE_LINES: True})
-    run_stream(lines.writeStream.foreachBatch(lambda batch, _: merge_lines(silver, batch)), checkpoint, every)
+
+    def process(batch: DataFrame, _: int) -> None:
+        merge_lines(silver, clean_rows(batch))
+
+    silver.create_if_absent(clean_rows(bronze).schema, SILVER_LAYOUT, {UNIQUE_LINES: True})
+    run_stream(bronze.writeStream.foreachBatch(process), checkpoint, every)
 
 
 def maintain_status_fulfillment(
@@ -64,5 +68,4 @@ def maintain_daily_revenue(
         )
         return daily.overwrite(days, notes=notes)
 
-    with state_on_disk(daily.spark):
-        run_stream(increments.writeStream.outputMode("update").foreachBatch(exactly_once(daily, add)), checkpoint, every)
+    run_keyed_stream(increments, exactly_once(daily, add), checkpoint, every)
