@@ -4,6 +4,7 @@ import pytest
 
 from tests import samples
 from tests.support import sample_folder
+from tierflow.operators import joins
 from tierflow.session import build_session
 
 
@@ -16,6 +17,9 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return build_session("tierflow-tests", settings)
 
@@ -38,6 +42,13 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def no_broadcasts(configure, monkeypatch):
+    """Make every join take the route that it takes for tables of any size."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+
+
 @pytest.fixture(scope="session")
 def generated_dir() -> str:
     return str(sample_folder("sf0.01"))

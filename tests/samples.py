@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.schema import EXPORT_COLUMNS, EXPORT_HEADER
 
@@ -69,6 +70,16 @@ def table(rows: list[dict], schema: pa.Schema) -> pa.Table:
     return pa.Table.from_pylist(rows, schema)
 
 
+def raw_rows(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """Rows as a Bronze frame."""
+    return spark.createDataFrame(table(rows, BRONZE))
+
+
+def clean_lines(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """Rows as a Silver frame."""
+    return spark.createDataFrame(table(rows, SILVER))
+
+
 def csv_line(fields) -> str:
     """One CSV line, quoted where needed."""
     text = io.StringIO()
@@ -170,12 +181,13 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     for number, (name, header) in enumerate(_AWKWARD_HEADERS.items()):
         records = [[row[column] for column in EXPORT_COLUMNS] for row in rows(40, 10 + number, **_AWKWARD_RAW)]
         files[name] = [csv_line(header), *map(csv_line, records)]
-    files["ragged.csv"] = [HEADER_LINE, "", "  ", "\t", "3,", "x,C", HEADER_LINE, "4,D" + "," * 30, '5,"",""', "6,E", "6,E"]
+    files["ragged.csv"] = [HEADER_LINE, "", "  ", "\t", "3,", "x,C", HEADER_LINE, "4,D" + "," * 30, '5,"",""']
+    files["ragged.csv"] += ["6,E", "6,E"]
     files["plain again.csv"] = files["plain.csv"]
     landing = [
-        {"file_name": name, "line_no": 1 + place, "landed_at": hour(335 + 24 * (number // 2) + place), "line_text": text}
+        {"file_name": name, "line_no": 1 + at, "landed_at": hour(335 + 24 * (number // 2) + at), "line_text": text}
         for number, (name, lines) in enumerate(files.items())
-        for place, text in enumerate(lines)
+        for at, text in enumerate(lines)
     ]
     draw.shuffle(landing)
 

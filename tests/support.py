@@ -3,11 +3,12 @@
 import math
 import os
 from collections import Counter
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("landing_lines", "bronze_lines", "silver_lines", "silver_updates", "order_report")
 
@@ -25,6 +26,32 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def frame_of(spark: SparkSession, rows: list[tuple], *columns: str) -> DataFrame:
+    """Tuples as a frame, with the types of their values."""
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows]))
+
+
+def values(frame: DataFrame, column: str) -> list:
+    """One column's values, sorted with nulls last."""
+    return frame.select(column).toArrow().sort_by(column)[column].to_pylist()
+
+
+def failing_once(function: Callable, at_call: int = 1, after: bool = False) -> Callable:
+    """Wrap a function so that one call raises, before or `after` doing its work."""
+    calls = 0
+
+    def wrapper(*arguments, **options):
+        nonlocal calls
+        calls += 1
+        if calls != at_call:
+            return function(*arguments, **options)
+        if after:
+            function(*arguments, **options)
+        raise OSError("planned failure")
+
+    return wrapper
+
+
 def bag(frame: DataFrame, *columns: str) -> Counter:
     """A frame's rows as tuples with their multiplicity."""
     return Counter(tuples(frame.select(*columns or frame.columns).toArrow()))
