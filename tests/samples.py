@@ -41,7 +41,7 @@ def hour(hours: float) -> datetime:
     return datetime(2024, 2, 1, tzinfo=UTC) + timedelta(hours=hours)
 
 
-def raw_row(index: int, order_id: str | None = "A", **values) -> dict:
+def raw_row(index: int | None, order_id: str | None = "A", **values) -> dict:
     """A well-formed Bronze row, with some values replaced."""
     return {
         "index": index,

@@ -110,11 +110,12 @@ def test_streams_follow_a_replayed_bronze_table(run, stored, landing, tmp_path):
 
 
 def test_clean_updates_are_merged_and_streamed(spark, run, stored, tmp_path):
-    store_silver(clean_lines(spark, [clean_row(1, "A")]), str(tmp_path / "silver"))
+    store_silver(clean_lines(spark, [clean_row(0, "TEST"), clean_row(1, "A")]), str(tmp_path / "silver"))
     clean_lines(spark, [clean_row(2, "B")]).write.parquet(str(tmp_path / "batch"))
     clean_lines(spark, [clean_row(3, "C")]).write.parquet(str(tmp_path / "feed"))
 
     run("merge --silver @/silver --updates @/batch")
+    run("delete --silver @/silver --where order_id='TEST'")
     run("stream-corrections --updates @/feed --silver @/silver --table @/status --checkpoint @/1")
     run("stream-revenue --lines @/feed --table @/daily --checkpoint @/2")
 

@@ -25,6 +25,7 @@ COLUMNS_READ = {
     gold.gold_dashboard_cube: {"category", "status", "fulfilment", "ship_state", "order_id", "qty", "amount"},
     gold.promotion_code_revenue: {"promotion_ids", "order_id", "amount"},
     audit.courier_crosstab: {"fulfilment", "courier_status"},
+    audit.courier_crosstab_wide: {"fulfilment", "courier_status"},
     audit.top_states: {"ship_state", "order_id", "amount"},
 }
 
@@ -34,7 +35,9 @@ def columns_read(plan: str) -> set[str]:
 
 
 @pytest.mark.parametrize("query", COLUMNS_READ, ids=lambda query: query.__name__)
-def test_report_reads_only_its_columns_and_stays_in_the_jvm(spark, generated_dir, query):
+def test_report_reads_only_its_columns_and_stays_in_the_jvm(spark, generated_dir, query, monkeypatch):
+    # A checkpoint would hide the scan behind it.
+    monkeypatch.setattr("tierflow.plans.audit.breakdowns.materialize", lambda rows: rows)
     plan = plan_of(query(spark, generated_dir))
     assert columns_read(plan) == COLUMNS_READ[query]
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan)

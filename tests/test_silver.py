@@ -14,7 +14,7 @@ from tierflow.plans.silver import concurrency, enrichment, queries, sql
 from tierflow.plans.silver.cleaning import clean_rows
 from tierflow.plans.silver.merging import delete_lines, merge_lines
 from tierflow.plans.silver.quarantine import quarantine_rows
-from tierflow.plans.silver.rebuild import read_partition, rebuild_silver, store_silver
+from tierflow.plans.silver.rebuild import current_lines, read_partition, rebuild_silver, store_silver
 from tierflow.sources.datasets import bronze_lines, dataset_path, silver_lines, silver_updates
 from tierflow.sources.tables import VersionedTable, read_table
 from tierflow.sources.versions import Layout
@@ -36,6 +36,11 @@ def test_a_rerun_leaves_the_same_table_and_reports_the_removed_rows(spark, awkwa
     assert (first.bronze_rows, first.rows_removed) == (790, 790 - expected.num_rows)
 
 
+def test_rows_without_a_record_number_have_the_same_survivor_in_any_order(spark):
+    rows = [raw_row(None, amount=str(amount)) for amount in range(5)]
+    assert bag(current_lines(raw_rows(spark, rows))) == bag(current_lines(raw_rows(spark, rows[::-1])))
+
+
 def test_bronze_with_guessed_types_is_cleaned_like_text(spark):
     text = raw_rows(spark, [raw_row(1, ship_postal_code="40008100.0", b2b="True")])
     types = {"qty": "int", "amount": "double", "ship_postal_code": "double", "b2b": "boolean"}

@@ -4,13 +4,14 @@ from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierflow.catalog import QUERIES
 from tierflow.plans.bronze.inspection import inspect_bronze
 from tierflow.plans.gold.publishing import CORE_TABLES, GOLD_TABLES, publish_gold
 from tierflow.plans.gold.refresh import refresh_daily_revenue, refresh_status_fulfillment
 from tierflow.plans.lakehouse import STAGES, Lakehouse
-from tierflow.plans.silver.merging import merge_lines
+from tierflow.plans.silver.merging import delete_lines, merge_lines
 from tierflow.plans.silver.quarantine import quarantine_rows
 from tierflow.plans.silver.rebuild import SILVER_LAYOUT, rebuild_silver
 from tierflow.schema import ARRIVAL_ORDER, EXPORT_ORDER
@@ -71,6 +72,11 @@ def merge(spark: SparkSession, silver: str, updates: str) -> None:
     merge_lines(VersionedTable(spark, silver), read_table(spark, updates))
 
 
+def delete(spark: SparkSession, silver: str, where: str) -> None:
+    """Commit a version of Silver without the lines that meet an SQL condition."""
+    delete_lines(VersionedTable(spark, silver), F.expr(where))
+
+
 def aggregate(
     spark: SparkSession, silver: str, gold: str, tables: Sequence[Literal[*GOLD_TABLES]] = CORE_TABLES
 ) -> None:
@@ -91,4 +97,4 @@ def query(spark: SparkSession, name: Literal[*QUERIES], data_dir: str, output: s
     return publish(result, output) if output else result
 
 
-COMMANDS = (run, ingest, inspect, screen, rebuild, merge, aggregate, refresh, query)
+COMMANDS = (run, ingest, inspect, screen, rebuild, merge, delete, aggregate, refresh, query)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.measures import money, order_lines, percent, sum_or_zero
 from tierflow.functions.names import snake_case
+from tierflow.sources.workspace import materialize
 
 # The courier statuses that get a column of their own in the wide cross-tab.
 COURIER_STATUSES = ("Shipped", "Unshipped", "Cancelled", "Held at Hub")
@@ -35,15 +36,23 @@ def top_states(export: DataFrame, count: int = 15) -> DataFrame:
 
 
 def crosstab(export: DataFrame, down: str = "fulfilment", across: str = "courier_status") -> DataFrame:
-    """One row per cell of a cross-tab, empty cells included, with its percentage of its `down` value."""
-    cells = export.dropna(subset=[down, across]).groupBy(down, across).count()
-    headings = cells.agg(F.collect_set(across)).scalar()
-    lines = cells.groupBy(down).agg(
-        F.map_from_entries(F.collect_list(F.struct(across, "count"))).alias("cells"), F.sum("count").alias("total")
+    """One row per cell of a cross-tab, empty cells included, with its percentage of its `down` value.
+
+    The grid is laid out from the counted cells. As in a pivot, the distinct `across` values are held as one list.
+    """
+    cells = materialize(export.dropna(subset=[down, across]).groupBy(down, across).count())
+    grid = (
+        cells.groupBy(down)
+        .agg(F.sum("count").alias("total"))
+        .withColumn("headings", cells.agg(F.collect_set(across)).scalar())
+        .select(down, F.explode_outer("headings").alias(across), "total")
+    )
+    row_count = sum_or_zero("count")
+    return (
+        cells.unionByName(grid, allowMissingColumns=True)
+        .groupBy(down, across)
+        .agg(row_count.alias("row_count"), percent(row_count, F.max("total")).alias("pct"))
     )
-    row_count = F.zeroifnull(F.try_element_at("cells", across))
-    grid = lines.withColumn("headings", headings).withColumn(across, F.explode_outer("headings"))
-    return grid.select(down, across, row_count.alias("row_count"), percent(row_count, F.col("total")).alias("pct"))
 
 
 def wide_crosstab(

@@ -23,6 +23,7 @@ class ColumnRule:
         return value if self.default is None else F.coalesce(value, F.lit(self.default))
 
 
+# The columns that Silver types, and the values that it puts in place of missing ones.
 SILVER_RULES = {
     "date": ColumnRule(parse_date),
     "qty": ColumnRule(lambda text: parse_truncated(text, "int")),

@@ -12,7 +12,7 @@ from tierflow.schema import ARRIVAL_ORDER, LINE_KEY
 from tierflow.sources.maintenance import on_latest_version
 from tierflow.sources.tables import VersionedTable, files_of
 from tierflow.sources.versions import Version
-from tierflow.sources.workspace import measure
+from tierflow.sources.workspace import Measured, measure
 
 
 def merged_lines(stored: DataFrame, updates: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
@@ -24,38 +24,33 @@ def merged_lines(stored: DataFrame, updates: DataFrame, order: Sequence[str] = A
     return latest_per_key(rivals, LINE_KEY, [*order, "_stored"]).drop("_stored")
 
 
-def merge_lines(silver: VersionedTable, updates: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> Version:
+def merge_lines(
+    silver: VersionedTable, updates: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, purge: Column | None = None
+) -> Version:
     """Commit the `merged_lines` as a new version, all or nothing. Updates with another schema are refused.
 
-    Of the files that stay, only the key columns are read. If the updated keys are few enough to broadcast, the
-    other lines of an affected file are copied over without a shuffle.
+    Merged lines for which `purge` is true are left out of the same version. Of the files that stay, only the
+    columns of the key and of that condition are read.
     """
-
-    def commit(base: Version, files: dict[str, int], rows: DataFrame) -> Version:
-        return silver.replace_files(base, files, rows, "merge", {UNIQUE_LINES: True})
+    is_purged = F.lit(False) if purge is None else purge.eqNullSafe(True)
 
     def attempt(base: Version) -> Version:
         base.require_schema(updates)
-        if not base.files:
-            return commit(base, {}, base.layout.gather(latest_per_key(updates, LINE_KEY, order)))
-
-        stored = silver.scan_with_file(base)
-        contested = measure(_contested_keys(stored, updates, base.notes.get(UNIQUE_LINES, False)))
-        keys = broadcast_if_small(contested)
-        files = files_of(join_on_keys(stored, keys, LINE_KEY, "left_semi"))
-        affected = silver.scan(base.only(files))
-        if not is_small(contested):
-            return commit(base, files, base.layout.gather(merged_lines(affected, updates, order)))
-
-        winners = merged_lines(join_on_keys(affected, keys, LINE_KEY, "left_semi"), updates, order)
-        bystanders = join_on_keys(affected, keys, LINE_KEY, "left_anti")
-        return commit(base, files, base.layout.gather(winners).unionByName(bystanders))
+        if base.files:
+            stored = silver.scan_with_file(base)
+            keys = measure(_contested_keys(stored, updates, base.notes.get(UNIQUE_LINES, False)))
+            contested = join_on_keys(stored, broadcast_if_small(keys), LINE_KEY, "left_semi")
+            files = files_of(contested.unionByName(stored.where(is_purged)))
+            rows = _merge_affected(silver.scan(base.only(files)), updates, keys, order)
+        else:
+            files, rows = {}, latest_per_key(updates, LINE_KEY, order)
+        return silver.replace_files(base, files, rows.where(~is_purged), "merge", {UNIQUE_LINES: True})
 
     return on_latest_version(silver, attempt)
 
 
 def delete_lines(silver: VersionedTable, condition: Column) -> Version:
-    """Commit a version without the lines for which `condition` is true. No row is shuffled."""
+    """Commit a version without the lines for which `condition` is true."""
 
     def attempt(base: Version) -> Version:
         files = files_of(silver.scan_with_file(base).where(condition))
@@ -65,6 +60,15 @@ def delete_lines(silver: VersionedTable, condition: Column) -> Version:
     return on_latest_version(silver, attempt)
 
 
+def _merge_affected(affected: DataFrame, updates: DataFrame, keys: Measured, order: Sequence[str]) -> DataFrame:
+    """`merged_lines`. If the contested keys can be broadcast, all other lines are spared its shuffle and sorts."""
+    if not is_small(keys):
+        return merged_lines(affected, updates, order)
+    contested = join_on_keys(affected, broadcast_if_small(keys), LINE_KEY, "left_semi")
+    others = join_on_keys(affected, broadcast_if_small(keys), LINE_KEY, "left_anti")
+    return merged_lines(contested, updates, order).unionByName(others)
+
+
 def _contested_keys(stored: DataFrame, updates: DataFrame, stored_once: bool) -> DataFrame:
     """The keys for which a merge has to choose a row: the updated ones, and any that is stored repeatedly."""
     keys = updates.select(*LINE_KEY).distinct()

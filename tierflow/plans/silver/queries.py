@@ -49,9 +49,8 @@ def silver_history(spark: SparkSession, data_dir: str, cutoff: datetime = VERSIO
 def silver_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the updates, purge the lines without a full key, and list what changed since the first version."""
     silver = _stored_silver(spark, data_dir)
-    merging.merge_lines(silver, silver_updates(spark, data_dir))
-    purged = merging.delete_lines(silver, F.isnull("order_id") | F.isnull("sku"))
-    return versions.diff_versions(silver, 0, purged.number)
+    merging.merge_lines(silver, silver_updates(spark, data_dir), purge=F.isnull("order_id") | F.isnull("sku"))
+    return versions.diff_versions(silver, 0, 1)
 
 
 def silver_concurrent_access(spark: SparkSession, data_dir: str) -> DataFrame:

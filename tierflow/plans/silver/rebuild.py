@@ -37,8 +37,13 @@ class RebuildReport:
 
 
 def current_lines(bronze: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """The latest row of each order line by `order`, cleaned. Only the surviving rows are parsed."""
-    return clean_rows(latest_per_key(bronze, LINE_KEY, order))
+    """The latest row of each order line by `order`, cleaned. Only the surviving rows are parsed.
+
+    Rows can tie where record numbers are missing. A hash of their content then decides, so that a rerun agrees.
+    """
+    content = [name for name in bronze.columns if name not in ARRIVAL_ORDER]
+    hashed = bronze.withColumn("_content", F.xxhash64(*content))
+    return clean_rows(latest_per_key(hashed, LINE_KEY, [*order, "_content"]).drop("_content"))
 
 
 def rebuild_silver(

@@ -40,8 +40,8 @@ def compact_files(table: VersionedTable, small_file_rows: int = SMALL_FILE_ROWS)
         files = [file for file in small if per_partition[partition_of(file)] > 1]
         if not files:
             return base
-        rows = table.scan(base.only(files)).hint("rebalance", *base.layout.columns)
-        return table.replace_files(base, files, rows, "compact")
+        # Where the table's layout asks for a rebalance of its own, Spark drops this one.
+        return table.replace_files(base, files, table.scan(base.only(files)).hint("rebalance"), "compact")
 
     return on_latest_version(table, attempt)
 

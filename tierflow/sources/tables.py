@@ -105,8 +105,7 @@ class VersionedTable:
         self, rows: DataFrame, layout: Layout = PLAIN_LAYOUT, notes: Mapping[str, Any] | None = None
     ) -> Version:
         """Make `rows` the whole table, whatever it held before."""
-        draft = Version("overwrite", rows.schema, layout, {}, notes or {})
-        return self._commit_next(self._write(layout.gather(rows), draft))
+        return self._commit_next(self._write(rows, Version("overwrite", rows.schema, layout, {}, notes or {})))
 
     def replace_files(
         self,
@@ -118,8 +117,7 @@ class VersionedTable:
     ) -> Version:
         """Swap some files of `base` for new rows; without files, append.
 
-        The rows are not shuffled: those that do not come straight from the table's files should have passed
-        through `Layout.gather`. Raises CommitConflictError if `base` is no longer the latest version.
+        Raises CommitConflictError if `base` is no longer the latest version.
         """
         base.require_schema(rows)
         draft = replace(base.without(files), operation=operation, notes={**base.notes, **(notes or {})})
@@ -138,7 +136,9 @@ class VersionedTable:
         """Write and verify rows, and return the draft with their files added."""
         folder = f"{_WRITE_PREFIX}{uuid.uuid4()}"
         observation = Observation()
-        draft.layout.write(rows.observe(observation, F.count("*").alias("rows")), f"{self.path}/{folder}")
+        # Counted behind the last shuffle, a row counts once even if a lost executor's tasks are run again.
+        counted = draft.layout.arrange(rows).observe(observation, F.count("*").alias("rows"))
+        draft.layout.write(counted, f"{self.path}/{folder}")
 
         files = files_of(self._load(draft, [folder]))
         written, read_back = observation.get["rows"], sum(files.values())

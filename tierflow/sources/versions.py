@@ -25,22 +25,17 @@ class Layout:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    @property
-    def columns(self) -> list[str]:
-        """The columns that decide a row's place."""
-        return [*self.partition_by, *self.cluster_by]
-
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Bring the rows that belong in one file together.
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows that belong in one file together, in order.
 
         Unlike a repartition, a rebalance splits a dominant value over many tasks and merges rare ones.
         """
-        return rows.hint("rebalance", *self.columns) if self.columns else rows
+        columns = [*self.partition_by, *self.cluster_by]
+        return rows.hint("rebalance", *columns).sortWithinPartitions(*columns) if columns else rows
 
     def write(self, rows: DataFrame, path: str) -> None:
-        """Write rows to a new folder from the tasks that hold them."""
-        ordered = rows.sortWithinPartitions(*self.columns) if self.columns else rows
-        ordered.write.options(**self.options).save(path, self.file_format, partitionBy=list(self.partition_by))
+        """Write arranged rows to a new folder."""
+        rows.write.options(**self.options).save(path, self.file_format, partitionBy=list(self.partition_by))
 
 
 PLAIN_LAYOUT = Layout()
