@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -77,6 +78,7 @@ def test_seen_lines_are_remembered_across_restarts(spark, arrive, table, checkpo
     dedup.append_new_lines(arrive(samples.BRONZE, raw_row(6, "B"), raw_row(7, None)), table, checkpoint)
 
     assert values(table.read(), "index") == [1, 2, 5]
+    assert any(Path(checkpoint).glob("state/0/0/*.changelog"))
     assert all(spark.conf.get(key, None) is None for key in DISK_STATE_SETTINGS)
 
 
@@ -116,6 +118,13 @@ def test_corrections_reach_gold_after_a_stop_between_the_tables(
     assert bag(table.read(), "status", "unique_orders", "total_revenue") == Counter([("Shipped", 2, 200.0)])
 
 
+def test_window_state_stays_small_in_a_session_sized_for_large_shuffles(spark, arrive, table, checkpoint, configure):
+    configure({"spark.sql.shuffle.partitions": "5000"})
+    monitoring.monitor_ingestion(arrive(samples.BRONZE, raw_row(1)), table, checkpoint)
+    assert 0 < len(list(Path(checkpoint).glob("state/0/[0-9]*"))) < 10
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_a_late_row_is_added_to_its_old_windows(arrive, table, checkpoint, crash_and_resume):
     rows = arrive(samples.BRONZE, raw_row(1), raw_row(2, ingest_timestamp=hour(2400)))
     monitoring.monitor_ingestion(rows, table, checkpoint)

@@ -35,7 +35,7 @@ def stream_quality(spark: SparkSession, bronze: str, table: str, checkpoint: str
 def stream_alerts(spark: SparkSession, bronze: str, folder: str, checkpoint: str, every: str | None = None) -> None:
     """Keep two tables in a folder: the lines `waiting` to ship, and `alerts` for the overdue ones."""
     waiting, alerts = VersionedTable(spark, f"{folder}/waiting"), VersionedTable(spark, f"{folder}/alerts")
-    alert_unshipped(follow_table(spark, bronze), waiting, alerts, checkpoint, every=every)
+    alert_unshipped(follow_table(spark, bronze), waiting, alerts, checkpoint, every)
 
 
 def stream_revenue(spark: SparkSession, lines: str, table: str, checkpoint: str, every: str | None = None) -> None:

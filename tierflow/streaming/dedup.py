@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tierflow.schema import LINE_KEY
 from tierflow.sources.tables import VersionedTable
 from tierflow.sources.versions import Version
-from tierflow.streaming.running import exactly_once, run_keyed_stream
+from tierflow.streaming.running import exactly_once, run_stateful
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,10 +26,16 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return seen.where("_is_new").select(*keys, *[F.col("_row")[name].alias(name) for name in others])
 
 
-def append_new_lines(stream: DataFrame, table: VersionedTable, checkpoint: str, every: str | None = None) -> None:
+def append_new_lines(
+    stream: DataFrame,
+    table: VersionedTable,
+    checkpoint: str,
+    every: str | None = None,
+    state_partitions: int | None = None,
+) -> None:
     """Append one row of every order line to a table, as soon as the line is first seen."""
 
     def append(batch: DataFrame, base: Version | None, notes: Mapping[str, Any]) -> Version:
         return table.replace_files(base, [], batch, "append", notes) if base else table.overwrite(batch, notes=notes)
 
-    run_keyed_stream(first_arrivals(stream, LINE_KEY), exactly_once(table, append), checkpoint, every)
+    run_stateful(first_arrivals(stream, LINE_KEY), exactly_once(table, append), checkpoint, every, state_partitions)

@@ -10,10 +10,13 @@ from tierflow.operators.joins import broadcast_if_small, join_on_keys
 from tierflow.schema import ARRIVAL_ORDER, LINE_KEY
 from tierflow.sources.tables import VersionedTable
 from tierflow.sources.workspace import measure
-from tierflow.streaming.running import run_keyed_stream, run_stream
+from tierflow.streaming.running import run_stateful
 
 SHIPPING_DEADLINE = timedelta(hours=72)
 
+# Rows are counted before the shuffle, so the windows' state does not grow with the stream's volume.
+_WINDOW_STATE_PARTITIONS = 4
+
 _CLOCK = "clock_micros"
 
 
@@ -35,8 +38,11 @@ def window_quality(bronze: DataFrame, length: str = "3 days", slide: str = "1 da
 
 def monitor_ingestion(bronze: DataFrame, table: VersionedTable, checkpoint: str, every: str | None = None) -> None:
     """Keep `window_quality` stored. Its state is one row per day and category, so it needs no watermark."""
-    writer = window_quality(bronze).writeStream.outputMode("complete")
-    run_stream(writer.foreachBatch(lambda windows, _: table.overwrite(windows)), checkpoint, every)
+
+    def store(windows: DataFrame, _: int) -> None:
+        table.overwrite(windows)
+
+    run_stateful(window_quality(bronze), store, checkpoint, every, _WINDOW_STATE_PARTITIONS, "complete")
 
 
 def alert_unshipped(
@@ -44,8 +50,9 @@ def alert_unshipped(
     waiting: VersionedTable,
     alerts: VersionedTable,
     checkpoint: str,
-    deadline: timedelta = SHIPPING_DEADLINE,
     every: str | None = None,
+    state_partitions: int | None = None,
+    deadline: timedelta = SHIPPING_DEADLINE,
 ) -> None:
     """Keep `alerts` filled with the lines that are still unshipped more than `deadline` after their first row.
 
@@ -72,4 +79,4 @@ def alert_unshipped(
         stored = waiting.scan(waiting.overwrite(rows, notes={_CLOCK: clock}))
         alerts.overwrite(stored.where(F.unix_micros("first_seen") < clock - deadline // timedelta(microseconds=1)))
 
-    run_keyed_stream(lines, process, checkpoint, every)
+    run_stateful(lines, process, checkpoint, every, state_partitions)

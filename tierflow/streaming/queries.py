@@ -11,7 +11,7 @@ from tierflow.sources.landing import land_files
 from tierflow.sources.tables import VersionedTable, read_bronze
 from tierflow.sources.versions import Layout
 from tierflow.sources.workspace import new_folder
-from tierflow.streaming import dedup, ingest, monitoring, replay, tiers
+from tierflow.streaming import dedup, ingest, monitoring, replay, running, tiers
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +31,9 @@ def stream_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each order line of the raw stream on exactly once."""
     columns = (*LINE_KEY, "index", "status", "ingest_timestamp", "source_file")
+    rows, partitions = _stream_with_state(spark, data_dir, "bronze_lines", columns)
     lines = _table(spark, "new-lines")
-    dedup.append_new_lines(_stream(spark, data_dir, "bronze_lines", columns), lines, _checkpoint(spark))
+    dedup.append_new_lines(rows, lines, _checkpoint(spark), state_partitions=partitions)
     return lines.read()
 
 
@@ -45,9 +46,9 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gold_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily revenue current while the clean lines stream in."""
-    lines = _stream(spark, data_dir, "silver_lines", ("date", "order_id", "qty", "amount"))
+    lines, partitions = _stream_with_state(spark, data_dir, "silver_lines", ("date", "order_id", "qty", "amount"))
     daily = _table(spark, "daily-revenue")
-    tiers.maintain_daily_revenue(lines, daily, _checkpoint(spark))
+    tiers.maintain_daily_revenue(lines, daily, _checkpoint(spark), state_partitions=partitions)
     return daily.read().drop("unrounded_revenue")
 
 
@@ -73,8 +74,9 @@ def stream_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_unshipped_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines that are still unshipped more than three days after they were first seen."""
     columns = (*LINE_KEY, *ARRIVAL_ORDER, "status", "courier_status", "fulfilment")
+    rows, partitions = _stream_with_state(spark, data_dir, "bronze_lines", columns)
     waiting, alerts = _table(spark, "waiting-lines"), _table(spark, "alerts")
-    monitoring.alert_unshipped(_stream(spark, data_dir, "bronze_lines", columns), waiting, alerts, _checkpoint(spark))
+    monitoring.alert_unshipped(rows, waiting, alerts, _checkpoint(spark), state_partitions=partitions)
     return alerts.read()
 
 
@@ -82,6 +84,12 @@ def _stream(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str
     return replay.stream_table(spark, dataset_path(data_dir, name), columns)
 
 
+def _stream_with_state(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str]) -> tuple[DataFrame, int]:
+    """`_stream`, and the partitions for a state with at most one key per row of the table."""
+    rows = spark.read.parquet(dataset_path(data_dir, name)).count()
+    return _stream(spark, data_dir, name, columns), running.state_partitions_for(spark, rows)
+
+
 def _table(spark: SparkSession, label: str) -> VersionedTable:
     return VersionedTable(spark, new_folder(spark, label))
 

@@ -1,5 +1,6 @@
 """Running a stream, and committing its batches to a table exactly once."""
 
+import math
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -19,6 +20,7 @@ DISK_STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+KEYS_PER_STATE_PARTITION = 5_000_000
 
 BatchFunction = Callable[[DataFrame, int], object]
 BatchWriter = Callable[[DataFrame, Version | None, Mapping[str, Any]], object]
@@ -31,19 +33,36 @@ def run_stream(writer: DataStreamWriter, checkpoint: str, every: str | None = No
     return _await(_start(writer, checkpoint, every))
 
 
-def run_keyed_stream(
-    updates: DataFrame, process: BatchFunction, checkpoint: str, every: str | None = None
+def run_stateful(
+    results: DataFrame,
+    process: BatchFunction,
+    checkpoint: str,
+    every: str | None = None,
+    state_partitions: int | None = None,
+    output_mode: str = "update",
 ) -> StreamingQuery:
-    """`run_stream` for a stream with state per order or line. `process` gets the rows that a batch changed.
+    """`run_stream` for a stream with state. By default `process` gets the rows that a batch changed.
 
-    The state is kept on disk in RocksDB, unless the session has chosen a store.
+    The state is kept on disk in RocksDB, unless the session has chosen a store. Its number of partitions, by
+    default that of the session's shuffles, is fixed by the first run: adaptive execution never changes it.
     """
-    writer = updates.writeStream.outputMode("update").foreachBatch(process)
-    with _defaults(updates.sparkSession, DISK_STATE_SETTINGS):
-        query = _start(writer, checkpoint, every)
+    spark = results.sparkSession
+    writer = results.writeStream.outputMode(output_mode).foreachBatch(process)
+    with _settings_lock:
+        settings = {key: spark.conf.get(key, value) for key, value in DISK_STATE_SETTINGS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        # A stream copies the session's settings when it starts.
+        with _temporary_settings(spark, settings):
+            query = _start(writer, checkpoint, every)
     return _await(query)
 
 
+def state_partitions_for(spark: SparkSession, keys: int) -> int:
+    """A partition per core, and more where the state needs them. Each has a fixed cost in every batch."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(keys / KEYS_PER_STATE_PARTITION))
+
+
 def exactly_once(table: VersionedTable, write: BatchWriter) -> BatchFunction:
     """Turn a write that must not be repeated into a function for `foreachBatch`.
 
@@ -83,14 +102,15 @@ def _await(query: StreamingQuery) -> StreamingQuery:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset session settings for a moment. A stream copies them when it starts."""
-    with _settings_lock:
-        added = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in added:
-            spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in added:
+def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
                 spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -14,7 +14,7 @@ from tierflow.plans.silver.rebuild import SILVER_LAYOUT, UNIQUE_LINES
 from tierflow.sources.tables import VersionedTable
 from tierflow.sources.versions import Version
 from tierflow.streaming.dedup import first_arrivals
-from tierflow.streaming.running import exactly_once, run_keyed_stream, run_stream
+from tierflow.streaming.running import exactly_once, run_stateful, run_stream
 
 
 def maintain_silver(bronze: DataFrame, silver: VersionedTable, checkpoint: str, every: str | None = None) -> None:
@@ -41,7 +41,11 @@ def maintain_status_fulfillment(
 
 
 def maintain_daily_revenue(
-    lines: DataFrame, daily: VersionedTable, checkpoint: str, every: str | None = None
+    lines: DataFrame,
+    daily: VersionedTable,
+    checkpoint: str,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Add each batch of new, clean lines to the stored daily figures.
 
@@ -68,4 +72,4 @@ def maintain_daily_revenue(
         )
         return daily.overwrite(days, notes=notes)
 
-    run_keyed_stream(increments, exactly_once(daily, add), checkpoint, every)
+    run_stateful(increments, exactly_once(daily, add), checkpoint, every, state_partitions)
