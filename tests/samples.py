@@ -182,7 +182,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         records = [[row[column] for column in EXPORT_COLUMNS] for row in rows(40, 10 + number, **_AWKWARD_RAW)]
         files[name] = [csv_line(header), *map(csv_line, records)]
     files["ragged.csv"] = [HEADER_LINE, "", "  ", "\t", "3,", "x,C", HEADER_LINE, "4,D" + "," * 30, '5,"",""']
-    files["ragged.csv"] += ["6,E", "6,E"]
+    files["ragged.csv"] += ["6,E", "6,E", "#7,F"]
     files["plain again.csv"] = files["plain.csv"]
     landing = [
         {"file_name": name, "line_no": 1 + at, "landed_at": hour(335 + 24 * (number // 2) + at), "line_text": text}

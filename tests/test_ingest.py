@@ -1,14 +1,17 @@
 """From CSV files to Bronze and on through all tiers, with stops and failures along the way."""
 
+import time
 from collections import Counter
-from datetime import UTC, datetime
+from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, date, datetime
 from os import utime
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.samples import HEADER_LINE, export_file, raw_row
+from tests.samples import HEADER_LINE, LANDING, export_file, hour, raw_row, table
 from tests.support import assert_same_table, bag, failing_once, run_sql, values
 from tierflow.errors import ConfigurationError
 from tierflow.plans.lakehouse import Lakehouse
@@ -43,6 +46,11 @@ def run_ingestion(lakehouse: Lakehouse, **options) -> int:
     return ingest.ingest_files(lakehouse.spark, lakehouse.landing, lakehouse.bronze, lakehouse.checkpoint, **options)
 
 
+def run_replay(lakehouse: Lakehouse, lines: DataFrame) -> DataFrame:
+    log_path = f"{lakehouse.checkpoint}-log"
+    return replay.replay_by_day(lines, lakehouse.landing, lakehouse.bronze, lakehouse.checkpoint, log_path)
+
+
 def test_bronze_holds_every_record_untouched_with_its_lineage(spark, data_dir):
     started = datetime.now(UTC)
     bronze = queries.bronze_ingest(spark, data_dir)
@@ -69,6 +77,23 @@ def test_a_file_is_known_by_its_name_however_old_it_is(spark, lakehouse, land):
     )
 
 
+def test_a_running_ingestion_picks_up_files_as_they_land(spark, lakehouse, land):
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(run_ingestion, lakehouse, every="200 milliseconds")
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for index in (1, 2):
+                hidden = land("_upload", index)
+                hidden.rename(hidden.with_name(f"{index}.csv"))
+                query.processAllAvailable()
+                assert read_bronze(spark, lakehouse.bronze).count() == index
+        finally:
+            query.stop()
+    assert running.result() == 2
+
+
 def test_a_run_that_dies_midway_leaves_no_partial_or_doubled_file(spark, lakehouse, land):
     land("first.csv", 0)
     run_ingestion(lakehouse)
@@ -120,29 +145,39 @@ def test_daily_files_hold_the_whole_export_and_replace_earlier_ones(spark, awkwa
 
 @pytest.mark.parametrize("after_commit", [False, True])
 def test_a_stopped_replay_resumes_without_loss_or_doubling(spark, awkward_dir, lakehouse, monkeypatch, after_commit):
-    def run_replay():
-        paths = (lakehouse.landing, lakehouse.bronze, lakehouse.checkpoint, f"{lakehouse.checkpoint}-log")
-        return replay.replay_by_day(landing_lines(spark, awkward_dir), *paths)
-
+    lines = landing_lines(spark, awkward_dir)
     monkeypatch.setattr(replay, "append_to_bronze", failing_once(ingest.append_to_bronze, 3, after=after_commit))
     with pytest.raises(OSError, match="planned"):
-        run_replay()
+        run_replay(lakehouse, lines)
 
     expected = run_sql(awkward_dir, streaming_sql.REPLAY_LOG)
-    assert_same_table(run_replay(), expected)
+    assert_same_table(run_replay(lakehouse, lines), expected)
     batches = Counter(values(read_bronze(spark, lakehouse.bronze), "ingest_timestamp"))
     assert list(batches.values()) == expected.sort_by("batch_no")["records"].to_pylist()
     assert run_ingestion(lakehouse) == 0
 
 
+def test_a_replay_that_stops_behind_an_empty_day_books_nothing_on_that_day(spark, lakehouse, monkeypatch):
+    texts = [("empty.csv", 0, HEADER_LINE), ("filled.csv", 24, HEADER_LINE), ("filled.csv", 24, "1,A")]
+    archive = [
+        {"file_name": name, "line_no": number, "landed_at": hour(at), "line_text": text}
+        for number, (name, at, text) in enumerate(texts)
+    ]
+    lines = spark.createDataFrame(table(archive, LANDING))
+    monkeypatch.setattr(replay, "append_to_bronze", failing_once(ingest.append_to_bronze, 2))
+    with pytest.raises(OSError, match="planned"):
+        run_replay(lakehouse, lines)
+    assert bag(run_replay(lakehouse, lines)) == Counter([(date(2024, 2, 2), 1, 1, 1, 1)])
+
+
 def test_a_restart_after_any_stage_gives_the_same_tables(lakehouse, land):
     land("first.csv", 1, 2, 2)
     lakehouse.run(["bronze"])
     lakehouse.run(["bronze", "silver"])
     for _ in range(2):
         lakehouse.run()
-        for table in lakehouse.read_gold().values():
-            assert bag(table, "total_revenue", "unique_orders") == Counter([(200.0, 2)])
+        for gold in lakehouse.read_gold().values():
+            assert bag(gold, "total_revenue", "unique_orders") == Counter([(200.0, 2)])
 
 
 def test_a_failed_stage_stops_the_later_ones(spark, tmp_path):

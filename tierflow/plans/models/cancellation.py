@@ -116,12 +116,14 @@ def assess_cancellation_risk(lines: DataFrame, train_before: date, model_path: s
 
 
 def _predictors() -> dict[str, Column]:
-    """Products and cities are left out: most have too few lines to add to their category and state."""
+    """Products and cities are left out: most have too few lines to add to their category and state.
+
+    So is the business flag. Its lines come mostly from a few bulk orders, whose fate would decide its weight.
+    """
     text = ("fulfilment", "sales_channel", "ship_service_level", "category", "ship_state")
     return {f"_{name}": folded(name) for name in text} | {
         "_promoted": has_promotion().cast("string"),
         "_channel_and_promotion": F.concat_ws("/", folded("fulfilment"), F.isnull("promotion_ids")),
-        "_b2b": F.col("b2b").cast("string"),
     }
 
 

@@ -14,15 +14,12 @@ from tierflow.schema import EXPORT_HEADER
 from tierflow.sources.folders import Folder
 from tierflow.sources.landing import CSV_OPTIONS, delivery_name
 from tierflow.sources.tables import SINK_LOG, read_bronze
-from tierflow.streaming.running import run_stream
+from tierflow.streaming.running import file_stream, run_stream
 
 log = logging.getLogger(__name__)
 
 SOURCE_SYSTEM = "order_export"
 
-# By default Spark skips a file that is a week older than the newest one, and forgets the names of such files.
-_NEVER_TOO_OLD = "36500d"
-
 # How far the storage's clock may lag behind this machine's.
 _CLOCK_SLACK = timedelta(days=1)
 
@@ -36,8 +33,8 @@ def landed_records(
     `batch_bytes` splits a large backlog into batches, each of which survives a later failure.
     """
     records = (
-        spark.readStream.schema(StructType([StructField(name, StringType()) for name in EXPORT_HEADER]))
-        .options(**CSV_OPTIONS, recursiveFileLookup=True, maxFileAge=_NEVER_TOO_OLD)
+        file_stream(spark, StructType([StructField(name, StringType()) for name in EXPORT_HEADER]))
+        .options(**CSV_OPTIONS, recursiveFileLookup=True)
         .options(**({"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}))
         .csv(landing)
     )

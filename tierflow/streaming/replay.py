@@ -19,6 +19,7 @@ from tierflow.sources.landing import land_files
 from tierflow.sources.tables import read_bronze
 from tierflow.sources.workspace import new_folder
 from tierflow.streaming.ingest import append_to_bronze, landed_records
+from tierflow.streaming.running import file_stream
 
 log = logging.getLogger(__name__)
 
@@ -36,10 +37,14 @@ class _LogEntry:
     records: int = 0
     bronze_rows: int = 0
 
+    def followed_by(self, day: str, file_count: int, records: int) -> "_LogEntry":
+        """The next day's entry. A day without records does not count as a batch."""
+        return _LogEntry(day, self.batch_no + (records > 0), file_count, records, self.bronze_rows + records)
+
 
 def follow_table(spark: SparkSession, path: str) -> DataFrame:
     """The stream of the rows that are appended to Bronze, or to any folder of Parquet files."""
-    return spark.readStream.schema(read_bronze(spark, path).schema).parquet(path)
+    return file_stream(spark, read_bronze(spark, path).schema).parquet(path)
 
 
 def stream_table(spark: SparkSession, path: str, columns: Sequence[str] = ("*",), batches: int = 3) -> DataFrame:
@@ -55,7 +60,7 @@ def stream_table(spark: SparkSession, path: str, columns: Sequence[str] = ("*",)
         rows_per_file = min(math.ceil(table.count() / batches), _MAX_ROWS_PER_FILE)
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
+    return file_stream(spark, table.schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
 
 
 def replay_by_day(lines: DataFrame, landing: str, bronze_path: str, checkpoint: str, log_path: str) -> DataFrame:
@@ -68,14 +73,15 @@ def replay_by_day(lines: DataFrame, landing: str, bronze_path: str, checkpoint:
     """
     spark = lines.sparkSession
     folder, progress = Folder(spark, landing), Journal(spark, log_path)
-    last = _LogEntry(**progress[len(progress) - 1]) if 0 in progress else _LogEntry()
+    logged_days = len(progress)
+    last = _LogEntry(**progress[logged_days - 1]) if logged_days else _LogEntry()
 
     files = _landing_days(lines).where(F.col("landing_day") > last.landing_day)
     hidden = f"_replay-{uuid.uuid4().hex}"
     land_files(attach_group_figures(lines, files, ["file_name"], "lines"), f"{folder.path}/{hidden}", ["landing_day"])
 
     records = landed_records(spark, landing).observe("batch", *_batch_figures())
-    for staged in folder.find(f"{hidden}/landing_day=*"):
+    for number, staged in enumerate(folder.find(f"{hidden}/landing_day=*"), start=logged_days):
         day = staged.rpartition("=")[2]
         if not folder.exists(day) and not folder.rename(staged, day):
             raise OSError(f"could not deliver the files of {day} to {folder.path}")
@@ -86,13 +92,12 @@ def replay_by_day(lines: DataFrame, landing: str, bronze_path: str, checkpoint:
         else:
             # Either the day has no records, or an earlier run committed them and stopped before logging them.
             stored = _stored_figures(read_bronze(spark, bronze_path), files.where(F.col("landing_day") == day))
-        if stored.records:
-            bronze_rows = last.bronze_rows + stored.records
-            last = _LogEntry(day, last.batch_no + 1, stored.file_count, stored.records, bronze_rows)
-            if not progress.claim(last.batch_no - 1, asdict(last)):
-                raise CommitConflictError(f"another replay is writing to {log_path}")
-            log.info("replayed %s: %d records, %d in Bronze", day, last.records, last.bronze_rows)
-    return progress.to_frame(_LOG_SCHEMA).orderBy("batch_no")
+        # An empty day is logged too. Otherwise a resumed replay would book the next day's files on it.
+        last = last.followed_by(day, stored.file_count, stored.records)
+        if not progress.claim(number, asdict(last)):
+            raise CommitConflictError(f"another replay is writing to {log_path}")
+        log.info("replayed %s: %d records, %d in Bronze", day, last.records, last.bronze_rows)
+    return progress.to_frame(_LOG_SCHEMA).where(F.col("records") > 0).orderBy("batch_no")
 
 
 def _landing_days(lines: DataFrame) -> DataFrame:

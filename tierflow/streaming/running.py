@@ -7,7 +7,8 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tierflow.errors import ConfigurationError
 from tierflow.sources.tables import VersionedTable
@@ -28,6 +29,11 @@ BatchWriter = Callable[[DataFrame, Version | None, Mapping[str, Any]], object]
 _settings_lock = threading.Lock()
 
 
+def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A reader for files of any age. By default Spark skips a file that is a week older than the newest one."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 def run_stream(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Run until the input present at the start is processed, or forever if `every` is given. Failures raise."""
     return _await(_start(writer, checkpoint, every))
