@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 import tierflow
 from tests import samples
@@ -90,6 +91,18 @@ def test_validation_fails_on_a_foreign_file(run, landing):
         run("validate --landing @/landing")
 
 
+def test_checked_ingestion_waits_for_a_swapped_header_to_be_corrected(run, stored, landing):
+    command = "ingest --landing @/landing --bronze @/bronze --checkpoint @/checkpoint --check-headers"
+    correct = export_file([raw_row(4)])
+    (landing / "second.csv").write_text(correct.replace("currency,Amount", "Amount,currency"))
+    with pytest.raises(StreamingQueryException, match="second.csv"):
+        run(command)
+
+    (landing / "second.csv").write_text(correct)
+    run(command)
+    assert values(stored("bronze"), "index") == [1, 2, 3, 4]
+
+
 def test_streams_follow_a_replayed_bronze_table(run, stored, landing, tmp_path):
     texts = (landing / "first.csv").read_text().splitlines()
     archive = [
@@ -137,7 +150,15 @@ def test_a_failure_ends_the_process_with_an_error():
     assert "unknown-scheme" in process.stderr
 
 
-def test_the_readme_names_every_query_and_command():
-    readme = (PROJECT / "README.md").read_text()
-    names = [*QUERIES, *[command.__name__.replace("_", "-") for command in COMMANDS]]
-    assert [name for name in names if f"`{name}`" not in readme] == []
+def test_the_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(f"{name}\n    {query.__doc__.splitlines()[0]}" in shown for name, query in QUERIES.items())
+
+
+def test_the_documentation_names_every_command_and_query():
+    readme, guide = ((PROJECT / name).read_text() for name in ("README.md", "docs/queries.md"))
+    commands = [command.__name__.replace("_", "-") for command in COMMANDS]
+    assert [name for name in (*commands, *QUERIES) if f"`{name}`" not in readme] == []
+    assert [name for name in QUERIES if f"| `{name}` |" not in guide] == []

@@ -1,7 +1,7 @@
 """Rebuilding, merging, screening and reading Silver."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -79,6 +79,18 @@ def test_changes_leave_the_files_of_other_lines_alone(spark, silver):
     assert values(silver.read(), "index") == [3, 9]
 
 
+def test_correcting_one_day_rewrites_a_small_part_of_a_category_that_spans_many_files(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [clean_row(n, str(n), date=date(2024, 1, 1) + timedelta(days=n % 60)) for n in range(1200)]
+    silver = store_silver(clean_lines(spark, rows), str(tmp_path))
+    before = silver.version()
+
+    after = merge_lines(silver, clean_lines(spark, [row | {"ingest_timestamp": hour(1)} for row in rows[::60]]))
+
+    assert after.row_count == 1200
+    assert 20 <= after.without(before.files).row_count <= 120
+
+
 @pytest.mark.parametrize(
     "change",
     [

@@ -19,3 +19,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def describe_queries() -> str:
+    """Each query's name with the first line of its docstring."""
+    return "\n".join(f"{name}\n    {inspect.getdoc(query).splitlines()[0]}" for name, query in QUERIES.items())

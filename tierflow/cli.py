@@ -8,14 +8,17 @@ from datetime import datetime
 from types import UnionType
 from typing import Any, Literal, get_args, get_origin
 
+from tierflow.catalog import describe_queries
 from tierflow.commands import COMMANDS
 from tierflow.session import build_session
 
+_MAX_LISTED_CHOICES = 10
+
 
 def build_parser() -> argparse.ArgumentParser:
     """Derive the subcommands and their options from the commands' signatures."""
     parser = argparse.ArgumentParser(prog="tierflow", description="Order-line analytics on Spark.")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE")
     parser.add_argument("--rows", type=int, default=20, help="the result rows to show")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
@@ -29,6 +32,8 @@ def build_parser() -> argparse.ArgumentParser:
                 default=parameter.default,
                 **_reading(parameter.annotation),
             )
+    query = subcommands.choices["query"]
+    query.epilog, query.formatter_class = describe_queries(), argparse.RawDescriptionHelpFormatter
     return parser
 
 
@@ -39,12 +44,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tierflow").setLevel(logging.INFO)
 
-    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    settings = dict(options.pop("conf"))
     result = command(build_session(f"tierflow {command.__name__}", settings), **options)
     if result is not None:
         result.show(rows, truncate=False)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+    return key, value
+
+
 def _reading(annotation: Any) -> dict[str, Any]:
     """How argparse reads a value of this type."""
     origin, arguments = get_origin(annotation), get_args(annotation)
@@ -53,5 +65,7 @@ def _reading(annotation: Any) -> dict[str, Any]:
     if origin is Sequence:
         return {"nargs": "+", **_reading(arguments[0])}
     if origin is Literal:
-        return {"choices": arguments}
+        return {"choices": arguments, "metavar": "NAME" if len(arguments) > _MAX_LISTED_CHOICES else None}
+    if annotation is bool:
+        return {"action": "store_true"}
     return {"type": datetime.fromisoformat if annotation is datetime else annotation}

@@ -40,10 +40,11 @@ def ingest(
     checkpoint: str,
     source_system: str = SOURCE_SYSTEM,
     batch_bytes: int | None = None,
+    check_headers: bool = False,
     every: str | None = None,
 ) -> None:
     """Append the new CSV files of a landing folder to Bronze."""
-    ingest_files(spark, landing, bronze, checkpoint, source_system, batch_bytes, every)
+    ingest_files(spark, landing, bronze, checkpoint, source_system, batch_bytes, check_headers, every)
 
 
 def inspect(spark: SparkSession, bronze: str) -> DataFrame:

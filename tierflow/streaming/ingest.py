@@ -25,16 +25,21 @@ _CLOCK_SLACK = timedelta(days=1)
 
 
 def landed_records(
-    spark: SparkSession, landing: str, source_system: str = SOURCE_SYSTEM, batch_bytes: int | None = None
+    spark: SparkSession,
+    landing: str,
+    source_system: str = SOURCE_SYSTEM,
+    batch_bytes: int | None = None,
+    check_headers: bool = False,
 ) -> DataFrame:
     """The stream of all records in a landing folder, as untouched text with lineage columns.
 
     Fields are bound by position to a declared schema, so that types never depend on which file comes first.
+    With `check_headers`, a file whose header is not the export's fails the stream until it is corrected in place.
     `batch_bytes` splits a large backlog into batches, each of which survives a later failure.
     """
     records = (
         file_stream(spark, StructType([StructField(name, StringType()) for name in EXPORT_HEADER]))
-        .options(**CSV_OPTIONS, recursiveFileLookup=True)
+        .options(**CSV_OPTIONS, recursiveFileLookup=True, enforceSchema=not check_headers)
         .options(**({"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}))
         .csv(landing)
     )
@@ -70,6 +75,7 @@ def ingest_files(
     checkpoint: str,
     source_system: str = SOURCE_SYSTEM,
     batch_bytes: int | None = None,
+    check_headers: bool = False,
     every: str | None = None,
 ) -> int:
     """Append each landed file to Bronze exactly once, check that Bronze grew by the records read, and count them.
@@ -83,7 +89,8 @@ def ingest_files(
         return read_bronze(spark, bronze_path).where(F.col("_metadata.file_modification_time") >= recently).count()
 
     rows_before = recent_rows() if Folder(spark, bronze_path).exists(SINK_LOG) else 0
-    query = append_to_bronze(landed_records(spark, landing, source_system, batch_bytes), bronze_path, checkpoint, every)
+    records = landed_records(spark, landing, source_system, batch_bytes, check_headers)
+    query = append_to_bronze(records, bronze_path, checkpoint, every)
     new_rows = recent_rows() - rows_before
 
     # Spark remembers only its latest batches, so this is a lower bound for a very long run.
