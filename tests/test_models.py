@@ -13,6 +13,7 @@ from tests.support import assert_same_table, frame_of
 from tierflow.functions.parsing import parse_date
 from tierflow.plans.models import cancellation, forecast, pricing, queries
 from tierflow.sources.datasets import dataset_path, order_report, silver_lines
+from tierflow.sources.tables import publish
 
 CUTOFF = queries.TRAIN_BEFORE
 
@@ -58,6 +59,22 @@ def test_cancellation_risk_scores_all_later_lines_no_worse_than_the_baseline(spa
         assert ((risk - outcome) ** 2).mean() <= 1.02 * ((baseline - outcome) ** 2).mean()
 
 
+def test_planted_cancellation_rates_are_recovered_and_unknown_lines_get_a_middling_risk(spark, tmp_path):
+    rates = {"Tunic": 0.1, "Gown": 0.6}
+    history = [
+        clean_row(n, category=category, status="cancelled " if n < 1000 * rate else None)
+        for category, rate in rates.items()
+        for n in range(1000)
+    ]
+    later = [clean_row(0, category="TUNIC "), clean_row(1, category="Gown"), clean_row(2, category="New"), {"index": 3}]
+
+    model = cancellation.train_model(clean_lines(spark, history), str(tmp_path / "model"))
+    risks = by_index(cancellation.score_lines(model, clean_lines(spark, later))).cancel_probability
+
+    assert list(risks[:2]) == pytest.approx(list(rates.values()), abs=0.02)
+    assert risks[2:].between(0.2, 0.5).all()
+
+
 def test_later_outcomes_do_not_change_the_risk(spark, awkward_dir, tmp_path):
     def risks(lines, name: str) -> pd.Series:
         return by_index(cancellation.assess_cancellation_risk(lines, CUTOFF, str(tmp_path / name))).cancel_probability
@@ -90,6 +107,25 @@ def test_estimated_amounts_beat_category_prices(spark, data_dir, caplog):
         assert error <= 0.8 * (baseline - priced.amount).abs().mean()
 
 
+def test_a_price_comes_from_the_most_specific_level_that_knows_the_product(spark, tmp_path):
+    sales = [("COAT-M", "L1", "Coat", 900.0)] * 5 + [("COAT-M", "L1", "Coat", 9.0)]
+    sales += [("COAT-XL", None, "Coat", 950.0)] * 9 + [("CAPE-M", "L2", "Coat", 400.0)] * 20
+    sales += [("SOCK-S", None, "Socks", 50.0)] * 50
+    history = [clean_row(0, sku=sku, asin=asin, category=kind, amount=amount) for sku, asin, kind, amount in sales]
+    later = [
+        clean_row(0, sku="coat-m ", qty=2),
+        clean_row(1, sku="COAT-XS"),
+        clean_row(2, sku="RELISTED-M", asin="L1"),
+        clean_row(3, sku=None, category="Coat"),
+        clean_row(4, sku="", category=None),
+    ]
+
+    prices = publish(pricing.learn_prices(clean_lines(spark, history)), str(tmp_path))
+    estimated = by_index(pricing.with_estimate(clean_lines(spark, later), prices))
+
+    assert list(estimated.estimated_amount) == [1800.0, 950.0, 900.0, 400.0, 50.0]
+
+
 def test_later_amounts_do_not_change_the_estimates(spark, awkward_dir, tmp_path):
     export = order_report(spark, awkward_dir)
     altered = export.withColumn("amount", F.when(parse_date(F.col("date")) < CUTOFF, F.col("amount")).otherwise(1.0))

@@ -84,10 +84,13 @@ def test_components_of_long_chains_a_star_and_a_ring(spark):
     assert sorted(groups.values(), key=min) == [set(ring), set(chain), set(shuffled), set(star)]
 
 
-@pytest.mark.parametrize("block_bits", [0, 2, 14])
-def test_state_periods_equal_runs_in_sorted_events(spark, draw, block_bits):
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("few_events", [0, 80, 1000], ids=["all hot", "one hot", "none hot"])
+@pytest.mark.parametrize("states", ["xxy", "x" * 40 + "y"], ids=["short runs", "runs over several ranges"])
+def test_state_periods_equal_runs_in_sorted_events(spark, draw, configure, few_events, states):
+    configure({"spark.sql.shuffle.partitions": "24"})
     keys = ["hot"] * 4 + ["a", None]
-    events = [(draw.choice(keys), draw.randrange(3), at, draw.choice("xxy")) for at in range(-20, 200)]
+    events = [(draw.choice(keys), draw.randrange(3), at, draw.choice(states)) for at in range(-20, 200)]
     expected = Counter()
     for key in ("hot", "a", None):
         ordered = sorted(event[1:] for event in events if event[0] == key)
@@ -96,7 +99,7 @@ def test_state_periods_equal_runs_in_sorted_events(spark, draw, block_bits):
             expected[key, number, state, start, end, next_state] += 1
 
     rows = frame_of(spark, events + events[:30], "key", "time", "number", "state")
-    assert bag(state_periods(rows, ["key"], ["time", "number"], "state", block_bits)) == expected
+    assert bag(state_periods(rows, ["key"], ["time", "number"], few_events)) == expected
 
 
 @pytest.mark.usefixtures("many_partitions")

@@ -128,6 +128,18 @@ def test_concurrent_writers_lose_nothing_and_readers_see_whole_versions(spark, d
     assert (last.row_count, last.total_revenue) == (len(amounts), pytest.approx(sum(amounts), abs=0.01))
 
 
+def test_the_history_gives_each_version_its_true_size(spark, awkward_dir):
+    sizes = Counter()
+    for group in run_sql(awkward_dir, sql.CATEGORY_TOTALS_BY_VERSION).to_pylist():
+        sizes[group["version"]] += group["row_count"]
+
+    history = queries.silver_history(spark, awkward_dir).collect()
+
+    assert [(row.version, row.row_count) for row in history] == sorted(sizes.items())
+    assert [row.operation for row in history] == ["overwrite", "merge", "merge"]
+    assert history[0].committed_at < history[1].committed_at < history[2].committed_at
+
+
 def test_an_update_that_was_not_merged_counts_as_lost(spark, silver):
     feed = clean_lines(spark, [clean_row(1, "A"), clean_row(0, "B"), clean_row(9, "C"), clean_row(10, "D")])
     assert bag(concurrency.lost_updates(silver.read(), {"feed": feed})) == Counter([("feed", 2)])

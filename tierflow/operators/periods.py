@@ -5,72 +5,86 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierflow.operators.joins import join_on_keys
+from tierflow.operators.joins import HOT_SHARE, broadcast_if_small, join_on_keys
+from tierflow.operators.running import RANGE, cut_into_ranges
+from tierflow.sources.workspace import materialize, measure
 
-# A block spans 2 ** BLOCK_BITS consecutive record numbers.
-BLOCK_BITS = 14
+# Up to this many events of one key are always sorted in one task. No result depends on it.
+FEW_EVENTS = 2_000
 
 
 def state_periods(
-    events: DataFrame, keys: Sequence[str], order: Sequence[str], state: str, block_bits: int = BLOCK_BITS
+    events: DataFrame, keys: Sequence[str], order: Sequence[str], few_events: int = FEW_EVENTS
 ) -> DataFrame:
-    """One row per run of consecutive events with the same non-null state.
+    """One row per run of consecutive events with the same non-null `state`.
 
-    `order` names a timestamp, a running record number and any further tie-breakers. The result has the
-    keys, `period_no` from 1, `state`, `valid_from`, and the following run's start and state as `valid_to`
-    and `next_state`, both null for the last run.
+    `order` names a time and any tie-breakers; events that tie in all of them must be copies. The result has the
+    keys, `period_no` from 1, `state`, `valid_from`, and the following run's start and state as `valid_to` and
+    `next_state`, both null for the last run.
 
-    One key may have more events, and even more runs, than a task can sort. So events are grouped into
-    blocks of one timestamp and a bounded range of record numbers, where copies vanish before the shuffle.
-    Only a fixed-size summary of each block passes through the key's window; the runs inside a block are
-    numbered afterwards, wherever that block lies.
+    Ordinary keys take a plain window. A hot key may have more events, and even more runs, than a task can sort:
+    its events are cut into ranges, each range takes the same window, and the results are joined at the seams.
     """
-    time, number, *tie_breakers = order
-    block = [*keys, time, "_block"]
-
-    ordered = F.sort_array(F.collect_set(F.struct(number, *tie_breakers, state)))[state]
-    states = F.col("_states")
-    blocks = (
-        events.withColumn("_block", F.shiftright(number, block_bits))
-        .groupBy(*block)
-        .agg(ordered.alias("_states"))
-        .withColumn("_states", F.filter(states, lambda item, at: ~item.eqNullSafe(F.get(states, at - 1))))
-    )
+    hot_size = max(few_events, events.count() * HOT_SHARE)
+    events = events.select(*keys, *order, "state")
+    hot_keys = measure(events.groupBy(*keys).count().where(F.col("count") > hot_size))
+    if not hot_keys.row_count:
+        return _periods(events, keys, order)
+
+    ordinary = join_on_keys(events, broadcast_if_small(hot_keys), keys, "left_anti")
+    hot = join_on_keys(events, broadcast_if_small(hot_keys), keys, "left_semi").distinct()
+    in_ranges = _periods(cut_into_ranges(hot, [*keys, *order]), [*keys, RANGE], order)
+    return _periods(ordinary, keys, order).unionByName(_join_at_seams(materialize(in_ranges), keys))
 
-    summaries = blocks.select(
-        *block,
-        F.get(states, 0).alias("_first"),
-        F.get(states, 1).alias("_second"),
-        F.element_at(states, -1).alias("_last"),
-        F.size(states).alias("_runs"),
+
+def _periods(events: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    in_order, time = Window.partitionBy(*keys).orderBy(*order), F.col(order[0])
+    is_start = ~F.lag("state").over(in_order).eqNullSafe(F.col("state"))
+    starts = events.withColumn("_is_start", is_start).where("_is_start")
+    return starts.select(
+        *keys,
+        F.row_number().over(in_order).cast("bigint").alias("period_no"),
+        "state",
+        time.alias("valid_from"),
+        F.lead(time).over(in_order).alias("valid_to"),
+        F.lead("state").over(in_order).alias("next_state"),
     )
-    in_order = Window.partitionBy(*keys).orderBy(time, "_block")
-    continued = F.lag("_last").over(in_order).eqNullSafe(F.col("_first"))
-    openings = summaries.select(
-        *block,
-        (F.col("_runs") - continued.cast("int")).alias("_new_runs"),
-        F.when(continued, F.col("_second")).otherwise(F.col("_first")).alias("_opening"),
-    ).where(F.col("_new_runs") > 0)
-    placed = openings.withColumns(
-        {
-            "_earlier_runs": F.sum("_new_runs").over(in_order) - F.col("_new_runs"),
-            "_next_time": F.lead(time).over(in_order),
-            "_next_opening": F.lead("_opening").over(in_order),
-        }
+
+
+def _join_at_seams(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Turn the periods of single ranges into those of whole keys."""
+    placed = join_on_keys(periods, broadcast_if_small(measure(_seams(periods, keys))), [*keys, RANGE])
+    return placed.where(F.col("period_no") > F.col("continued")).select(
+        *keys,
+        (F.col("period_no") + F.col("shift")).alias("period_no"),
+        "state",
+        "valid_from",
+        F.coalesce("valid_to", "following.valid_from").alias("valid_to"),
+        F.coalesce("next_state", "following.state").alias("next_state"),
     )
 
-    new_states = F.slice(states, -F.col("_new_runs"), F.col("_new_runs"))
-    runs = (
-        join_on_keys(placed, blocks.where(F.size(states) > 1), block, "left")
-        .withColumn("_states", F.coalesce(new_states, F.array("_opening")))
-        .select("*", F.posexplode(states).alias("_at", "state"))
+
+def _seams(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What each range of a key has to know about the others. Only one row per range passes the key's window.
+
+    `continued` is 1 if its first period merely carries on the range before, `shift` turns its period numbers
+    into the key's, and `following` is the first period that a later range opens.
+    """
+    start, number = F.struct("valid_from", "state"), F.col("period_no")
+    ranges = periods.groupBy(*keys, RANGE).agg(
+        F.count("*").alias("periods"),
+        F.max(F.when(number == 1, start)).alias("first"),
+        F.max(F.when(number == 2, start)).alias("second"),
+        F.max(F.when(F.isnull("next_state"), F.col("state"))).alias("last_state"),
     )
-    next_in_block = F.get(states, F.col("_at") + 1)
-    return runs.select(
+    up_to_here = Window.partitionBy(*keys).orderBy(RANGE)
+    later = Window.partitionBy(*keys).orderBy(F.desc(RANGE)).rowsBetween(Window.unboundedPreceding, -1)
+    continued = F.lag("last_state").over(up_to_here).eqNullSafe(F.col("first.state")).cast("int")
+    opening = F.when(F.col("continued") == 1, F.col("second")).otherwise(F.col("first"))
+    return ranges.withColumn("continued", continued).select(
         *keys,
-        (F.col("_earlier_runs") + F.col("_at") + 1).alias("period_no"),
-        "state",
-        F.col(time).alias("valid_from"),
-        F.when(next_in_block.isNull(), F.col("_next_time")).otherwise(F.col(time)).alias("valid_to"),
-        F.coalesce(next_in_block, "_next_opening").alias("next_state"),
+        RANGE,
+        "continued",
+        (F.sum(F.col("periods") - F.col("continued")).over(up_to_here) - F.col("periods")).alias("shift"),
+        F.last(opening, ignorenulls=True).over(later).alias("following"),
     )

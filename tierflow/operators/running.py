@@ -7,24 +7,31 @@ from pyspark.sql import functions as F
 
 from tierflow.sources.workspace import materialize
 
+RANGE = "_range"
+
+
+def cut_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Divide rows by their sort order into ranges of about equal size, numbered in RANGE.
+
+    Spark draws the borders at random, so the result is checkpointed: a retried task must see the same ones.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()))
+
 
 def running_totals(
     rows: DataFrame, order: Sequence[Column], values: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add `running_<name>` (up to and including the row) and `total_<name>` for each value column.
 
-    A plain window would sort a whole group in one task. Here the sorted rows are cut into ranges of about
-    equal size; each range is summed by itself and then shifted by the sum of the ranges before it. Range
-    borders come from a sample, so they are checkpointed: a retried task must see the same ones.
-    `order` has to be unique within a group.
+    A plain window would sort a whole group in one task. Here each range of the sorted rows is summed by itself
+    and then shifted by the sum of the ranges before it. `order` has to be unique within a group.
     """
-    ranged = rows.repartitionByRange(*by, *order)
-    ranged = materialize(ranged.withColumn("_piece", F.struct(*by, F.spark_partition_id().alias("_range"))))
+    ranged = cut_into_ranges(rows, [*by, *order]).withColumn("_piece", F.struct(*by, RANGE))
 
     # One row per group and range; a group has at most one for each shuffle partition.
     pieces = ranged.groupBy("_piece").agg(*[F.sum(name).alias(name) for name in values])
     group = Window.partitionBy(*[F.col("_piece")[name] for name in by])
-    earlier = group.orderBy("_piece._range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = group.orderBy(F.col("_piece")[RANGE]).rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.select(
         "_piece",
         *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"running_{name}") for name in values],
@@ -33,7 +40,7 @@ def running_totals(
 
     so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     shifted = {f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in values}
-    return ranged.join(offsets, "_piece").withColumns(shifted).drop("_piece")
+    return ranged.join(offsets, "_piece").withColumns(shifted).drop("_piece", RANGE)
 
 
 def exact_quantiles(

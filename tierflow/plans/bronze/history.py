@@ -83,7 +83,7 @@ def revenue_restatements(bronze: DataFrame) -> DataFrame:
 
 
 def _periods(bronze: DataFrame, state: Column) -> DataFrame:
-    return state_periods(bronze.withColumn("state", state), LINE_KEY, ARRIVAL_ORDER, "state")
+    return state_periods(bronze.withColumn("state", state), LINE_KEY, ARRIVAL_ORDER)
 
 
 def _end_of_day_states(bronze: DataFrame) -> DataFrame:
