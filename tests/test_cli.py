@@ -79,6 +79,7 @@ def test_an_export_is_audited_split_and_ingested(spark, run, stored, landing, tm
 
     folder = VersionedTable(spark, str(tmp_path / "daily")).version().folder
     run(f"validate --landing @/daily/{folder}")
+    run(f"ingest --landing @/daily/{folder} --bronze @/bronze --checkpoint @/checkpoints/bronze --check-headers")
     run(f"run --root @ --landing @/daily/{folder} --stages bronze")
     assert bag(stored("bronze"), "source_file", "qty") == Counter(
         [("sales_02_01_24.csv", "1"), ("sales_02_02_24.csv", "1"), ("sales_02_01_24.csv", "x")]

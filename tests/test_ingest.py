@@ -5,6 +5,7 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
 from os import utime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tests.samples import HEADER_LINE, LANDING, export_file, hour, raw_row, table
 from tests.support import assert_same_table, bag, failing_once, run_sql, values
 from tierflow.errors import ConfigurationError
+from tierflow.functions.names import with_safe_names
 from tierflow.plans.lakehouse import Lakehouse
 from tierflow.plans.landing import sql as landing_sql
 from tierflow.plans.landing.checks import validate_files
@@ -140,7 +142,8 @@ def test_daily_files_hold_the_whole_export_and_replace_earlier_ones(spark, awkwa
 
     expected = export.replace("", None)
     assert_same_table(load_export(spark, daily.folder).drop("source_file"), expected)
-    assert_same_table(read_table(spark, str(tmp_path)).drop("file_name"), expected)
+    assert_same_table(with_safe_names(read_table(spark, str(tmp_path))).drop("file_name"), expected)
+    assert {part.read_text().partition("\n")[0] for part in Path(daily.folder).glob("*/part-*")} == {HEADER_LINE}
 
 
 @pytest.mark.parametrize("after_commit", [False, True])

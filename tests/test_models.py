@@ -121,9 +121,10 @@ def test_a_price_comes_from_the_most_specific_level_that_knows_the_product(spark
     ]
 
     prices = publish(pricing.learn_prices(clean_lines(spark, history)), str(tmp_path))
-    estimated = by_index(pricing.with_estimate(clean_lines(spark, later), prices))
+    estimated = by_index(pricing.with_estimates(clean_lines(spark, later), prices))
 
     assert list(estimated.estimated_amount) == [1800.0, 950.0, 900.0, 400.0, 50.0]
+    assert list(estimated.baseline_amount) == [100.0, 50.0, 50.0, 400.0, 50.0]
 
 
 def test_later_amounts_do_not_change_the_estimates(spark, awkward_dir, tmp_path):

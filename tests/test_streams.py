@@ -57,9 +57,14 @@ def crash_and_resume(monkeypatch):
     return run
 
 
-def test_a_single_file_is_streamed_whole_in_several_batches(spark, awkward_dir, checkpoint):
-    batches = []
-    stream = replay.stream_table(spark, dataset_path(awkward_dir, "bronze_lines"), batches=4)
+@pytest.mark.parametrize("files", [1, 8])
+def test_a_table_is_streamed_whole_in_several_batches(spark, awkward_dir, tmp_path, checkpoint, files):
+    path, batches = dataset_path(awkward_dir, "bronze_lines"), []
+    if files > 1:
+        path = str(tmp_path / "folder")
+        bronze_lines(spark, awkward_dir).repartition(files).write.parquet(path)
+
+    stream = replay.stream_table(spark, path, batches=4)
     run_stream(stream.writeStream.foreachBatch(lambda batch, _: batches.append(bag(batch))), checkpoint)
     assert len(batches) == 4
     assert sum(batches, Counter()) == bag(bronze_lines(spark, awkward_dir))

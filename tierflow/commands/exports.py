@@ -26,7 +26,7 @@ def audit(spark: SparkSession, export: str, reports: str) -> DataFrame:
 
 def split(spark: SparkSession, export: str, output: str) -> DataFrame:
     """Split a CSV export into daily file sets that can be ingested."""
-    daily = split_by_day(load_export_text(spark, export).drop("source_file"), output)
+    daily = split_by_day(load_export_text(spark, export), output)
     log.info("the daily file sets are in %s", daily.folder)
     return daily.days
 

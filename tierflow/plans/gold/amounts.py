@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierflow.functions.measures import line_count
 from tierflow.operators.joins import attach_group_figures, broadcast_if_small, join_on_keys
 from tierflow.operators.running import exact_quantiles
-from tierflow.sources.workspace import Measured, materialize, measure
+from tierflow.sources.workspace import materialize, measure
 
 # Keeps rounding errors from clipping a category whose amounts are all equal.
 _CLIP_MARGIN = 0.000001
@@ -50,42 +50,46 @@ def clipped_mean(lines: DataFrame, deviations: float = 3.0) -> DataFrame:
     An outlier lies more than `deviations` standard deviations from the mean of the remaining amounts. The
     lines are read once; each step then works on their distinct amounts, and only for unsettled categories.
     """
-    amount, copies = F.col("amount"), F.col("copies")
+    amount = F.col("amount")
     amounts = materialize(lines.where(amount > 0).groupBy("category", "amount").agg(F.count("*").alias("copies")))
 
     def is_outlier(value: Column) -> Column:
         return F.abs(value - F.col("clipped_mean")) > F.col("deviation") * deviations + _CLIP_MARGIN
 
-    # Moments are taken around the most common amount, so that the variance does not cancel out.
-    offset = amount - F.col("origin")
-    mean_offset, mean_square = (F.sum(value * copies) / F.sum(copies) for value in (offset, offset * offset))
     is_unsettled = is_outlier(F.col("min_kept")) | is_outlier(F.col("max_kept"))
+    stays = amount.between(F.col("min_kept"), F.col("max_kept")) & ~is_outlier(amount)
+
+    step, categories = 0, _describe_kept(_with_origin(amounts), 0)
+    while True:
+        state = measure(categories, unsettled=F.count_if(is_unsettled))
+        if not state.figures["unsettled"]:
+            return state.rows.drop("origin", "deviation")
+        step += 1
+        kept = join_on_keys(amounts, broadcast_if_small(state).where(is_unsettled), ["category"]).where(stays)
+        # Without the rebalance, each union would add partitions to the next step.
+        categories = state.rows.where(~is_unsettled).unionByName(_describe_kept(kept, step)).hint("rebalance")
 
-    def describe(kept: DataFrame, step: int) -> DataFrame:
-        return kept.groupBy("category", "origin", "line_count").agg(
-            F.sum(copies).alias("kept_lines"),
-            F.lit(step).alias("rounds"),
-            (F.col("origin") + mean_offset).alias("clipped_mean"),
-            F.min(amount).alias("min_kept"),
-            F.max(amount).alias("max_kept"),
-            F.sqrt(F.greatest(mean_square - mean_offset * mean_offset, F.lit(0.0))).alias("deviation"),
-        )
 
+def _with_origin(amounts: DataFrame) -> DataFrame:
+    """Add each category's `line_count`, and its most common amount as `origin`."""
     origins = amounts.groupBy("category").agg(
-        F.min_by(amount, F.struct(-copies, amount)).alias("origin"),
-        F.sum(copies).alias("line_count"),
+        F.min_by("amount", F.struct(-F.col("copies"), "amount")).alias("origin"),
+        F.sum("copies").alias("line_count"),
         F.count("*").alias("amounts"),
     )
-
-    def checkpoint(categories: DataFrame) -> Measured:
-        return measure(categories, unsettled=F.count_if(is_unsettled))
-
-    step = 0
-    state = checkpoint(describe(attach_group_figures(amounts, origins, ["category"], "amounts"), step))
-    while state.figures["unsettled"]:
-        step += 1
-        bounds = broadcast_if_small(state).where(is_unsettled)
-        was_kept = amount.between(F.col("min_kept"), F.col("max_kept"))
-        kept = join_on_keys(amounts, bounds, ["category"]).where(was_kept & ~is_outlier(amount))
-        state = checkpoint(state.rows.where(~is_unsettled).unionByName(describe(kept, step)).hint("rebalance"))
-    return state.rows.drop("origin", "deviation")
+    return attach_group_figures(amounts, origins, ["category"], "amounts")
+
+
+def _describe_kept(amounts: DataFrame, step: int) -> DataFrame:
+    """Each category's figures after a step. Taken around the origin, the variance does not cancel out."""
+    offset, copies = F.col("amount") - F.col("origin"), F.col("copies")
+    mean_offset = F.sum(offset * copies) / F.sum(copies)
+    mean_square = F.sum(offset * offset * copies) / F.sum(copies)
+    return amounts.groupBy("category", "origin", "line_count").agg(
+        F.sum(copies).alias("kept_lines"),
+        F.lit(step).alias("rounds"),
+        (F.col("origin") + mean_offset).alias("clipped_mean"),
+        F.min("amount").alias("min_kept"),
+        F.max("amount").alias("max_kept"),
+        F.sqrt(F.greatest(mean_square - mean_offset * mean_offset, F.lit(0.0))).alias("deviation"),
+    )

@@ -6,7 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierflow.functions.names import with_safe_names
 from tierflow.functions.parsing import empty_to_null, parse_date
+from tierflow.schema import EXPORT_COLUMNS, EXPORT_HEADER
 from tierflow.sources.landing import CSV_OPTIONS
 from tierflow.sources.tables import VersionedTable
 from tierflow.sources.versions import Layout
@@ -34,11 +36,14 @@ def daily_file_name(date_text: Column) -> Column:
 def split_by_day(export: DataFrame, output: str, undated_day: date = UNDATED_SORT_DAY) -> DailySplit:
     """Write every row, also those with bad or missing dates, to the CSV file set of its date text.
 
-    The file sets replace those of an earlier run as the current version of the table at `output`.
+    The files have the export's own header, like any other delivery. They replace those of an earlier run as the
+    current version of the table at `output`.
     """
+    records = export.select(*EXPORT_COLUMNS, daily_file_name(F.col("date"))).toDF(*EXPORT_HEADER, "file_name")
     table = VersionedTable(export.sparkSession, output)
-    version = table.overwrite(export.withColumn("file_name", daily_file_name(F.col("date"))), _FILE_SETS)
-    counts = table.scan(version).groupBy("date", "file_name").agg(F.count("*").alias("row_count"))
+    version = table.overwrite(records, _FILE_SETS)
+
+    counts = with_safe_names(table.scan(version)).groupBy("date", "file_name").agg(F.count("*").alias("row_count"))
     sort_date = F.coalesce(parse_date(F.col("date")), F.lit(undated_day)).alias("sort_date")
     days = counts.select("date", "file_name", sort_date, "row_count").orderBy("sort_date", "date")
     return DailySplit(f"{table.path}/{version.folder}", days)

@@ -5,7 +5,6 @@ lines is used. Medians ignore mispriced lines and minimise the absolute error.
 """
 
 import logging
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.orders import folded
 from tierflow.functions.parsing import empty_to_null, parse_date
+from tierflow.operators.joins import attach_group_figures
 from tierflow.sources.tables import publish
 from tierflow.sources.versions import Layout
 from tierflow.sources.workspace import materialize
@@ -21,9 +21,10 @@ log = logging.getLogger(__name__)
 
 # The lines that a price needs at each level, from the most specific level to the least.
 MIN_LINES = {"sku": 5, "style": 1, "listing": 1, "category": 1}
-PRICE_LEVELS = tuple(MIN_LINES)
 OVERALL = "overall"
 
+_PRODUCT = ("sku", "asin", "category")
+
 # The estimate per unit when there is nothing at all to learn from.
 _UNKNOWN_PRICE = 1.0
 _MEDIAN_ACCURACY = 1_000
@@ -44,22 +45,19 @@ def learn_prices(history: DataFrame) -> DataFrame:
     )
 
 
-def with_estimate(
-    lines: DataFrame, prices: DataFrame, name: str = "estimated_amount", levels: Sequence[str] = PRICE_LEVELS
-) -> DataFrame:
-    """Add the quantity times the first price found among `levels`, or else the overall price.
+def with_estimates(lines: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add `estimated_amount`, and `baseline_amount`, which knows only the prices of categories.
 
-    `prices` should be a stored table. Spark then knows each level's size and broadcasts it only if it is small;
-    otherwise adaptive execution splits the best sellers' partitions of the shuffle join.
+    Prices are looked up once per distinct product, so the lines take a single join, in which a best seller
+    is not gathered in one task.
     """
-    priced, keys = lines, _level_keys()
-    for level in levels:
-        known = prices.where((F.col("level") == level) & (F.col("lines") >= MIN_LINES[level]))
-        known = known.select(F.col("key").alias(f"_{level}"), F.col("unit_price").alias(f"_{level}_price"))
-        priced = priced.join(known, keys[level] == F.col(f"_{level}"), "left")
-    overall = prices.where(F.col("level") == OVERALL).agg(F.max("unit_price")).scalar()
-    price = F.coalesce(*[f"_{level}_price" for level in levels], overall, F.lit(_UNKNOWN_PRICE))
-    return priced.select(*lines.columns, (F.col("qty") * price).alias(name))
+    products = lines.groupBy(*_PRODUCT).agg(F.count("*").alias("_lines"))
+    priced = attach_group_figures(lines, _with_prices(products, prices), _PRODUCT, "_lines")
+    return priced.select(
+        *lines.columns,
+        (F.col("qty") * F.col("_price")).alias("estimated_amount"),
+        (F.col("qty") * F.col("_baseline_price")).alias("baseline_amount"),
+    )
 
 
 def estimate_amounts(export: DataFrame, train_before: date, model_path: str) -> DataFrame:
@@ -74,13 +72,28 @@ def estimate_amounts(export: DataFrame, train_before: date, model_path: str) ->
     records = materialize(records.select(*used, is_history.alias("is_history")))
     prices = publish(learn_prices(records.where("is_history")), model_path, Layout(partition_by=["level"]))
 
-    estimated = with_estimate(records.where(~F.col("is_history")), prices)
-    known = with_estimate(estimated, prices, "baseline", ["category"]).where(F.col("amount") > 0)
-    errors = [F.avg(F.abs(F.col(name) - F.col("amount"))) for name in ("estimated_amount", "baseline")]
+    estimated = with_estimates(records.where(~F.col("is_history")), prices)
+    known = estimated.where(F.col("amount") > 0)
+    errors = [F.avg(F.abs(F.col(name) - F.col("amount"))) for name in ("estimated_amount", "baseline_amount")]
     log.info("mean absolute error: model %s, baseline %s", *known.agg(*errors).first())
     return estimated.select("index", "amount", "estimated_amount")
 
 
+def _with_prices(products: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add the first price found from the most specific level on, and the first found from the category on."""
+    joined = products
+    for level, key in _level_keys().items():
+        known = prices.where((F.col("level") == level) & (F.col("lines") >= MIN_LINES[level]))
+        known = known.select(F.col("key").alias(f"_{level}"), F.col("unit_price").alias(f"_{level}_price"))
+        joined = joined.join(known, key == F.col(f"_{level}"), "left")
+    fallbacks = [prices.where(F.col("level") == OVERALL).agg(F.max("unit_price")).scalar(), F.lit(_UNKNOWN_PRICE)]
+    return joined.select(
+        *products.columns,
+        F.coalesce(*[f"_{level}_price" for level in MIN_LINES], *fallbacks).alias("_price"),
+        F.coalesce("_category_price", *fallbacks).alias("_baseline_price"),
+    )
+
+
 def _level_keys() -> dict[str, Column]:
     """A SKU is a style and a size, such as 'V000110-XL'; the sizes of a style usually cost the same."""
     return {
