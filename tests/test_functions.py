@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.samples import csv_line
 from tests.support import bag, frame_of
 from tierflow.errors import SchemaMismatchError
-from tierflow.functions import names, orders, parsing
+from tierflow.functions import measures, names, orders, parsing
 
 
 def assert_maps(spark, expression, expected: dict, column: str = "text") -> None:
@@ -65,6 +65,13 @@ def test_csv_fields_undo_a_csv_writer(spark):
     assert_maps(spark, fields, {csv_line(record): record for record in records})
 
 
+def test_cents_survive_being_added_to_a_large_total(spark):
+    amount = F.when(F.col("id") == 0, 6e13).otherwise(399.99).alias("amount")
+    lines = spark.range(0, 100_001, numPartitions=1).select(amount)
+    careful, plain = lines.agg(measures.total_revenue(), measures.money(F.sum("amount"))).first()
+    assert careful == 6e13 + 39_999_000 != plain
+
+
 def test_status_classes_ignore_case_and_outer_spaces(spark):
     expected = {" CANCELLED ": "Cancelled", "shipped - lost": "Shipped", "Pending - Unpaid": "Pending"}
     others = dict.fromkeys([None, "", "Shipping Soon", "Cancelled by Buyer"], "Other")

@@ -57,6 +57,15 @@ def test_only_hot_groups_of_a_large_table_are_broadcast(spark, configure, monkey
     assert bag(attached) == Counter((key, keys.count(key)) for key in keys)
 
 
+@pytest.mark.parametrize("limit", [-1, 1000], ids=["large table", "small table"])
+def test_a_look_up_keeps_unmatched_rows_and_matches_nulls(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    keys, known = ["hot"] * 9 + [None, None, "rare", "unknown", "unknown"], {"hot": 1, None: 2, "rare": 3, "unused": 4}
+    table = measure(frame_of(spark, list(known.items()), "key", "value"))
+    found = joins.look_up(frame_of(spark, [(key,) for key in keys], "key"), table, ["key"])
+    assert bag(found) == Counter((key, known.get(key)) for key in keys)
+
+
 @pytest.mark.parametrize("bulk_items", [3, 1000])
 def test_repeated_pairs_equal_counting_all_pairs(spark, draw, bulk_items):
     baskets = [draw.sample(range(40), size) for size in [38, 30, 30, 12, 5, 5, *[1, 2, 3] * 15]]

@@ -9,6 +9,22 @@ def money(amount: Column | str) -> Column:
     return F.round(amount, 2)
 
 
+def money_sum(amount: Column | str) -> Column:
+    """An unrounded sum that stays right to the cent over billions of lines, in whatever order they are added.
+
+    A plain sum of doubles loses part of each amount once the total is large. Whole units add up without loss,
+    and the remainders keep a total so small that its rounding errors do not matter.
+    """
+    value = F.col(amount) if isinstance(amount, str) else amount
+    return F.sum(F.rint(value)) + F.sum(value - F.rint(value))
+
+
+def rounded_sum(name: str, where: Column | None = None) -> Column:
+    """The rounded `money_sum` of a column, over all rows or those that meet a condition; 0 without any."""
+    amount = F.col(name) if where is None else F.when(where, F.col(name))
+    return money(F.zeroifnull(money_sum(amount)))
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """A sum that is 0 instead of null when there are no values."""
     return F.coalesce(F.sum(value), F.lit(0))
@@ -31,7 +47,7 @@ def rate(condition: Column) -> Column:
 
 def total_revenue() -> Column:
     """The value of all lines, whatever their status."""
-    return money(F.sum("amount")).alias("total_revenue")
+    return money(money_sum("amount")).alias("total_revenue")
 
 
 def total_qty() -> Column:

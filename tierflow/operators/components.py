@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.operators.joins import broadcast_if_small
+from tierflow.operators.joins import look_up
 from tierflow.sources.workspace import Measured, materialize_as_table, measure
 
 
@@ -13,9 +13,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass merges every node into a neighbour picked by hash, which removes a constant share of the
     nodes on average. So chains of any length need only logarithmically many passes, each on a smaller
     graph than the one before. Nodes linked only to themselves are left out.
-
-    Beyond the broadcast limit both sides of every join are shuffled afresh, which is the shape in which
-    adaptive execution splits the partition of a hub.
     """
     graph = _simplified(edges)
     merges = []
@@ -57,5 +54,5 @@ def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
 
 def _follow(rows: DataFrame, column: str, targets: Measured) -> DataFrame:
     """Replace the nodes in a column by those they were merged into."""
-    joined = rows.join(broadcast_if_small(targets), F.col(column) == F.col("_source"), "left")
+    joined = look_up(rows.withColumn("_source", F.col(column)), targets, ["_source"])
     return joined.withColumn(column, F.coalesce("_target", column)).drop("_source", "_target")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.sources.workspace import Measured, measure
+from tierflow.sources.workspace import Measured, materialize_as_table, measure
 
 # The largest table that is ever sent to every executor.
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -31,6 +31,18 @@ def broadcast_if_small(table: Measured) -> DataFrame:
     return F.broadcast(table.rows) if is_small(table) else table.rows
 
 
+def look_up(rows: DataFrame, table: Measured, keys: Sequence[str]) -> DataFrame:
+    """Left-join a table with one row per key to rows in which any key may be hot.
+
+    If the table is too large to broadcast, the rows are written out and counted per key to find the hot ones.
+    """
+    if is_small(table):
+        return join_on_keys(rows, F.broadcast(table.rows), keys, "left")
+    rows = materialize_as_table(rows)
+    wanted = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return attach_group_figures(rows, join_on_keys(wanted, table.rows, keys, "left"), keys, "_rows").drop("_rows")
+
+
 def attach_group_figures(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """Join rows to figures about their own group, without gathering any group in one task.
 

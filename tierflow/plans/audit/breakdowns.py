@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierflow.functions.measures import money, order_lines, percent, sum_or_zero
+from tierflow.functions.measures import money, money_sum, order_lines, percent, sum_or_zero
 from tierflow.functions.names import snake_case
 from tierflow.sources.workspace import materialize
 
@@ -25,7 +25,7 @@ def revenue_by_category(export: DataFrame) -> DataFrame:
 
 def revenue_by_state(export: DataFrame) -> DataFrame:
     """Lines and unrounded revenue per shipping state. With the unknown state, they add up to the whole export."""
-    return export.groupBy("ship_state").agg(order_lines(), sum_or_zero("amount").alias("revenue"))
+    return export.groupBy("ship_state").agg(order_lines(), F.zeroifnull(money_sum("amount")).alias("revenue"))
 
 
 def top_states(export: DataFrame, count: int = 15) -> DataFrame:
@@ -69,7 +69,7 @@ def wide_crosstab(
 
 
 def _revenue_by(export: DataFrame, dimension: str, *more: Column) -> DataFrame:
-    revenue = sum_or_zero("amount")
+    revenue = F.zeroifnull(money_sum("amount"))
     return (
         export.where(F.isnotnull(dimension))
         .groupBy(dimension)

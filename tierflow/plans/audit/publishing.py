@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.measures import money, sum_or_zero, sum_where
+from tierflow.functions.measures import rounded_sum, sum_where
 from tierflow.plans.audit import breakdowns, columns, dates, distributions, duplicates
 from tierflow.session import run_together
 from tierflow.sources.tables import publish
@@ -49,5 +49,5 @@ def headline(reports: Mapping[str, DataFrame]) -> DataFrame:
         F.max("last_date").alias("last_date"),
         F.sum("failed_rows").alias("bad_dates"),
         sum_where(F.col("column_name") == "amount", "null_count").alias("missing_amounts"),
-        money(sum_or_zero("revenue")).alias("revenue"),
+        rounded_sum("revenue").alias("revenue"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.functions.instants import hours_between, utc_day
-from tierflow.functions.measures import money
+from tierflow.functions.measures import money, money_sum
 from tierflow.functions.orders import is_pending, status_class
 from tierflow.operators.calendars import fill_calendar
 from tierflow.operators.dedup import latest_per_key
@@ -70,7 +70,7 @@ def revenue_restatements(bronze: DataFrame) -> DataFrame:
         .select(F.col("day").alias("as_of_day"), F.inline_outer(F.array("entry", reversal)))
         .where(F.isnotnull("date"))
         .groupBy("date", "as_of_day")
-        .agg(F.sum("amount").alias("booked"))
+        .agg(money_sum("amount").alias("booked"))
     )
     over_time = Window.partitionBy("date").orderBy("as_of_day")
     reported = F.col("reported_revenue")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.functions.instants import utc_day
-from tierflow.functions.measures import line_count, money, percent, sum_or_zero, sum_where
+from tierflow.functions.measures import line_count, percent, rounded_sum, sum_or_zero, sum_where
 from tierflow.functions.parsing import parse_date
 from tierflow.operators.dedup import earliest_per_key
 from tierflow.plans.silver.cleaning import cleaned
@@ -69,8 +69,8 @@ def reconcile_stages(bronze: DataFrame) -> DataFrame:
         kept_rows.alias("silver_rows"),
         (all_rows - kept_rows).alias("rows_removed"),
         F.count("order_id").alias("gold_order_lines"),
-        money(sum_or_zero("all_amounts")).alias("bronze_revenue"),
-        money(sum_or_zero("kept_amount")).alias("silver_revenue"),
+        rounded_sum("all_amounts").alias("bronze_revenue"),
+        rounded_sum("kept_amount").alias("silver_revenue"),
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.measures import total_revenue, unique_orders
+from tierflow.functions.measures import money_sum, total_revenue, unique_orders
 from tierflow.functions.orders import folded
 from tierflow.functions.parsing import empty_to_null
 
@@ -24,7 +24,7 @@ def merge_spellings(lines: DataFrame) -> DataFrame:
     """Sales per place, merging names that differ in case or outer spaces, under the city's usual spelling."""
     state_key = empty_to_null(folded("ship_state")).alias("state_key")
     city_key = empty_to_null(folded("ship_city")).alias("city_key")
-    amount = F.sum("amount").alias("amount")
+    amount = money_sum("amount").alias("amount")
     spellings = lines.groupBy("ship_state", "ship_city").agg(F.count("*").alias("lines"), amount)
     city_spellings = spellings.groupBy(state_key, city_key, "ship_city").agg(
         F.count("*").alias("spellings"), F.sum("lines").alias("lines"), amount

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.measures import money, percent, sum_or_zero
+from tierflow.functions.measures import money, percent, rounded_sum, sum_or_zero
 from tierflow.functions.orders import is_cancelled
 from tierflow.functions.parsing import is_blank
 from tierflow.operators.baskets import repeated_pairs
@@ -83,7 +83,7 @@ def identity_groups(lines: DataFrame) -> DataFrame:
 def _net_sales(lines: DataFrame, *dimensions: str) -> DataFrame:
     sold = lines.where(F.isnotnull("sku") & ~is_cancelled())
     return sold.groupBy(*dimensions).agg(
-        money(F.sum("amount")).alias("net_revenue"), sum_or_zero("qty").alias("net_qty")
+        rounded_sum("amount").alias("net_revenue"), sum_or_zero("qty").alias("net_qty")
     )
 
 

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.functions.measures import money, sum_or_zero
+from tierflow.functions.measures import rounded_sum, sum_or_zero
 from tierflow.plans.gold import places, sales
 from tierflow.session import run_together
 from tierflow.sources.tables import publish, read_table
@@ -64,7 +64,7 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's rows, revenue and orders. The revenues agree, as every table covers all lines."""
     totals = [
         F.count("*").alias("row_count"),
-        money(sum_or_zero("total_revenue")).alias("revenue_sum"),
+        rounded_sum("total_revenue").alias("revenue_sum"),
         sum_or_zero("unique_orders").alias("orders_sum"),
     ]
     return stack_tables({name: table.agg(*totals) for name, table in tables.items()})

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.measures import line_count, money, unique_orders
+from tierflow.functions.measures import line_count, money, money_sum, unique_orders
 from tierflow.operators.joins import broadcast_if_small, is_small, join_on_keys
 from tierflow.plans.gold.sales import daily_revenue
 from tierflow.schema import ARRIVAL_ORDER, LINE_KEY
@@ -20,7 +20,6 @@ from tierflow.sources.workspace import measure
 SILVER_VERSION = "silver_version"
 
 _STATUS_GROUP = ("status", "fulfilment")
-_STATUS_FIGURES = ("line_count", "unique_orders", "unrounded_revenue")
 
 
 def refresh_daily_revenue(silver: VersionedTable, gold: VersionedTable) -> Version:
@@ -53,7 +52,7 @@ def refresh_status_fulfillment(silver: VersionedTable, gold: VersionedTable) ->
         return groups.withColumn("total_revenue", money("unrounded_revenue"))
 
     def build(lines: DataFrame, _: Version) -> DataFrame:
-        revenue = F.sum("amount").alias("unrounded_revenue")
+        revenue = money_sum("amount").alias("unrounded_revenue")
         return rounded(lines.groupBy(*_STATUS_GROUP).agg(line_count(), unique_orders(), revenue))
 
     def update(stored: DataFrame, old: Version, new: Version) -> DataFrame:
@@ -71,13 +70,17 @@ def refresh_status_fulfillment(silver: VersionedTable, gold: VersionedTable) ->
             .agg(
                 gained.alias("line_count"),
                 F.when(F.isnotnull("order_id"), presence).otherwise(0).alias("unique_orders"),
-                F.sum(F.col("amount") * F.col("gained")).alias("unrounded_revenue"),
+                money_sum(F.col("amount") * F.col("gained")).alias("unrounded_revenue"),
             )
         )
         groups = (
             stored.unionByName(differences, allowMissingColumns=True)
             .groupBy(*_STATUS_GROUP)
-            .agg(*[F.sum(name).alias(name) for name in _STATUS_FIGURES])
+            .agg(
+                F.sum("line_count").alias("line_count"),
+                F.sum("unique_orders").alias("unique_orders"),
+                money_sum("unrounded_revenue").alias("unrounded_revenue"),
+            )
         )
         return rounded(groups.where(F.col("line_count") > 0))
 

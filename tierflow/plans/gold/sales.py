@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from tierflow.functions.measures import (
     line_count,
     money,
+    money_sum,
     order_lines,
     percent,
     rate,
+    rounded_sum,
     sum_or_zero,
     sum_where,
     total_qty,
@@ -69,10 +71,10 @@ def b2b_summary(lines: DataFrame) -> DataFrame:
 def net_revenue(lines: DataFrame) -> DataFrame:
     """Daily revenue split into what was cancelled, what was not, and what has been shipped."""
     return lines.groupBy("date").agg(
-        money(sum_or_zero("amount")).alias("gross_revenue"),
-        money(sum_where(is_cancelled(), "amount")).alias("cancelled_revenue"),
-        money(sum_where(~is_cancelled(), "amount")).alias("net_revenue"),
-        money(sum_where(is_shipped(), "amount")).alias("shipped_revenue"),
+        rounded_sum("amount").alias("gross_revenue"),
+        rounded_sum("amount", where=is_cancelled()).alias("cancelled_revenue"),
+        rounded_sum("amount", where=~is_cancelled()).alias("net_revenue"),
+        rounded_sum("amount", where=is_shipped()).alias("shipped_revenue"),
         sum_where(~is_cancelled(), "qty").alias("net_qty"),
         F.count_distinct(F.when(~is_cancelled(), F.col("order_id"))).alias("net_orders"),
     )
@@ -89,8 +91,8 @@ def order_totals(lines: DataFrame) -> DataFrame:
             F.min("date").alias("order_date"),
             line_count(),
             total_qty(),
-            money(F.sum("amount")).alias("gross_amount"),
-            money(sum_where(~is_cancelled(), "amount")).alias("net_amount"),
+            rounded_sum("amount").alias("gross_amount"),
+            rounded_sum("amount", where=~is_cancelled()).alias("net_amount"),
             cancellation.alias("cancellation"),
         )
     )
@@ -101,7 +103,7 @@ def promotion_summary(lines: DataFrame) -> DataFrame:
     return lines.groupBy("category", has_promotion().alias("has_promotion")).agg(
         line_count(),
         rate(is_cancelled()).alias("cancelled_rate"),
-        money(sum_where(~is_cancelled(), "amount")).alias("net_revenue"),
+        rounded_sum("amount", where=~is_cancelled()).alias("net_revenue"),
         F.avg(F.when(~is_cancelled(), F.col("amount"))).alias("avg_amount"),
     )
 
@@ -115,7 +117,7 @@ def promotion_code_revenue(lines: DataFrame) -> DataFrame:
         .withColumn("promotion_code", F.explode_outer("codes"))
         .where(F.isnotnull("promotion_code"))
     )
-    shared_revenue = F.sum("share").alias("shared_revenue")
+    shared_revenue = money_sum("share").alias("shared_revenue")
     return uses.groupBy("promotion_code").agg(line_count(), unique_orders(), total_revenue(), shared_revenue)
 
 
@@ -126,7 +128,7 @@ def dashboard_cube(lines: DataFrame) -> DataFrame:
     taken at the finest level first, so the sixteen levels are derived from cells, not from lines.
     """
     lines = lines.withColumn("normalized_status", status_class())
-    sums = [F.sum(name).alias(name) for name in ("amount", "qty")]
+    sums = [money_sum("amount").alias("amount"), F.sum("qty").alias("qty")]
     cells = lines.groupBy(*DASHBOARD_FILTERS).agg(*sums)
     levels = cells.cube(*DASHBOARD_FILTERS).agg(F.grouping_id().alias("rolled_up"), *sums)
     orders = distinct_count_cube(lines, DASHBOARD_FILTERS, "order_id", "orders")

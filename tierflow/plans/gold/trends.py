@@ -6,7 +6,7 @@ from operator import add
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierflow.functions.measures import money, percent, total_revenue
+from tierflow.functions.measures import money, money_sum, percent, total_revenue
 from tierflow.operators.calendars import fill_calendar
 
 
@@ -40,11 +40,11 @@ def rolling_revenue(lines: DataFrame, days: int = 7) -> DataFrame:
     daily = (
         lines.where(F.isnotnull("date"))
         .groupBy("category", "order_id", "date")
-        .agg(F.sum("amount").alias("amount"))
+        .agg(money_sum("amount").alias("amount"))
         .withColumn("gap", gap)
         .groupBy("category", "date")
         .agg(
-            F.sum("amount").alias("amount"),
+            money_sum("amount").alias("amount"),
             *[F.count_if(F.col("gap") > age).alias(f"stays_{age}") for age in range(days)],
         )
     )

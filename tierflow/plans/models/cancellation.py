@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.measures import rate
 from tierflow.functions.orders import folded, has_promotion, is_cancelled
-from tierflow.operators.joins import broadcast_if_small, join_on_keys
+from tierflow.operators.joins import look_up
 from tierflow.sources.workspace import measure
 
 log = logging.getLogger(__name__)
@@ -70,7 +70,7 @@ def with_baseline(history: DataFrame, lines: DataFrame) -> DataFrame:
     rates = history.groupBy(*alike).agg(rate(is_cancelled()).alias("_rate"), F.count("*").alias("_lines"))
     overall = F.sum(F.col("_rate") * F.col("_lines")) / F.sum("_lines")
     known = measure(rates, overall=F.coalesce(overall, F.lit(0.5)))
-    joined = join_on_keys(lines, broadcast_if_small(known), alike, "left")
+    joined = look_up(lines, known, alike)
     baseline = F.coalesce("_rate", F.lit(known.figures["overall"]))
     return joined.withColumn("baseline_probability", baseline).drop("_unpromoted", "_rate", "_lines")
 

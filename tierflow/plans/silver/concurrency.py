@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.measures import money, sum_or_zero
+from tierflow.functions.measures import money_sum, rounded_sum, sum_or_zero
 from tierflow.functions.orders import is_cancelled, is_shipped
 from tierflow.operators.dedup import latest_per_key
 from tierflow.plans.silver.merging import merge_lines
@@ -38,14 +38,14 @@ def merge_side_by_side(silver: VersionedTable, feeds: Mapping[str, DataFrame], r
     def run(job: str) -> DataFrame:
         committed = merge_lines(silver, feeds[job]).number if job in feeds else None
         seen = silver.version()
-        figures = [F.count("*").alias("line_count"), F.sum("amount").alias("revenue")]
+        figures = [F.count("*").alias("line_count"), money_sum("amount").alias("revenue")]
         report = publish(silver.scan(seen).groupBy("category").agg(*figures), f"{reports_path}/{job}")
         return report.agg(
             F.lit(job).alias("job"),
             F.lit(committed).cast("int").alias("committed_version"),
             F.lit(seen.number).alias("read_version"),
             sum_or_zero("line_count").alias("row_count"),
-            money(sum_or_zero("revenue")).alias("total_revenue"),
+            rounded_sum("revenue").alias("total_revenue"),
             (sum_or_zero("line_count") == seen.row_count).alias("is_whole"),
         )
 

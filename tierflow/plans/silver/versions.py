@@ -6,14 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.measures import money, sum_or_zero, total_revenue, unique_orders
+from tierflow.functions.measures import rounded_sum, total_revenue, unique_orders
 from tierflow.schema import ARRIVAL_ORDER, LINE_KEY
 from tierflow.sources.tables import VersionedTable
 
 
 def table_totals(lines: DataFrame) -> DataFrame:
     """One row with the size and revenue of a set of lines, by which two states of the table can be told apart."""
-    return lines.agg(F.count("*").alias("row_count"), money(sum_or_zero("amount")).alias("total_revenue"))
+    return lines.agg(F.count("*").alias("row_count"), rounded_sum("amount").alias("total_revenue"))
 
 
 def category_totals_by_version(silver: VersionedTable, numbers: Iterable[int]) -> DataFrame:

@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.measures import money, sum_or_zero
+from tierflow.functions.measures import money, money_sum, sum_or_zero
 from tierflow.plans.gold.refresh import refresh_status_fulfillment
 from tierflow.plans.silver.cleaning import clean_rows
 from tierflow.plans.silver.merging import merge_lines
@@ -64,11 +64,11 @@ def maintain_daily_revenue(
     def add(batch: DataFrame, base: Version | None, notes: Mapping[str, Any]) -> Version:
         terms = batch.unionByName(daily.scan(base), allowMissingColumns=True) if base else batch
         days = terms.groupBy("date").agg(
-            money(F.sum("unrounded_revenue")).alias("total_revenue"),
+            money(money_sum("unrounded_revenue")).alias("total_revenue"),
             F.sum("total_qty").alias("total_qty"),
             sum_or_zero("unique_orders").alias("unique_orders"),
             F.sum("order_lines").alias("order_lines"),
-            F.sum("unrounded_revenue").alias("unrounded_revenue"),
+            money_sum("unrounded_revenue").alias("unrounded_revenue"),
         )
         return daily.overwrite(days, notes=notes)
 
