@@ -1,7 +1,8 @@
 """Creating a Spark session and running several jobs in it at once."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -32,6 +33,19 @@ def build_session(app_name: str = "tierflow", settings: Mapping[str, str] | None
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a running session until the end of a `with` block."""
+    before = {key: old for key, value in settings.items() if (old := spark.conf.get(key)) != value}
+    for key in before:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def run_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:

@@ -33,15 +33,37 @@ class Folder:
         matches = self._system.globStatus(self._resolve(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         """The content of a small file."""
         with closing(self._system.open(self._resolve(name))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a small new file."""
         with closing(self._system.create(self._resolve(name), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+    def read_text(self, name: str) -> str:
+        """The content of a small text file."""
+        return self.read_bytes(name).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small new text file."""
+        self.write_bytes(name, text.encode())
+
+    def uri(self, name: str = "") -> str:
+        """The absolute path, with the file system's scheme."""
+        return self._system.makeQualified(self._resolve(name)).toString()
+
+    def create_temporary(self) -> None:
+        """Create the folder, to be deleted when the application ends."""
+        self._system.mkdirs(self._resolve(""))
+        self._system.deleteOnExit(self._resolve(""))
+
+    def delete(self) -> None:
+        """Delete the folder with its content. This is only for folders that the running job has made itself."""
+        self._system.cancelDeleteOnExit(self._resolve(""))
+        self._system.delete(self._resolve(""), True)
 
     def rename(self, name: str, new_name: str) -> bool:
         """Rename a file or folder; False if the file system refuses."""

@@ -7,16 +7,20 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tierflow.errors import ConfigurationError
+from tierflow.session import session_settings
+from tierflow.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing reads the shuffle files behind it again.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _VARIABLE_WIDTH_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType)
 _BYTES_PER_FIELD = 8
 
@@ -56,14 +60,37 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage with a written table, whose true size Spark then knows.
+    """Compute rows once and cut their lineage with a written table, which is removed when the application ends.
 
     A checkpoint keeps the size estimate of the plan behind it. In a loop that joins a result to itself, these
     estimates multiply until computing them takes longer than the work; such a loop needs this instead.
     """
-    path = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return Scratch(rows.sparkSession).table(rows)
+
+
+class Scratch:
+    """A new folder for intermediate tables. It goes at the end of a `with` block, or else with the application."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, new_folder(spark, "scratch"))
+        self._folder.create_temporary()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._folder.delete()
+
+    def new_path(self) -> str:
+        """An unused path in the folder."""
+        return f"{self._folder.path}/{uuid.uuid4().hex}"
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Write rows into the folder and read them back."""
+        spark, path = rows.sparkSession, self.new_path()
+        with session_settings(spark, _DROP_SHUFFLE_FILES):
+            rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
 
 
 def measure(
