@@ -2,12 +2,14 @@
 
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("landing_lines", "bronze_lines", "silver_lines", "silver_updates", "order_report")
@@ -72,11 +74,21 @@ def assert_same_table(actual: DataFrame, expected: pa.Table | DataFrame) -> None
         assert got_row == wanted_row or all(map(_close, got_row, wanted_row)), f"{got_row} != {wanted_row}"
 
 
+def data_files(folder: str | Path) -> dict[Path, int]:
+    """The Parquet files below a folder, hidden ones too, each with its number of rows."""
+    return {file: pq.read_metadata(file).num_rows for file in Path(folder).rglob("part-*.parquet")}
+
+
 def plan_of(frame: DataFrame) -> str:
     """The text of a frame's physical plan."""
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_join_keys(frame: DataFrame) -> str:
+    """The key lists of all joins in a frame's plan that bring equal keys together in one task."""
+    return " ".join(re.findall(r"(?:SortMerge|ShuffledHash)Join (\[.*?\]), \[", plan_of(frame)))
+
+
 def _plain(table: pa.Table) -> pa.Table:
     types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
     return table.cast(pa.schema(zip(table.schema.names, types)))

@@ -18,7 +18,7 @@ from tierflow.catalog import QUERIES
 from tierflow.commands import COMMANDS
 from tierflow.errors import VerificationError
 from tierflow.plans.silver.rebuild import store_silver
-from tierflow.sources.tables import VersionedTable, read_table
+from tierflow.sources.tables import read_table
 
 PROJECT = Path(tierflow.__file__).parent.parent
 
@@ -70,17 +70,29 @@ def test_two_days_in_the_life_of_a_storage_root(run, stored, landing):
     run("restore --table @/silver --version 0")
     run("compact --table @/silver")
     assert "restore 0" in run("history --table @/silver")
-    assert "category=Tunic" in run("expired --table @/silver --keep-versions 1")
+    assert "category_label=Tunic" in run("expired --table @/silver --keep-versions 1")
 
 
-def test_an_export_is_audited_split_and_ingested(spark, run, stored, landing, tmp_path):
+def test_a_delivery_is_withdrawn_and_silver_is_reported_on_and_shared(spark, run, stored, landing, tmp_path):
+    (landing / "faulty.csv").write_text(export_file([raw_row(4, "A", amount="9000"), raw_row(5, "D")]))
+    run("run --root @ --by-header")
+    changes = run("withdraw --bronze @/bronze --silver @/silver --gold @/gold --files faulty.csv")
+    run("report --silver @/silver --output @/reports --names amount_center")
+    run("share --silver @/silver --output @/open --file-format orc")
+
+    assert "reverted" in changes and "removed" in changes
+    assert values(stored("gold/category_revenue"), "total_revenue") == [300.0]
+    assert values(stored("reports/amount_center"), "line_count") == [3]
+    assert values(spark.read.orc(str(tmp_path / "open/silver")), "index") == [1, 2, 3]
+
+
+def test_an_export_is_audited_split_and_ingested(run, stored, landing):
     assert "300.0" in run("audit --export @/landing/first.csv --reports @/audit")
     assert "sales_02_02_24.csv" in run("split --export @/landing/first.csv --output @/daily")
 
-    folder = VersionedTable(spark, str(tmp_path / "daily")).version().folder
-    run(f"validate --landing @/daily/{folder}")
-    run(f"ingest --landing @/daily/{folder} --bronze @/bronze --checkpoint @/checkpoints/bronze --check-headers")
-    run(f"run --root @ --landing @/daily/{folder} --stages bronze")
+    run("validate --landing @/daily")
+    run("ingest --landing @/daily --bronze @/bronze --checkpoint @/checkpoints/bronze --check-headers")
+    run("run --root @ --landing @/daily --stages bronze")
     assert bag(stored("bronze"), "source_file", "qty") == Counter(
         [("sales_02_01_24.csv", "1"), ("sales_02_02_24.csv", "1"), ("sales_02_01_24.csv", "x")]
     )

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
 from os import utime
 from pathlib import Path
+from shutil import copyfile
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
@@ -21,9 +22,12 @@ from tierflow.plans.landing import sql as landing_sql
 from tierflow.plans.landing.checks import validate_files
 from tierflow.plans.landing.loading import load_export
 from tierflow.plans.landing.splitting import split_by_day
+from tierflow.schema import EXPORT_HEADER
 from tierflow.sources.datasets import landing_lines, order_report
 from tierflow.sources.landing import land_files, read_lines
-from tierflow.sources.tables import read_bronze, read_table
+from tierflow.sources.layouts import Layout
+from tierflow.sources.numbered import AppendOnlyTable
+from tierflow.sources.tables import read_table
 from tierflow.streaming import ingest, queries, replay
 from tierflow.streaming import sql as streaming_sql
 
@@ -49,8 +53,7 @@ def run_ingestion(lakehouse: Lakehouse, **options) -> int:
 
 
 def run_replay(lakehouse: Lakehouse, lines: DataFrame) -> DataFrame:
-    log_path = f"{lakehouse.checkpoint}-log"
-    return replay.replay_by_day(lines, lakehouse.landing, lakehouse.bronze, lakehouse.checkpoint, log_path)
+    return replay.replay_by_day(lines, lakehouse.bronze, f"{lakehouse.checkpoint}-replay")
 
 
 def test_bronze_holds_every_record_untouched_with_its_lineage(spark, data_dir):
@@ -74,7 +77,7 @@ def test_a_file_is_known_by_its_name_however_old_it_is(spark, lakehouse, land):
     utime(land("resent.csv", 1, 2), (long_ago, long_ago))
     land("new.csv", 4)
     assert run_ingestion(lakehouse, batch_bytes=1) == 3
-    assert bag(read_bronze(spark, lakehouse.bronze), "source_file", "index") == Counter(
+    assert bag(read_table(spark, lakehouse.bronze), "source_file", "index") == Counter(
         [("a b+c.csv", 1), ("a b+c.csv", 2), ("resent.csv", 1), ("resent.csv", 2), ("new.csv", 4)]
     )
 
@@ -90,26 +93,80 @@ def test_a_running_ingestion_picks_up_files_as_they_land(spark, lakehouse, land)
                 hidden = land("_upload", index)
                 hidden.rename(hidden.with_name(f"{index}.csv"))
                 query.processAllAvailable()
-                assert read_bronze(spark, lakehouse.bronze).count() == index
+                assert read_table(spark, lakehouse.bronze).count() == index
         finally:
             query.stop()
     assert running.result() == 2
 
 
-def test_a_run_that_dies_midway_leaves_no_partial_or_doubled_file(spark, lakehouse, land):
+def test_a_run_that_dies_midway_leaves_no_partial_or_doubled_file(spark, lakehouse, land, monkeypatch):
     land("first.csv", 0)
     run_ingestion(lakehouse)
     land("short.csv", 1)
     land("long.csv", *range(2, 5000))
-    dying = ingest.landed_records(spark, lakehouse.landing).withColumn(
-        "index", F.when(F.col("index") < 4999, F.col("index")).otherwise(F.raise_error("planned"))
-    )
+    with_lineage = ingest.with_lineage
+    dying = F.when(F.col("index") < 4999, F.col("index")).otherwise(F.raise_error("planned"))
+    monkeypatch.setattr(ingest, "with_lineage", lambda *arguments: with_lineage(*arguments).withColumn("index", dying))
     with pytest.raises(StreamingQueryException, match="planned"):
-        ingest.append_to_bronze(dying, lakehouse.bronze, lakehouse.checkpoint)
-    assert values(read_bronze(spark, lakehouse.bronze), "index") == [0]
+        run_ingestion(lakehouse)
+    monkeypatch.undo()
+    assert values(read_table(spark, lakehouse.bronze), "index") == [0]
 
     assert run_ingestion(lakehouse) == 4999
-    assert values(read_bronze(spark, lakehouse.bronze), "index") == list(range(5000))
+    assert values(read_table(spark, lakehouse.bronze), "index") == list(range(5000))
+
+
+@pytest.mark.parametrize("fault", [Path.unlink, lambda file: copyfile(file, f"{file}.copy")], ids=["lost", "doubled"])
+def test_a_wrong_row_count_stops_ingestion_in_any_batch(spark, lakehouse, land, monkeypatch, fault):
+    write, paths = Layout.write, []
+
+    def spoil_the_second(layout: Layout, rows: DataFrame, path: str) -> None:
+        write(layout, rows.coalesce(1), path)
+        paths.append(path)
+        if len(paths) == 2:
+            fault(next(Path(path).glob("part-*")))
+
+    for index in range(3):
+        land(f"{index}.csv", index)
+    monkeypatch.setattr(Layout, "write", spoil_the_second)
+    with pytest.raises(StreamingQueryException, match="wrote 1 rows but read back"):
+        run_ingestion(lakehouse, batch_bytes=1)
+    assert run_ingestion(lakehouse) == 2
+    assert values(spark.read.parquet(lakehouse.bronze), "index") == [0, 1, 2]
+
+
+def test_a_line_of_tabs_is_a_record_and_one_of_spaces_is_not(spark, lakehouse, tmp_path):
+    (tmp_path / "landing" / "white.csv").write_text(f"{HEADER_LINE}\n1,A\n\t\n  \n\n2,B\n")
+    assert run_ingestion(lakehouse) == load_export(spark, lakehouse.landing).count() == 3
+    assert values(read_table(spark, lakehouse.bronze), "index") == [1, 2, None]
+
+
+def test_a_wider_export_reaches_bronze_whole_under_its_header(spark, lakehouse, tmp_path):
+    header = [*EXPORT_HEADER, "Gift Wrap", "Coupon.Code"]
+    (tmp_path / "landing" / "wide.csv").write_text(f"{','.join(header)}\n7{',' * 22}yes,C1\n")
+    ingest.Ingestion(spark, lakehouse.landing, lakehouse.bronze, lakehouse.checkpoint).by_position(header, True)
+    assert bag(read_table(spark, lakehouse.bronze), "index", "gift_wrap", "coupon_code") == {(7, "yes", "C1"): 1}
+
+
+def test_bronze_grows_the_columns_that_headers_name(spark, lakehouse, tmp_path):
+    ingestion = ingest.Ingestion(spark, lakehouse.landing, lakehouse.bronze, lakehouse.checkpoint)
+    (tmp_path / "landing" / "a.csv").write_text("index,Qty\n1,5,surplus\n")
+    assert ingestion.by_header() == 1
+    (tmp_path / "landing" / "b.csv").write_text('QTY,Note,note,?,Source File\n6,"x, ""y""",z,q,s\n\t\n')
+    assert (ingestion.by_header(), ingestion.by_header()) == (2, 0)
+
+    bronze = read_table(spark, lakehouse.bronze).drop("ingest_timestamp", "source_system")
+    assert bronze.columns == ["source_file", "index", "qty", "note", "note__3", "column__4", "source_file__5"]
+    assert bag(bronze) == Counter(
+        [("a.csv", 1, "5", *[None] * 4), ("b.csv", None, "6", 'x, "y"', *"zqs"), ("b.csv", None, "\t", *[None] * 4)]
+    )
+
+
+def test_the_file_format_governs_all_tiers(spark, lakehouse, land, tmp_path):
+    land("first.csv", 1, 2)
+    Lakehouse(spark, str(tmp_path), file_format="orc").run()
+    assert {file.suffix for file in tmp_path.rglob("part-*")} == {".orc"}
+    assert values(spark.read.orc(f"{lakehouse.gold}/daily_revenue"), "total_revenue") == [200.0]
 
 
 def test_bronze_cannot_be_continued_from_a_new_checkpoint(spark, lakehouse, land, tmp_path):
@@ -135,27 +192,30 @@ def test_a_file_read_by_many_tasks_has_one_header(spark, tmp_path, configure):
     assert bag(checked, "records", "missing_columns", "accepted") == Counter([(3000, 20, False), (0, 0, True)])
 
 
-def test_daily_files_hold_the_whole_export_and_replace_earlier_ones(spark, awkward_dir, tmp_path):
+def test_daily_files_hold_the_whole_export_and_replace_earlier_ones(spark, awkward_dir, lakehouse):
     export = order_report(spark, awkward_dir)
-    split_by_day(export.limit(5).withColumn("date", F.lit("earlier")), str(tmp_path))
-    daily = split_by_day(export, str(tmp_path))
+    long_date = "02/01/24" * 700
+    earlier = split_by_day(export.limit(5).withColumn("date", F.lit(long_date)), lakehouse.landing)
+    assert bag(earlier, "date", "row_count") == {(long_date, 5): 1}
+    split_by_day(export, lakehouse.landing)
 
     expected = export.replace("", None)
-    assert_same_table(load_export(spark, daily.folder).drop("source_file"), expected)
-    assert_same_table(with_safe_names(read_table(spark, str(tmp_path))).drop("file_name"), expected)
-    assert {part.read_text().partition("\n")[0] for part in Path(daily.folder).glob("*/part-*")} == {HEADER_LINE}
+    assert_same_table(load_export(spark, lakehouse.landing).drop("source_file"), expected)
+    assert_same_table(with_safe_names(read_table(spark, lakehouse.landing)).drop("file_name"), expected)
+    assert {part.read_text().partition("\n")[0] for part in Path(lakehouse.landing).glob("*/part-*")} == {HEADER_LINE}
+    assert run_ingestion(lakehouse) == export.count()
 
 
 @pytest.mark.parametrize("after_commit", [False, True])
 def test_a_stopped_replay_resumes_without_loss_or_doubling(spark, awkward_dir, lakehouse, monkeypatch, after_commit):
     lines = landing_lines(spark, awkward_dir)
-    monkeypatch.setattr(replay, "append_to_bronze", failing_once(ingest.append_to_bronze, 3, after=after_commit))
-    with pytest.raises(OSError, match="planned"):
+    monkeypatch.setattr(AppendOnlyTable, "append", failing_once(AppendOnlyTable.append, 3, after=after_commit))
+    with pytest.raises(StreamingQueryException, match="planned"):
         run_replay(lakehouse, lines)
 
     expected = run_sql(awkward_dir, streaming_sql.REPLAY_LOG)
     assert_same_table(run_replay(lakehouse, lines), expected)
-    batches = Counter(values(read_bronze(spark, lakehouse.bronze), "ingest_timestamp"))
+    batches = Counter(values(read_table(spark, lakehouse.bronze), "ingest_timestamp"))
     assert list(batches.values()) == expected.sort_by("batch_no")["records"].to_pylist()
     assert run_ingestion(lakehouse) == 0
 
@@ -167,8 +227,8 @@ def test_a_replay_that_stops_behind_an_empty_day_books_nothing_on_that_day(spark
         for number, (name, at, text) in enumerate(texts)
     ]
     lines = spark.createDataFrame(table(archive, LANDING))
-    monkeypatch.setattr(replay, "append_to_bronze", failing_once(ingest.append_to_bronze, 2))
-    with pytest.raises(OSError, match="planned"):
+    monkeypatch.setattr(AppendOnlyTable, "append", failing_once(AppendOnlyTable.append))
+    with pytest.raises(StreamingQueryException, match="planned"):
         run_replay(lakehouse, lines)
     assert bag(run_replay(lakehouse, lines)) == Counter([(date(2024, 2, 2), 1, 1, 1, 1)])
 

@@ -1,23 +1,25 @@
 """Rebuilding, merging, screening and reading Silver."""
 
 from collections import Counter
-from datetime import date, timedelta
-from pathlib import Path
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import clean_lines, clean_row, hour, raw_row, raw_rows
-from tests.support import assert_same_table, bag, run_sql, values
+from tests.support import assert_same_table, bag, data_files, plan_of, run_sql, values
 from tierflow.errors import SchemaMismatchError
 from tierflow.plans.silver import concurrency, enrichment, queries, sql
 from tierflow.plans.silver.cleaning import clean_rows
 from tierflow.plans.silver.merging import delete_lines, merge_lines
 from tierflow.plans.silver.quarantine import quarantine_rows
-from tierflow.plans.silver.rebuild import current_lines, read_partition, rebuild_silver, store_silver
+from tierflow.plans.silver.rebuild import current_lines, rebuild_silver, store_silver
+from tierflow.plans.silver.withdrawal import withdraw_files
 from tierflow.sources.datasets import bronze_lines, dataset_path, silver_lines, silver_updates
-from tierflow.sources.tables import VersionedTable, read_table
-from tierflow.sources.versions import Layout
+from tierflow.sources.folders import Folder
+from tierflow.sources.layouts import Layout
+from tierflow.sources.tables import read_table
+from tierflow.sources.versions import VersionedTable
 
 
 @pytest.fixture
@@ -70,25 +72,66 @@ def test_merging_in_pieces_backwards_and_twice_gives_the_same_table(spark, awkwa
     assert_same_table(silver.read(), run_sql(awkward_dir, sql.MERGED_LINES))
 
 
-def test_changes_leave_the_files_of_other_lines_alone(spark, silver):
-    (jackets,) = [file for file in silver.version().files if "Jacket" in file]
-    merged = merge_lines(silver, clean_lines(spark, [clean_row(9, "A", date=date(2024, 2, 2), qty=None)]))
-    purged = delete_lines(silver, (F.col("qty") == 1) & (F.col("category") == "Tunic"))
-
-    assert jackets in merged.files and jackets in purged.files
+def test_a_deletion_judges_the_merged_lines(spark, silver):
+    merge_lines(silver, clean_lines(spark, [clean_row(9, "A", date=date(2024, 2, 2), qty=None)]))
+    delete_lines(silver, (F.col("qty") == 1) & (F.col("category") == "Tunic"))
     assert values(silver.read(), "index") == [3, 9]
 
 
-def test_correcting_one_day_rewrites_a_small_part_of_a_category_that_spans_many_files(spark, tmp_path, configure):
-    configure({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = [clean_row(n, str(n), date=date(2024, 1, 1) + timedelta(days=n % 60)) for n in range(1200)]
+def test_a_merge_writes_its_batch_and_neither_reads_nor_rewrites_stored_rows(spark, tmp_path):
+    rows = [clean_row(n, str(n)) for n in range(1200)]
     silver = store_silver(clean_lines(spark, rows), str(tmp_path))
-    before = silver.version()
-
-    after = merge_lines(silver, clean_lines(spark, [row | {"ingest_timestamp": hour(1)} for row in rows[::60]]))
-
-    assert after.row_count == 1200
-    assert 20 <= after.without(before.files).row_count <= 120
+    snapshot = {file: file.read_bytes() for file in data_files(tmp_path)}
+
+    for size in (20, 20, 200):
+        stored = data_files(tmp_path)
+        for file in snapshot:
+            file.write_text("made unreadable for this test")
+        merge_lines(silver, clean_lines(spark, [row | {"ingest_timestamp": hour(1), "qty": 2} for row in rows[:size]]))
+        for file, content in snapshot.items():
+            file.write_bytes(content)
+        assert sum(data_files(tmp_path).values()) - sum(stored.values()) == size
+
+    assert bag(silver.read(), "qty") == {(1,): 1000, (2,): 200}
+    assert "LeftAnti, BuildRight" in plan_of(silver.read())
+
+
+def test_a_very_long_category_survives_rebuild_and_merge(spark, tmp_path):
+    first, second = "é/" * 2500, "é/" * 2500 + "x"
+    raw_rows(spark, [raw_row(1, "A", category=first)]).write.parquet(str(tmp_path / "bronze"))
+    silver = VersionedTable(spark, str(tmp_path / "silver"))
+    rebuild_silver(spark, str(tmp_path / "bronze"), silver.path)
+    merge_lines(silver, clean_lines(spark, [clean_row(2, "B", category=second)]))
+    assert values(silver.read(), "category") == [first, second]
+
+
+def test_withdrawn_files_stay_out_of_later_withdrawals_and_rebuilds(spark, tmp_path):
+    rows = [raw_row(n, "A", amount=str(n), source_file=f"{n}.csv") for n in (1, 2, 3)]
+    rows += [raw_row(4, None, source_file="3.csv"), raw_row(5, "B", source_file="1.csv")]
+    bronze, silver = raw_rows(spark, rows), VersionedTable(spark, str(tmp_path / "silver"))
+    bronze.write.parquet(str(tmp_path / "bronze"))
+    rebuild_silver(spark, str(tmp_path / "bronze"), silver.path)
+
+    def withdraw(name: str) -> Counter:
+        changes = withdraw_files(bronze, silver, bronze.where(F.col("source_file") == name))
+        return bag(changes, "order_id", "action", "old_amount", "new_amount")
+
+    assert not withdraw("2.csv")
+    assert withdraw("3.csv") == Counter([("A", "reverted", 3.0, 1.0), (None, "removed", 100.0, None)])
+    assert not withdraw("3.csv")
+    assert (silver.version().number, values(silver.read(), "index")) == (1, [1, 5])
+    rebuild_silver(spark, str(tmp_path / "bronze"), silver.path)
+    assert bag(silver.read(2)) == bag(silver.read(1))
+
+
+def test_compaction_leaves_one_file_per_small_category_and_the_same_totals(spark, data_dir):
+    report = queries.silver_compaction(spark, data_dir)
+    merged_totals = f"SELECT * EXCLUDE (version) FROM ({sql.CATEGORY_TOTALS_BY_VERSION}) WHERE version = 2"
+    expected = run_sql(data_dir, merged_totals)
+    assert_same_table(report.select(*expected.column_names), expected)
+    rows = report.collect()
+    assert all(row.files_after == 1 and row.bytes_after > 0 for row in rows)
+    assert all(row.old_files == sum(other.files_before for other in rows) for row in rows)
 
 
 @pytest.mark.parametrize(
@@ -106,15 +149,20 @@ def test_updates_with_another_schema_are_refused(spark, silver, change):
     assert silver.version().number == 0
 
 
-def test_a_merge_that_is_overtaken_starts_over(spark, silver, monkeypatch):
-    def let_a_rival_commit_first(*arguments):
-        monkeypatch.undo()
-        merge_lines(VersionedTable(spark, silver.path), clean_lines(spark, [clean_row(8, "B")]))
-        return silver.replace_files(*arguments)
+def test_a_merge_that_is_overtaken_takes_the_next_number_without_writing_again(spark, silver, monkeypatch):
+    rename = Folder.rename
+
+    def let_a_rival_commit_first(folder: Folder, name: str, new_name: str) -> bool:
+        if new_name.endswith("=1"):
+            monkeypatch.undo()
+            merge_lines(VersionedTable(spark, silver.path), clean_lines(spark, [clean_row(8, "B")]))
+        return rename(folder, name, new_name)
 
-    monkeypatch.setattr(silver, "replace_files", let_a_rival_commit_first)
+    monkeypatch.setattr(Folder, "rename", let_a_rival_commit_first)
     assert merge_lines(silver, clean_lines(spark, [clean_row(9, "A")])).number == 2
+    assert values(silver.read(1), "index") == [1, 3, 8]
     assert values(silver.read(), "index") == [3, 8, 9]
+    assert sum(data_files(silver.path).values()) == 5
 
 
 def test_concurrent_writers_lose_nothing_and_readers_see_whole_versions(spark, data_dir):
@@ -148,12 +196,12 @@ def test_an_update_that_was_not_merged_counts_as_lost(spark, silver):
 def test_reading_one_partition_opens_no_other(spark, tmp_path):
     rows = clean_lines(spark, [clean_row(1, "A", size="M"), clean_row(2, "B", size="m"), clean_row(3, "C")])
     silver = store_silver(rows, str(tmp_path), Layout(partition_by=["size"]))
-    for file in silver.version().files:
-        if "size=M/" not in file:
-            Path(silver.path, file).write_text("made unreadable for this test")
+    for file in data_files(silver.path):
+        if file.parent.name != "size_label=M":
+            file.write_text("made unreadable for this test")
 
-    assert values(read_partition(silver, "M"), "index") == [1]
-    assert read_partition(silver, "XL").isEmpty()
+    assert values(silver.read_partition("M"), "index") == [1]
+    assert silver.read_partition("XL").isEmpty()
 
 
 def test_accepted_and_quarantined_rows_together_are_the_input(spark, awkward_dir, tmp_path):

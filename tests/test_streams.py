@@ -11,12 +11,14 @@ from pyspark.errors import StreamingQueryException
 
 from tests import samples
 from tests.samples import clean_lines, clean_row, hour, raw_row
-from tests.support import bag, failing_once, values
+from tests.support import bag, data_files, failing_once, values
+from tierflow.plans.silver import compaction
 from tierflow.plans.silver.rebuild import store_silver
 from tierflow.schema import LINE_KEY
 from tierflow.sources.datasets import bronze_lines, dataset_path
-from tierflow.sources.journal import Journal
-from tierflow.sources.tables import VersionedTable
+from tierflow.sources.numbered import AppendOnlyTable, NumberedFolders
+from tierflow.sources.tables import read_table
+from tierflow.sources.versions import VersionedTable
 from tierflow.streaming import dedup, monitoring, queries, replay, tiers
 from tierflow.streaming.running import DISK_STATE_SETTINGS, run_stream
 
@@ -49,7 +51,8 @@ def crash_and_resume(monkeypatch):
     """Run a job that dies right after its first commit, before Spark has checkpointed the batch; then run it again."""
 
     def run(job, *arguments) -> None:
-        monkeypatch.setattr(Journal, "claim", failing_once(Journal.claim, after=True))
+        committer = monitoring if job is monitoring.monitor_ingestion else NumberedFolders
+        monkeypatch.setattr(committer, "publish", failing_once(committer.publish, after=True))
         with pytest.raises(StreamingQueryException, match="planned"):
             job(*arguments)
         job(*arguments)
@@ -65,18 +68,27 @@ def test_a_table_is_streamed_whole_in_several_batches(spark, awkward_dir, tmp_pa
         bronze_lines(spark, awkward_dir).repartition(files).write.parquet(path)
 
     stream = replay.stream_table(spark, path, batches=4)
-    run_stream(stream.writeStream.foreachBatch(lambda batch, _: batches.append(bag(batch))), checkpoint)
-    assert len(batches) == 4
+    run_stream(stream, lambda batch, _: batches.append(bag(batch)), checkpoint)
+    assert 4 <= len(batches) <= max(4, files)
     assert sum(batches, Counter()) == bag(bronze_lines(spark, awkward_dir))
 
 
+def test_batches_are_bounded_by_bytes(spark, tmp_path, checkpoint):
+    spark.range(0, 1200, numPartitions=12).write.parquet(str(tmp_path / "folder"))
+    limit, sizes = 2 * max(file.stat().st_size for file in data_files(tmp_path)), []
+    stream = replay.stream_table(spark, str(tmp_path / "folder"), batch_bytes=limit)
+    run_stream(stream, lambda batch, _: sizes.append(batch.count()), checkpoint)
+    assert sizes == [200] * 6
+
+
 def test_every_line_is_passed_on_once_as_one_of_its_rows(spark, data_dir):
     passed, bronze = queries.stream_dedup(spark, data_dir), bronze_lines(spark, data_dir)
     assert bag(passed, *LINE_KEY) == Counter(set(bag(bronze, *LINE_KEY)))
     assert set(bag(passed)) <= set(bag(bronze, *passed.columns))
 
 
-def test_seen_lines_are_remembered_across_restarts(spark, arrive, table, checkpoint, crash_and_resume):
+def test_seen_lines_are_remembered_across_restarts(spark, arrive, tmp_path, checkpoint, crash_and_resume):
+    table = AppendOnlyTable(spark, str(tmp_path / "table"))
     dedup.append_new_lines(arrive(samples.BRONZE, raw_row(1, "A"), raw_row(2, None)), table, checkpoint)
     late = raw_row(5, "B", ingest_timestamp=hour(-10_000))
     crash_and_resume(dedup.append_new_lines, arrive(samples.BRONZE, raw_row(3, "A"), late), table, checkpoint)
@@ -84,6 +96,8 @@ def test_seen_lines_are_remembered_across_restarts(spark, arrive, table, checkpo
 
     assert values(table.read(), "index") == [1, 2, 5]
     assert any(Path(checkpoint).glob("state/0/0/*.changelog"))
+    state = spark.read.format("statestore").load(checkpoint)
+    assert {kind for _, kind in state.select("value.*").dtypes} == {"timestamp"}
     assert all(spark.conf.get(key, None) is None for key in DISK_STATE_SETTINGS)
 
 
@@ -104,52 +118,63 @@ def test_an_order_in_several_batches_counts_once_per_day(arrive, table, checkpoi
 
 
 def test_streamed_silver_keeps_the_latest_row_whenever_it_arrives(arrive, table, checkpoint, crash_and_resume):
+    long_category = "Jacket" * 1000
     tiers.maintain_silver(arrive(samples.BRONZE, raw_row(5, "A"), raw_row(6, "B")), table, checkpoint)
-    later = [raw_row(1, "A", qty="9"), raw_row(7, "B", qty="2.0", category="Jacket")]
+    later = [raw_row(1, "A", qty="9"), raw_row(7, "B", qty="2.0", category=long_category)]
     crash_and_resume(tiers.maintain_silver, arrive(samples.BRONZE, *later), table, checkpoint)
 
-    assert bag(table.read(), "order_id", "qty", "category") == Counter([("A", 1, "Tunic"), ("B", 2, "Jacket")])
-    assert all("/category=" in file for file in table.version().files)
+    assert bag(table.read(), "order_id", "qty", "category") == Counter([("A", 1, "Tunic"), ("B", 2, long_category)])
+    assert all(file.parent.name.startswith("category_label=") for file in data_files(table.path))
 
 
-def test_corrections_reach_gold_after_a_stop_between_the_tables(
-    spark, arrive, table, checkpoint, crash_and_resume, tmp_path
-):
+def test_corrections_reach_gold_after_a_stop_between_the_tables(spark, arrive, checkpoint, crash_and_resume, tmp_path):
+    gold = str(tmp_path / "gold")
     silver = store_silver(clean_lines(spark, [clean_row(1, status="Pending")]), str(tmp_path / "silver"))
-    tiers.maintain_status_fulfillment(arrive(samples.SILVER, clean_row(2, "B")), silver, table, checkpoint)
-    assert values(table.read(), "status") == ["Pending", "Shipped"]
+    tiers.maintain_status_fulfillment(arrive(samples.SILVER, clean_row(2, "B")), silver, gold, checkpoint)
+    assert values(read_table(spark, gold), "status") == ["Pending", "Shipped"]
+
+    crash_and_resume(tiers.maintain_status_fulfillment, arrive(samples.SILVER, clean_row(3)), silver, gold, checkpoint)
+    assert bag(read_table(spark, gold), "status", "unique_orders", "total_revenue") == Counter([("Shipped", 2, 200.0)])
+
 
-    crash_and_resume(tiers.maintain_status_fulfillment, arrive(samples.SILVER, clean_row(3)), silver, table, checkpoint)
-    assert bag(table.read(), "status", "unique_orders", "total_revenue") == Counter([("Shipped", 2, 200.0)])
+def test_a_stream_compacts_silver_as_changes_pile_up(spark, arrive, checkpoint, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "_MIN_CHANGE_FOLDERS", 2)
+    silver, gold = store_silver(clean_lines(spark, [clean_row(0)]), str(tmp_path / "silver")), str(tmp_path / "gold")
+    for index in (1, 2, 3):
+        updates = arrive(samples.SILVER, clean_row(index, str(index)))
+        tiers.maintain_status_fulfillment(updates, silver, gold, checkpoint)
+    assert (silver.version().number, silver.version().snapshot) == (4, 3)
+    assert values(read_table(spark, gold), "unique_orders") == [4]
 
 
 def test_window_state_stays_small_in_a_session_sized_for_large_shuffles(spark, arrive, table, checkpoint, configure):
     configure({"spark.sql.shuffle.partitions": "5000"})
-    monitoring.monitor_ingestion(arrive(samples.BRONZE, raw_row(1)), table, checkpoint)
+    monitoring.monitor_ingestion(arrive(samples.BRONZE, raw_row(1)), table.path, checkpoint)
     assert 0 < len(list(Path(checkpoint).glob("state/0/[0-9]*"))) < 10
     assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
 
 
-def test_a_late_row_is_added_to_its_old_windows(arrive, table, checkpoint, crash_and_resume):
+def test_a_late_row_is_added_to_its_old_windows(spark, arrive, table, checkpoint, crash_and_resume):
     rows = arrive(samples.BRONZE, raw_row(1), raw_row(2, ingest_timestamp=hour(2400)))
-    monitoring.monitor_ingestion(rows, table, checkpoint)
-    crash_and_resume(monitoring.monitor_ingestion, arrive(samples.BRONZE, raw_row(3, amount=None)), table, checkpoint)
-    assert bag(table.read(), "row_count", "missing_amounts") == Counter({(2, 1): 3, (1, 0): 3})
+    monitoring.monitor_ingestion(rows, table.path, checkpoint)
+    late = arrive(samples.BRONZE, raw_row(3, amount=None))
+    crash_and_resume(monitoring.monitor_ingestion, late, table.path, checkpoint)
+    assert bag(read_table(spark, table.path), "row_count", "missing_amounts") == Counter({(2, 1): 3, (1, 0): 3})
 
 
 def test_alerts_are_raised_by_time_and_withdrawn_by_news(spark, arrive, table, checkpoint, crash_and_resume):
-    targets = (VersionedTable(spark, f"{table.path}-waiting"), table, checkpoint)
+    targets = (VersionedTable(spark, f"{table.path}-waiting"), table.path, checkpoint)
 
     def news(index: int, order_id: str, at: float, **values) -> dict:
         return raw_row(index, order_id, courier_status="Unshipped", ingest_timestamp=hour(at)) | values
 
     first = arrive(samples.BRONZE, news(1, "A", 0), news(2, "B", 0), news(3, "C", 0), news(4, "D", 72))
     monitoring.alert_unshipped(first, *targets)
-    assert table.read().isEmpty()
+    assert read_table(spark, table.path).isEmpty()
 
     crash_and_resume(monitoring.alert_unshipped, arrive(samples.BRONZE, news(5, "E", 73)), *targets)
-    assert values(table.read(), "order_id") == ["A", "B", "C"]
+    assert values(read_table(spark, table.path), "order_id") == ["A", "B", "C"]
 
     late = [news(6, "A", 1, courier_status="Shipped"), news(7, "B", 1, status="cancelled"), news(0, "D", -5)]
     monitoring.alert_unshipped(arrive(samples.BRONZE, *late), *targets)
-    assert values(table.read(), "order_id") == ["C", "D"]
+    assert values(read_table(spark, table.path), "order_id") == ["C", "D"]

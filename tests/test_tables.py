@@ -1,4 +1,4 @@
-"""Versioned tables: what readers see before, during and after writes that succeed, fail or collide."""
+"""Stored tables: what readers see before, during and after writes that succeed, fail or collide."""
 
 from datetime import timedelta
 from pathlib import Path
@@ -6,17 +6,30 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame_of, values
-from tierflow.errors import CommitConflictError, ConfigurationError, UnknownVersionError, VerificationError
+from tests.support import bag, data_files, frame_of, values
+from tierflow.errors import (
+    CommitConflictError,
+    ConfigurationError,
+    SchemaMismatchError,
+    UnknownVersionError,
+    VerificationError,
+)
+from tierflow.plans.silver.compaction import compact_table
 from tierflow.session import run_together
-from tierflow.sources.journal import Journal
-from tierflow.sources.maintenance import compact_files, expired_files
-from tierflow.sources.tables import VersionedTable, publish, read_table
-from tierflow.sources.versions import Layout
-from tierflow.sources.workspace import materialize, shared_folder
+from tierflow.sources.folders import Folder
+from tierflow.sources.history import expired_files, version_history
+from tierflow.sources.layouts import Layout
+from tierflow.sources.numbered import AppendOnlyTable, Commit, NumberedFolders
+from tierflow.sources.tables import publish, read_table
+from tierflow.sources.versions import VersionedTable
+from tierflow.sources.workspace import Scratch, materialize, shared_folder
+
+
+def stamped(spark, *rows: tuple):
+    return frame_of(spark, list(rows), "id", "time", "part")
 
 
 @pytest.fixture
@@ -33,7 +46,7 @@ def test_every_version_stays_readable_by_number_and_time(spark, table):
     assert values(read_table(spark, table.path), "id") == [0, 1]
     assert table.version_at(second.committed_at).number == 1
     assert table.version_at(second.committed_at - timedelta(microseconds=1)).number == 0
-    history = table.history().toArrow().to_pydict()
+    history = version_history(table).toArrow().to_pydict()
     assert history["operation"] == ["overwrite", "overwrite", "restore 0"]
     assert history["row_count"] == [2, 3, 2]
     assert history["committed_at"][:2] == [first.committed_at, second.committed_at]
@@ -74,60 +87,117 @@ def test_a_write_that_loses_a_file_is_not_committed(spark, table, monkeypatch):
         read_table(spark, table.path)
 
 
-def test_a_change_to_an_outdated_version_is_refused(spark, table):
-    base = table.overwrite(spark.range(1))
-    table.replace_files(base, [], spark.range(1, 2), "append")
+def test_a_replacement_in_an_outdated_version_is_refused(spark, table):
+    base = table.overwrite(stamped(spark, (0, 0, "a")), key=["id"], order=["time"])
+    table.merge(stamped(spark, (1, 0, "a")))
     with pytest.raises(CommitConflictError):
-        table.replace_files(base, [], spark.range(2, 3), "append")
+        table.replace_keys(base, spark.range(1), stamped(spark, (2, 0, "a")), "replace")
     assert values(table.read(), "id") == [0, 1]
 
 
+@pytest.mark.parametrize("repeated", [[], [(3, 4, "copy")]], ids=["unique keys", "a repeated key"])
+def test_merges_and_replacements_in_turn(spark, table, repeated):
+    others = [(key, 5, "kept") for key in range(3, 20)]
+    table.overwrite(stamped(spark, (1, 5, "a"), (2, 5, "a"), *others, *repeated), Layout(["part"]), ["id"], ["time"])
+    merged = table.merge(stamped(spark, (1, 9, "newer"), (2, 5, "tied"), (0, 1, "new")))
+    table.replace_keys(merged, spark.range(1, 3), stamped(spark, (1, 2, "older")), "replace")
+    table.merge(stamped(spark, (1, 3, "newer again"), (2, 0, "back")))
+
+    assert sorted(bag(table.read(1))) == [(0, 1, "new"), (1, 9, "newer"), (2, 5, "a"), *others]
+    assert sorted(bag(table.read(2))) == [(0, 1, "new"), (1, 2, "older"), *others]
+    assert sorted(bag(table.read(3))) == [(0, 1, "new"), (1, 3, "newer again"), (2, 0, "back"), *others]
+    assert values(table.read_partition("back"), "id") == [2] and table.read_partition("a").isEmpty()
+    assert [row.row_count for row in version_history(table).collect()] == [19 + len(repeated), 20, 19, 20]
+
+
 def test_exactly_one_of_many_writers_gets_each_number(spark, tmp_path):
-    journal = Journal(spark, str(tmp_path))
+    folders = NumberedFolders(spark, str(tmp_path), Commit)
 
-    def claim_all(writer: int) -> list[int]:
-        return [number for number in range(11) if journal.claim(number, {"writer": writer})]
+    def publish_some(writer: int) -> list[int]:
+        return [folders.publish(Commit(operation=str(writer), schema=spark.range(0).schema)).number for _ in range(4)]
 
-    won = run_together(spark, claim_all, range(8))
-    assert sorted(number for numbers in won for number in numbers) == list(range(len(journal))) == list(range(11))
-    assert all(journal[number] == {"writer": writer} for writer, numbers in enumerate(won) for number in numbers)
+    won = run_together(spark, publish_some, range(8))
+    assert sorted(number for numbers in won for number in numbers) == list(range(len(folders))) == list(range(32))
+    assert all(folders[number].operation == str(writer) for writer, numbers in enumerate(won) for number in numbers)
+
+
+def test_a_store_without_atomic_renames_is_refused(spark, table, monkeypatch):
+    monkeypatch.setattr(Folder, "uri", lambda *_: "s3a://made-up-bucket/table")
+    with pytest.raises(ConfigurationError, match="atomically"):
+        table.overwrite(spark.range(1))
 
 
 def test_partition_values_come_back_unchanged(spark, table):
     parts = [None, " ", "007", "Scarf/Wrap", "Kids' & Co", "a=b%2F+{*}?[x],y", "back\\up", "_hidden", "Größe", "NULL"]
-    rows = frame_of(spark, [*enumerate(parts), (99, "dropped")], "id", "part")
-    base = table.overwrite(rows, Layout(partition_by=["part"]))
-    table.replace_files(base, [file for file in base.files if "dropped" in file], rows.limit(0), "delete")
+    parts += ["", "..", "a\x00\nb", "/" * 64, "/" * 5000, "/" * 5001]
+    table.overwrite(frame_of(spark, list(enumerate(parts)), "id", "part"), Layout(partition_by=["part"]))
     assert sorted(bag(table.read())) == list(enumerate(parts))
+    for part in ("", "007", "/" * 5000):
+        assert values(table.read_partition(part), "part") == [part]
 
 
 def test_a_dominant_partition_is_written_by_several_tasks_in_cluster_order(spark, table, configure):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
     rows = spark.range(0, 60_000, numPartitions=8).withColumns({"part": F.lit("hot"), "day": F.col("id") % 2})
-    version = table.overwrite(rows, Layout(["part"], ["day"]))
+    table.overwrite(rows, Layout(["part"], ["day"]))
 
-    assert max(version.files.values()) <= 15_000
-    for file in version.files:
-        days = pq.ParquetFile(f"{table.path}/{file}").read()["day"].to_pylist()
+    assert max(data_files(table.path).values()) <= 15_000
+    for file in data_files(table.path):
+        days = pq.ParquetFile(file).read()["day"].to_pylist()
         assert days == sorted(days)
 
 
 def test_compaction_keeps_the_rows_and_frees_the_small_files(spark, table):
-    rows = frame_of(spark, [(1, "a"), (2, "b")], "id", "part")
-    base = table.overwrite(rows, Layout(partition_by=["part"]))
-    before = table.replace_files(base, [], rows.where("part = 'a'"), "append")
+    table.overwrite(stamped(spark, (1, 0, "a"), (2, 0, "b")), Layout(["part"]), ["id"], ["time"])
+    before = table.merge(stamped(spark, (3, 0, "a")))
+    old_files = data_files(table.path)
 
-    after = compact_files(table)
+    compact_table(table)
 
-    assert (len(before.files), len(after.files)) == (3, 2)
+    assert (len(old_files), len(data_files(table.path).keys() - old_files)) == (3, 2)
     assert bag(table.read()) == bag(table.read(before.number))
-    assert compact_files(table).number == after.number
-    replaced = sorted(f"{table.path}/{file}" for file in before.files.keys() - after.files)
-    assert len(replaced) == 2
-    assert values(expired_files(table, keep_versions=1), "path") == replaced
+    assert values(expired_files(table, keep_versions=1), "path") == sorted(f"file:{file}" for file in old_files)
     assert expired_files(table, keep_versions=2).isEmpty()
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_any_reader_finds_only_the_rows_published_last(spark, tmp_path, file_format):
+    path, layout = str(tmp_path / "table"), Layout(["part"], file_format=file_format)
+    publish(stamped(spark, (1, 0, "a"), (2, 0, "b")), path, layout)
+    publish(stamped(spark, (3, 0, "007")), path, layout)
+    with pytest.raises(PySparkException, match="planned"):
+        publish(spark.range(1).withColumn("part", F.raise_error("planned").cast("string")), path, layout)
+    assert bag(spark.read.load(path, file_format), "id", "part") == bag(read_table(spark, path), "id", "part")
+    assert bag(read_table(spark, path)) == {(3, 0, "007"): 1}
+
+
+def test_a_versioned_table_is_neither_read_nor_replaced_as_a_plain_one(spark, table):
+    for _ in range(2):
+        table.overwrite(spark.range(2))
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(table.path)
+    with pytest.raises(ConfigurationError, match="plain table"):
+        publish(spark.range(1), table.path)
+
+
+def test_an_append_only_table_takes_new_columns_but_no_other_types(spark, tmp_path):
+    table = AppendOnlyTable(spark, str(tmp_path))
+    table.create_if_absent(spark.range(0).schema)
+    table.append(spark.range(1))
+    table.append(frame_of(spark, [("new",)], "note"))
+    with pytest.raises(SchemaMismatchError):
+        table.append(frame_of(spark, [("text",)], "id"))
+    assert bag(table.read()) == bag(spark.read.parquet(table.path, mergeSchema=True), "id", "note")
+    assert bag(table.read()) == {(0, None): 1, (None, "new"): 1}
+
+
+def test_intermediate_tables_go_with_their_block(spark):
+    with Scratch(spark) as scratch:
+        folder = Path(scratch.new_path()).parent
+        assert scratch.table(spark.range(3)).count() == sum(data_files(folder).values()) == 3
+    assert not folder.exists()
+
+
 def test_plain_parquet_and_empty_tables_are_readable(spark, tmp_path):
     spark.range(2).write.parquet(str(tmp_path / "plain"))
     assert values(read_table(spark, str(tmp_path / "plain")), "id") == [0, 1]

@@ -1,7 +1,5 @@
 """Commands for CSV exports that have not been ingested yet."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +12,6 @@ from tierflow.sources.landing import read_lines
 from tierflow.sources.tables import publish
 from tierflow.sources.workspace import measure
 
-log = logging.getLogger(__name__)
-
 
 def audit(spark: SparkSession, export: str, reports: str) -> DataFrame:
     """Store the quality and distribution reports of a CSV export and show their headline figures."""
@@ -25,10 +21,8 @@ def audit(spark: SparkSession, export: str, reports: str) -> DataFrame:
 
 
 def split(spark: SparkSession, export: str, output: str) -> DataFrame:
-    """Split a CSV export into daily file sets that can be ingested."""
-    daily = split_by_day(load_export_text(spark, export), output)
-    log.info("the daily file sets are in %s", daily.folder)
-    return daily.days
+    """Split a CSV export into daily file sets, in a folder that can be ingested."""
+    return split_by_day(load_export_text(spark, export), output)
 
 
 def validate(spark: SparkSession, landing: str) -> DataFrame:

@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 
 from tierflow.catalog import QUERIES
 from tierflow.plans.bronze.inspection import inspect_bronze
-from tierflow.plans.gold.publishing import CORE_TABLES, GOLD_TABLES, publish_gold
+from tierflow.plans.gold.publishing import CORE_TABLES, GOLD_TABLES, publish_gold, publish_open_tables
 from tierflow.plans.gold.refresh import refresh_daily_revenue, refresh_status_fulfillment
-from tierflow.plans.lakehouse import STAGES, Lakehouse
+from tierflow.plans.gold.reports import REPORTS, publish_reports
+from tierflow.plans.lakehouse import STAGES, Lakehouse, withdraw_delivery
 from tierflow.plans.silver.merging import delete_lines, merge_lines
 from tierflow.plans.silver.quarantine import quarantine_rows
 from tierflow.plans.silver.rebuild import SILVER_LAYOUT, rebuild_silver
-from tierflow.schema import ARRIVAL_ORDER, EXPORT_ORDER
-from tierflow.sources.tables import VersionedTable, publish, read_bronze, read_table
-from tierflow.sources.versions import Layout
-from tierflow.streaming.ingest import SOURCE_SYSTEM, ingest_files
+from tierflow.schema import ARRIVAL_ORDER, EXPORT_HEADER, EXPORT_ORDER
+from tierflow.sources.layouts import Layout
+from tierflow.sources.tables import publish, read_table
+from tierflow.sources.versions import VersionedTable
+from tierflow.streaming.ingest import SOURCE_SYSTEM, Ingestion
+from tierflow.streaming.running import BATCH_BYTES
 
 LINE_ORDERS = {"last-ingested": ARRIVAL_ORDER, "last-exported": EXPORT_ORDER}
 
@@ -28,9 +31,11 @@ def run(
     landing: str | None = None,
     stages: Sequence[Literal[*STAGES]] = STAGES,
     keep: Literal[*LINE_ORDERS] = "last-ingested",
+    file_format: str = "parquet",
+    by_header: bool = False,
 ) -> None:
     """Run all stages, or some, from landed files to Gold under one storage root."""
-    Lakehouse(spark, root, landing, LINE_ORDERS[keep]).run(stages)
+    Lakehouse(spark, root, landing, LINE_ORDERS[keep], file_format, by_header).run(stages)
 
 
 def ingest(
@@ -39,12 +44,19 @@ def ingest(
     bronze: str,
     checkpoint: str,
     source_system: str = SOURCE_SYSTEM,
-    batch_bytes: int | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    file_format: str = "parquet",
+    header: Sequence[str] = EXPORT_HEADER,
     check_headers: bool = False,
+    by_header: bool = False,
     every: str | None = None,
 ) -> None:
-    """Append the new CSV files of a landing folder to Bronze."""
-    ingest_files(spark, landing, bronze, checkpoint, source_system, batch_bytes, check_headers, every)
+    """Append the new CSV files of a landing folder to Bronze, by the positions in one header or by each file's own."""
+    ingestion = Ingestion(spark, landing, bronze, checkpoint, source_system, batch_bytes, file_format, every)
+    if by_header:
+        ingestion.by_header()
+    else:
+        ingestion.by_position(header, check_headers)
 
 
 def inspect(spark: SparkSession, bronze: str) -> DataFrame:
@@ -54,7 +66,7 @@ def inspect(spark: SparkSession, bronze: str) -> DataFrame:
 
 def screen(spark: SparkSession, bronze: str, accepted: str, quarantine: str) -> None:
     """Store Bronze's well-formed and malformed rows in two tables."""
-    quarantine_rows(read_bronze(spark, bronze), accepted, quarantine)
+    quarantine_rows(read_table(spark, bronze), accepted, quarantine)
 
 
 def rebuild(
@@ -63,9 +75,11 @@ def rebuild(
     silver: str,
     partition_by: Sequence[str] = SILVER_LAYOUT.partition_by,
     keep: Literal[*LINE_ORDERS] = "last-ingested",
+    file_format: str = "parquet",
 ) -> None:
     """Overwrite Silver with the cleaned, latest row of each order line in Bronze."""
-    rebuild_silver(spark, bronze, silver, LINE_ORDERS[keep], Layout(partition_by, SILVER_LAYOUT.cluster_by))
+    layout = Layout(partition_by, SILVER_LAYOUT.cluster_by, file_format)
+    rebuild_silver(spark, bronze, silver, LINE_ORDERS[keep], layout)
 
 
 def merge(spark: SparkSession, silver: str, updates: str) -> None:
@@ -78,18 +92,40 @@ def delete(spark: SparkSession, silver: str, where: str) -> None:
     delete_lines(VersionedTable(spark, silver), F.expr(where))
 
 
+def withdraw(spark: SparkSession, bronze: str, silver: str, gold: str, files: Sequence[str]) -> DataFrame:
+    """Take faulty source files out of Silver and Gold, and show the lines that were reverted or removed."""
+    names = spark.range(1).select(F.explode(F.lit(list(files))).alias("source_file"))
+    return withdraw_delivery(names, bronze, silver, gold)
+
+
 def aggregate(
-    spark: SparkSession, silver: str, gold: str, tables: Sequence[Literal[*GOLD_TABLES]] = CORE_TABLES
+    spark: SparkSession,
+    silver: str,
+    gold: str,
+    tables: Sequence[Literal[*GOLD_TABLES]] = CORE_TABLES,
+    file_format: str = "parquet",
 ) -> None:
     """Overwrite Gold tables from Silver, verify them and log their first rows."""
-    publish_gold(spark, silver, gold, tables)
+    publish_gold(spark, silver, gold, tables, file_format)
+
+
+def report(
+    spark: SparkSession, silver: str, output: str, names: Sequence[Literal[*REPORTS]], file_format: str = "parquet"
+) -> None:
+    """Run any reports on the current rows of Silver and store each in a table of its name."""
+    publish_reports(spark, silver, output, names, file_format)
+
+
+def share(spark: SparkSession, silver: str, output: str, file_format: str = "parquet") -> DataFrame:
+    """Publish the current rows of Silver and the core Gold tables as plain tables for other tools."""
+    return publish_open_tables(read_table(spark, silver), output, file_format)
 
 
 def refresh(spark: SparkSession, silver: str, gold: str) -> None:
     """Bring the daily and the status table up to date with the changes in Silver."""
     lines = VersionedTable(spark, silver)
-    refresh_daily_revenue(lines, VersionedTable(spark, f"{gold}/daily_revenue"))
-    refresh_status_fulfillment(lines, VersionedTable(spark, f"{gold}/status_fulfillment"))
+    refresh_daily_revenue(lines, f"{gold}/daily_revenue")
+    refresh_status_fulfillment(lines, f"{gold}/status_fulfillment")
 
 
 def query(spark: SparkSession, name: Literal[*QUERIES], data_dir: str, output: str | None = None) -> DataFrame:
@@ -98,4 +134,4 @@ def query(spark: SparkSession, name: Literal[*QUERIES], data_dir: str, output: s
     return publish(result, output) if output else result
 
 
-COMMANDS = (run, ingest, inspect, screen, rebuild, merge, delete, aggregate, refresh, query)
+COMMANDS = (run, ingest, inspect, screen, rebuild, merge, delete, withdraw, aggregate, report, share, refresh, query)

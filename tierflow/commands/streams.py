@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.plans.lakehouse import Lakehouse
-from tierflow.sources.tables import VersionedTable, read_table
+from tierflow.sources.numbered import AppendOnlyTable
+from tierflow.sources.tables import read_table
+from tierflow.sources.versions import VersionedTable
 from tierflow.streaming.dedup import append_new_lines
 from tierflow.streaming.monitoring import alert_unshipped, monitor_ingestion
 from tierflow.streaming.replay import follow_table, replay_by_day
@@ -11,10 +13,8 @@ from tierflow.streaming.tiers import maintain_daily_revenue, maintain_silver, ma
 
 
 def replay(spark: SparkSession, archive: str, root: str) -> DataFrame:
-    """Backfill a new storage root from a table of archived file lines, one landing day per batch."""
-    target = Lakehouse(spark, root)
-    lines = read_table(spark, archive)
-    return replay_by_day(lines, target.landing, target.bronze, target.checkpoint, f"{root}/replay_log")
+    """Backfill a storage root's Bronze from a table of archived file lines, one landing day per batch."""
+    return replay_by_day(read_table(spark, archive), Lakehouse(spark, root).bronze, f"{root}/checkpoints/replay")
 
 
 def stream_silver(spark: SparkSession, bronze: str, silver: str, checkpoint: str, every: str | None = None) -> None:
@@ -24,17 +24,17 @@ def stream_silver(spark: SparkSession, bronze: str, silver: str, checkpoint: str
 
 def stream_new_lines(spark: SparkSession, bronze: str, table: str, checkpoint: str, every: str | None = None) -> None:
     """Append each order line to a table once, when it first reaches Bronze."""
-    append_new_lines(follow_table(spark, bronze), VersionedTable(spark, table), checkpoint, every)
+    append_new_lines(follow_table(spark, bronze), AppendOnlyTable(spark, table), checkpoint, every)
 
 
 def stream_quality(spark: SparkSession, bronze: str, table: str, checkpoint: str, every: str | None = None) -> None:
     """Track Bronze's volume, missing values and cancellations in sliding windows."""
-    monitor_ingestion(follow_table(spark, bronze), VersionedTable(spark, table), checkpoint, every)
+    monitor_ingestion(follow_table(spark, bronze), table, checkpoint, every)
 
 
 def stream_alerts(spark: SparkSession, bronze: str, folder: str, checkpoint: str, every: str | None = None) -> None:
     """Keep two tables in a folder: the lines `waiting` to ship, and `alerts` for the overdue ones."""
-    waiting, alerts = VersionedTable(spark, f"{folder}/waiting"), VersionedTable(spark, f"{folder}/alerts")
+    waiting, alerts = VersionedTable(spark, f"{folder}/waiting"), f"{folder}/alerts"
     alert_unshipped(follow_table(spark, bronze), waiting, alerts, checkpoint, every)
 
 
@@ -47,8 +47,7 @@ def stream_corrections(
     spark: SparkSession, updates: str, silver: str, table: str, checkpoint: str, every: str | None = None
 ) -> None:
     """Merge the updates that arrive in a Parquet folder into Silver and correct a status and fulfilment table."""
-    lines, gold = VersionedTable(spark, silver), VersionedTable(spark, table)
-    maintain_status_fulfillment(follow_table(spark, updates), lines, gold, checkpoint, every)
+    maintain_status_fulfillment(follow_table(spark, updates), VersionedTable(spark, silver), table, checkpoint, every)
 
 
 COMMANDS = (replay, stream_silver, stream_new_lines, stream_quality, stream_alerts, stream_revenue, stream_corrections)

@@ -5,9 +5,11 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierflow.plans.silver.compaction import SMALL_FILE_BYTES, compact_table
 from tierflow.plans.silver.versions import diff_versions
-from tierflow.sources.maintenance import SMALL_FILE_ROWS, compact_files, expired_files
-from tierflow.sources.tables import VersionedTable, publish, read_table
+from tierflow.sources.history import expired_files, version_history
+from tierflow.sources.tables import publish, read_table
+from tierflow.sources.versions import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +26,7 @@ def show(spark: SparkSession, table: str, version: int | None = None, at: dateti
 
 def history(spark: SparkSession, table: str) -> DataFrame:
     """List the versions of a stored table."""
-    return VersionedTable(spark, table).history()
+    return version_history(VersionedTable(spark, table))
 
 
 def diff(spark: SparkSession, silver: str, old: int, new: int) -> DataFrame:
@@ -37,9 +39,9 @@ def restore(spark: SparkSession, table: str, version: int) -> None:
     VersionedTable(spark, table).restore(version)
 
 
-def compact(spark: SparkSession, table: str, small_file_rows: int = SMALL_FILE_ROWS) -> None:
-    """Combine the small files of a stored table."""
-    compact_files(VersionedTable(spark, table), small_file_rows)
+def compact(spark: SparkSession, table: str, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
+    """Fold the changes to a versioned table into a new snapshot of large files."""
+    compact_table(VersionedTable(spark, table), small_file_bytes)
 
 
 def expired(spark: SparkSession, table: str, keep_versions: int, output: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.parsing import is_decimal_text, is_integer_text
 from tierflow.schema import ARRIVAL_ORDER
-from tierflow.sources.tables import read_bronze
+from tierflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -20,7 +20,7 @@ _SKETCH_BITS = 14
 
 def inspect_bronze(spark: SparkSession, bronze_path: str, rows: int = 5) -> DataFrame:
     """Log the table's size and schema, and return the rows ingested last with that size beside them."""
-    bronze = read_bronze(spark, bronze_path)
+    bronze = read_table(spark, bronze_path)
     total = bronze.count()
     log.info("%s has %d rows\n%s", bronze_path, total, bronze.schema.treeString())
     newest = bronze.select(*PREVIEW_COLUMNS).orderBy(*[F.desc(name) for name in ARRIVAL_ORDER]).limit(rows)

@@ -2,15 +2,18 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.functions.measures import rounded_sum, sum_or_zero
+from tierflow.functions.measures import rounded_sum, sum_or_zero, unique_orders
 from tierflow.plans.gold import places, sales
+from tierflow.plans.silver.cleaning import as_stored
+from tierflow.plans.silver.rebuild import SILVER_LAYOUT
 from tierflow.session import run_together
+from tierflow.sources.layouts import Layout
 from tierflow.sources.tables import publish, read_table
 
 log = logging.getLogger(__name__)
@@ -37,14 +40,20 @@ GOLD_TABLES = {
 CORE_TABLES = ("daily_revenue", "category_revenue", "status_fulfillment")
 
 
-def publish_table(lines: DataFrame, gold_path: str, name: str) -> DataFrame:
+def publish_table(lines: DataFrame, gold_path: str, name: str, file_format: str = "parquet") -> DataFrame:
     """Overwrite one of GOLD_TABLES, verify its row count and return it as read back, sorted."""
     table = GOLD_TABLES[name]
-    return publish(table.build(lines), f"{gold_path}/{name}").orderBy(*table.sort_by, ascending=table.ascending)
+    stored = publish(table.build(lines), f"{gold_path}/{name}", Layout(file_format=file_format))
+    return stored.orderBy(*table.sort_by, ascending=table.ascending)
 
 
 def publish_gold(
-    spark: SparkSession, silver_path: str, gold_path: str, names: Sequence[str] = CORE_TABLES, preview_rows: int = 5
+    spark: SparkSession,
+    silver_path: str,
+    gold_path: str,
+    names: Sequence[str] = CORE_TABLES,
+    file_format: str = "parquet",
+    preview_rows: int = 5,
 ) -> dict[str, DataFrame]:
     """Publish several tables side by side from one version of Silver, and log the first rows of each.
 
@@ -53,13 +62,27 @@ def publish_gold(
     lines = read_table(spark, silver_path)
 
     def publish_and_show(name: str) -> DataFrame:
-        stored = publish_table(lines, gold_path, name)
+        stored = publish_table(lines, gold_path, name, file_format)
         log.info("%s begins with\n%s", name, "\n".join(str(row.asDict()) for row in stored.take(preview_rows)))
         return stored
 
     return dict(zip(names, run_together(spark, publish_and_show, names)))
 
 
+def publish_open_tables(lines: DataFrame, root: str, file_format: str = "parquet") -> DataFrame:
+    """Publish lines as a plain table `silver`, with the core Gold tables built from it, for other tools to read.
+
+    Returns the `control_totals` of all four as a reader finds them that knows only their location and format.
+    """
+    spark = lines.sparkSession
+    publish(as_stored(lines), f"{root}/silver", replace(SILVER_LAYOUT, file_format=file_format))
+    publish_gold(spark, f"{root}/silver", root, file_format=file_format)
+
+    silver, *gold = (spark.read.load(f"{root}/{name}", file_format) for name in ("silver", *CORE_TABLES))
+    silver_totals = silver.agg(F.lit("silver"), F.count("*"), rounded_sum("amount"), unique_orders())
+    return control_totals(dict(zip(CORE_TABLES, gold))).union(silver_totals)
+
+
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's rows, revenue and orders. The revenues agree, as every table covers all lines."""
     totals = [

@@ -1,17 +1,28 @@
 """Gold tables and reports on a data folder. Tables are stored in the session's shared folder."""
 
+from collections.abc import Sequence
+from datetime import UTC, date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.plans.gold import amounts, places, products, publishing, refresh, sales, sketches, trends
-from tierflow.plans.lakehouse import Lakehouse
-from tierflow.plans.silver.merging import merge_lines
-from tierflow.plans.silver.rebuild import store_silver
+from tierflow.functions.instants import utc_day
+from tierflow.plans.gold import amounts, places, products, publishing, refresh, reports, sales, sketches, trends
+from tierflow.plans.lakehouse import Lakehouse, withdraw_delivery
+from tierflow.plans.silver.cleaning import clean_rows
+from tierflow.plans.silver.merging import merge_lines, merged_lines
+from tierflow.plans.silver.rebuild import current_lines, rebuild_silver, store_silver
 from tierflow.schema import EXPORT_ORDER
-from tierflow.sources.datasets import dataset_path, landing_lines, silver_lines, silver_updates
+from tierflow.sources.datasets import bronze_lines, dataset_path, landing_lines, silver_lines, silver_updates
 from tierflow.sources.landing import land_files
-from tierflow.sources.tables import VersionedTable, publish
-from tierflow.sources.workspace import new_folder
+from tierflow.sources.tables import publish
+from tierflow.sources.workspace import materialize, new_folder
+
+# Bronze rows ingested before this time are rebuilt into Silver, and the later ones merged into it.
+REBUILD_CUTOFF = datetime(2024, 2, 16, tzinfo=UTC)
+
+# The day whose deliveries are withdrawn.
+FAULTY_DAY = date(2024, 1, 27)
 
 
 def gold_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,14 +79,45 @@ def landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily revenue, merge the updates into Silver, refresh the affected days and flag them."""
     silver = store_silver(silver_lines(spark, data_dir), new_folder(spark, "silver"))
-    daily = VersionedTable(spark, f"{new_folder(spark, 'gold')}/daily_revenue")
+    daily = f"{new_folder(spark, 'gold')}/daily_revenue"
     refresh.refresh_daily_revenue(silver, daily)
     merged = merge_lines(silver, silver_updates(spark, data_dir))
-    days = daily.scan(refresh.refresh_daily_revenue(silver, daily))
+    days = refresh.refresh_daily_revenue(silver, daily)
     refreshed = F.col(refresh.SILVER_VERSION) == merged.number
     return days.withColumn("refreshed", refreshed).drop(refresh.SILVER_VERSION)
 
 
+def open_tables_publish(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> DataFrame:
+    """Publish Silver and Gold for other tools before and after the updates, with the totals that such a tool reads."""
+    root, lines = new_folder(spark, "open-tables"), silver_lines(spark, data_dir)
+    first, second = (
+        materialize(publishing.publish_open_tables(rows, root, file_format)).select(F.lit(number).alias("run_no"), "*")
+        for number, rows in enumerate((lines, merged_lines(lines, silver_updates(spark, data_dir))), start=1)
+    )
+    return first.union(second)
+
+
+def silver_reports_publish(
+    spark: SparkSession, data_dir: str, names: Sequence[str] = ("gold_net_revenue", "amount_center")
+) -> DataFrame:
+    """Build Silver from the earlier Bronze rows, merge the later ones into it, and publish reports on the result."""
+    bronze, is_early = bronze_lines(spark, data_dir), F.col("ingest_timestamp") < REBUILD_CUTOFF
+    silver = store_silver(current_lines(bronze.where(is_early)), new_folder(spark, "silver"))
+    merge_lines(silver, clean_rows(bronze.where(~is_early)))
+    stored = publishing.stack_tables(reports.publish_reports(spark, silver.path, new_folder(spark, "reports"), names))
+    columns = sorted(stored.columns[1:], key=lambda name: name not in ("date", "category"))
+    return stored.select(F.col("table_name").alias("report"), *columns)
+
+
+def delivery_withdrawal(spark: SparkSession, data_dir: str, day: date = FAULTY_DAY) -> DataFrame:
+    """Store Silver and Gold, withdraw the files ingested on one day, and list the lines reverted or removed."""
+    bronze, root = dataset_path(data_dir, "bronze_lines"), new_folder(spark, "withdrawal")
+    rebuild_silver(spark, bronze, f"{root}/silver")
+    publishing.publish_gold(spark, f"{root}/silver", f"{root}/gold")
+    files = bronze_lines(spark, data_dir).where(utc_day("ingest_timestamp") == day)
+    return withdraw_delivery(files, bronze, f"{root}/silver", f"{root}/gold")
+
+
 def gold_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each day's revenue with cancelled lines set apart."""
     return sales.net_revenue(silver_lines(spark, data_dir))

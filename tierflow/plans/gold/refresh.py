@@ -1,7 +1,7 @@
-"""Keeping stored Gold tables in step with Silver, at the cost of what has changed.
+"""Keeping published Gold tables in step with Silver, from the rows that merges have changed.
 
-Each Gold version notes the Silver version it reflects, and a refresh covers everything since. So a refresh can
-be repeated, skipped or interrupted at any point, and can follow any number of merges, deletions or restores.
+Each table notes the Silver version it reflects, and a refresh covers everything since. So a refresh can be repeated,
+skipped or interrupted at any point, and can follow any number of merges, deletions or restores.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,103 +10,83 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.measures import line_count, money, money_sum, unique_orders
-from tierflow.operators.joins import broadcast_if_small, is_small, join_on_keys
 from tierflow.plans.gold.sales import daily_revenue
 from tierflow.schema import ARRIVAL_ORDER, LINE_KEY
-from tierflow.sources.tables import VersionedTable
-from tierflow.sources.versions import Version
-from tierflow.sources.workspace import measure
+from tierflow.sources.layouts import Layout
+from tierflow.sources.tables import publish, published_contents
+from tierflow.sources.versions import Version, VersionedTable
 
 SILVER_VERSION = "silver_version"
 
 _STATUS_GROUP = ("status", "fulfilment")
 
 
-def refresh_daily_revenue(silver: VersionedTable, gold: VersionedTable) -> Version:
+def refresh_daily_revenue(silver: VersionedTable, gold_path: str) -> DataFrame:
     """Recompute only the days that gained or lost a row. `silver_version` says when a day was last computed."""
 
     def build(lines: DataFrame, source: Version) -> DataFrame:
         return daily_revenue(lines).withColumn(SILVER_VERSION, F.lit(source.number))
 
     def update(stored: DataFrame, old: Version, new: Version) -> DataFrame:
-        changes = _net_changes(silver, old, new, [*LINE_KEY, *ARRIVAL_ORDER, "date", "qty", "amount"])
+        columns = [*LINE_KEY, *ARRIVAL_ORDER, "date", "qty", "amount"]
+        net = _signed_rows(silver, old, new, columns).groupBy(*columns).agg(F.sum("sign").alias("gained"))
         # The calendar bounds this list. As literals, the days let the scan skip all other days' row groups.
-        days = [row.date for row in changes.select("date").distinct().collect()]
+        days = [row.date for row in net.where(F.col("gained") != 0).select("date").distinct().collect()]
         is_affected = F.col("date").isin([day for day in days if day]) | (F.isnull("date") & F.lit(None in days))
         recomputed = build(silver.scan(new).where(is_affected), new)
         return stored.where(~is_affected.eqNullSafe(True)).unionByName(recomputed)
 
-    return _catch_up(silver, gold, build, update)
+    return _catch_up(silver, gold_path, build, update)
 
 
-def refresh_status_fulfillment(silver: VersionedTable, gold: VersionedTable) -> Version:
+def refresh_status_fulfillment(silver: VersionedTable, gold_path: str) -> DataFrame:
     """Move changed lines from their old status and channel to their new ones, and drop groups left empty.
 
-    A few groups hold most lines, so recomputing the affected groups would be a full rebuild. Instead lines and
-    revenue change by their difference, and a group's orders by those that got their first line in it or lost
-    their last.
+    A few groups hold most lines, so recomputing the affected groups would be a full rebuild. But each figure is a sum
+    over orders. So the orders with a changed line are taken out as they were and put back as they are.
     """
-    order_in_group = [*_STATUS_GROUP, "order_id"]
 
     def rounded(groups: DataFrame) -> DataFrame:
         return groups.withColumn("total_revenue", money("unrounded_revenue"))
 
-    def build(lines: DataFrame, _: Version) -> DataFrame:
+    def figures(lines: DataFrame, *more: str) -> DataFrame:
         revenue = money_sum("amount").alias("unrounded_revenue")
-        return rounded(lines.groupBy(*_STATUS_GROUP).agg(line_count(), unique_orders(), revenue))
+        return lines.groupBy(*_STATUS_GROUP, *more).agg(line_count(), unique_orders(), revenue)
 
     def update(stored: DataFrame, old: Version, new: Version) -> DataFrame:
-        changes = measure(_net_changes(silver, old, new, [*order_in_group, "amount"]))
-        lines_now = silver.scan(new).select(*order_in_group)
-        if is_small(changes):
-            # Orders without a change add nothing below; this only spares them the shuffle.
-            lines_now = join_on_keys(lines_now, broadcast_if_small(changes), order_in_group, "left_semi")
-
-        now, gained = F.count_if(F.isnull("gained")), F.sum("gained")
-        presence = (now > 0).cast("int") - (now - gained > 0).cast("int")
-        differences = (
-            changes.rows.unionByName(lines_now, allowMissingColumns=True)
-            .groupBy(*order_in_group)
-            .agg(
-                gained.alias("line_count"),
-                F.when(F.isnotnull("order_id"), presence).otherwise(0).alias("unique_orders"),
-                money_sum(F.col("amount") * F.col("gained")).alias("unrounded_revenue"),
-            )
-        )
-        groups = (
-            stored.unionByName(differences, allowMissingColumns=True)
-            .groupBy(*_STATUS_GROUP)
-            .agg(
-                F.sum("line_count").alias("line_count"),
-                F.sum("unique_orders").alias("unique_orders"),
-                money_sum("unrounded_revenue").alias("unrounded_revenue"),
-            )
+        orders = _signed_rows(silver, old, new, [*_STATUS_GROUP, "order_id", "amount"], by=["order_id"])
+        terms = stored.drop("total_revenue").withColumn("sign", F.lit(1)).unionByName(figures(orders, "sign"))
+        groups = terms.groupBy(*_STATUS_GROUP).agg(
+            *[F.sum(F.col("sign") * F.col(name)).alias(name) for name in ("line_count", "unique_orders")],
+            money_sum(F.col("sign") * F.col("unrounded_revenue")).alias("unrounded_revenue"),
         )
         return rounded(groups.where(F.col("line_count") > 0))
 
-    return _catch_up(silver, gold, build, update)
+    return _catch_up(silver, gold_path, lambda lines, _: rounded(figures(lines)), update)
 
 
 def _catch_up(
     silver: VersionedTable,
-    gold: VersionedTable,
+    gold_path: str,
     build: Callable[[DataFrame, Version], DataFrame],
     update: Callable[[DataFrame, Version, Version], DataFrame],
-) -> Version:
-    """Build the table if no refresh has written it yet, and otherwise update it if Silver has moved on."""
-    source = silver.version()
-    current = gold.version() if gold.exists() else None
+) -> DataFrame:
+    """Build the table if no refresh has written it yet, update it if Silver has moved on, and read it back."""
+    source, current = silver.version(), published_contents(silver.spark, gold_path)
     if current is None or SILVER_VERSION not in current.notes:
         rows = build(silver.scan(source), source)
-    elif current.notes[SILVER_VERSION] == source.number:
-        return current
     else:
-        rows = update(gold.scan(current), silver.version(current.notes[SILVER_VERSION]), source)
-    return gold.overwrite(rows, notes={SILVER_VERSION: source.number})
-
-
-def _net_changes(silver: VersionedTable, old: Version, new: Version, columns: Sequence[str]) -> DataFrame:
-    """The rows `gained` (negative if lost) per combination of columns. Rows that were only rewritten cancel."""
-    before, after = silver.changes(old, new)
-    signed = before.select(*columns, F.lit(-1).alias("gained")).union(after.select(*columns, F.lit(1)))
-    return signed.groupBy(*columns).agg(F.sum("gained").alias("gained")).where(F.col("gained") != 0)
+        rows = current.read(silver.spark, gold_path)
+        if current.notes[SILVER_VERSION] == source.number:
+            return rows
+        rows = update(rows, silver.version(current.notes[SILVER_VERSION]), source)
+    layout = current.layout if current else Layout(file_format=source.layout.file_format)
+    return publish(rows, gold_path, layout, {SILVER_VERSION: source.number})
+
+
+def _signed_rows(
+    silver: VersionedTable, old: Version, new: Version, columns: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """The rows that may have changed, with the `sign` -1 as they were and 1 as they are."""
+    before, after = silver.changes(old, new, columns, by)
+    return before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))

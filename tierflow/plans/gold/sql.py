@@ -14,7 +14,10 @@ from tierflow.plans.sql import (
     blank,
     cleaned,
     latest,
+    merged,
     money,
+    stored,
+    utc,
 )
 
 
@@ -229,3 +232,37 @@ SELECT category, max(count(*)) OVER (PARTITION BY category) AS line_count, count
        avg(amount) AS clipped_mean, min(amount) AS min_kept, max(amount) AS max_kept
 FROM remaining GROUP BY category, step QUALIFY step = max(step) OVER (PARTITION BY category)
 """
+
+
+def _on(lines: str, statement: str) -> str:
+    """A subquery that runs a statement with other lines in place of silver_lines."""
+    return f"(WITH given AS (FROM {lines}) FROM (WITH silver_lines AS (FROM given) {statement}))"
+
+
+_OPEN_TOTALS = f"""{CONTROL_TOTALS}
+UNION ALL SELECT 'silver', count(*), {_revenue_where("true")}, count(DISTINCT order_id) FROM silver_lines"""
+
+OPEN_TABLE_TOTALS = f"""
+SELECT 1 AS run_no, * FROM {_on(stored("silver_lines"), _OPEN_TOTALS)}
+UNION ALL SELECT 2, * FROM {_on(merged(), _OPEN_TOTALS)}
+"""
+
+_REBUILT = cleaned(latest("bronze_lines"))
+
+REPORTS_ON_REBUILT_SILVER = f"""
+SELECT report, date, category, * EXCLUDE (report, date, category)
+FROM (SELECT 'gold_net_revenue' AS report, * FROM {_on(_REBUILT, NET_REVENUE)}
+      UNION ALL BY NAME SELECT 'amount_center' AS report, * FROM {_on(_REBUILT, MEAN_AND_MEDIAN)})
+"""
+
+WITHDRAWN_LINES = f"""
+WITH withdrawn AS (SELECT source_file FROM bronze_lines WHERE {utc("ingest_timestamp")}::DATE = DATE '2024-01-27'),
+remaining AS (FROM bronze_lines WHERE source_file NOT IN (FROM withdrawn))
+SELECT a.order_id, a.sku, if(b."index" IS NULL, 'removed', 'reverted') AS action,
+       a.source_file AS old_source_file, a.status AS old_status, a.amount AS old_amount, a.date AS old_date,
+       b."index" AS new_index, b.source_file AS new_source_file, b.status AS new_status, b.amount AS new_amount,
+       b.date AS new_date
+FROM {_REBUILT} AS a LEFT JOIN {cleaned(latest("remaining"))} AS b
+    ON a.order_id IS NOT DISTINCT FROM b.order_id AND a.sku IS NOT DISTINCT FROM b.sku
+WHERE a.source_file IN (FROM withdrawn)
+"""

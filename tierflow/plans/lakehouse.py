@@ -2,14 +2,17 @@
 
 import logging
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.plans.gold.publishing import CORE_TABLES, publish_gold
-from tierflow.plans.silver.rebuild import rebuild_silver
+from tierflow.plans.silver.rebuild import SILVER_LAYOUT, rebuild_silver
+from tierflow.plans.silver.withdrawal import withdraw_files
 from tierflow.schema import ARRIVAL_ORDER
 from tierflow.sources.tables import read_table
-from tierflow.streaming.ingest import ingest_files
+from tierflow.sources.versions import VersionedTable
+from tierflow.streaming.ingest import Ingestion
 
 log = logging.getLogger(__name__)
 
@@ -20,13 +23,22 @@ class Lakehouse:
     """Landed files to Gold tables. Stages share nothing but storage, so each can be run or repeated alone.
 
     `line_order` decides which of a line's rows Silver keeps. The landing folder is `<root>/landing` by default.
+    All tiers are stored in `file_format`. With `by_header`, Bronze takes its columns from the files' headers.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, landing: str | None = None, line_order: Sequence[str] = ARRIVAL_ORDER
+        self,
+        spark: SparkSession,
+        root: str,
+        landing: str | None = None,
+        line_order: Sequence[str] = ARRIVAL_ORDER,
+        file_format: str = "parquet",
+        by_header: bool = False,
     ):
         self.spark = spark
         self.line_order = line_order
+        self.file_format = file_format
+        self.by_header = by_header
         self.landing = landing or f"{root}/landing"
         self.checkpoint = f"{root}/checkpoints/bronze"
         self.bronze = f"{root}/bronze"
@@ -35,10 +47,12 @@ class Lakehouse:
 
     def run(self, stages: Collection[str] = STAGES) -> None:
         """Run stages in tier order. Each verifies its row counts; an error stops the later ones."""
+        ingestion = Ingestion(self.spark, self.landing, self.bronze, self.checkpoint, file_format=self.file_format)
+        silver_layout = replace(SILVER_LAYOUT, file_format=self.file_format)
         jobs = {
-            "bronze": lambda: ingest_files(self.spark, self.landing, self.bronze, self.checkpoint),
-            "silver": lambda: rebuild_silver(self.spark, self.bronze, self.silver, self.line_order),
-            "gold": lambda: publish_gold(self.spark, self.silver, self.gold),
+            "bronze": ingestion.by_header if self.by_header else ingestion.by_position,
+            "silver": lambda: rebuild_silver(self.spark, self.bronze, self.silver, self.line_order, silver_layout),
+            "gold": lambda: publish_gold(self.spark, self.silver, self.gold, file_format=self.file_format),
         }
         if unknown := set(stages) - jobs.keys():
             raise ValueError(f"unknown stages {sorted(unknown)}; choose from {STAGES}")
@@ -50,3 +64,12 @@ class Lakehouse:
     def read_gold(self) -> dict[str, DataFrame]:
         """The stored Gold tables by name."""
         return {name: read_table(self.spark, f"{self.gold}/{name}") for name in CORE_TABLES}
+
+
+def withdraw_delivery(files: DataFrame, bronze_path: str, silver_path: str, gold_path: str) -> DataFrame:
+    """Withdraw `files` (source_file) from Silver, publish the core Gold tables anew, and return the affected lines."""
+    spark = files.sparkSession
+    silver = VersionedTable(spark, silver_path)
+    changes = withdraw_files(read_table(spark, bronze_path), silver, files)
+    publish_gold(spark, silver_path, gold_path, file_format=silver.version().layout.file_format)
+    return changes

@@ -30,4 +30,4 @@ def landing_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_split_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the export into daily CSV file sets and list their rows as read back, oldest day first."""
-    return splitting.split_by_day(order_report(spark, data_dir), new_folder(spark, "daily-files")).days
+    return splitting.split_by_day(order_report(spark, data_dir), new_folder(spark, "daily-files"))

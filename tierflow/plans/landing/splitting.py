@@ -1,6 +1,5 @@
 """Splitting one large export into daily deliveries for a backfill."""
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,21 +9,13 @@ from tierflow.functions.names import with_safe_names
 from tierflow.functions.parsing import empty_to_null, parse_date
 from tierflow.schema import EXPORT_COLUMNS, EXPORT_HEADER
 from tierflow.sources.landing import CSV_OPTIONS
-from tierflow.sources.tables import VersionedTable
-from tierflow.sources.versions import Layout
+from tierflow.sources.layouts import Layout, folder_label
+from tierflow.sources.tables import publish
 
 # Rows without a valid date are listed under this day, ahead of all real orders.
 UNDATED_SORT_DAY = date(2022, 1, 1)
 
-_FILE_SETS = Layout(partition_by=["file_name"], file_format="csv", options={**CSV_OPTIONS, "multiLine": "true"})
-
-
-@dataclass(frozen=True)
-class DailySplit:
-    """`folder` holds the file sets and can serve as a landing folder; `days` lists what they hold."""
-
-    folder: str
-    days: DataFrame
+_FILE_SETS = Layout(["file_name"], file_format="csv", options={**CSV_OPTIONS, "multiLine": "true"}, labelled=False)
 
 
 def daily_file_name(date_text: Column) -> Column:
@@ -33,17 +24,14 @@ def daily_file_name(date_text: Column) -> Column:
     return F.concat(F.lit("sales_"), label, F.lit(".csv"))
 
 
-def split_by_day(export: DataFrame, output: str, undated_day: date = UNDATED_SORT_DAY) -> DailySplit:
-    """Write every row, also those with bad or missing dates, to the CSV file set of its date text.
+def split_by_day(export: DataFrame, output: str, undated_day: date = UNDATED_SORT_DAY) -> DataFrame:
+    """Write every row, also those with bad or missing dates, to the CSV file set of its date text, and list the days.
 
-    The files have the export's own header, like any other delivery. They replace those of an earlier run as the
-    current version of the table at `output`.
+    The files have the export's own header and replace those of an earlier run, so `output` can serve as a landing
+    folder. The folder of a file set with an overlong name has a shortened one.
     """
-    records = export.select(*EXPORT_COLUMNS, daily_file_name(F.col("date"))).toDF(*EXPORT_HEADER, "file_name")
-    table = VersionedTable(export.sparkSession, output)
-    version = table.overwrite(records, _FILE_SETS)
-
-    counts = with_safe_names(table.scan(version)).groupBy("date", "file_name").agg(F.count("*").alias("row_count"))
+    file_name = daily_file_name(F.col("date"))
+    records = export.select(*EXPORT_COLUMNS, folder_label(file_name)).toDF(*EXPORT_HEADER, "file_name")
+    counts = with_safe_names(publish(records, output, _FILE_SETS)).groupBy("date").agg(F.count("*").alias("row_count"))
     sort_date = F.coalesce(parse_date(F.col("date")), F.lit(undated_day)).alias("sort_date")
-    days = counts.select("date", "file_name", sort_date, "row_count").orderBy("sort_date", "date")
-    return DailySplit(f"{table.path}/{version.folder}", days)
+    return counts.select("date", file_name.alias("file_name"), sort_date, "row_count").orderBy("sort_date", "date")

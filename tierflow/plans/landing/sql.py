@@ -74,3 +74,19 @@ SELECT * REPLACE (
     CASE WHEN regexp_full_match(trim("index"), '{INTEGER_PATTERN}') THEN try_cast("index" AS BIGINT) END AS "index")
 FROM bound
 """
+
+RECORDS_BY_HEADER = f"""
+WITH {LANDED_FILES},
+bound AS (
+    SELECT {_FIELDS_BY_NAME}, nullif(fields[list_position(names, 'note_internal')], '') AS note_internal,
+           nullif(array_to_string(list_sort([
+               fields[place] FOR place IN range(1, len(names) + 1)
+               IF fields[place] <> ''
+                  AND NOT (names[place] IN {EXPORT_COLUMNS} AND list_position(names, names[place]) = place)
+           ]), '|'), '') AS added_values,
+           file_name AS source_file
+    FROM records JOIN headers USING (file_name))
+SELECT * REPLACE (
+    CASE WHEN regexp_full_match(trim("index"), '{INTEGER_PATTERN}') THEN try_cast("index" AS BIGINT) END AS "index")
+FROM bound
+"""

@@ -31,7 +31,6 @@ SILVER_RULES = {
     # The export writes postal codes as floats, such as '130864.0'.
     "ship_postal_code": ColumnRule(lambda text: parse_truncated(text, "bigint").cast("string")),
     "b2b": ColumnRule(parse_boolean),
-    # A partition folder cannot tell empty text from null.
     "category": ColumnRule(empty_to_null),
     "currency": ColumnRule(default="INR"),
     "status": ColumnRule(default="Unknown"),
@@ -51,3 +50,8 @@ def clean_rows(bronze: DataFrame, rules: Mapping[str, ColumnRule] = SILVER_RULES
     """Apply all rules in one projection, drop the noise columns and put `date` last."""
     names = [name for name in bronze.columns if name != "date" and not _NOISE_COLUMN.fullmatch(name)]
     return bronze.select(*[cleaned(name, rules) for name in (*names, "date")])
+
+
+def as_stored(lines: DataFrame) -> DataFrame:
+    """Lines that are typed already as Silver holds them: like cleaned ones, they have null for an empty category."""
+    return lines.withColumn("category", cleaned("category"))

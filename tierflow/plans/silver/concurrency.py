@@ -12,7 +12,9 @@ from tierflow.operators.dedup import latest_per_key
 from tierflow.plans.silver.merging import merge_lines
 from tierflow.schema import ARRIVAL_ORDER, LINE_KEY
 from tierflow.session import run_together
-from tierflow.sources.tables import VersionedTable, publish
+from tierflow.sources.history import version_history
+from tierflow.sources.tables import publish
+from tierflow.sources.versions import VersionedTable
 
 READER = "reader"
 
@@ -46,10 +48,12 @@ def merge_side_by_side(silver: VersionedTable, feeds: Mapping[str, DataFrame], r
             F.lit(seen.number).alias("read_version"),
             sum_or_zero("line_count").alias("row_count"),
             rounded_sum("revenue").alias("total_revenue"),
-            (sum_or_zero("line_count") == seen.row_count).alias("is_whole"),
         )
 
     jobs = reduce(DataFrame.unionByName, run_together(silver.spark, run, [*feeds, READER]))
+    sizes = version_history(silver).select(F.col("version").alias("read_version"), F.col("row_count").alias("size"))
+    is_whole = (F.col("row_count") == F.col("size")).alias("is_whole")
+    jobs = jobs.join(sizes, "read_version").select(*jobs.columns, is_whole)
     return jobs.join(lost_updates(silver.read(), feeds), "job", "left").fillna({"lost_updates": 0})
 
 

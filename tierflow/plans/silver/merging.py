@@ -1,4 +1,4 @@
-"""Changing stored Silver lines. Only the files that hold an affected line are written again."""
+"""Changing stored Silver lines. Each change writes only its own rows."""
 
 from collections.abc import Sequence
 
@@ -6,13 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.operators.dedup import latest_per_key
-from tierflow.operators.joins import broadcast_if_small, is_small, join_on_keys
-from tierflow.plans.silver.rebuild import UNIQUE_LINES
+from tierflow.operators.joins import broadcast_if_small, join_on_keys
+from tierflow.plans.silver.cleaning import as_stored
 from tierflow.schema import ARRIVAL_ORDER, LINE_KEY
-from tierflow.sources.maintenance import on_latest_version
-from tierflow.sources.tables import VersionedTable, files_of
-from tierflow.sources.versions import Version
-from tierflow.sources.workspace import Measured, measure
+from tierflow.sources.versions import Version, VersionedTable
+from tierflow.sources.workspace import measure
 
 
 def merged_lines(stored: DataFrame, updates: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
@@ -24,54 +22,25 @@ def merged_lines(stored: DataFrame, updates: DataFrame, order: Sequence[str] = A
     return latest_per_key(rivals, LINE_KEY, [*order, "_stored"]).drop("_stored")
 
 
-def merge_lines(
-    silver: VersionedTable, updates: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, purge: Column | None = None
-) -> Version:
-    """Commit the `merged_lines` as a new version, all or nothing. Updates with another schema are refused.
+def merge_lines(silver: VersionedTable, updates: DataFrame) -> Version:
+    """Commit a version that reads as the `merged_lines`, all or nothing. Updates with another schema are refused."""
+    silver.version().require_schema(updates)
+    return silver.merge(as_stored(updates))
 
-    Merged lines for which `purge` is true are left out of the same version. Of the files that stay, only the
-    columns of the key and of that condition are read.
-    """
-    is_purged = F.lit(False) if purge is None else purge.eqNullSafe(True)
-
-    def attempt(base: Version) -> Version:
-        base.require_schema(updates)
-        if base.files:
-            stored = silver.scan_with_file(base)
-            keys = measure(_contested_keys(stored, updates, base.notes.get(UNIQUE_LINES, False)))
-            contested = join_on_keys(stored, broadcast_if_small(keys), LINE_KEY, "left_semi")
-            files = files_of(contested.unionByName(stored.where(is_purged)))
-            rows = _merge_affected(silver.scan(base.only(files)), updates, keys, order)
-        else:
-            files, rows = {}, latest_per_key(updates, LINE_KEY, order)
-        return silver.replace_files(base, files, rows.where(~is_purged), "merge", {UNIQUE_LINES: True})
 
-    return on_latest_version(silver, attempt)
+def merge_and_purge(silver: VersionedTable, updates: DataFrame, purge: Column) -> Version:
+    """`merge_lines`, leaving the merged lines for which `purge` is true out of the same version."""
+    base = silver.version()
+    base.require_schema(updates)
+    lines = silver.scan(base)
+    keys = measure(updates.unionByName(lines.where(purge)).select(*LINE_KEY).distinct())
+    affected = join_on_keys(lines, broadcast_if_small(keys), LINE_KEY, "left_semi")
+    kept = merged_lines(affected, as_stored(updates), base.order).where(~purge.eqNullSafe(True))
+    return silver.replace_keys(base, keys.rows, kept, "merge and purge")
 
 
 def delete_lines(silver: VersionedTable, condition: Column) -> Version:
-    """Commit a version without the lines for which `condition` is true."""
-
-    def attempt(base: Version) -> Version:
-        files = files_of(silver.scan_with_file(base).where(condition))
-        kept = silver.scan(base.only(files)).where(~condition.eqNullSafe(True))
-        return silver.replace_files(base, files, kept, "delete")
-
-    return on_latest_version(silver, attempt)
-
-
-def _merge_affected(affected: DataFrame, updates: DataFrame, keys: Measured, order: Sequence[str]) -> DataFrame:
-    """`merged_lines`. If the contested keys can be broadcast, all other lines are spared its shuffle and sorts."""
-    if not is_small(keys):
-        return merged_lines(affected, updates, order)
-    contested = join_on_keys(affected, broadcast_if_small(keys), LINE_KEY, "left_semi")
-    others = join_on_keys(affected, broadcast_if_small(keys), LINE_KEY, "left_anti")
-    return merged_lines(contested, updates, order).unionByName(others)
-
-
-def _contested_keys(stored: DataFrame, updates: DataFrame, stored_once: bool) -> DataFrame:
-    """The keys for which a merge has to choose a row: the updated ones, and any that is stored repeatedly."""
-    keys = updates.select(*LINE_KEY).distinct()
-    if stored_once:
-        return keys
-    return keys.union(stored.groupBy(*LINE_KEY).count().where(F.col("count") > 1).drop("count"))
+    """Commit a version without the lines for which `condition` is true. Earlier versions keep them."""
+    base = silver.version()
+    lines = silver.scan(base)
+    return silver.replace_keys(base, lines.where(condition), lines.limit(0), "delete")

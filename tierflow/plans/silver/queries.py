@@ -1,15 +1,18 @@
 """Silver jobs on a data folder. Tables are stored in the session's shared folder."""
 
 import logging
-from datetime import UTC, datetime
+from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.plans.silver import concurrency, enrichment, merging, quarantine, rebuild, versions
+from tierflow.plans.silver import compaction, concurrency, enrichment, merging, quarantine, rebuild, versions
 from tierflow.schema import LINE_KEY
 from tierflow.sources.datasets import bronze_lines, dataset_path, order_report, silver_lines, silver_updates
-from tierflow.sources.tables import VersionedTable, read_table
+from tierflow.sources.history import version_history
+from tierflow.sources.tables import read_table
+from tierflow.sources.versions import VersionedTable
 from tierflow.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -17,6 +20,9 @@ log = logging.getLogger(__name__)
 # Updates ingested before this time make version 1, and the later ones version 2.
 VERSION_CUTOFF = datetime(2024, 2, 29, tzinfo=UTC)
 
+# The days on which the second, third and fourth of the merges before a compaction begin.
+DAILY_CUTOFFS = (datetime(2024, 2, 28, tzinfo=UTC), datetime(2024, 2, 29, tzinfo=UTC), datetime(2024, 3, 1, tzinfo=UTC))
+
 
 def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild Silver from Bronze and return it as read back."""
@@ -27,7 +33,7 @@ def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_category_read(spark: SparkSession, data_dir: str, category: str = "Scarf/Wrap") -> DataFrame:
     """Store Silver by category and read one category back."""
-    return rebuild.read_partition(_stored_silver(spark, data_dir), category)
+    return _stored_silver(spark, data_dir).read_partition(category)
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,18 +44,31 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_version_as_of(spark: SparkSession, data_dir: str, cutoff: datetime = VERSION_CUTOFF) -> DataFrame:
     """Merge the updates before and after a cut-off separately, then query all three versions by number."""
-    return versions.category_totals_by_version(_merged_in_two_steps(spark, data_dir, cutoff), range(3))
+    return versions.category_totals_by_version(_merged_in_steps(spark, data_dir, [cutoff]), range(3))
 
 
 def silver_history(spark: SparkSession, data_dir: str, cutoff: datetime = VERSION_CUTOFF) -> DataFrame:
-    """Merge the updates before and after a cut-off separately, then list the table's commits."""
-    return _merged_in_two_steps(spark, data_dir, cutoff).history()
+    """Merge the updates before and after a cut-off separately, then count the lines that each version held."""
+    return version_history(_merged_in_steps(spark, data_dir, [cutoff]))
+
+
+def silver_version_at_time(spark: SparkSession, data_dir: str, cutoff: datetime = VERSION_CUTOFF) -> DataFrame:
+    """Commit the same three versions, then query Silver as it was at, just before and after their commit times."""
+    silver = _merged_in_steps(spark, data_dir, [cutoff])
+    first, second, third = (silver.version(number).committed_at for number in range(3))
+    instants = {"commit_0": first, "commit_1": second, "before_commit_2": third - timedelta(microseconds=1)}
+    return versions.category_totals_at(silver, instants | {"now": datetime.now(UTC)})
+
+
+def silver_compaction(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = DAILY_CUTOFFS) -> DataFrame:
+    """Merge the updates day by day, compact Silver, and compare each category's files before and after."""
+    return compaction.compact_and_report(_merged_in_steps(spark, data_dir, cutoffs), new_folder(spark, "old-files"))
 
 
 def silver_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the updates, purge the lines without a full key, and list what changed since the first version."""
     silver = _stored_silver(spark, data_dir)
-    merging.merge_lines(silver, silver_updates(spark, data_dir), purge=F.isnull("order_id") | F.isnull("sku"))
+    merging.merge_and_purge(silver, silver_updates(spark, data_dir), F.isnull("order_id") | F.isnull("sku"))
     return versions.diff_versions(silver, 0, 1)
 
 
@@ -96,8 +115,11 @@ def _stored_silver(spark: SparkSession, data_dir: str) -> VersionedTable:
     return rebuild.store_silver(silver_lines(spark, data_dir), new_folder(spark, "silver"))
 
 
-def _merged_in_two_steps(spark: SparkSession, data_dir: str, cutoff: datetime) -> VersionedTable:
+def _merged_in_steps(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime]) -> VersionedTable:
+    """`_stored_silver` with one merge for the updates before the first cut-off, and one from each cut-off on."""
     silver, updates = _stored_silver(spark, data_dir), silver_updates(spark, data_dir)
-    merging.merge_lines(silver, updates.where(F.col("ingest_timestamp") < cutoff))
-    merging.merge_lines(silver, updates.where(F.col("ingest_timestamp") >= cutoff))
+    for cutoff in cutoffs:
+        merging.merge_lines(silver, updates.where(F.col("ingest_timestamp") < cutoff))
+        updates = updates.where(F.col("ingest_timestamp") >= cutoff)
+    merging.merge_lines(silver, updates)
     return silver

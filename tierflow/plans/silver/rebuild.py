@@ -9,19 +9,19 @@ from pyspark.sql import functions as F
 
 from tierflow.errors import VerificationError
 from tierflow.operators.dedup import latest_per_key
-from tierflow.plans.silver.cleaning import clean_rows
+from tierflow.operators.joins import broadcast_if_small, join_on_keys
+from tierflow.plans.silver.cleaning import as_stored, clean_rows
 from tierflow.schema import ARRIVAL_ORDER, LINE_KEY
-from tierflow.sources.tables import VersionedTable, read_bronze
-from tierflow.sources.versions import Layout
+from tierflow.sources.layouts import Layout
+from tierflow.sources.tables import read_table
+from tierflow.sources.versions import VersionedTable
+from tierflow.sources.workspace import measure
 
 log = logging.getLogger(__name__)
 
-# Corrections concern recent orders, so keeping each day's lines together lets a merge leave most files alone.
+# Keeping each day's lines together lets a refresh of a few days skip most files.
 SILVER_LAYOUT = Layout(partition_by=["category"], cluster_by=["date"])
 
-# The note on a version in which every order line is known to come once.
-UNIQUE_LINES = "unique_lines"
-
 
 @dataclass(frozen=True)
 class RebuildReport:
@@ -53,10 +53,10 @@ def rebuild_silver(
     order: Sequence[str] = ARRIVAL_ORDER,
     layout: Layout = SILVER_LAYOUT,
 ) -> RebuildReport:
-    """Overwrite Silver with the current lines of Bronze."""
-    bronze = read_bronze(spark, bronze_path)
+    """Overwrite Silver with the current lines of Bronze, less the deliveries that have been withdrawn from it."""
     silver = VersionedTable(spark, silver_path)
-    version = silver.overwrite(current_lines(bronze, order), layout, {UNIQUE_LINES: True})
+    bronze = valid_rows(read_table(spark, bronze_path), silver)
+    version = silver.overwrite(current_lines(bronze, order), layout, LINE_KEY, order, is_unique=True)
     report = RebuildReport(bronze.count(), version.row_count)
     if report.rows_removed < 0 or (report.bronze_rows and not report.silver_rows):
         raise VerificationError(f"{report.bronze_rows} Bronze rows cannot give {report.silver_rows} Silver rows")
@@ -65,13 +65,20 @@ def rebuild_silver(
 
 
 def store_silver(lines: DataFrame, path: str, layout: Layout = SILVER_LAYOUT) -> VersionedTable:
-    """Overwrite Silver with lines that are clean already, exactly as given."""
+    """Overwrite Silver with lines that are clean already. Repeated keys stay until the first change."""
     silver = VersionedTable(lines.sparkSession, path)
-    silver.overwrite(lines, layout)
+    silver.overwrite(as_stored(lines), layout, LINE_KEY, ARRIVAL_ORDER)
     return silver
 
 
-def read_partition(silver: VersionedTable, value: str) -> DataFrame:
-    """The lines with one value of the table's partition column. No other partition's files are opened."""
-    version = silver.version()
-    return silver.scan(version).where(F.col(version.layout.partition_by[0]) == value)
+def withdrawn_files(silver: VersionedTable) -> VersionedTable:
+    """The table of each `source_file` that has been withdrawn from Silver."""
+    return VersionedTable(silver.spark, f"{silver.path}/_withdrawn")
+
+
+def valid_rows(bronze: DataFrame, silver: VersionedTable) -> DataFrame:
+    """The Bronze rows of the deliveries that have not been withdrawn."""
+    register = withdrawn_files(silver)
+    if not register.exists():
+        return bronze
+    return join_on_keys(bronze, broadcast_if_small(measure(register.read())), ["source_file"], "left_anti")

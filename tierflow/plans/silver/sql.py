@@ -34,6 +34,12 @@ SELECT version, category, count(*) AS row_count, {UNIQUE_ORDERS}, {TOTAL_REVENUE
 FROM versions GROUP BY version, category
 """
 
+CATEGORY_TOTALS_BY_INSTANT = f"""
+SELECT read_at, category, version, row_count, unique_orders, total_revenue
+FROM (VALUES ('commit_0', 0), ('commit_1', 1), ('before_commit_2', 1), ('now', 2)) AS instants(read_at, version)
+JOIN ({CATEGORY_TOTALS_BY_VERSION}) USING (version)
+"""
+
 _COMPARED = sorted({*EXPORT_COLUMNS, "ingest_timestamp", "source_file"} - {"unnamed_22"})
 _CHANGED = ", ".join(f"""CASE WHEN a."{name}" IS DISTINCT FROM b."{name}" THEN '{name}' END""" for name in _COMPARED)
 

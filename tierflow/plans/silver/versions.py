@@ -1,6 +1,7 @@
 """Reading and comparing stored versions of Silver."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.measures import rounded_sum, total_revenue, unique_orders
 from tierflow.schema import ARRIVAL_ORDER, LINE_KEY
-from tierflow.sources.tables import VersionedTable
+from tierflow.sources.versions import VersionedTable
 
 
 def table_totals(lines: DataFrame) -> DataFrame:
@@ -26,8 +27,16 @@ def category_totals_by_version(silver: VersionedTable, numbers: Iterable[int]) -
     )
 
 
+def category_totals_at(silver: VersionedTable, instants: Mapping[str, datetime]) -> DataFrame:
+    """The same totals at each named instant, as `read_at`. A version that several instants share is read once."""
+    numbers = {name: silver.version_at(instant).number for name, instant in instants.items()}
+    names = F.array_compact(F.array(*[F.when(F.col("version") == number, name) for name, number in numbers.items()]))
+    totals = category_totals_by_version(silver, sorted(set(numbers.values())))
+    return totals.select(F.explode(names).alias("read_at"), "category", "version", *totals.columns[2:])
+
+
 def diff_versions(silver: VersionedTable, old_number: int, new_number: int) -> DataFrame:
-    """The lines inserted, updated or deleted between two versions. Files that both share are not read."""
+    """The lines inserted, updated or deleted between two versions. Lines that no merge touched are not compared."""
     return diff_lines(*silver.changes(silver.version(old_number), silver.version(new_number)))
 
 

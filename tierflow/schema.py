@@ -30,9 +30,9 @@ EXPORT_HEADER = (
 EXPORT_COLUMNS = tuple(snake_case(name) for name in EXPORT_HEADER)
 
 # Bronze keeps every field but the record number as text, and adds where and when it came from.
+LINEAGE_SCHEMA = "ingest_timestamp timestamp, source_file string, source_system string"
 BRONZE_SCHEMA = ", ".join(
-    [f"{name} {'bigint' if name == 'index' else 'string'}" for name in EXPORT_COLUMNS]
-    + ["ingest_timestamp timestamp", "source_file string", "source_system string"]
+    [*(f"{name} {'bigint' if name == 'index' else 'string'}" for name in EXPORT_COLUMNS), LINEAGE_SCHEMA]
 )
 
 # An order line is one product in one order. Null key parts compare as equal.

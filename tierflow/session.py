@@ -36,14 +36,17 @@ def build_session(app_name: str = "tierflow", settings: Mapping[str, str] | None
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of a running session until the end of a `with` block."""
-    before = {key: old for key, value in settings.items() if (old := spark.conf.get(key)) != value}
+    before = {key: old for key, value in settings.items() if (old := spark.conf.get(key, None)) != value}
     for key in before:
         spark.conf.set(key, settings[key])
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_together(

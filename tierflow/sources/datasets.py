@@ -1,7 +1,9 @@
-"""A data folder holds one Parquet table per input, named after it. All ready-made queries read one."""
+"""A data folder holds one table per input, named after it: plain Parquet, or any table that the library stores."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierflow.sources.tables import read_table
+
 
 def dataset_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
@@ -10,24 +12,24 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed CSV files, one row per text line: file_name, line_no, landed_at, line_text."""
-    return spark.read.parquet(dataset_path(data_dir, "landing_lines"))
+    return read_table(spark, dataset_path(data_dir, "landing_lines"))
 
 
 def bronze_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw export records with their lineage; a line may come many times."""
-    return spark.read.parquet(dataset_path(data_dir, "bronze_lines"))
+    return read_table(spark, dataset_path(data_dir, "bronze_lines"))
 
 
 def silver_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, typed order lines."""
-    return spark.read.parquet(dataset_path(data_dir, "silver_lines"))
+    return read_table(spark, dataset_path(data_dir, "silver_lines"))
 
 
 def silver_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, typed rows waiting to be merged into Silver."""
-    return spark.read.parquet(dataset_path(data_dir, "silver_updates"))
+    return read_table(spark, dataset_path(data_dir, "silver_updates"))
 
 
 def order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One whole export with numeric and boolean columns typed and nothing cleaned."""
-    return spark.read.parquet(dataset_path(data_dir, "order_report"))
+    return read_table(spark, dataset_path(data_dir, "order_report"))

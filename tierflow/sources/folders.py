@@ -1,6 +1,9 @@
 """Small file operations on any path that Spark can reach, with the session's own storage credentials."""
 
 from contextlib import closing
+from copy import copy
+from datetime import datetime
+from typing import Self
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -15,6 +18,12 @@ class Folder:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._resolve("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def __truediv__(self, name: str) -> Self:
+        """The folder of that name within this one."""
+        inner = copy(self)
+        inner.path = f"{self.path}/{name}"
+        return inner
+
     def exists(self, name: str = "") -> bool:
         """Whether there is a file or folder of that name."""
         return self._system.exists(self._resolve(name))
@@ -39,8 +48,8 @@ class Folder:
             return bytes(stream.readAllBytes())
 
     def write_bytes(self, name: str, content: bytes) -> None:
-        """Write a small new file."""
-        with closing(self._system.create(self._resolve(name), False)) as stream:
+        """Write a small file."""
+        with closing(self._system.create(self._resolve(name))) as stream:
             stream.write(content)
 
     def read_text(self, name: str) -> str:
@@ -48,16 +57,24 @@ class Folder:
         return self.read_bytes(name).decode()
 
     def write_text(self, name: str, text: str) -> None:
-        """Write a small new text file."""
+        """Write a small text file."""
         self.write_bytes(name, text.encode())
 
     def uri(self, name: str = "") -> str:
         """The absolute path, with the file system's scheme."""
         return self._system.makeQualified(self._resolve(name)).toString()
 
+    def set_modified(self, name: str, instant: datetime) -> None:
+        """Set a file's modification time."""
+        self._system.setTimes(self._resolve(name), round(instant.timestamp() * 1000), -1)
+
+    def create(self) -> None:
+        """Create the folder unless it exists."""
+        self._system.mkdirs(self._resolve(""))
+
     def create_temporary(self) -> None:
         """Create the folder, to be deleted when the application ends."""
-        self._system.mkdirs(self._resolve(""))
+        self.create()
         self._system.deleteOnExit(self._resolve(""))
 
     def delete(self) -> None:
@@ -69,5 +86,10 @@ class Folder:
         """Rename a file or folder; False if the file system refuses."""
         return self._system.rename(self._resolve(name), self._resolve(new_name))
 
+    def move(self, name: str, new_name: str) -> None:
+        """`rename`, with an error if the file system refuses."""
+        if not self.rename(name, new_name):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
     def _resolve(self, name: str) -> JavaObject:
         return self._path_class(f"{self.path}/{name}")

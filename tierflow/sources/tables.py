@@ -1,192 +1,72 @@
-"""Stored tables with numbered versions, on plain files that Spark writes and reads.
+"""Publishing plain tables that any tool can read, and reading a table of any kind."""
 
-Every write goes to a new folder and is read back and counted. Only then is a version recorded: the list of
-files that make up the table. So readers see whole versions, a failed write needs no clean-up, and older
-versions stay readable. Nothing here deletes a file.
-"""
-
-import logging
-import re
+import posixpath
 import uuid
-from bisect import bisect_right
-from collections.abc import Collection, Mapping
-from contextlib import suppress
-from dataclasses import replace
-from datetime import UTC, datetime
+from collections.abc import Mapping
 from typing import Any
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from tierflow.errors import CommitConflictError, UnknownVersionError, VerificationError
-from tierflow.schema import BRONZE_SCHEMA
+from tierflow.errors import ConfigurationError
 from tierflow.sources.folders import Folder
-from tierflow.sources.journal import Journal
-from tierflow.sources.versions import PLAIN_LAYOUT, Layout, Version
-
-log = logging.getLogger(__name__)
-
-FILE_COLUMN = "_file"
-
-# The folder in which Spark's streaming file sink lists its committed batches.
-SINK_LOG = "_spark_metadata"
-
-_VERSIONS = "_versions"
-# Named like a partition, so that Spark reads the folders of several writes as one partitioned table.
-_WRITE_PREFIX = "write_id="
-_GLOB_CHARACTER = re.compile(r"[{}\[\]*?\\]")
-
-
-class VersionedTable:
-    """A table in a folder. Several writers need a file system that renames folders atomically."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self._journal = Journal(spark, f"{self.path}/{_VERSIONS}")
-
-    def exists(self) -> bool:
-        """Whether any version has been committed."""
-        return 0 in self._journal
-
-    def version(self, number: int | None = None) -> Version:
-        """The version with that number, or the latest."""
-        wanted = len(self._journal) - 1 if number is None else number
-        try:
-            return Version.from_record(self._journal[wanted])
-        except IndexError:
-            raise UnknownVersionError(f"{self.path} has no version {'yet' if number is None else number}") from None
-
-    def version_at(self, instant: datetime) -> Version:
-        """The version that was current at a time given with its zone."""
-        numbers = range(len(self._journal))
-        committed = bisect_right(numbers, instant, key=lambda number: self.version(number).committed_at)
-        if not committed:
-            raise UnknownVersionError(f"{self.path} had no version at {instant.isoformat()}")
-        return self.version(committed - 1)
-
-    def history(self) -> DataFrame:
-        """One row per version, oldest first, with its commit time, operation and size."""
-        columns = "number int, committed_at timestamp, operation string, row_count bigint, file_count bigint"
-        return self._journal.to_frame(columns).withColumnRenamed("number", "version").orderBy("version")
-
-    def file_history(self) -> DataFrame:
-        """One row per `version` and `file` in it, with the file's `row_count`."""
-        records = self._journal.to_frame("number int, files map<string, bigint>")
-        return records.select(F.col("number").alias("version"), F.explode("files").alias("file", "row_count"))
-
-    def read(self, number: int | None = None) -> DataFrame:
-        """The rows of a version, by default the latest. Later commits do not change the returned frame."""
-        return self.scan(self.version(number))
-
-    def scan(self, version: Version) -> DataFrame:
-        """The rows in a version's files."""
-        return self.scan_with_file(version).drop(FILE_COLUMN)
-
-    def scan_with_file(self, version: Version) -> DataFrame:
-        """`scan`, with each row's file in FILE_COLUMN for `files_of`."""
-        return self._load(version, [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in version.paths()])
-
-    def changes(self, old: Version, new: Version) -> tuple[DataFrame, DataFrame]:
-        """The rows of the files that only `old` has, and of those that only `new` has."""
-        return self.scan(old.only(old.files.keys() - new.files)), self.scan(new.only(new.files.keys() - old.files))
-
-    def create_if_absent(
-        self, schema: StructType, layout: Layout = PLAIN_LAYOUT, notes: Mapping[str, Any] | None = None
-    ) -> None:
-        """Commit an empty version 0, unless some writer has committed one."""
-        if not self.exists():
-            with suppress(CommitConflictError):
-                self._commit(Version("create", schema, layout, {}, notes or {}), 0)
-
-    def overwrite(
-        self, rows: DataFrame, layout: Layout = PLAIN_LAYOUT, notes: Mapping[str, Any] | None = None
-    ) -> Version:
-        """Make `rows` the whole table, whatever it held before."""
-        return self._commit_next(self._write(rows, Version("overwrite", rows.schema, layout, {}, notes or {})))
-
-    def replace_files(
-        self,
-        base: Version,
-        files: Collection[str],
-        rows: DataFrame,
-        operation: str,
-        notes: Mapping[str, Any] | None = None,
-    ) -> Version:
-        """Swap some files of `base` for new rows; without files, append.
-
-        Raises CommitConflictError if `base` is no longer the latest version.
-        """
-        base.require_schema(rows)
-        draft = replace(base.without(files), operation=operation, notes={**base.notes, **(notes or {})})
-        return self._commit(self._write(rows.select(*base.schema.names), draft), base.number + 1)
-
-    def restore(self, number: int) -> Version:
-        """Make an earlier version the current one again, without copying data."""
-        return self._commit_next(replace(self.version(number), operation=f"restore {number}"))
-
-    def _load(self, version: Version, names: Collection[str]) -> DataFrame:
-        reader = self.spark.read.options(basePath=self.path, **version.layout.options)
-        rows = reader.load([f"{self.path}/{name}" for name in names], version.layout.file_format, version.schema)
-        return rows.select(*version.schema.names, F.col("_metadata.file_path").alias(FILE_COLUMN))
-
-    def _write(self, rows: DataFrame, draft: Version) -> Version:
-        """Write and verify rows, and return the draft with their files added."""
-        folder = f"{_WRITE_PREFIX}{uuid.uuid4()}"
-        observation = Observation()
-        # Counted behind the last shuffle, a row counts once even if a lost executor's tasks are run again.
-        counted = draft.layout.arrange(rows).observe(observation, F.count("*").alias("rows"))
-        draft.layout.write(counted, f"{self.path}/{folder}")
-
-        files = files_of(self._load(draft, [folder]))
-        written, read_back = observation.get["rows"], sum(files.values())
-        if written != read_back:
-            raise VerificationError(f"{self.path}: wrote {written} rows but read back {read_back}")
-        return replace(draft, files={**draft.files, **files}, folder=folder)
-
-    def _commit(self, draft: Version, number: int) -> Version:
-        version = replace(draft, number=number, committed_at=datetime.now(UTC))
-        if not self._journal.claim(number, version.to_record()):
-            raise CommitConflictError(f"{self.path}: another writer has committed version {number}")
-        log.info("%s: version %d (%s) has %d rows", self.path, number, version.operation, version.row_count)
-        return version
-
-    def _commit_next(self, draft: Version) -> Version:
-        """Commit a version that does not depend on its predecessor, behind any writer that is faster."""
-        while True:
-            try:
-                return self._commit(draft, len(self._journal))
-            except CommitConflictError as conflict:
-                log.info("%s; taking the next number", conflict)
-
-
-def files_of(rows: DataFrame) -> dict[str, int]:
-    """Count rows of `scan_with_file` per file. The result is no larger than Spark's own file listing."""
-    counts = rows.groupBy(FILE_COLUMN).count().collect()
-    return {unquote(uri[uri.rindex(f"/{_WRITE_PREFIX}") + 1 :]): count for uri, count in sorted(counts)}
-
-
-def publish(rows: DataFrame, path: str, layout: Layout = PLAIN_LAYOUT) -> DataFrame:
-    """Overwrite the table at `path`, verify its row count and return it as read back."""
-    table = VersionedTable(rows.sparkSession, path)
-    return table.scan(table.overwrite(rows, layout))
+from tierflow.sources.layouts import CONTENTS_FILE, PLAIN_LAYOUT, Contents, Layout
+from tierflow.sources.numbered import AppendOnlyTable
+from tierflow.sources.versions import VERSIONS_FOLDER, VersionedTable
+
+# The hidden folder beside a published table that holds its drafts and what it has replaced.
+SIDE_FOLDER = "_unpublished"
+
+
+def publish(
+    rows: DataFrame, path: str, layout: Layout = PLAIN_LAYOUT, notes: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Make `path` an ordinary folder of exactly these rows, and return them as read back.
+
+    The rows are written and counted in the SIDE_FOLDER and then change places with the table of an earlier run, which
+    is kept there. So a failed write leaves the earlier table as it was.
+    """
+    spark = rows.sparkSession
+    parent_path, name = posixpath.split(Folder(spark, path).uri())
+    parent = Folder(spark, parent_path)
+    is_table = parent.exists(f"{name}/{CONTENTS_FILE}") or parent.exists(f"{name}/_SUCCESS")
+    if parent.exists(name) and not (is_table or parent.is_empty(name)):
+        raise ConfigurationError(f"{path} holds something other than a plain table")
+
+    draft = f"{SIDE_FOLDER}/{name}-{uuid.uuid4().hex}"
+    contents = Contents(schema=rows.schema, layout=layout, notes=notes or {}).write(rows, (parent / draft).path)
+    if layout.labels and not contents.row_count:
+        # Without rows there are no partitions, and so no file from which another tool could learn the columns.
+        rows.limit(0).write.options(**layout.options).save((parent / draft).path, layout.file_format, "append")
+    contents.save(parent / draft)
+    if parent.exists(name):
+        parent.move(name, f"{draft}-replaced")
+    parent.move(draft, name)
+    return contents.read(spark, path)
+
+
+def published_contents(spark: SparkSession, path: str) -> Contents | None:
+    """The description of the table that `publish` has put at a path, if any."""
+    folder = Folder(spark, path)
+    return Contents.load(folder) if folder.is_folder() and folder.exists(CONTENTS_FILE) else None
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a versioned table, a Delta table (if the cluster has that package) or plain Parquet."""
+    """The current rows of a published, versioned or append-only table, of plain Parquet, or of a Delta table.
+
+    The last needs the Delta package on the cluster.
+    """
     folder = Folder(spark, path)
     if not folder.is_folder():
         return spark.read.parquet(path)
-    if folder.exists(_VERSIONS) or folder.find(f"{_WRITE_PREFIX}*"):
+    if folder.exists(CONTENTS_FILE):
+        return Contents.load(folder).read(spark, path)
+    if folder.exists(VERSIONS_FOLDER):
         return VersionedTable(spark, path).read()
+    if (appended := AppendOnlyTable(spark, path)).exists():
+        return appended.read()
     return spark.read.load(path, "delta" if folder.exists("_delta_log") else "parquet")
 
 
-def read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    """`read_table` for Bronze, which has no file to take its columns from until a batch is committed."""
-    folder = Folder(spark, path)
-    if folder.is_folder() and folder.is_empty(SINK_LOG):
-        return spark.read.load([], "parquet", BRONZE_SCHEMA)
-    return read_table(spark, path)
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `path` and `length` of each data file below a path. None is opened."""
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("path", "length")

@@ -1,118 +1,236 @@
-"""What is recorded about one version of a stored table: its schema, its layout and its files."""
+"""Tables with numbered versions: snapshots, and between them folders that hold only changed rows.
 
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, fields, replace
+A change costs what its rows cost, because it never rewrites stored ones. A reader takes the last snapshot and the
+changes since, and keeps the latest row of each key. Nothing here deletes a file.
+"""
+
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
-from itertools import accumulate
 from typing import Any, Self
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
-
-from tierflow.errors import SchemaMismatchError
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How a table's rows are arranged in files.
-
-    `partition_by` columns become folders, in which empty text turns into null. Rows that agree in `cluster_by`
-    share files within a partition, so that a filter on those columns, or a change to them, touches few files.
-    """
-
-    partition_by: Sequence[str] = ()
-    cluster_by: Sequence[str] = ()
-    file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring the rows that belong in one file together, in order.
+from tierflow.errors import CommitConflictError, ConfigurationError, UnknownVersionError
+from tierflow.operators.dedup import top_per_key
+from tierflow.operators.joins import broadcast_if_small, is_small, join_on_keys
+from tierflow.sources.layouts import PLAIN_LAYOUT, Layout, folder_label
+from tierflow.sources.numbered import FOLDER_NUMBER, Commit, NumberedFolders
+from tierflow.sources.workspace import Measured, materialize, row_bytes
 
-        Unlike a repartition, a rebalance splits a dominant value over many tasks and merges rare ones.
-        """
-        columns = [*self.partition_by, *self.cluster_by]
-        return rows.hint("rebalance", *columns).sortWithinPartitions(*columns) if columns else rows
-
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Write arranged rows to a new folder."""
-        rows.write.options(**self.options).save(path, self.file_format, partitionBy=list(self.partition_by))
+# Hidden, so that a plain read of the table's path fails instead of adding up all versions.
+VERSIONS_FOLDER = "_versions"
 
+# Marks the row that stands for a removed key.
+REMOVED = "_removed"
 
-PLAIN_LAYOUT = Layout()
+# The operation of a snapshot that holds the same rows as the version before it.
+COMPACTION = "compact"
 
 
-@dataclass(frozen=True)
-class Version:
-    """One state of a table.
+@dataclass(frozen=True, kw_only=True)
+class Version(Commit):
+    """A state of a table: the folders from `depth` before its number up to its own. `row_count` is that of its own.
 
-    `files` maps each file to its number of rows, and `folder` holds those that this version added. The
-    `mixed_folders` also hold files that have been replaced. `notes` belong to the job that maintains the table.
+    Of the rows with one `key`, that with the greatest `order` counts, and of tied ones the first stored. A snapshot is
+    read as given; `is_unique` says that it has no key twice. `replacements` are the folders that override all earlier
+    rows of their keys. `changed_rows` and `changed_key_bytes` add up all folders since the snapshot.
     """
 
-    operation: str
-    schema: StructType
-    layout: Layout
-    files: Mapping[str, int]
-    notes: Mapping[str, Any]
-    folder: str | None = None
-    mixed_folders: Sequence[str] = ()
-    number: int | None = None
-    committed_at: datetime | None = None
+    key: Sequence[str] = ()
+    order: Sequence[str] = ()
+    is_unique: bool = False
+    snapshot_rows: int = 0
+    depth: int = 0
+    replacements: Sequence[int] = ()
+    changed_rows: int = 0
+    changed_key_bytes: int = 0
 
     @property
-    def row_count(self) -> int:
-        """The rows of the whole table."""
-        return sum(self.files.values())
-
-    def without(self, files: Collection[str]) -> Self:
-        """This version less some of its files."""
-        kept = {name: self.files[name] for name in sorted(self.files.keys() - set(files))}
-        mixed = (set(self.mixed_folders) | _folders_of(files)) & _folders_of(kept)
-        return replace(self, files=kept, mixed_folders=sorted(mixed))
-
-    def only(self, files: Collection[str]) -> Self:
-        """This version reduced to some of its files."""
-        return self.without(self.files.keys() - set(files))
-
-    def paths(self) -> list[str]:
-        """The fewest folders and files that cover exactly this version. Listing beats looking up each file."""
-        mixed = set(self.mixed_folders)
-        return sorted({next(path for path in _path_to(name) if path not in mixed) for name in self.files})
-
-    def require_schema(self, rows: DataFrame) -> None:
-        """Refuse rows whose column names or types differ from the table's. Their order is free."""
-        expected = {(column.name, column.dataType.simpleString()) for column in self.schema}
-        given = set(rows.dtypes)
-        if expected != given:
-            raise SchemaMismatchError(
-                f"missing columns {sorted(expected - given)}, unexpected columns {sorted(given - expected)}"
+    def snapshot(self) -> int:
+        """The number of the snapshot that this version builds on."""
+        return self.number - self.depth
+
+    def as_snapshot(self, is_unique: bool) -> Self:
+        """This description for a folder that holds the whole table."""
+        no_changes = {"depth": 0, "replacements": (), "changed_rows": 0, "changed_key_bytes": 0}
+        return replace(self, is_unique=is_unique, snapshot_rows=self.row_count, **no_changes)
+
+    def has_form_of(self, other: Self) -> bool:
+        """Whether changes that were written for the other version can be read with this one."""
+        return all(getattr(self, name) == getattr(other, name) for name in ("schema", "layout", "key", "order"))
+
+
+class VersionedTable:
+    """A table in a folder, for any number of readers and writers."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.folders = NumberedFolders(spark, f"{self.path}/{VERSIONS_FOLDER}", Version)
+
+    def exists(self) -> bool:
+        """Whether any version has been committed."""
+        return 0 in self.folders
+
+    def version(self, number: int | None = None) -> Version:
+        """The version with that number, or the latest."""
+        return self.folders[len(self.folders) - 1 if number is None else number]
+
+    def version_at(self, instant: datetime) -> Version:
+        """The version that was current at a time given with its zone."""
+        committed = bisect_right(self.folders, instant, key=lambda version: version.committed_at)
+        if not committed:
+            raise UnknownVersionError(f"{self.path} had no version at {instant.isoformat()}")
+        return self.version(committed - 1)
+
+    def read(self, number: int | None = None) -> DataFrame:
+        """The rows of a version, by default the latest. Later commits do not change the returned frame."""
+        return self.scan(self.version(number))
+
+    def scan(self, version: Version) -> DataFrame:
+        """The rows of a version."""
+        return self._current_rows(version).select(*version.schema.names)
+
+    def read_partition(self, value: str) -> DataFrame:
+        """The latest rows with one value in the first partition column. Of a snapshot, no other files are opened."""
+        version = self.version()
+        label, column = next(iter(version.layout.labels.items()))
+        wanted = (F.col(column) == value) & (F.ifnull(label, F.lit("")) == folder_label(F.lit(value)))
+        return self._current_rows(version).where(wanted).select(*version.schema.names)
+
+    def stored_rows(self, version: Version, numbers: Iterable[int] | None = None) -> DataFrame:
+        """All rows in a version's folders, or in some, also outdated ones, with their FOLDER_NUMBER and REMOVED."""
+        numbers = range(version.snapshot, version.number + 1) if numbers is None else numbers
+        return self.folders.scan(version, numbers, StructField(REMOVED, BooleanType()))
+
+    def changes(
+        self, old: Version, new: Version, columns: Sequence[str] = (), by: Sequence[str] = ()
+    ) -> tuple[DataFrame, DataFrame]:
+        """Some `columns` of two versions, less rows that are known to be the same in both.
+
+        If only changes lie between them, one scan fetches the rows that share their key, or its columns `by`, with a
+        changed row. Otherwise both versions are returned whole.
+        """
+        columns = columns or new.schema.names
+        if old.number + 1 == new.snapshot and (snapshot := self.version(new.snapshot)).operation == COMPACTION:
+            old = snapshot
+        if not (new.snapshot <= old.number <= new.number and (old.depth or old.is_unique)):
+            return self.scan(old).select(*columns), self.scan(new).select(*columns)
+
+        needed = dict.fromkeys([*columns, *new.key, *new.order, FOLDER_NUMBER, REMOVED])
+        touched = broadcast_if_small(self._keys_in(new, range(old.number + 1, new.number + 1), by or new.key))
+        rows = materialize(join_on_keys(self.stored_rows(new).select(*needed), touched, by or new.key, "left_semi"))
+        before = self._resolve(rows.where(F.col(FOLDER_NUMBER) <= old.number), old)
+        return before.select(*columns), self._resolve(rows, new).select(*columns)
+
+    def create_if_absent(self, schema: StructType, layout: Layout, key: Sequence[str], order: Sequence[str]) -> None:
+        """Commit an empty version 0, unless some writer has committed one."""
+        empty = Version(operation="create", schema=schema, layout=layout, key=key, order=order, is_unique=True)
+        self.folders.start(empty)
+
+    def overwrite(
+        self,
+        rows: DataFrame,
+        layout: Layout = PLAIN_LAYOUT,
+        key: Sequence[str] = (),
+        order: Sequence[str] = (),
+        is_unique: bool = False,
+        notes: Mapping[str, Any] | None = None,
+    ) -> Version:
+        """Make `rows` the whole table. Unless the caller knows that the `key` `is_unique`, that is looked up."""
+        version = Version(operation="overwrite", schema=rows.schema, layout=layout, key=key, order=order)
+        draft = self.folders.draft(version, rows)
+        if key and not is_unique:
+            is_unique = self.folders.read_draft(draft).select(*key).distinct().count() == draft.row_count
+        return self.folders.publish(replace(draft.as_snapshot(is_unique), notes=notes or {}))
+
+    def restore(self, number: int) -> Version:
+        """Commit the rows of an earlier version as a new snapshot."""
+        return self.folders.publish(self.draft_snapshot(self.version(number), f"restore {number}"))
+
+    def draft_snapshot(
+        self, version: Version, operation: str, arrange: Callable[[DataFrame], DataFrame] | None = None
+    ) -> Version:
+        """Write a version's rows as a snapshot, to be published by the caller."""
+        draft = self.folders.draft(replace(version, operation=operation), self.scan(version), arrange)
+        return draft.as_snapshot(version.is_unique or version.depth > 0)
+
+    def merge(self, rows: DataFrame) -> Version:
+        """Commit rows that count where they are the latest of their key. No stored row is read or written.
+
+        The order of merges does not matter, so one that is overtaken by another just takes the next number.
+        """
+        base = self.version()
+        base.require_schema(rows)
+        latest = top_per_key(rows, self._key(base), [F.desc(name) for name in base.order], 1).drop("position")
+        return self._commit_changes(base, latest, "merge", replaces=False)
+
+    def replace_keys(self, base: Version, keys: DataFrame, rows: DataFrame, operation: str) -> Version:
+        """Commit a version in which `keys`, and those of `rows`, have no rows but these, however old they are.
+
+        Raises CommitConflictError if `base` is no longer the latest version.
+        """
+        base.require_schema(rows)
+        removals = keys.select(*self._key(base), F.lit(True).alias(REMOVED))
+        changes = rows.unionByName(removals, allowMissingColumns=True)
+        return self._commit_changes(base, changes, operation, replaces=True)
+
+    def _key(self, version: Version) -> Sequence[str]:
+        if not (version.key and version.order):
+            raise ConfigurationError(f"{self.path} was stored without a key and an order, and can only be overwritten")
+        return version.key
+
+    def _commit_changes(self, base: Version, rows: DataFrame, operation: str, replaces: bool) -> Version:
+        observation, key_bytes = Observation(), F.sum(row_bytes(rows.select(*base.key).schema)).alias("key_bytes")
+
+        def arrange(changes: DataFrame) -> DataFrame:
+            return base.layout.arrange(changes).observe(observation, key_bytes)
+
+        def follow(before: Version) -> Version:
+            if not before.has_form_of(base) or (replaces and before.number != base.number):
+                raise CommitConflictError(f"{self.path}: another writer has committed version {before.number}")
+            return replace(
+                before,
+                operation=operation,
+                row_count=draft.row_count,
+                depth=before.depth + 1,
+                replacements=[*before.replacements, before.number + 1] if replaces else before.replacements,
+                changed_rows=before.changed_rows + draft.row_count,
+                changed_key_bytes=before.changed_key_bytes + (observation.get["key_bytes"] or 0),
             )
 
-    def to_record(self) -> dict[str, Any]:
-        """The version as JSON data."""
-        return vars(self) | {
-            "schema": self.schema.jsonValue(),
-            "layout": asdict(self.layout),
-            "committed_at": self.committed_at.isoformat(),
-            "row_count": self.row_count,
-            "file_count": len(self.files),
-        }
-
-    @classmethod
-    def from_record(cls, record: Mapping[str, Any]) -> Self:
-        """The reverse of `to_record`."""
-        decoded = {
-            "schema": StructType.fromJson(record["schema"]),
-            "layout": Layout(**record["layout"]),
-            "committed_at": datetime.fromisoformat(record["committed_at"]),
-        }
-        return cls(**{item.name: record[item.name] for item in fields(cls)} | decoded)
-
-
-def _path_to(file: str) -> list[str]:
-    """'a/b/c' gives 'a', 'a/b' and 'a/b/c'."""
-    return list(accumulate(file.split("/"), "{}/{}".format))
-
-
-def _folders_of(files: Collection[str]) -> set[str]:
-    return {folder for file in files for folder in _path_to(file)[:-1]}
+        draft = self.folders.draft(replace(base, operation=operation), rows, arrange)
+        return self.folders.publish(draft, follow)
+
+    def _current_rows(self, version: Version) -> DataFrame:
+        """While the changed keys can be broadcast, all other rows are spared the shuffle that finds the latest."""
+        rows = self.stored_rows(version)
+        if not version.depth:
+            return rows
+        changed = self._keys_in(version, range(version.snapshot + 1, version.number + 1), version.key)
+        if not (version.is_unique and is_small(changed) and version.changed_rows < version.snapshot_rows):
+            return self._resolve(rows, version)
+        snapshot = self.stored_rows(version, [version.snapshot])
+        untouched = join_on_keys(snapshot, broadcast_if_small(changed), version.key, "left_anti")
+        contested = join_on_keys(rows, broadcast_if_small(changed), version.key, "left_semi")
+        return untouched.unionByName(self._resolve(contested, version))
+
+    def _resolve(self, rows: DataFrame, version: Version) -> DataFrame:
+        """The stored rows that count in a version."""
+        if version.replacements:
+            replaced = self._keys_in(version, version.replacements, [*version.key, FOLDER_NUMBER])
+            last = replaced.rows.groupBy(*version.key).agg(F.max(FOLDER_NUMBER).alias("_replaced_in"))
+            rows = join_on_keys(rows, broadcast_if_small(replace(replaced, rows=last)), version.key, "left")
+            is_live = (F.col(FOLDER_NUMBER) >= F.zeroifnull("_replaced_in")) & F.isnull(REMOVED)
+            rows = rows.where(is_live).drop("_replaced_in")
+        order = [*(F.desc(name) for name in version.order), F.asc(FOLDER_NUMBER)]
+        return top_per_key(rows, version.key, order, 1).drop("position")
+
+    def _keys_in(self, version: Version, numbers: Iterable[int], columns: Sequence[str]) -> Measured:
+        """Key columns of some folders of changes, with an upper bound of their size."""
+        keys = self.stored_rows(version, numbers).select(*columns)
+        return Measured(keys, version.changed_rows, version.changed_key_bytes, {})

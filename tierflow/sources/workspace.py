@@ -97,14 +97,14 @@ def measure(
     rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, /, **aggregates: Column
 ) -> Measured:
     """Materialise rows, and take their size and any further aggregates in the same pass."""
-    aggregates |= {"row_count": F.count("*"), "byte_count": F.sum(_row_bytes(rows.schema))}
+    aggregates |= {"row_count": F.count("*"), "byte_count": F.sum(row_bytes(rows.schema))}
     observation = Observation()
     stored = store(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
     figures = observation.get
     return Measured(stored, figures.pop("row_count"), figures.pop("byte_count") or 0, figures)
 
 
-def _row_bytes(schema: StructType) -> Column:
+def row_bytes(schema: StructType) -> Column:
     """About the memory that Spark needs for a row: a slot per field, and the content of the longer ones."""
     texts = [F.col(field.name).cast("string") for field in schema if isinstance(field.dataType, _VARIABLE_WIDTH_TYPES)]
     return sum((F.zeroifnull(F.octet_length(text)) for text in texts), F.lit(_BYTES_PER_FIELD * len(schema)))

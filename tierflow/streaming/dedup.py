@@ -1,41 +1,44 @@
 """Passing each key on once, however late it comes again."""
 
-from collections.abc import Mapping, Sequence
-from typing import Any
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.schema import LINE_KEY
-from tierflow.sources.tables import VersionedTable
-from tierflow.sources.versions import Version
-from tierflow.streaming.running import exactly_once, run_stateful
+from tierflow.sources.numbered import AppendOnlyTable
+from tierflow.streaming.running import Notes, exactly_once, run_stateful
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row of each key, in the first batch that holds it. Needs the update output mode.
+def new_keys(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key, in the first batch that holds it. The state has no other column. Needs the update output mode.
 
     `dropDuplicates` would shuffle every row of a hot key to one task; an aggregation combines them first. It
     emits a key in each batch that holds it, and the key is new if its first and last batch are the same.
     Batches are told apart by the current timestamp, which Spark fixes per batch and keeps in the checkpoint.
     """
-    others = [name for name in stream.columns if name not in keys]
     is_new = (F.min("_batch") == F.max("_batch")).alias("_is_new")
-    one_row = [F.min(F.struct(*others)).alias("_row")] if others else []
-    seen = stream.withColumn("_batch", F.current_timestamp()).groupBy(*keys).agg(is_new, *one_row)
-    return seen.where("_is_new").select(*keys, *[F.col("_row")[name].alias(name) for name in others])
+    seen = stream.select(*keys, F.current_timestamp().alias("_batch")).groupBy(*keys).agg(is_new)
+    return seen.where("_is_new").select(*keys)
 
 
 def append_new_lines(
     stream: DataFrame,
-    table: VersionedTable,
+    table: AppendOnlyTable,
     checkpoint: str,
     every: str | None = None,
     state_partitions: int | None = None,
 ) -> None:
-    """Append one row of every order line to a table, as soon as the line is first seen."""
+    """Append one row of every order line to a table, as soon as the line is first seen.
 
-    def append(batch: DataFrame, base: Version | None, notes: Mapping[str, Any]) -> Version:
-        return table.replace_files(base, [], batch, "append", notes) if base else table.overwrite(batch, notes=notes)
+    A batch carries its rows beside its `new_keys`, so the row is picked there and never enters the state.
+    """
+    rows = stream.select(*LINE_KEY, F.struct("*").alias("_row"))
+    rows_and_keys = rows.unionByName(new_keys(stream, LINE_KEY), allowMissingColumns=True)
+
+    def append(batch: DataFrame, notes: Notes) -> None:
+        lines = batch.groupBy(*LINE_KEY).agg(F.min("_row").alias("_row"), F.bool_or(F.isnull("_row")).alias("_is_new"))
+        table.append(lines.where("_is_new").select("_row.*"), notes)
 
-    run_stateful(first_arrivals(stream, LINE_KEY), exactly_once(table, append), checkpoint, every, state_partitions)
+    table.create_if_absent(stream.schema)
+    run_stateful(rows_and_keys, exactly_once(table, "new lines", append), checkpoint, every, state_partitions)

@@ -1,101 +1,98 @@
-"""Landed CSV files to the append-only Bronze table."""
+"""Landed CSV files to the append-only Bronze table.
+
+A file is known by its path: written again it is ignored, and under a new name it is ingested again. Each batch is read
+back and counted before it becomes part of the table.
+"""
 
 import logging
-from datetime import UTC, datetime, timedelta
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from tierflow.errors import ConfigurationError, VerificationError
-from tierflow.functions.names import with_safe_names
-from tierflow.schema import EXPORT_HEADER
+from tierflow.errors import ConfigurationError
+from tierflow.plans.landing.loading import records_by_header
+from tierflow.schema import EXPORT_HEADER, LINEAGE_SCHEMA
 from tierflow.sources.folders import Folder
-from tierflow.sources.landing import CSV_OPTIONS, delivery_name
-from tierflow.sources.tables import SINK_LOG, read_bronze
-from tierflow.streaming.running import file_stream, run_stream
+from tierflow.sources.landing import FILE_URI, delivery_name, read_records, text_lines
+from tierflow.sources.layouts import Layout
+from tierflow.sources.numbered import AppendOnlyTable
+from tierflow.streaming.running import BATCH_BYTES, Notes, exactly_once, file_stream, run_stream
 
 log = logging.getLogger(__name__)
 
 SOURCE_SYSTEM = "order_export"
 
-# How far the storage's clock may lag behind this machine's.
-_CLOCK_SLACK = timedelta(days=1)
-
 
-def landed_records(
-    spark: SparkSession,
-    landing: str,
-    source_system: str = SOURCE_SYSTEM,
-    batch_bytes: int | None = None,
-    check_headers: bool = False,
-) -> DataFrame:
-    """The stream of all records in a landing folder, as untouched text with lineage columns.
+@dataclass(frozen=True)
+class Ingestion:
+    """The stream from one landing folder into Bronze.
 
-    Fields are bound by position to a declared schema, so that types never depend on which file comes first.
-    With `check_headers`, a file whose header is not the export's fails the stream until it is corrected in place.
-    `batch_bytes` splits a large backlog into batches, each of which survives a later failure.
-    """
-    records = (
-        file_stream(spark, StructType([StructField(name, StringType()) for name in EXPORT_HEADER]))
-        .options(**CSV_OPTIONS, recursiveFileLookup=True, enforceSchema=not check_headers)
-        .options(**({"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}))
-        .csv(landing)
-    )
-    with_lineage = records.withColumns(
-        {
-            "index": F.col("index").try_cast("bigint"),
-            "ingest_timestamp": F.current_timestamp(),
-            "source_file": delivery_name(F.col("_metadata.file_path")),
-            "source_system": F.lit(source_system),
-        }
-    )
-    return with_safe_names(with_lineage)
-
-
-def append_to_bronze(records: DataFrame, bronze_path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Append a stream to Bronze. Spark's file sink shows a batch to readers only once it is complete.
-
-    The sink knows batches only by their number. Under a new checkpoint it would take the first ones for repeats
-    and silently discard them, so that is refused.
+    `batch_bytes` splits a large backlog into batches, each of which survives a later failure. `file_format` is that of
+    a new Bronze table. With `every`, such as "1 minute", the stream keeps running.
     """
-    spark = records.sparkSession
-    bronze = Folder(spark, bronze_path)
-    has_batches = bronze.exists(SINK_LOG) and not bronze.is_empty(SINK_LOG)
-    if has_batches and not Folder(spark, checkpoint).exists("offsets"):
-        raise ConfigurationError(f"{bronze_path} was filled from another checkpoint than {checkpoint}")
-    return run_stream(records.writeStream.format("parquet").option("path", bronze_path), checkpoint, every)
-
-
-def ingest_files(
-    spark: SparkSession,
-    landing: str,
-    bronze_path: str,
-    checkpoint: str,
-    source_system: str = SOURCE_SYSTEM,
-    batch_bytes: int | None = None,
-    check_headers: bool = False,
-    every: str | None = None,
-) -> int:
-    """Append each landed file to Bronze exactly once, check that Bronze grew by the records read, and count them.
-
-    A file is known by its path: written again it is ignored, and under a new name it is ingested again.
-    """
-    recently = datetime.now(UTC) - _CLOCK_SLACK
-
-    def recent_rows() -> int:
-        # Spark applies this filter to its file list, so the check does not grow with the table.
-        return read_bronze(spark, bronze_path).where(F.col("_metadata.file_modification_time") >= recently).count()
-
-    rows_before = recent_rows() if Folder(spark, bronze_path).exists(SINK_LOG) else 0
-    records = landed_records(spark, landing, source_system, batch_bytes, check_headers)
-    query = append_to_bronze(records, bronze_path, checkpoint, every)
-    new_rows = recent_rows() - rows_before
-
-    # Spark remembers only its latest batches, so this is a lower bound for a very long run.
-    records_read = sum(batch.numInputRows for batch in query.recentProgress)
-    if new_rows < records_read:
-        raise VerificationError(f"{bronze_path}: read {records_read} records but stored {new_rows}")
-    log.info("%s: appended %d rows", bronze_path, new_rows)
-    return new_rows
+
+    spark: SparkSession
+    landing: str
+    bronze_path: str
+    checkpoint: str
+    source_system: str = SOURCE_SYSTEM
+    batch_bytes: int = BATCH_BYTES
+    file_format: str = "parquet"
+    every: str | None = None
+
+    def by_position(self, header: Sequence[str] = EXPORT_HEADER, check_headers: bool = False) -> int:
+        """Append each new file once, with its fields in the columns of `header`, and count the records.
+
+        With `check_headers`, a file that has another header fails the stream until it is corrected in place.
+        """
+        records = with_lineage(read_records(self._reader, self.landing, header, check_headers), self.source_system)
+        return self._append(records, records.schema, lambda batch: batch)
+
+    def by_header(self) -> int:
+        """Append each new file once, with its fields in the columns that its own header names, and count the records.
+
+        A name that Bronze does not have yet adds a text column, which is null in the rows stored before.
+        """
+        lineage = StructType.fromDDL(LINEAGE_SCHEMA)
+        return self._append(
+            text_lines(self._reader(), self.landing),
+            lineage,
+            lambda lines: with_lineage(records_by_header(lines, reserved=lineage.names), self.source_system),
+        )
+
+    def _reader(self) -> DataStreamReader:
+        return file_stream(self.spark, self.batch_bytes)
+
+    def _append(self, stream: DataFrame, schema: StructType, to_records: Callable[[DataFrame], DataFrame]) -> int:
+        bronze, appended = AppendOnlyTable(self.spark, self.bronze_path), 0
+
+        def append(batch: DataFrame, notes: Notes) -> None:
+            nonlocal appended
+            appended += bronze.append(to_records(batch), notes).row_count
+
+        bronze.create_if_absent(schema, Layout(file_format=self.file_format))
+        if "ingest" in bronze.folders.latest().notes and not Folder(self.spark, self.checkpoint).exists("offsets"):
+            raise ConfigurationError(f"{self.bronze_path} was filled from another checkpoint than {self.checkpoint}")
+        run_stream(stream, exactly_once(bronze, "ingest", append), self.checkpoint, self.every)
+        log.info("%s: appended %d rows", self.bronze_path, appended)
+        return appended
+
+
+def ingest_files(spark: SparkSession, landing: str, bronze_path: str, checkpoint: str, **options: str | int) -> int:
+    """Ingest files that have the export's layout. `options` are the further fields of an Ingestion."""
+    return Ingestion(spark, landing, bronze_path, checkpoint, **options).by_position()
+
+
+def with_lineage(records: DataFrame, source_system: str = SOURCE_SYSTEM) -> DataFrame:
+    """Records as Bronze stores them: untouched text but for the record number, with when and whence they came."""
+    typed = {"index": F.col("index").try_cast("bigint")} if "index" in records.columns else {}
+    lineage = {
+        "ingest_timestamp": F.current_timestamp(),
+        "source_file": delivery_name(F.col(FILE_URI)),
+        "source_system": F.lit(source_system),
+    }
+    return records.withColumns(typed | lineage).drop(FILE_URI)

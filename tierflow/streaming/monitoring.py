@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tierflow.functions.orders import folded, is_cancelled
 from tierflow.operators.joins import broadcast_if_small, join_on_keys
 from tierflow.schema import ARRIVAL_ORDER, LINE_KEY
-from tierflow.sources.tables import VersionedTable
+from tierflow.sources.tables import publish
+from tierflow.sources.versions import VersionedTable
 from tierflow.sources.workspace import measure
 from tierflow.streaming.running import run_stateful
 
@@ -36,11 +37,11 @@ def window_quality(bronze: DataFrame, length: str = "3 days", slide: str = "1 da
     )
 
 
-def monitor_ingestion(bronze: DataFrame, table: VersionedTable, checkpoint: str, every: str | None = None) -> None:
-    """Keep `window_quality` stored. Its state is one row per day and category, so it needs no watermark."""
+def monitor_ingestion(bronze: DataFrame, path: str, checkpoint: str, every: str | None = None) -> None:
+    """Keep `window_quality` published. Its state is one row per day and category, so it needs no watermark."""
 
     def store(windows: DataFrame, _: int) -> None:
-        table.overwrite(windows)
+        publish(windows, path)
 
     run_stateful(window_quality(bronze), store, checkpoint, every, _WINDOW_STATE_PARTITIONS, "complete")
 
@@ -48,13 +49,13 @@ def monitor_ingestion(bronze: DataFrame, table: VersionedTable, checkpoint: str,
 def alert_unshipped(
     bronze: DataFrame,
     waiting: VersionedTable,
-    alerts: VersionedTable,
+    alerts_path: str,
     checkpoint: str,
     every: str | None = None,
     state_partitions: int | None = None,
     deadline: timedelta = SHIPPING_DEADLINE,
 ) -> None:
-    """Keep `alerts` filled with the lines that are still unshipped more than `deadline` after their first row.
+    """Keep a published list of the lines that are still unshipped more than `deadline` after their first row.
 
     The stream's state holds each line's current row and hands on only the lines that a batch touched. `waiting`
     keeps all unshipped lines and the clock, which is the latest ingestion time seen. So an alert is raised as
@@ -77,6 +78,6 @@ def alert_unshipped(
             without_news = join_on_keys(waiting.scan(base), broadcast_if_small(touched), LINE_KEY, "left_anti")
             rows, clock = without_news.unionByName(rows), max(clock, base.notes[_CLOCK])
         stored = waiting.scan(waiting.overwrite(rows, notes={_CLOCK: clock}))
-        alerts.overwrite(stored.where(F.unix_micros("first_seen") < clock - deadline // timedelta(microseconds=1)))
+        publish(stored.where(F.unix_micros("first_seen") < clock - deadline // timedelta(microseconds=1)), alerts_path)
 
     run_stateful(lines, process, checkpoint, every, state_partitions)

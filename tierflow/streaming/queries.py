@@ -1,38 +1,64 @@
 """Streaming jobs on a data folder. Each runs to the end of its input and returns its table as read back."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tierflow.operators.joins import attach_group_figures
 from tierflow.plans.silver.rebuild import store_silver
-from tierflow.schema import ARRIVAL_ORDER, LINE_KEY
+from tierflow.schema import ARRIVAL_ORDER, EXPORT_COLUMNS, LINE_KEY
 from tierflow.sources.datasets import dataset_path, landing_lines, silver_lines
 from tierflow.sources.landing import land_files
-from tierflow.sources.tables import VersionedTable, read_bronze
-from tierflow.sources.versions import Layout
+from tierflow.sources.numbered import AppendOnlyTable
+from tierflow.sources.tables import read_table
+from tierflow.sources.versions import VersionedTable
 from tierflow.sources.workspace import new_folder
 from tierflow.streaming import dedup, ingest, monitoring, replay, running, tiers
 
+# Files that land from this time on are ingested in a second run.
+SECOND_RUN = datetime(2024, 2, 10, tzinfo=UTC)
+
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the landed files in a folder and stream them into Bronze."""
     root = new_folder(spark, "ingest")
     landing = land_files(landing_lines(spark, data_dir), f"{root}/landing")
     ingest.ingest_files(spark, landing, f"{root}/bronze", f"{root}/checkpoint")
-    return read_bronze(spark, f"{root}/bronze")
+    return read_table(spark, f"{root}/bronze")
+
+
+def bronze_schema_evolution(spark: SparkSession, data_dir: str, second_run: datetime = SECOND_RUN) -> DataFrame:
+    """Stream the landed files in two runs into a Bronze that takes its columns from their headers."""
+    root, lines = new_folder(spark, "evolving"), landing_lines(spark, data_dir)
+    ingestion = ingest.Ingestion(spark, f"{root}/landing", f"{root}/bronze", f"{root}/checkpoint")
+    is_late = (F.min("landed_at") >= second_run).alias("is_late")
+    files = lines.groupBy("file_name").agg(is_late, F.count("*").alias("lines"))
+    dated = attach_group_figures(lines, files, ["file_name"], "lines")
+    for wave in (~F.col("is_late"), F.col("is_late")):
+        land_files(dated.where(wave), ingestion.landing)
+        ingestion.by_header()
+
+    bronze = read_table(spark, ingestion.bronze_path).drop("ingest_timestamp", "source_system")
+    added = F.array(*[name for name in bronze.columns if name not in (*EXPORT_COLUMNS, "source_file")])
+    values = F.sort_array(F.array_compact(added.cast("array<string>")))
+    shown = {name: "bigint" if name == "index" else "string" for name in (*EXPORT_COLUMNS, "note_internal")}
+    absent = {name: F.lit(None).cast(kind) for name, kind in shown.items() if name not in bronze.columns}
+    added_values = F.when(F.size(values) > 0, F.array_join(values, "|")).alias("added_values")
+    return bronze.withColumns(absent).select(*shown, added_values, "source_file")
 
 
 def stream_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill Bronze one landing day per batch, oldest first, and return the progress log."""
-    root, lines = new_folder(spark, "replay"), landing_lines(spark, data_dir)
-    return replay.replay_by_day(lines, f"{root}/landing", f"{root}/bronze", f"{root}/checkpoint", f"{root}/log")
+    return replay.replay_by_day(landing_lines(spark, data_dir), new_folder(spark, "bronze"), _checkpoint(spark))
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each order line of the raw stream on exactly once."""
     columns = (*LINE_KEY, "index", "status", "ingest_timestamp", "source_file")
     rows, partitions = _stream_with_state(spark, data_dir, "bronze_lines", columns)
-    lines = _table(spark, "new-lines")
+    lines = AppendOnlyTable(spark, new_folder(spark, "new-lines"))
     dedup.append_new_lines(rows, lines, _checkpoint(spark), state_partitions=partitions)
     return lines.read()
 
@@ -54,30 +80,26 @@ def stream_gold_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gold_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the status and fulfilment table right while streamed updates change stored lines."""
-    # Nothing else reads these lines, so they are stored with just the columns that the table needs.
-    columns = (*LINE_KEY, *ARRIVAL_ORDER, "date", "status", "fulfilment", "amount")
-    stored = silver_lines(spark, data_dir).select(*columns)
-    lines = store_silver(stored, new_folder(spark, "line-states"), Layout(cluster_by=["date"]))
-    updates, gold = _stream(spark, data_dir, "silver_updates", columns), _table(spark, "status-fulfillment")
-    tiers.maintain_status_fulfillment(updates, lines, gold, _checkpoint(spark))
-    return gold.read().drop("unrounded_revenue")
+    lines, gold = store_silver(silver_lines(spark, data_dir), new_folder(spark, "silver")), new_folder(spark, "status")
+    tiers.maintain_status_fulfillment(_stream(spark, data_dir, "silver_updates"), lines, gold, _checkpoint(spark))
+    return read_table(spark, gold).drop("unrounded_revenue")
 
 
 def stream_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the raw stream's volume and quality per category in sliding three-day windows."""
     columns = (*LINE_KEY, "ingest_timestamp", "category", "status", "amount")
-    windows = _table(spark, "ingest-monitor")
+    windows = new_folder(spark, "ingest-monitor")
     monitoring.monitor_ingestion(_stream(spark, data_dir, "bronze_lines", columns), windows, _checkpoint(spark))
-    return windows.read()
+    return read_table(spark, windows)
 
 
 def stream_unshipped_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines that are still unshipped more than three days after they were first seen."""
     columns = (*LINE_KEY, *ARRIVAL_ORDER, "status", "courier_status", "fulfilment")
     rows, partitions = _stream_with_state(spark, data_dir, "bronze_lines", columns)
-    waiting, alerts = _table(spark, "waiting-lines"), _table(spark, "alerts")
+    waiting, alerts = _table(spark, "waiting-lines"), new_folder(spark, "alerts")
     monitoring.alert_unshipped(rows, waiting, alerts, _checkpoint(spark), state_partitions=partitions)
-    return alerts.read()
+    return read_table(spark, alerts)
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
@@ -86,7 +108,7 @@ def _stream(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str
 
 def _stream_with_state(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str]) -> tuple[DataFrame, int]:
     """`_stream`, and the partitions for a state with at most one key per row of the table."""
-    rows = spark.read.parquet(dataset_path(data_dir, name)).count()
+    rows = read_table(spark, dataset_path(data_dir, name)).count()
     return _stream(spark, data_dir, name, columns), running.state_partitions_for(spark, rows)
 
 

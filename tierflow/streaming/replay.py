@@ -1,116 +1,124 @@
 """Playing stored data back as a stream, for backfills."""
 
+import json
 import logging
 import math
-import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tierflow.errors import CommitConflictError
+from tierflow.errors import ConfigurationError
 from tierflow.functions.instants import utc_day
-from tierflow.functions.measures import sum_or_zero
+from tierflow.functions.parsing import is_blank
 from tierflow.operators.joins import attach_group_figures
+from tierflow.schema import BRONZE_SCHEMA
 from tierflow.sources.folders import Folder
-from tierflow.sources.journal import Journal
-from tierflow.sources.landing import land_files
-from tierflow.sources.tables import read_bronze
-from tierflow.sources.workspace import new_folder
-from tierflow.streaming.ingest import append_to_bronze, landed_records
-from tierflow.streaming.running import file_stream
+from tierflow.sources.landing import land_files, read_records
+from tierflow.sources.numbered import AppendOnlyTable
+from tierflow.sources.tables import list_files, published_contents, read_table
+from tierflow.sources.versions import VersionedTable
+from tierflow.sources.workspace import Scratch, materialize
+from tierflow.streaming.ingest import with_lineage
+from tierflow.streaming.running import BATCH_BYTES, Notes, exactly_once, file_stream, run_stream
 
 log = logging.getLogger(__name__)
 
 _MAX_ROWS_PER_FILE = 200_000
-_LOG_SCHEMA = "landing_day date, batch_no int, file_count bigint, records bigint, bronze_rows bigint"
+_DAY_FIELDS = "landing_day string, batch_no int, file_count bigint"
 
 
-@dataclass(frozen=True)
-class _LogEntry:
-    """One replayed day. The defaults stand for the time before the first."""
-
-    landing_day: str = "0001-01-01"
-    batch_no: int = 0
-    file_count: int = 0
-    records: int = 0
-    bronze_rows: int = 0
-
-    def followed_by(self, day: str, file_count: int, records: int) -> "_LogEntry":
-        """The next day's entry. A day without records does not count as a batch."""
-        return _LogEntry(day, self.batch_no + (records > 0), file_count, records, self.bronze_rows + records)
+def follow_table(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The stream of the rows that are appended to Bronze, or to any folder of Parquet files."""
+    schema, reader = read_table(spark, path).schema, file_stream(spark, batch_bytes)
+    if VersionedTable(spark, path).exists():
+        raise ConfigurationError(f"{path} has versions, whose rows replace each other, and cannot be followed")
+    appended = AppendOnlyTable(spark, path).folders.latest()
+    contents = appended or published_contents(spark, path)
+    file_format = contents.layout.file_format if contents else "parquet"
+    return reader.load(path, file_format, schema, recursiveFileLookup=bool(appended)).select(*schema.names)
+
+
+def stream_table(
+    spark: SparkSession, path: str, columns: Sequence[str] = ("*",), batches: int = 3, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Read all current rows of a table as a stream: in at least `batches` batches, each of at most `batch_bytes`.
+
+    A batch takes whole files, one at least. A table whose files are too large for that, or hold outdated rows, is
+    first written to smaller ones in the shared folder.
+    """
 
+    def file_sizes(folder: str) -> tuple[int, int]:
+        """The largest file, and the bytes for a batch."""
+        largest, total = list_files(spark, folder).agg(F.max("length"), F.sum("length")).first()
+        return largest or 0, min(batch_bytes, math.ceil((total or 1) / batches))
 
-def follow_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stream of the rows that are appended to Bronze, or to any folder of Parquet files."""
-    return file_stream(spark, read_bronze(spark, path).schema).parquet(path)
+    if Folder(spark, path).is_folder() and not VersionedTable(spark, path).exists():
+        largest, limit = file_sizes(path)
+        if largest <= limit:
+            return follow_table(spark, path, limit).select(*columns)
+    table, copy = read_table(spark, path).select(*columns), Scratch(spark).new_path()
+    table.write.option("maxRecordsPerFile", min(math.ceil(table.count() / batches), _MAX_ROWS_PER_FILE)).parquet(copy)
+    return file_stream(spark, file_sizes(copy)[1]).schema(table.schema).parquet(copy)
 
 
-def stream_table(spark: SparkSession, path: str, columns: Sequence[str] = ("*",), batches: int = 3) -> DataFrame:
-    """Read all rows of a Parquet table as a stream, in about that many batches.
+def replay_by_day(lines: DataFrame, bronze_path: str, checkpoint: str) -> DataFrame:
+    """Append archived files to Bronze, one landing day per batch and the oldest first, and return the progress log.
 
-    A folder with enough files is read where it lies. A file cannot span batches, so a table with fewer files
-    is first cut into more of them in the shared folder, without a shuffle.
-    """
-    table = spark.read.parquet(path).select(*columns)
-    files = len(table.inputFiles())
-    if files < batches:
-        path = new_folder(spark, "stream-source")
-        rows_per_file = min(math.ceil(table.count() / batches), _MAX_ROWS_PER_FILE)
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    return file_stream(spark, table.schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
-
-
-def replay_by_day(lines: DataFrame, landing: str, bronze_path: str, checkpoint: str, log_path: str) -> DataFrame:
-    """Fill a new Bronze table from archived files, one landing day per batch, and return the progress log.
-
-    `lines` holds the files as text lines with their `landed_at`. They are written once, into one hidden folder
-    per day. Each day's folder is then renamed into view, ingested and logged, so that a batch never mixes or
-    splits days. Stopped anywhere, the replay resumes after the last logged day, provided that the file system
-    renames folders atomically. Regular ingestion can carry on from the same checkpoint.
+    `lines` holds the files as text lines with their `landed_at`. They are written once, into one folder per day. One
+    stream then runs over a calendar of those days, and each of its batches reads that day's folder alone. A day's log
+    entry is committed with its rows, so a replay that is stopped anywhere resumes with the next day.
     """
     spark = lines.sparkSession
-    folder, progress = Folder(spark, landing), Journal(spark, log_path)
-    logged_days = len(progress)
-    last = _LogEntry(**progress[logged_days - 1]) if logged_days else _LogEntry()
-
-    files = _landing_days(lines).where(F.col("landing_day") > last.landing_day)
-    hidden = f"_replay-{uuid.uuid4().hex}"
-    land_files(attach_group_figures(lines, files, ["file_name"], "lines"), f"{folder.path}/{hidden}", ["landing_day"])
-
-    records = landed_records(spark, landing).observe("batch", *_batch_figures())
-    for number, staged in enumerate(folder.find(f"{hidden}/landing_day=*"), start=logged_days):
-        day = staged.rpartition("=")[2]
-        if not folder.exists(day) and not folder.rename(staged, day):
-            raise OSError(f"could not deliver the files of {day} to {folder.path}")
-
-        batch = append_to_bronze(records, bronze_path, checkpoint).lastProgress
-        if batch and batch.numInputRows:
-            stored = batch.observedMetrics["batch"]
-        else:
-            # Either the day has no records, or an earlier run committed them and stopped before logging them.
-            stored = _stored_figures(read_bronze(spark, bronze_path), files.where(F.col("landing_day") == day))
-        # An empty day is logged too. Otherwise a resumed replay would book the next day's files on it.
-        last = last.followed_by(day, stored.file_count, stored.records)
-        if not progress.claim(number, asdict(last)):
-            raise CommitConflictError(f"another replay is writing to {log_path}")
-        log.info("replayed %s: %d records, %d in Bronze", day, last.records, last.bronze_rows)
-    return progress.to_frame(_LOG_SCHEMA).where(F.col("records") > 0).orderBy("batch_no")
-
-
-def _landing_days(lines: DataFrame) -> DataFrame:
-    """Each file's number of `lines` and the UTC day on which it began to land."""
-    return lines.groupBy("file_name").agg(utc_day(F.min("landed_at")).alias("landing_day"), F.count("*").alias("lines"))
-
-
-def _batch_figures() -> list[Column]:
-    """An observed metric cannot be a distinct count. The set holds no more names than the batch's file list."""
-    return [F.size(F.collect_set("source_file")).alias("file_count"), F.count("*").alias("records")]
-
-
-def _stored_figures(bronze: DataFrame, files: DataFrame) -> Row:
-    """The figures of `_batch_figures` for the rows that some files already have in Bronze."""
-    stored = bronze.groupBy(F.col("source_file").alias("file_name")).count().join(files, "file_name", "left_semi")
-    return stored.agg(F.count("*").alias("file_count"), sum_or_zero("count").alias("records")).first()
+    bronze, calendar = AppendOnlyTable(spark, bronze_path), Folder(spark, f"{checkpoint}/calendar")
+    bronze.create_if_absent(StructType.fromDDL(BRONZE_SCHEMA))
+    bronze_rows = bronze.read().count()
+
+    def append(batch: DataFrame, notes: Notes) -> None:
+        nonlocal bronze_rows
+        day = batch.first()
+        records = read_records(lambda: spark.read, f"{landing}/landing_day={day.landing_day}")
+        entry = day.asDict() | {"rows_before": bronze_rows}
+        bronze_rows += bronze.append(with_lineage(records), {**notes, "day": entry}, "replay").row_count
+        log.info("replayed %s: %d rows in Bronze", day.landing_day, bronze_rows)
+
+    files = materialize(_files_with_records(lines))
+    _write_calendar(files, calendar)
+    last_day = bronze.folders.latest().notes.get("day", {}).get("landing_day", "0001-01-01")
+    waiting = attach_group_figures(lines, files.where(F.col("landing_day") > last_day), ["file_name"], "lines")
+    with Scratch(spark) as scratch:
+        landing = land_files(waiting, scratch.new_path(), ["landing_day"])
+        days = spark.readStream.options(maxFilesPerTrigger=1).json(calendar.path, _DAY_FIELDS)
+        run_stream(days, exactly_once(bronze, "replay", append), f"{checkpoint}/stream")
+
+    fields = f"operation string, row_count bigint, notes struct<day: struct<{_DAY_FIELDS}, rows_before bigint>>"
+    entries = bronze.folders.descriptions(fields).where(F.col("operation") == "replay")
+    return entries.select("notes.day.*", "row_count").select(
+        F.col("landing_day").cast("date"),
+        "batch_no",
+        "file_count",
+        F.col("row_count").alias("records"),
+        (F.col("rows_before") + F.col("row_count")).alias("bronze_rows"),
+    )
+
+
+def _files_with_records(lines: DataFrame) -> DataFrame:
+    """Each such file's number of `lines` and the UTC day on which it began to land."""
+    last_filled = F.max(F.when(~is_blank(F.col("line_text")), F.col("line_no")))
+    files = lines.groupBy("file_name").agg(
+        utc_day(F.min("landed_at")).alias("landing_day"),
+        F.count("*").alias("lines"),
+        (last_filled > F.min("line_no")).alias("has_records"),
+    )
+    return files.where("has_records").drop("has_records")
+
+
+def _write_calendar(files: DataFrame, calendar: Folder) -> None:
+    """Write one small file per landing day. A file stream takes files by their age, so that follows the days."""
+    calendar.create()
+    for number, (day, file_count) in enumerate(sorted(files.groupBy("landing_day").count().collect()), start=1):
+        entry = {"landing_day": day.isoformat(), "batch_no": number, "file_count": file_count}
+        calendar.write_text(f"{day}.json", json.dumps(entry))
+        calendar.set_modified(f"{day}.json", datetime.fromtimestamp(0, UTC) + timedelta(seconds=number))

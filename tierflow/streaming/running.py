@@ -2,17 +2,16 @@
 
 import math
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from tierflow.errors import ConfigurationError
-from tierflow.sources.tables import VersionedTable
-from tierflow.sources.versions import Version
+from tierflow.session import session_settings
+from tierflow.sources.numbered import AppendOnlyTable
+from tierflow.sources.versions import VersionedTable
 
 # Spark's default store keeps all state on the heap, which suits only state that does not grow with the data.
 DISK_STATE_SETTINGS = {
@@ -23,20 +22,23 @@ DISK_STATE_SETTINGS = {
 }
 KEYS_PER_STATE_PARTITION = 5_000_000
 
+# The input files of one batch, 256 GiB: enough to keep a large cluster busy, and little to redo after a failure.
+BATCH_BYTES = 2**38
+
 BatchFunction = Callable[[DataFrame, int], object]
-BatchWriter = Callable[[DataFrame, Version | None, Mapping[str, Any]], object]
+Notes = Mapping[str, Any]
 
 _settings_lock = threading.Lock()
 
 
-def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
+def file_stream(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
     """A reader for files of any age. By default Spark skips a file that is a week older than the newest one."""
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
 
 
-def run_stream(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Run until the input present at the start is processed, or forever if `every` is given. Failures raise."""
-    return _await(_start(writer, checkpoint, every))
+def run_stream(stream: DataFrame, process: BatchFunction, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Process batches until the input present at the start is done, or forever if `every` is given. Failures raise."""
+    return _await(_start(stream.writeStream.foreachBatch(process), checkpoint, every))
 
 
 def run_stateful(
@@ -59,7 +61,7 @@ def run_stateful(
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         # A stream copies the session's settings when it starts.
-        with _temporary_settings(spark, settings):
+        with session_settings(spark, settings):
             query = _start(writer, checkpoint, every)
     return _await(query)
 
@@ -69,19 +71,21 @@ def state_partitions_for(spark: SparkSession, keys: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(keys / KEYS_PER_STATE_PARTITION))
 
 
-def exactly_once(table: VersionedTable, write: BatchWriter) -> BatchFunction:
+def exactly_once(
+    table: AppendOnlyTable | VersionedTable, job: str, write: Callable[[DataFrame, Notes], object]
+) -> BatchFunction:
     """Turn a write that must not be repeated into a function for `foreachBatch`.
 
-    Spark runs a batch again if it stopped before checkpointing it. So `write` gets the batch, the table's
-    latest version if there is one, and notes that name the batch, and commits rows and notes together.
+    Spark runs a batch again if it stopped before checkpointing it. So `write` gets the batch and notes that name it,
+    and commits rows and notes together. A table takes each `job` from one checkpoint only.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        base = table.version() if table.exists() else None
-        if base and base.notes.get("stream_id") != stream_id:
-            raise ConfigurationError(f"{table.path} was not written from this checkpoint and would count twice")
-        last_batch_id = base.notes["batch_id"] if base else -1
+        latest = table.folders.latest()
+        last_stream_id, last_batch_id = (latest.notes if latest else {}).get(job, (stream_id, -1))
+        if last_stream_id != stream_id:
+            raise ConfigurationError(f"{table.path} was written from another checkpoint, and rows would count twice")
         if batch_id > last_batch_id + 1:
             raise ConfigurationError(f"{table.path} lacks batches that the checkpoint has already passed")
 
@@ -89,7 +93,7 @@ def exactly_once(table: VersionedTable, write: BatchWriter) -> BatchFunction:
             # The rows are stored, but the stream's state advances only if the batch is computed.
             batch.write.format("noop").mode("overwrite").save()
         else:
-            write(batch, base, {"stream_id": stream_id, "batch_id": batch_id})
+            write(batch, {job: (stream_id, batch_id)})
 
     return process
 
@@ -105,18 +109,3 @@ def _await(query: StreamingQuery) -> StreamingQuery:
     finally:
         query.stop()
     return query
-
-
-@contextmanager
-def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -1,20 +1,19 @@
 """Keeping Silver and Gold tables current from a stream instead of rebuilding them."""
 
-from collections.abc import Mapping
-from typing import Any
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierflow.errors import ConfigurationError
 from tierflow.functions.measures import money, money_sum, sum_or_zero
 from tierflow.plans.gold.refresh import refresh_status_fulfillment
 from tierflow.plans.silver.cleaning import clean_rows
+from tierflow.plans.silver.compaction import compact_if_due
 from tierflow.plans.silver.merging import merge_lines
-from tierflow.plans.silver.rebuild import SILVER_LAYOUT, UNIQUE_LINES
-from tierflow.sources.tables import VersionedTable
-from tierflow.sources.versions import Version
-from tierflow.streaming.dedup import first_arrivals
-from tierflow.streaming.running import exactly_once, run_stateful, run_stream
+from tierflow.plans.silver.rebuild import SILVER_LAYOUT
+from tierflow.schema import ARRIVAL_ORDER, LINE_KEY
+from tierflow.sources.versions import VersionedTable
+from tierflow.streaming.dedup import new_keys
+from tierflow.streaming.running import Notes, exactly_once, run_stateful, run_stream
 
 
 def maintain_silver(bronze: DataFrame, silver: VersionedTable, checkpoint: str, every: str | None = None) -> None:
@@ -22,22 +21,24 @@ def maintain_silver(bronze: DataFrame, silver: VersionedTable, checkpoint: str,
 
     def process(batch: DataFrame, _: int) -> None:
         merge_lines(silver, clean_rows(batch))
+        compact_if_due(silver)
 
-    silver.create_if_absent(clean_rows(bronze).schema, SILVER_LAYOUT, {UNIQUE_LINES: True})
-    run_stream(bronze.writeStream.foreachBatch(process), checkpoint, every)
+    silver.create_if_absent(clean_rows(bronze).schema, SILVER_LAYOUT, LINE_KEY, ARRIVAL_ORDER)
+    run_stream(bronze, process, checkpoint, every)
 
 
 def maintain_status_fulfillment(
-    updates: DataFrame, silver: VersionedTable, gold: VersionedTable, checkpoint: str, every: str | None = None
+    updates: DataFrame, silver: VersionedTable, gold_path: str, checkpoint: str, every: str | None = None
 ) -> None:
-    """Merge each batch of clean updates into Silver, then correct the status table by what really changed."""
+    """Merge each batch of clean updates into Silver, then correct the status table by the orders that it touched."""
 
     def process(batch: DataFrame, _: int) -> None:
         merge_lines(silver, batch)
-        refresh_status_fulfillment(silver, gold)
+        refresh_status_fulfillment(silver, gold_path)
+        compact_if_due(silver)
 
-    refresh_status_fulfillment(silver, gold)
-    run_stream(updates.writeStream.foreachBatch(process), checkpoint, every)
+    refresh_status_fulfillment(silver, gold_path)
+    run_stream(updates, process, checkpoint, every)
 
 
 def maintain_daily_revenue(
@@ -58,10 +59,13 @@ def maintain_daily_revenue(
         F.col("qty").alias("total_qty"),
         F.isnotnull("order_id").cast("int").alias("order_lines"),
     )
-    orders = first_arrivals(lines.where(F.isnotnull("order_id")).select("date", "order_id"), ["date", "order_id"])
+    orders = new_keys(lines.where(F.isnotnull("order_id")), ["date", "order_id"])
     increments = sales.unionByName(orders.select("date", F.lit(1).alias("unique_orders")), allowMissingColumns=True)
 
-    def add(batch: DataFrame, base: Version | None, notes: Mapping[str, Any]) -> Version:
+    def add(batch: DataFrame, notes: Notes) -> None:
+        base = daily.folders.latest()
+        if base and base.notes.keys() != notes.keys():
+            raise ConfigurationError(f"{daily.path} was not written by this job, and rows would count twice")
         terms = batch.unionByName(daily.scan(base), allowMissingColumns=True) if base else batch
         days = terms.groupBy("date").agg(
             money(money_sum("unrounded_revenue")).alias("total_revenue"),
@@ -70,6 +74,6 @@ def maintain_daily_revenue(
             F.sum("order_lines").alias("order_lines"),
             money_sum("unrounded_revenue").alias("unrounded_revenue"),
         )
-        return daily.overwrite(days, notes=notes)
+        daily.overwrite(days, notes=notes)
 
-    run_stateful(increments, exactly_once(daily, add), checkpoint, every, state_partitions)
+    run_stateful(increments, exactly_once(daily, "daily revenue", add), checkpoint, every, state_partitions)
