@@ -7,20 +7,26 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import clean_lines, clean_row
-from tests.support import assert_same_table, bag, run_sql
+from tests.samples import clean_lines, clean_row, hour
+from tests.support import assert_same_table, bag, run_sql, tuples
+from tierflow.catalog import QUERIES
+from tierflow.errors import ConfigurationError
+from tierflow.plans.audit import breakdowns
 from tierflow.plans.audit import queries as audit
 from tierflow.plans.audit import sql as audit_sql
 from tierflow.plans.audit.publishing import publish_audit
+from tierflow.plans.audit.tallies import tally_on_demand
 from tierflow.plans.gold import queries as gold
 from tierflow.plans.gold import refresh, sales
 from tierflow.plans.gold import sql as gold_sql
 from tierflow.plans.gold.publishing import publish_gold
+from tierflow.plans.gold.reports import REPORTS, publish_reports
 from tierflow.plans.landing import queries as landing
-from tierflow.plans.silver.merging import delete_lines, merge_lines
+from tierflow.plans.silver.merging import delete_lines, merge_lines, merged_lines
 from tierflow.plans.silver.rebuild import store_silver
-from tierflow.sources.datasets import dataset_path, order_report
-from tierflow.sources.tables import VersionedTable, read_table
+from tierflow.session import run_together
+from tierflow.sources.datasets import dataset_path, order_report, silver_lines, silver_updates
+from tierflow.sources.tables import read_table
 
 
 def nulls_first(value):
@@ -81,11 +87,48 @@ def test_the_audit_stores_every_report(spark, awkward_dir, tmp_path):
         "category_revenue": audit_sql.REVENUE_BY_CATEGORY,
         "courier_crosstab": audit_sql.COURIER_CROSSTAB,
     }
-    assert {folder.name for folder in tmp_path.iterdir()} == {*statements, "state_revenue"}
+    assert {folder.name for folder in tmp_path.glob("[a-z]*")} == {*statements, "state_revenue"}
     for name, statement in statements.items():
         assert_same_table(read_table(spark, str(tmp_path / name)), run_sql(awkward_dir, statement))
 
 
+def test_the_audit_scans_the_export_three_times(spark, awkward_dir, tmp_path):
+    export, rows_read = order_report(spark, awkward_dir), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: rows_read.add(1) or True, "boolean", useArrow=False).asNondeterministic()
+    publish_audit(export.where(counted()), str(tmp_path)).collect()
+    assert rows_read.value == 3 * export.count()
+
+
+def test_every_courier_status_gets_its_own_column(spark, monkeypatch):
+    pairs = [("Seller", "Shipped"), ("Seller", "shipped"), ("Seller", "Lost at Sea"), ("Seller", ""), ("Seller", None)]
+    rows = [clean_row(0, fulfilment=who, courier_status=status) for who, status in [*pairs, ("Platform", "Shipped")]]
+    tally = tally_on_demand(clean_lines(spark, rows))
+
+    wide = breakdowns.wide_crosstab(tally)
+    assert wide.columns[2:] == ["column__1_pct", "lost_at_sea_pct", "shipped__3_pct", "shipped__4_pct"]
+    assert sorted(tuples(wide.toArrow())) == [("Platform", 1, 0, 0, 100, 0), ("Seller", 4, 25, 25, 25, 25)]
+    monkeypatch.setattr(breakdowns, "MAX_HEADINGS", 3)
+    with pytest.raises(ConfigurationError, match="too many"):
+        breakdowns.wide_crosstab(tally)
+
+
+def test_every_report_on_a_twice_merged_silver_equals_its_query_on_the_same_lines(spark, awkward_dir, tmp_path):
+    lines, updates = silver_lines(spark, awkward_dir), silver_updates(spark, awkward_dir)
+    versioned, plain = str(tmp_path / "versioned"), str(tmp_path / "plain")
+    silver = store_silver(lines, dataset_path(versioned, "silver_lines"))
+    for piece in (updates.where(F.col("ingest_timestamp") > hour(660)), updates):
+        merge_lines(silver, piece)
+    merged_lines(lines, updates).replace("", None, "category").write.parquet(dataset_path(plain, "silver_lines"))
+
+    stored = publish_reports(spark, silver.path, str(tmp_path / "reports"), list(REPORTS))
+    expected = dict(zip(REPORTS, run_together(spark, lambda name: QUERIES[name](spark, plain).toArrow(), REPORTS)))
+    for name, table in expected.items():
+        assert_same_table(stored[name], table)
+    assert_same_table(gold.gold_daily_revenue(spark, versioned), expected["gold_daily_revenue"])
+    with pytest.raises(ValueError, match="horoscope"):
+        publish_reports(spark, silver.path, str(tmp_path / "reports"), ["horoscope"])
+
+
 @pytest.fixture
 def silver(spark, tmp_path):
     rows = [
@@ -98,15 +141,22 @@ def silver(spark, tmp_path):
 
 
 def test_a_refresh_recomputes_only_the_affected_days(spark, silver, tmp_path):
-    daily = VersionedTable(spark, str(tmp_path / "daily"))
+    daily = str(tmp_path / "daily")
     refresh.refresh_daily_revenue(silver, daily)
     merge_lines(silver, clean_lines(spark, [clean_row(9, "A", sku="S1", date=None)]))
 
-    refreshed = refresh.refresh_daily_revenue(silver, daily)
+    files = refresh.refresh_daily_revenue(silver, daily).inputFiles()
 
     expected = [(None, 2, 1), (date(2024, 1, 2), 1, 0), (date(2024, 1, 3), 0, 0)]
-    assert bag(daily.read(), "date", "unique_orders", refresh.SILVER_VERSION) == Counter(expected)
-    assert refresh.refresh_daily_revenue(silver, daily).number == refreshed.number
+    assert bag(spark.read.parquet(daily), "date", "unique_orders", refresh.SILVER_VERSION) == Counter(expected)
+    assert refresh.refresh_daily_revenue(silver, daily).inputFiles() == files
+
+
+def test_a_refresh_is_handed_only_the_lines_or_orders_that_a_merge_touched(spark, silver):
+    old, new = silver.version(), merge_lines(silver, clean_lines(spark, [clean_row(9, "A", sku="S1")]))
+    assert [sorted(bag(side)) for side in silver.changes(old, new, ["index"])] == [[(1,)], [(9,)]]
+    by_order = silver.changes(old, new, ["index"], by=["order_id"])
+    assert [sorted(bag(side)) for side in by_order] == [[(1,), (2,)], [(2,), (9,)]]
 
 
 @pytest.mark.parametrize(
@@ -117,11 +167,9 @@ def test_a_refresh_recomputes_only_the_affected_days(spark, silver, tmp_path):
     ],
 )
 def test_a_refresh_equals_a_rebuild_after_any_changes(spark, silver, tmp_path, catch_up, rebuild):
-    stored = VersionedTable(spark, str(tmp_path / "gold"))
-
     def check() -> None:
         expected = rebuild(silver.read())
-        assert_same_table(stored.scan(catch_up(silver, stored)).select(*expected.columns), expected)
+        assert_same_table(catch_up(silver, str(tmp_path / "gold")).select(*expected.columns), expected)
 
     check()
     merge_lines(silver, clean_lines(spark, [clean_row(8, "A", sku="S1", amount=0.1), clean_row(9, "B")]))

@@ -1,12 +1,17 @@
 """Exact distinct counts for every subset of some dimensions."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def grouping_id(grouped: Collection[str], dimensions: Sequence[str]) -> int:
+    """Spark's id of a grouping set: one bit per dimension, the first highest, set where it is not grouped."""
+    return sum(2**place for place, name in enumerate(reversed(dimensions)) if name not in grouped)
+
+
 def distinct_count_cube(rows: DataFrame, dimensions: Sequence[str], counted: str, name: str) -> DataFrame:
     """`rolled_up` (Spark's grouping id), the dimensions, and the distinct non-null values of `counted`.
 

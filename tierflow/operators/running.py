@@ -44,16 +44,24 @@ def running_totals(
 
 
 def exact_quantiles(
-    rows: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]
+    rows: DataFrame,
+    by: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float],
+    weight: str | None = None,
+    with_deviation: bool = False,
 ) -> DataFrame:
     """Per group: `value_count`, `mean` and one column per named quantile of the non-null values.
 
     The quantile p lies at position p * (n - 1) of the sorted values, interpolated linearly. Spark's own
     exact percentile holds a group's distinct values in one buffer; this counts equal values first and
-    finds the positions in their running count.
+    finds the positions in their running count. A row counts `weight` times. `with_deviation` adds the
+    sample standard deviation as `std`.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("copies"))
-    ranked = running_totals(counts, [F.col(value)], ["copies"], by)
+    copies = F.sum(weight) if weight else F.count("*")
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(copies.alias("copies"))
+    counts = counts.withColumn("sum", F.col(value) * F.col("copies"))
+    ranked = running_totals(counts, [F.col(value)], ["copies", "sum"], by)
 
     def quantile(share: float) -> Column:
         position = (F.col("total_copies") - 1) * float(share)
@@ -61,8 +69,11 @@ def exact_quantiles(
         above = F.min(F.when(F.col("running_copies") > F.ceil(position), F.col(value)))
         return below + (above - below) * F.max(position % 1)
 
+    squares = F.sum(F.col("copies") * (F.col(value) - F.col("total_sum") / F.col("total_copies")) ** 2)
+    deviation = [F.sqrt(F.try_divide(squares, F.sum("copies") - 1)).alias("std")] if with_deviation else []
     return ranked.groupBy(*by).agg(
         F.sum("copies").alias("value_count"),
-        (F.sum(F.col(value) * F.col("copies")) / F.sum("copies")).alias("mean"),
+        (F.sum("sum") / F.sum("copies")).alias("mean"),
+        *deviation,
         *[quantile(share).alias(name) for name, share in quantiles.items()],
     )

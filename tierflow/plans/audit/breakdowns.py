@@ -1,53 +1,46 @@
-"""First business figures from a raw export: repeats count each time, and a missing amount counts as 0."""
-
-from collections.abc import Sequence
+"""First business figures from the tallies of a raw export."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierflow.functions.measures import money, money_sum, order_lines, percent, sum_or_zero
-from tierflow.functions.names import snake_case
+from tierflow.errors import ConfigurationError
+from tierflow.functions.measures import money, percent, sum_or_zero, sum_where
+from tierflow.functions.names import safe_names
+from tierflow.plans.audit.tallies import Tally
 from tierflow.sources.workspace import materialize
 
-# The courier statuses that get a column of their own in the wide cross-tab.
-COURIER_STATUSES = ("Shipped", "Unshipped", "Cancelled", "Held at Hub")
+# A column with more values than this is no classification, and crossing it is an error.
+MAX_HEADINGS = 1_000
 
 
-def revenue_by_status(export: DataFrame) -> DataFrame:
+def revenue_by_status(tally: Tally) -> DataFrame:
     """Lines, revenue and the average amount per known status, highest revenue first."""
-    return _revenue_by(export, "status")
+    return _revenue_by(tally, "status")
 
 
-def revenue_by_category(export: DataFrame) -> DataFrame:
+def revenue_by_category(tally: Tally) -> DataFrame:
     """Lines, units, revenue and the average amount per known category, highest revenue first."""
-    return _revenue_by(export, "category", sum_or_zero("qty").alias("qty"))
+    return _revenue_by(tally, "category", F.col("units").alias("qty"))
 
 
-def revenue_by_state(export: DataFrame) -> DataFrame:
+def revenue_by_state(tally: Tally) -> DataFrame:
     """Lines and unrounded revenue per shipping state. With the unknown state, they add up to the whole export."""
-    return export.groupBy("ship_state").agg(order_lines(), F.zeroifnull(money_sum("amount")).alias("revenue"))
+    return tally("ship_state").select("ship_state", "order_lines", "revenue")
 
 
-def top_states(export: DataFrame, count: int = 15) -> DataFrame:
+def top_states(tally: Tally, count: int = 15) -> DataFrame:
     """The states with the highest revenue; ties go to the smaller name."""
     order = [F.desc("revenue"), F.asc_nulls_last("ship_state")]
-    best = revenue_by_state(export).withColumn("revenue", money("revenue")).orderBy(*order).limit(count)
+    best = revenue_by_state(tally).withColumn("revenue", money("revenue")).orderBy(*order).limit(count)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 
-def crosstab(export: DataFrame, down: str = "fulfilment", across: str = "courier_status") -> DataFrame:
-    """One row per cell of a cross-tab, empty cells included, with its percentage of its `down` value.
-
-    The grid is laid out from the counted cells. As in a pivot, the distinct `across` values are held as one list.
-    """
-    cells = materialize(export.dropna(subset=[down, across]).groupBy(down, across).count())
-    grid = (
-        cells.groupBy(down)
-        .agg(F.sum("count").alias("total"))
-        .withColumn("headings", cells.agg(F.collect_set(across)).scalar())
-        .select(down, F.explode_outer("headings").alias(across), "total")
-    )
-    row_count = sum_or_zero("count")
+def crosstab(tally: Tally, down: str = "fulfilment", across: str = "courier_status") -> DataFrame:
+    """One row per cell of a cross-tab, empty cells included, with its percentage of its `down` value."""
+    cells, headings = _cells_and_headings(tally, down, across)
+    totals = cells.groupBy(down).agg(F.sum("row_count").alias("total"))
+    grid = totals.withColumn(across, F.explode(F.lit(headings).cast("array<string>")))
+    row_count = sum_or_zero("row_count")
     return (
         cells.unionByName(grid, allowMissingColumns=True)
         .groupBy(down, across)
@@ -55,24 +48,28 @@ def crosstab(export: DataFrame, down: str = "fulfilment", across: str = "courier
     )
 
 
-def wide_crosstab(
-    export: DataFrame,
-    down: str = "fulfilment",
-    across: str = "courier_status",
-    headings: Sequence[str] = COURIER_STATUSES,
-) -> DataFrame:
-    """The percentages of `crosstab` as a matrix for a heat map: one column per heading, and one for all others."""
-    conditions = {snake_case(heading): F.col(across) == heading for heading in headings}
-    conditions["other"] = ~F.col(across).isin(*headings)
-    shares = [percent(F.count_if(met), F.count("*")).alias(f"{name}_pct") for name, met in conditions.items()]
-    return export.dropna(subset=[down, across]).groupBy(down).agg(F.count("*").alias("row_count"), *shares)
+def wide_crosstab(tally: Tally, down: str = "fulfilment", across: str = "courier_status") -> DataFrame:
+    """The percentages of `crosstab` as a matrix for a heat map, with a column for each `across` value in sort order.
 
-
-def _revenue_by(export: DataFrame, dimension: str, *more: Column) -> DataFrame:
-    revenue = F.zeroifnull(money_sum("amount"))
-    return (
-        export.where(F.isnotnull(dimension))
-        .groupBy(dimension)
-        .agg(order_lines(), *more, revenue.alias("revenue"), (revenue / F.count("*")).alias("avg_amount"))
-        .orderBy(F.desc("revenue"), dimension)
-    )
+    A column is named after its value in snake case. Values that would share a name get their place appended.
+    """
+    cells, headings = _cells_and_headings(tally, down, across)
+    shares = [
+        percent(sum_where(F.col(across) == heading, "row_count"), F.sum("row_count")).alias(f"{name}_pct")
+        for heading, name in zip(headings, safe_names(headings))
+    ]
+    return cells.groupBy(down).agg(F.sum("row_count").alias("row_count"), *shares)
+
+
+def _cells_and_headings(tally: Tally, down: str, across: str) -> tuple[DataFrame, list[str]]:
+    cells = materialize(tally(down, across).select(down, F.col(across).cast("string"), "row_count").dropna())
+    headings = [heading for (heading,) in cells.select(across).distinct().orderBy(across).take(MAX_HEADINGS + 1)]
+    if len(headings) > MAX_HEADINGS:
+        raise ConfigurationError(f"{across} has more than {MAX_HEADINGS} values, too many for a cross-tab")
+    return cells, headings
+
+
+def _revenue_by(tally: Tally, dimension: str, *more: Column) -> DataFrame:
+    average = (F.col("revenue") / F.col("row_count")).alias("avg_amount")
+    known = tally(dimension).where(F.isnotnull(dimension))
+    return known.select(dimension, "order_lines", *more, "revenue", average).orderBy(F.desc("revenue"), dimension)

@@ -5,19 +5,19 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.measures import sum_where
 from tierflow.functions.parsing import parse_date
+from tierflow.plans.audit.tallies import Tally
 
 
-def date_texts(export: DataFrame) -> DataFrame:
+def date_texts(tally: Tally) -> DataFrame:
     """Every distinct date text, null included, with its rows and the `day` it means, if any."""
-    texts = export.groupBy("date").agg(F.count("*").alias("row_count"))
-    return texts.select("date", parse_date(F.col("date")).alias("day"), "row_count")
+    return tally("date").select("date", parse_date(F.col("date")).alias("day"), "row_count")
 
 
-def audit_dates(export: DataFrame) -> DataFrame:
+def audit_dates(tally: Tally) -> DataFrame:
     """One row: the range of days covered, the days missing in it, and the rows whose date does not parse."""
     # A day has exactly one valid text, so counting valid texts counts days.
     first, last, days = F.min("day"), F.max("day"), F.count("day")
-    return date_texts(export).agg(
+    return date_texts(tally).agg(
         first.alias("first_date"),
         last.alias("last_date"),
         days.alias("distinct_days"),

@@ -2,12 +2,15 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.measures import sum_or_zero
 from tierflow.operators.running import exact_quantiles
+from tierflow.plans.audit.tallies import Tally
+from tierflow.sources.workspace import measure
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -17,47 +20,32 @@ _CELL_WIDTH = 0.01
 _KERNEL_REACH = 10
 
 
-def value_counts(rows: DataFrame, columns: Sequence[str] = ("status", "category", "size")) -> DataFrame:
+def value_counts(tally: Tally, columns: Sequence[str] = ("status", "category", "size")) -> DataFrame:
     """The rows per value of each text column, most frequent first."""
-    cells = rows.unpivot([], list(columns), "column_name", "value").where(F.isnotnull("value"))
-    counts = cells.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
-    return counts.orderBy("column_name", F.desc("row_count"), "value")
+    return _counted_values(tally, columns, "string").orderBy("column_name", F.desc("row_count"), "value")
 
 
-def describe_numbers(rows: DataFrame, columns: Sequence[str] = ("qty", "amount")) -> DataFrame:
+def describe_numbers(tally: Tally, columns: Sequence[str] = ("qty", "amount")) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of each numeric column."""
-    numbers = rows.select(*[F.col(name).cast("double") for name in columns])
-
-    def moments(name: str) -> Column:
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            F.avg(name).alias("mean"),
-            F.stddev_samp(name).alias("std"),
-            F.min(name).alias("min_value"),
-            F.max(name).alias("max_value"),
-        )
-
-    summary = numbers.agg(F.array(*map(moments, columns)).alias("columns")).select(F.inline("columns"))
-    cells = numbers.unpivot([], list(columns), "column_name", "value")
-    quartiles = exact_quantiles(cells, ["column_name"], "value", QUARTILES).select("column_name", *QUARTILES)
-    return summary.join(quartiles, "column_name", "left").select(
-        "column_name", "value_count", "mean", "std", "min_value", *QUARTILES, "max_value"
-    )
+    counts, quantiles = _counted_values(tally, columns, "double"), {"min_value": 0, **QUARTILES, "max_value": 1}
+    summary = exact_quantiles(counts, ["column_name"], "value", quantiles, weight="row_count", with_deviation=True)
+    every_column = counts.sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(columns))))
+    described = every_column.toDF("column_name").join(summary, "column_name", "left").fillna({"value_count": 0})
+    return described.select("column_name", "value_count", "mean", "std", *quantiles)
 
 
-def histogram(rows: DataFrame, column: str = "amount", bins: int = 40) -> DataFrame:
+def histogram(tally: Tally, column: str = "amount", bins: int = 40) -> DataFrame:
     """The rows in each of `bins` equally wide bins from the smallest to the largest value, empty bins included."""
-    values = rows.select(F.col(column).cast("double").alias("value")).dropna()
-    low, high = values.agg(F.min("value"), F.max("value")).first()
+    values = measure(_counted_values(tally, [column], "double"), low=F.min("value"), high=F.max("value"))
+    low, high = values.figures["low"], values.figures["high"]
     if low is None:
-        return _no_rows(rows, bin="int", bin_start="double", bin_end="double", row_count="bigint")
+        return _no_rows(values.rows, bin="int", bin_start="double", bin_end="double", row_count="bigint")
     if low == high:
         low, high = low - 0.5, high + 0.5
     width = (high - low) / bins
 
     place = F.least(F.floor((F.col("value") - low) / width), F.lit(bins - 1))
-    counts = _sum_per_place(values.select(place.alias("place"), F.lit(1).alias("weight")), bins)
+    counts = _sum_per_place(values.rows.select(place.alias("place"), F.col("row_count").alias("weight")), bins)
     return counts.select(
         F.col("place").alias("bin"),
         (F.col("place") * width + low).alias("bin_start"),
@@ -93,6 +81,12 @@ def density_curve(rows: DataFrame, column: str = "amount", points: int = 200) ->
     )
 
 
+def _counted_values(tally: Tally, columns: Sequence[str], value_type: str) -> DataFrame:
+    """The row_count of each column_name and non-null value."""
+    counts = [tally(name).select(F.lit(name), F.col(name).cast(value_type), "row_count") for name in columns]
+    return reduce(DataFrame.union, counts).toDF("column_name", "value", "row_count").where(F.isnotnull("value"))
+
+
 def _sum_per_place(terms: DataFrame, places: int) -> DataFrame:
     """The total `weight` of each `place` from 0 up to `places`, 0 where there is none."""
     every_place = terms.sparkSession.range(0, places, numPartitions=1).toDF("place")

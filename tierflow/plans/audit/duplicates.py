@@ -1,12 +1,12 @@
 """Repeated rows and keys, for choosing and checking a deduplication key. Null equals null."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.measures import sum_or_zero
+from tierflow.functions.measures import sum_where
+from tierflow.operators.cubes import grouping_id
 from tierflow.operators.joins import attach_group_figures
 from tierflow.schema import LINE_KEY
 
@@ -19,14 +19,16 @@ LISTED_COLUMNS = ("index", "order_id", "sku", "asin", "date", "status", "courier
 
 
 def count_duplicates(export: DataFrame, keys: Mapping[str, Sequence[str]] = CANDIDATE_KEYS) -> DataFrame:
-    """The rows that deduplication would remove: by whole row ('full_row'), and under each candidate key."""
+    """The rows that deduplication would remove: by whole row ('full_row'), and under each candidate key.
 
-    def surplus(name: str, key: Sequence[str | Column]) -> DataFrame:
-        extra_rows = sum_or_zero(F.col("count") - 1).alias("duplicate_count")
-        return export.groupBy(*key).count().agg(F.lit(name).alias("check_name"), extra_rows)
-
-    checks = {"full_row": ("index", *LINE_KEY, _digest(export.columns)), **keys}
-    return reduce(DataFrame.unionByName, [surplus(name, key) for name, key in checks.items()])
+    One scan counts the rows under all keys, as grouping sets.
+    """
+    checks = {"full_row": ("index", *LINE_KEY, "_digest"), **keys}
+    columns = list(dict.fromkeys(name for key in checks.values() for name in key))
+    groups = export.withColumn("_digest", _digest(export.columns)).groupingSets(list(checks.values()), *columns)
+    counts = groups.agg(F.grouping_id().alias("level"), (F.count("*") - 1).alias("surplus"))
+    totals = [sum_where(F.col("level") == grouping_id(key, columns), "surplus") for key in checks.values()]
+    return counts.agg(*totals).toDF(*checks).unpivot([], list(checks), "check_name", "duplicate_count")
 
 
 def list_duplicates(export: DataFrame, key: Sequence[str] = LINE_KEY) -> DataFrame:

@@ -2,38 +2,59 @@
 
 from collections.abc import Mapping
 from functools import partial, reduce
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.measures import rounded_sum, sum_where
 from tierflow.plans.audit import breakdowns, columns, dates, distributions, duplicates
+from tierflow.plans.audit.tallies import tally_at_once
 from tierflow.session import run_together
 from tierflow.sources.tables import publish
 
-AUDIT_REPORTS = {
-    "schema_profile": columns.profile_columns,
+TALLY_REPORTS = {
     "numeric_summary": distributions.describe_numbers,
-    "duplicates": duplicates.count_duplicates,
+    "amount_histogram": distributions.histogram,
+    "courier_crosstab": breakdowns.crosstab,
     "dates": dates.audit_dates,
     "value_counts": distributions.value_counts,
-    "amount_histogram": distributions.histogram,
     "status_revenue": breakdowns.revenue_by_status,
     "category_revenue": breakdowns.revenue_by_category,
     "state_revenue": breakdowns.revenue_by_state,
-    "courier_crosstab": breakdowns.crosstab,
 }
 
+# The tallies that these reports ask for.
+_GROUPINGS = (
+    *((name,) for name in ("date", "status", "category", "size", "ship_state", "qty", "amount")),
+    ("fulfilment", "courier_status"),
+)
+
 
 def publish_audit(export: DataFrame, reports_path: str) -> DataFrame:
-    """Store the AUDIT_REPORTS, side by side, and the missing values under one folder, and return their `headline`."""
+    """Store all reports of the audit under one folder and return their `headline`.
+
+    The export is scanned three times, side by side: for the column profile, which also gives the missing values, for
+    the duplicates, and for the tallies behind all TALLY_REPORTS.
+    """
+    spark, stored = export.sparkSession, {}
+
+    def store(name: str, report: DataFrame) -> None:
+        stored[name] = publish(report, f"{reports_path}/{name}")
+
+    def store_profile() -> None:
+        store("schema_profile", columns.profile_columns(export))
+        store("missing_values", columns.missing_values_in_profile(stored["schema_profile"]))
+
+    def store_duplicates() -> None:
+        store("duplicates", duplicates.count_duplicates(export))
 
-    def store(name: str) -> DataFrame:
-        return publish(AUDIT_REPORTS[name](export), f"{reports_path}/{name}")
+    def store_tallied() -> None:
+        tally = tally_at_once(export, _GROUPINGS)
+        run_together(spark, lambda name: store(name, TALLY_REPORTS[name](tally)), TALLY_REPORTS)
 
-    reports = dict(zip(AUDIT_REPORTS, run_together(export.sparkSession, store, AUDIT_REPORTS)))
-    publish(columns.missing_values_in_profile(reports["schema_profile"]), f"{reports_path}/missing_values")
-    return headline(reports)
+    run_together(spark, call, [store_tallied, store_profile, store_duplicates])
+    return headline(stored)
 
 
 def headline(reports: Mapping[str, DataFrame]) -> DataFrame:

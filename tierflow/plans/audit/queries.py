@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.plans.audit import breakdowns, columns, dates, distributions, duplicates, publishing
+from tierflow.plans.audit.tallies import Tally, tally_on_demand
 from tierflow.sources.datasets import order_report
 from tierflow.sources.workspace import new_folder
 
@@ -44,27 +45,27 @@ def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the range of order days, its gaps and the dates that do not parse."""
-    return dates.audit_dates(order_report(spark, data_dir))
+    return dates.audit_dates(_tally(spark, data_dir))
 
 
 def distinct_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every distinct date text with its rows, to see which spellings fail to parse."""
-    return dates.date_texts(order_report(spark, data_dir))
+    return dates.date_texts(_tally(spark, data_dir))
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe quantity and amount, with exact quartiles."""
-    return distributions.describe_numbers(order_report(spark, data_dir))
+    return distributions.describe_numbers(_tally(spark, data_dir))
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows per status, per category and per size."""
-    return distributions.value_counts(order_report(spark, data_dir))
+    return distributions.value_counts(_tally(spark, data_dir))
 
 
 def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the amounts in 40 bins of equal width."""
-    return distributions.histogram(order_report(spark, data_dir))
+    return distributions.histogram(_tally(spark, data_dir))
 
 
 def amount_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,24 +75,28 @@ def amount_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare order statuses by lines, revenue and average amount."""
-    return breakdowns.revenue_by_status(order_report(spark, data_dir))
+    return breakdowns.revenue_by_status(_tally(spark, data_dir))
 
 
 def category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare categories by lines, units, revenue and average amount."""
-    return breakdowns.revenue_by_category(order_report(spark, data_dir))
+    return breakdowns.revenue_by_category(_tally(spark, data_dir))
 
 
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 15 shipping states with the highest revenue."""
-    return breakdowns.top_states(order_report(spark, data_dir))
+    return breakdowns.top_states(_tally(spark, data_dir))
 
 
 def courier_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each courier status's share of each fulfilment channel, one row per cell."""
-    return breakdowns.crosstab(order_report(spark, data_dir))
+    return breakdowns.crosstab(_tally(spark, data_dir))
 
 
 def courier_crosstab_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the same shares with one row per channel and one column per courier status."""
-    return breakdowns.wide_crosstab(order_report(spark, data_dir))
+    return breakdowns.wide_crosstab(_tally(spark, data_dir))
+
+
+def _tally(spark: SparkSession, data_dir: str) -> Tally:
+    return tally_on_demand(order_report(spark, data_dir))

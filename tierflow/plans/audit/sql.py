@@ -115,17 +115,6 @@ SELECT fulfilment, courier_status, count("index") AS row_count,
 FROM grid LEFT JOIN taken USING (fulfilment, courier_status) GROUP BY fulfilment, courier_status
 """
 
-WIDE_COURIER_CROSSTAB = f"""
-SELECT fulfilment, count(*) AS row_count,
-       100 * count(*) FILTER (courier_status = 'Shipped') / row_count AS shipped_pct,
-       100 * count(*) FILTER (courier_status = 'Unshipped') / row_count AS unshipped_pct,
-       100 * count(*) FILTER (courier_status = 'Cancelled') / row_count AS cancelled_pct,
-       100 * count(*) FILTER (courier_status = 'Held at Hub') / row_count AS held_at_hub_pct,
-       100 * count(*) FILTER (courier_status NOT IN ('Shipped', 'Unshipped', 'Cancelled', 'Held at Hub'))
-           / row_count AS other_pct
-FROM {_CROSSED} GROUP BY fulfilment
-"""
-
 AUDIT_HEADLINE = f"""
 WITH profile AS ({COLUMN_PROFILE})
 SELECT count(*) AS row_count, (SELECT count(*) FROM profile)::INTEGER AS column_count,
