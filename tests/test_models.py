@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import clean_lines, clean_row
-from tests.support import assert_same_table, frame_of
+from tests.support import assert_same_table, frame_of, shuffled_join_keys
 from tierflow.functions.parsing import parse_date
 from tierflow.plans.models import cancellation, forecast, pricing, queries
 from tierflow.sources.datasets import dataset_path, order_report, silver_lines
@@ -91,6 +91,40 @@ def test_reported_quality_counts_ties_half(spark):
     assert cancellation.measure_quality(scored, ["risk"]) == {"risk": cancellation.Quality(3.5 / 4, 0.5625 / 4)}
 
 
+def test_the_reported_area_is_exact_for_scores_that_barely_differ(spark):
+    draw = np.random.default_rng(0)
+    risks, outcomes = pd.Series(0.3 + draw.integers(0, 300, 2000) * 1e-9), pd.Series(draw.random(2000) < 0.3)
+    scored = frame_of(spark, list(zip(outcomes, risks)), "is_cancelled", "risk")
+    reported = cancellation.measure_quality(scored, ["risk"])["risk"].area_under_roc
+    assert reported == pytest.approx(area_under_roc(risks, outcomes), abs=1e-12)
+
+
+@pytest.mark.parametrize("lasts", [True, False])
+def test_the_business_flag_is_used_only_if_its_effect_lasts_within_the_history(spark, lasts):
+    early, late = date(2024, 1, 1), date(2024, 1, 20)
+    cancelled = {(early, True): 150, (late, True): 150 if lasts else 30}
+    history = [
+        clean_row(n, date=day, b2b=b2b, status="Cancelled" if n < cancelled.get((day, b2b), 30) else "Shipped")
+        for day in (early, late)
+        for b2b in (True, False)
+        for n in range(300)
+    ]
+    assert ("b2b" in cancellation.choose_predictors(clean_lines(spark, history), late)) == lasts
+
+
+def test_the_baseline_amount_is_the_exact_median_and_no_category_is_gathered(spark, generated_dir, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    history, later = split_export(generated_dir)
+    export = order_report(spark, generated_dir).distinct()
+    prices = publish(pricing.learn_prices(export.where(F.col("index").isin(history.index.tolist()))), str(tmp_path))
+    estimated = by_index(pricing.with_estimates(export, prices))
+
+    units = history.amount / history.qty
+    expected = later.qty * later.category.map(units.groupby(history.category).median()).fillna(units.median())
+    assert estimated.baseline_amount[later.index].to_numpy() == pytest.approx(expected.to_numpy(), rel=1e-12)
+    assert not shuffled_join_keys(pricing._with_prices(export, prices))
+
+
 def test_estimated_amounts_beat_category_prices(spark, data_dir, caplog):
     caplog.set_level(logging.INFO, "tierflow")
     history, later = split_export(data_dir)

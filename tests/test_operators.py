@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame_of, plan_of
+from tests.support import bag, frame_of, plan_of, shuffled_join_keys
 from tierflow.operators import joins
 from tierflow.operators.baskets import repeated_pairs
 from tierflow.operators.calendars import fill_calendar
@@ -81,6 +81,15 @@ def test_a_giant_basket_is_not_expanded_into_its_billions_of_pairs(spark):
     assert bag(repeated_pairs(items)) == Counter([(7, 9, 2)])
 
 
+def test_the_pairs_of_a_best_seller_are_not_gathered_by_item(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    baskets = [range(30), *([0, 1 + number // 2] for number in range(600))]
+    items = frame_of(spark, [(at, item) for at, basket in enumerate(baskets) for item in basket], "basket", "item")
+    pairs = repeated_pairs(items, bulk_items=10)
+    assert bag(pairs) == Counter((0, item, 2 + (item < 30)) for item in range(1, 301))
+    assert "basket" in shuffled_join_keys(pairs) and "item_" not in shuffled_join_keys(pairs)
+
+
 def test_components_of_long_chains_a_star_and_a_ring(spark):
     chain, shuffled = list(range(30_000)), random.Random(5).sample(range(40_000, 41_000), 1000)
     star, ring = list(range(50_000, 52_000)), [-1, -2, -3]

@@ -7,8 +7,8 @@ from tierflow.functions.parsing import is_blank
 
 
 def folded(name: str) -> Column:
-    """A text column without case and surrounding spaces; null becomes empty."""
-    return F.lower(F.trim(F.coalesce(name, F.lit(""))))
+    """A column as text without case and surrounding spaces; null becomes empty."""
+    return F.lower(F.trim(F.coalesce(F.col(name).cast("string"), F.lit(""))))
 
 
 def is_cancelled() -> Column:

@@ -1,10 +1,12 @@
 """Exact counts of the item pairs that share several baskets."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.operators.joins import attach_group_figures, broadcast_if_small
-from tierflow.sources.workspace import materialize, measure
+from tierflow.operators.joins import attach_group_figures, broadcast_if_small, look_up
+from tierflow.sources.workspace import Measured, measure
 
 # Baskets above this size take the costlier route that does not depend on their size. No result depends on it.
 BULK_BASKET_ITEMS = 100
@@ -28,9 +30,10 @@ def repeated_pairs(items: DataFrame, bulk_items: int = BULK_BASKET_ITEMS) -> Dat
         return _count(_pairs(items, items, ["basket"])).where(F.col("baskets") >= 2)
 
     ordinary = items.join(broadcast_if_small(bulk_sizes), "basket", "left_anti")
-    bulk = materialize(attach_group_figures(items, bulk_sizes.rows, ["basket"], "size"))
-    anchors = materialize(bulk.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("anchor")))
-    unanchored = bulk.drop("size").join(anchors.select("item", "anchor.basket"), ["basket", "item"], "left_anti")
+    bulk = measure(attach_group_figures(items, bulk_sizes.rows, ["basket"], "size"))
+    anchors = measure(bulk.rows.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("anchor")))
+    anchored = anchors.rows.select("item", "anchor.basket")
+    unanchored = bulk.rows.drop("size").join(anchored, ["basket", "item"], "left_anti")
 
     found = _pairs(ordinary, ordinary, ["basket"]).unionByName(_pairs_in_blocks(unanchored, bulk_items))
     return _add_anchor_baskets(_count(found), anchors, bulk).where(F.col("baskets") >= 2)
@@ -55,15 +58,15 @@ def _pairs_in_blocks(items: DataFrame, block_items: int) -> DataFrame:
     return _pairs(in_every_block, in_own_block.hint("merge"), ["basket", "block"])
 
 
-def _add_anchor_baskets(counts: DataFrame, anchors: DataFrame, bulk: DataFrame) -> DataFrame:
-    """Count the smaller of a pair's two anchors too, if it holds the other item."""
-    anchor_a, anchor_b = F.col("anchor_a"), F.col("anchor_b")
-    candidates = (
-        counts.join(anchors.toDF("item_a", "anchor_a"), "item_a", "left")
-        .join(anchors.toDF("item_b", "anchor_b"), "item_b", "left")
-        .withColumn("basket", F.when(anchor_a < anchor_b, anchor_a).otherwise(anchor_b)["basket"])
-        .withColumn("item", F.when(anchor_a < anchor_b, F.col("item_b")).otherwise(F.col("item_a")))
-    )
-    probed = candidates.join(bulk, ["basket", "item"], "left")
+def _add_anchor_baskets(counts: DataFrame, anchors: Measured, bulk: Measured) -> DataFrame:
+    """Count the smaller of a pair's two anchors too, if it holds the other item. A best seller is in many pairs."""
+    for side in ("a", "b"):
+        counts = look_up(counts, replace(anchors, rows=anchors.rows.toDF(f"item_{side}", side)), [f"item_{side}"])
+    is_a_smaller = F.col("a") < F.col("b")
+    probes = {
+        "basket": F.when(is_a_smaller, F.col("a.basket")).otherwise(F.col("b.basket")),
+        "item": F.when(is_a_smaller, F.col("item_b")).otherwise(F.col("item_a")),
+    }
+    probed = look_up(counts.withColumns(probes), bulk, ["basket", "item"])
     baskets = F.col("baskets") + F.col("size").isNotNull().cast("int")
     return probed.select("item_a", "item_b", baskets.alias("baskets"))

@@ -1,19 +1,22 @@
 """The risk that an order line will be cancelled, from what is known when it is placed."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.measures import rate
 from tierflow.functions.orders import folded, has_promotion, is_cancelled
 from tierflow.operators.joins import look_up
-from tierflow.sources.workspace import measure
+from tierflow.operators.running import running_totals
+from tierflow.session import run_together
+from tierflow.sources.workspace import Scratch, measure
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +26,14 @@ _HASH_BUCKETS = 2**12
 # The variance of the normal prior on each weight, in log-odds. It keeps rare values near the average.
 _PRIOR_VARIANCE = 0.1
 
+# Products and cities are left out: most have too few lines to add to their category and state.
+BASIC_PREDICTORS = ("fulfilment", "sales_channel", "ship_service_level", "category", "ship_state")
+
+# These are added only if they lower the squared error on the end of the training period by a clear share.
+OPTIONAL_PREDICTORS = ("b2b", "size")
+_VALIDATION_PERIOD = timedelta(days=14)
+_MIN_IMPROVEMENT = 0.005
+
 
 @dataclass(frozen=True)
 class Quality:
@@ -32,13 +43,29 @@ class Quality:
     mean_squared_error: float | None
 
 
-def train_model(history: DataFrame, model_path: str) -> LogisticRegressionModel:
+def choose_predictors(history: DataFrame, validate_from: date) -> Sequence[str]:
+    """Try the OPTIONAL_PREDICTORS within the history: train on the lines before a day, and judge on the others."""
+    candidates, is_early = (BASIC_PREDICTORS, BASIC_PREDICTORS + OPTIONAL_PREDICTORS), F.col("date") < validate_from
+
+    def squared_error(columns: Sequence[str]) -> float:
+        model = train_model(history.where(is_early), scratch.new_path(), columns)
+        errors = (F.col("cancel_probability") - is_cancelled().cast("double")) ** 2
+        return score_lines(model, history.where(~is_early), columns).agg(F.sum(errors)).first()[0] or 0.0
+
+    with Scratch(history.sparkSession) as scratch:
+        basic, extended = run_together(history.sparkSession, squared_error, candidates)
+    return candidates[extended < (1 - _MIN_IMPROVEMENT) * basic]
+
+
+def train_model(
+    history: DataFrame, model_path: str, columns: Sequence[str] = BASIC_PREDICTORS
+) -> LogisticRegressionModel:
     """Fit a logistic regression to past lines, store it in a new folder and return it as read back.
 
     Lines that agree in all predictors and in their outcome become one weighted row, so the lines are read once
     and the iterations run on a table that stops growing.
     """
-    predictors = _predictors()
+    predictors = _predictors(columns)
     cells = (
         history.withColumns(predictors)
         .groupBy(*predictors, is_cancelled().cast("double").alias("label"))
@@ -52,14 +79,16 @@ def train_model(history: DataFrame, model_path: str) -> LogisticRegressionModel:
     training = measure(cells, lines=F.sum("weight"))
     penalty = 1 / (_PRIOR_VARIANCE * training.figures["lines"])
     regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-5)
-    regression.fit(_with_features(training.rows)).save(model_path)
+    regression.fit(_with_features(training.rows, columns)).save(model_path)
     # A freshly fitted model refers to the session, which cannot be sent to tasks once it has observed metrics.
     return LogisticRegressionModel.load(model_path)
 
 
-def score_lines(model: LogisticRegressionModel, lines: DataFrame) -> DataFrame:
-    """Add each line's `cancel_probability`. Its status is not looked at."""
-    scored = model.transform(_with_features(lines.withColumns(_predictors())))
+def score_lines(
+    model: LogisticRegressionModel, lines: DataFrame, columns: Sequence[str] = BASIC_PREDICTORS
+) -> DataFrame:
+    """Add each line's `cancel_probability`, from the columns that the model was trained on."""
+    scored = model.transform(_with_features(lines.withColumns(_predictors(columns)), columns))
     return scored.select(*lines.columns, vector_to_array(F.col("probability"))[1].alias("cancel_probability"))
 
 
@@ -78,21 +107,22 @@ def with_baseline(history: DataFrame, lines: DataFrame) -> DataFrame:
 def measure_quality(scored: DataFrame, scores: list[str]) -> dict[str, Quality]:
     """Judge several probability columns against `is_cancelled` in one scan.
 
-    The ROC curve is traced over 10,001 equal steps of probability, with ties counting half.
+    The area under the ROC curve is exact: each distinct score is a step of the curve, and ties count half.
     """
     outcome, score = F.col("is_cancelled").cast("double"), F.col("score")
     steps = (
         scored.unpivot("is_cancelled", scores, "scorer", "score")
-        .groupBy("scorer", F.floor(score * 10_000).alias("step"))
+        .groupBy("scorer", "score")
         .agg(
             F.sum(outcome).alias("cancelled"),
             F.sum(1 - outcome).alias("kept"),
             F.sum((score - outcome) ** 2).alias("squared_error"),
         )
     )
-    kept_below = F.sum("kept").over(Window.partitionBy("scorer").orderBy("step")) - F.col("kept") / 2
+    kept_below = F.col("running_kept") - F.col("kept") / 2
     figures = (
-        steps.withColumn("right_pairs", F.col("cancelled") * kept_below)
+        running_totals(steps, [score], ["kept"], ["scorer"])
+        .withColumn("right_pairs", F.col("cancelled") * kept_below)
         .groupBy("scorer")
         .agg(
             F.try_divide(F.sum("right_pairs"), F.sum("cancelled") * F.sum("kept")),
@@ -107,26 +137,23 @@ def assess_cancellation_risk(lines: DataFrame, train_before: date, model_path: s
     """Train on the earlier lines, store the model in a new folder, score all others and log the quality."""
     is_history = (F.col("date") < train_before) & F.isnotnull("date")
     history = lines.where(is_history)
-    model = train_model(history, model_path)
+    columns = choose_predictors(history, train_before - _VALIDATION_PERIOD)
+    model = train_model(history, model_path, columns)
 
-    scored = score_lines(model, lines.where(~is_history)).withColumn("is_cancelled", is_cancelled())
+    scored = score_lines(model, lines.where(~is_history), columns).withColumn("is_cancelled", is_cancelled())
     quality = measure_quality(with_baseline(history, scored), ["cancel_probability", "baseline_probability"])
-    log.info("model: %s; baseline: %s", quality["cancel_probability"], quality["baseline_probability"])
+    log.info("model on %s: %s; baseline: %s", columns, quality["cancel_probability"], quality["baseline_probability"])
     return scored.select("index", "is_cancelled", "cancel_probability")
 
 
-def _predictors() -> dict[str, Column]:
-    """Products and cities are left out: most have too few lines to add to their category and state.
-
-    So is the business flag. Its lines come mostly from a few bulk orders, whose fate would decide its weight.
-    """
-    text = ("fulfilment", "sales_channel", "ship_service_level", "category", "ship_state")
-    return {f"_{name}": folded(name) for name in text} | {
+def _predictors(columns: Sequence[str]) -> dict[str, Column]:
+    """The columns without case and outer spaces, and whether the line is promoted."""
+    return {f"_{name}": folded(name) for name in columns} | {
         "_promoted": has_promotion().cast("string"),
         "_channel_and_promotion": F.concat_ws("/", folded("fulfilment"), F.isnull("promotion_ids")),
     }
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(inputCols=list(_predictors()), outputCol="features", numFeatures=_HASH_BUCKETS)
+def _with_features(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    hasher = FeatureHasher(inputCols=list(_predictors(columns)), outputCol="features", numFeatures=_HASH_BUCKETS)
     return hasher.transform(rows)

@@ -1,6 +1,6 @@
 """What a line should cost, so that a missing amount can be estimated instead of set to zero.
 
-The model is a price list: median unit prices at several levels, of which the most specific one with enough
+The model is a price list: exact median unit prices at several levels, of which the most specific one with enough
 lines is used. Medians ignore mispriced lines and minimise the absolute error.
 """
 
@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.orders import folded
 from tierflow.functions.parsing import empty_to_null, parse_date
-from tierflow.operators.joins import attach_group_figures
+from tierflow.operators.joins import attach_group_figures, look_up
+from tierflow.operators.running import exact_quantiles
+from tierflow.sources.layouts import Layout
 from tierflow.sources.tables import publish
-from tierflow.sources.versions import Layout
-from tierflow.sources.workspace import materialize
+from tierflow.sources.workspace import materialize, measure
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +28,6 @@ _PRODUCT = ("sku", "asin", "category")
 
 # The estimate per unit when there is nothing at all to learn from.
 _UNKNOWN_PRICE = 1.0
-_MEDIAN_ACCURACY = 1_000
 
 
 def learn_prices(history: DataFrame) -> DataFrame:
@@ -36,13 +36,9 @@ def learn_prices(history: DataFrame) -> DataFrame:
     keyed = history.select(
         F.try_divide("amount", "qty").alias("price"), *[key.alias(level) for level, key in keys.items()]
     )
-    median = F.percentile_approx("price", 0.5, _MEDIAN_ACCURACY)
-    return (
-        keyed.unpivot("price", list(keys), "level", "key")
-        .where(F.isnotnull("key"))
-        .groupBy("level", "key")
-        .agg(median.alias("unit_price"), F.count("*").alias("lines"))
-    )
+    prices = keyed.unpivot("price", list(keys), "level", "key").where(F.isnotnull("key"))
+    medians = exact_quantiles(prices, ["level", "key"], "price", {"unit_price": 0.5})
+    return medians.select("level", "key", "unit_price", F.col("value_count").alias("lines"))
 
 
 def with_estimates(lines: DataFrame, prices: DataFrame) -> DataFrame:
@@ -70,7 +66,7 @@ def estimate_amounts(export: DataFrame, train_before: date, model_path: str) ->
     records = export.where(F.col("qty") > 0).select(*used).distinct()
     is_history = ((F.col("amount") > 0) & (parse_date(F.col("date")) < train_before)).eqNullSafe(True)
     records = materialize(records.select(*used, is_history.alias("is_history")))
-    prices = publish(learn_prices(records.where("is_history")), model_path, Layout(partition_by=["level"]))
+    prices = publish(learn_prices(records.where("is_history")), model_path, Layout(["level"], labelled=False))
 
     estimated = with_estimates(records.where(~F.col("is_history")), prices)
     known = estimated.where(F.col("amount") > 0)
@@ -85,7 +81,7 @@ def _with_prices(products: DataFrame, prices: DataFrame) -> DataFrame:
     for level, key in _level_keys().items():
         known = prices.where((F.col("level") == level) & (F.col("lines") >= MIN_LINES[level]))
         known = known.select(F.col("key").alias(f"_{level}"), F.col("unit_price").alias(f"_{level}_price"))
-        joined = joined.join(known, key == F.col(f"_{level}"), "left")
+        joined = look_up(joined.withColumn(f"_{level}", key), measure(known), [f"_{level}"])
     fallbacks = [prices.where(F.col("level") == OVERALL).agg(F.max("unit_price")).scalar(), F.lit(_UNKNOWN_PRICE)]
     return joined.select(
         *products.columns,
