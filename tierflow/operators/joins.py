@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tierflow.sources.workspace import Measured, materialize_as_table, measure
 
-# The largest table that is ever sent to every executor.
-MAX_BROADCAST_BYTES = 32 * 2**20
+# The largest table that is ever sent to every executor. As a hash table it takes several times this memory.
+MAX_BROADCAST_BYTES = 10 * 2**20
 
 # A group is hot above this share of all rows, so there are always fewer than 100,000 hot groups.
 HOT_SHARE = 1 / 100_000
