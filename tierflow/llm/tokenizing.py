@@ -16,10 +16,10 @@ from tokenizers import Tokenizer
 from tierflow.errors import ConfigurationError
 from tierflow.llm.arrays import Ragged, byte_strings, is_among
 from tierflow.llm.words import WHITE_SPACE
-from tierflow.operators.joins import MAX_BROADCAST_BYTES
 from tierflow.sources.folders import Folder
 
 ID_TYPE = "<u4"
+MAX_VOCABULARY_BYTES = 64 * 2**20
 
 # The memory that a Python worker spends on remembering words, and what an entry takes beyond its content.
 _CACHE_BYTES = 96 * 2**20
@@ -34,7 +34,7 @@ def broadcast_file(spark: SparkSession, path: str) -> Broadcast[bytes]:
     """Send a vocabulary file to the executors. A path without a scheme is one on the submitting machine."""
     folder, name = posixpath.split(path if "://" in path else f"file://{os.path.abspath(path)}")
     content = Folder(spark, folder).read_bytes(name)
-    if len(content) > MAX_BROADCAST_BYTES:
+    if len(content) > MAX_VOCABULARY_BYTES:
         raise ConfigurationError(f"{path} has {len(content)} bytes, too many to send to every executor")
     return spark.sparkContext.broadcast(content)
 
