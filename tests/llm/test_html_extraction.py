@@ -29,6 +29,11 @@ CASES = {
         <div class=x7>{COMMENTS}</div></div><div class=x8>{prose(8, 12)}</div>""",
         ARTICLE,
     ),
+    "short article, long comments": (
+        f"""<title>A title | Site</title><div>{MENU}</div><div class=x1><h2>A title</h2><div class=x2><p>{prose(1, 30)}
+        <div><a href=/>Buy now</a></div></div></div><div class=x3>{f"<div><p>{prose(2, 25)}</div>" * 2}</div>""",
+        f"A title\n{prose(1, 30)}",
+    ),
     "table layout": (
         f"<table><tr><td>{MENU}<td><h1>Title</h1>{'<br><br>'.join(PARAGRAPHS)}<tr><td>{prose(8, 9)}</table>",
         ARTICLE,
@@ -40,7 +45,7 @@ CASES = {
     ),
     "wrapped in a form": (f"<form><div class=has-sidebar><div>{MENU}</div><div><h1>Title</h1>{BODY}</div>", ARTICLE),
     "inline markup": (
-        "<article><p>a<b>b</b>\n  <a href=x>c</a> &amp;&#233;&lt;p&gt;<!-- no --><span hidden>no</span><p><i>d<li>e &am",
+        "<article><p>a<b>b</b>\n  <a href=x>c</a> &amp;&#233;&lt;p&gt;<!-- no --><em hidden>no</em><p><i>d<li>e &am",
         "ab c &é<p>\nd\ne &am",
     ),
     "broken markup": ("</div><![bad]><div><p>one < two</b></span><p>three <a href='cut", "one < two\nthree"),

@@ -2,11 +2,15 @@
 
 A node's density is its characters per tag, weighted down the more of them are links. An article is a node with many
 dense children, so the subtree with the greatest sum of child densities is taken. The least density on the path from
-there to the body is the threshold: further subtrees must reach it, and link lists below it are left out.
+there to the body is the threshold: further subtrees must reach it, and blocks of links below it are left out.
+
+Density alone cannot tell a short article from long comments. So what the markup declares as menus, adverts or comments
+is cut off first, and a subtree that begins at the headline is preferred.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,6 +26,10 @@ MIN_LINK_SHARE = 0.05
 # A subtree that is marked up differently from the best one needs this share of its density sum to be taken too.
 MIN_SHARE_OF_BEST = 0.6
 
+# The density sum of a subtree counts this many times if its text begins within so many characters of the headline.
+HEADLINE_WEIGHT = 4
+HEADLINE_DISTANCE = 80
+
 # Elements that are parts of a text, and so never hold a whole article.
 _PARAGRAPHS = HEADINGS | {"", "p", "pre"}
 _TEXT_PARTS = _PARAGRAPHS | set("blockquote caption dd dl dt figcaption figure li ol table tbody thead tr ul".split())
@@ -56,26 +64,57 @@ def composite_density(node: Node, page_link_share: float) -> float:
 
 
 def _extract(html: str) -> str:
-    nodes = parse_page(html)
+    title, nodes = parse_page(html)
     _add_up(nodes)
     body = nodes[0]
     link_share = max(MIN_LINK_SHARE, body.link_chars / max(body.chars, 1))
     nodes = _without_furniture(nodes)
     _add_up(nodes)
 
-    density = {node: composite_density(node, link_share) for node in nodes}
+    density, headline = {node: composite_density(node, link_share) for node in nodes}, _headline(nodes, title)
     sums = {node: sum(density[child] for child in node.children) for node in nodes if node.tag not in _TEXT_PARTS}
+    for node in sums.keys() & _beginning_at(headline, nodes):
+        sums[node] *= HEADLINE_WEIGHT
     best = max(sums, key=sums.get)
     threshold = min(density[node] for node in _path_to_body(best))
 
-    taken = {best.article} if best.article else _content_roots(nodes, best, density, sums, threshold)
+    if best.article:
+        taken = {best.article}
+    else:
+        rivals = _reached_by_dense_nodes(nodes, density, threshold) - set(_path_to_body(best))
+        taken = {node for node in rivals & sums.keys() if sums[node] >= MIN_SHARE_OF_BEST * sums[best]}
+        taken.update([best], _continuations(best, headline))
+    if headline and nodes.index(headline) < nodes.index(best):
+        taken.add(headline)
     for node in nodes:
-        is_link_list = node.tag not in _PARAGRAPHS and 2 * node.link_chars > node.chars and node.links > 1
-        if node.parent in taken and not (is_link_list and density[node] < threshold):
+        if node.parent in taken and not (_is_mostly_links(node) and density[node] < threshold):
             taken.add(node)
     return "\n".join(node.text for node in nodes if node.text and node in taken)
 
 
+def _headline(nodes: list[Node], title: str) -> Node | None:
+    """The longest heading that the page's title repeats, or else the first one of the top level."""
+    headings = [node for node in nodes if node.tag in HEADINGS and node.chars]
+    repeated = [node for node in headings if 2 * node.chars > len(title) and node.children[0].text in title]
+    top_level = (node for node in headings if node.tag == "h1" and not node.link_chars)
+    return max(repeated, key=lambda node: node.chars, default=next(top_level, None))
+
+
+def _beginning_at(headline: Node | None, nodes: list[Node]) -> list[Node]:
+    """The nodes that begin shortly before a headline and hold it, or shortly after it."""
+    if not headline:
+        return []
+    starts = dict(zip(nodes, accumulate((len(node.text) for node in nodes), initial=0)))
+    around = [node for node in _path_to_body(headline) if starts[headline] - starts[node] <= HEADLINE_DISTANCE]
+    end = starts[headline] + headline.chars
+    return around + [node for node in nodes if end <= starts[node] <= end + HEADLINE_DISTANCE]
+
+
+def _is_mostly_links(node: Node) -> bool:
+    """A paragraph is never taken for a block of links, nor is another part of a text that has just one."""
+    return node.tag not in _PARAGRAPHS and 2 * node.link_chars > node.chars and node.links > (node.tag in _TEXT_PARTS)
+
+
 def _add_up(nodes: list[Node]) -> None:
     """Give each element the figures of everything within it."""
     for node in reversed(nodes):
@@ -104,24 +143,28 @@ def _without_furniture(nodes: list[Node]) -> list[Node]:
     return list(kept)
 
 
-def _content_roots(
-    nodes: list[Node], best: Node, density: dict[Node, float], sums: dict[Node, float], threshold: float
-) -> set[Node]:
-    """The best subtree, others that are reached from the body by dense nodes and match it, and the title before it."""
-    ancestors = set(_path_to_body(best))
-    reached, roots = {nodes[0]}, {best}
+def _reached_by_dense_nodes(nodes: list[Node], density: dict[Node, float], threshold: float) -> set[Node]:
+    reached = {nodes[0]}
     for node in nodes:
         if node.parent in reached and density[node] >= threshold:
             reached.add(node)
-        if node in sums and node not in ancestors:
-            is_twin = (node.tag, node.css_class, node.parent) == (best.tag, best.css_class, best.parent)
-            is_named = bool(node.css_class) or node.tag == "section"
-            if (is_twin and is_named) or (node in reached and sums[node] >= MIN_SHARE_OF_BEST * sums[best]):
-                roots.add(node)
-    if not any(child.tag == "h1" for child in best.children):
-        titles = [node for node in nodes[: nodes.index(best)] if node.tag == "h1" and not node.link_chars]
-        roots.update(titles[-1:])
-    return roots
+    return reached
+
+
+def _continuations(best: Node, headline: Node | None) -> Iterator[Node]:
+    """The siblings in which an article goes on: loose parts of text, and containers that are marked up like the best.
+
+    Directly in the body, or without a class, they must stand under the same headline to count.
+    """
+    under_headline = headline and headline.parent is best.parent
+    for node in best.parent.children if best.parent else ():
+        if node.tag in _TEXT_PARTS:
+            belongs = under_headline or best.parent.parent
+        else:
+            is_twin = (node.tag, node.css_class) == (best.tag, best.css_class)
+            belongs = is_twin and (under_headline or node.css_class or node.tag == "section")
+        if belongs and not _is_mostly_links(node):
+            yield node
 
 
 def _path_to_body(node: Node | None) -> Iterator[Node]:

@@ -58,21 +58,22 @@ class Node:
     links: int = 0
 
 
-def parse_page(html: str) -> list[Node]:
-    """All nodes in page order, the body first. Only runs of text have their figures set."""
+def parse_page(html: str) -> tuple[str, list[Node]]:
+    """The page's title, and all nodes in page order from the body on. Only runs of text have their figures set."""
     builder = _TreeBuilder()
-    # A tag or comment that the end of the page cuts off is not text.
     builder.feed(html)
+    # A tag or comment that the end of the page cuts off is not text.
     if not re.match(r"<[a-zA-Z/!?]", builder.rawdata):
         builder.close()
     builder.end_run()
-    return builder.nodes
+    return _collapse(builder.title_parts), builder.nodes
 
 
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.nodes = [Node("body")]
+        self.title_parts: list[str] = []
         self._block = self.nodes[0]
         self._open = Counter()
         self._parts: list[str] = []
@@ -120,11 +121,13 @@ class _TreeBuilder(HTMLParser):
             self._parts.append(data)
             if self._link_within:
                 self._link_parts.append(data)
+        elif self._unshown == "title":
+            self.title_parts.append(data)
 
     def end_run(self) -> None:
         """Make a node of the text since the last block border."""
-        if text := " ".join("".join(self._parts).split()):
-            link_chars = min(len(text), len(" ".join("".join(self._link_parts).split())))
+        if text := _collapse(self._parts):
+            link_chars = min(len(text), len(_collapse(self._link_parts)))
             figures = {"chars": len(text), "link_chars": link_chars, "tags": self._inline_tags, "links": self._links}
             self._add(Node("", self._block, text=text, **figures))
         self._parts, self._link_parts, self._inline_tags, self._links = [], [], 0, 0
@@ -156,5 +159,9 @@ class _TreeBuilder(HTMLParser):
         return node
 
 
+def _collapse(parts: list[str]) -> str:
+    return " ".join("".join(parts).split())
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool("style" in attributes and _HIDING_STYLE.search(attributes["style"]))
