@@ -62,7 +62,8 @@ def test_every_id_lies_in_one_piece_of_a_gapless_sequence(spark, path):
 def test_a_full_sequence_of_class_k_holds_k_pieces():
     lengths = [40, 30, 24, 50, 33, 25, 26, 21, 22, 60]
     sequences = HarmonicRule(100).fill(Piece(0, 0, length, length, b"") for length in lengths)
-    assert [[piece.length for piece in pieces] for pieces in sequences] == [[40, 50], [30, 33, 26], [24, 25, 21, 22], [60]]
+    found = [[piece.length for piece in pieces] for pieces in sequences]
+    assert found == [[40, 50], [30, 33, 26], [24, 25, 21, 22], [60]]
 
 
 @given(st.integers(1, 500), st.integers(1, 100), st.integers(0, 50))

@@ -40,11 +40,13 @@ def best_scores(marked: str, processor: SentencePieceProcessor, scores: list[int
 
 @pytest.mark.parametrize("count", [1, 2, 9])
 def test_the_best_segmentations_of_whole_texts(spark, model, processor, scores, count):
-    texts = ["a", "7", "the the the the", "unbelievable   results, again", "aaaaaaaaaaaaa", *map(prose, range(9), [40] * 9)]
+    texts = ["a", "7", "the the the the", "unbelievable   results, again", "aaaaaaaaaaaaa"]
+    texts += [prose(seed, 40) for seed in range(9)]
     found = segment(corpus_of(spark, list(enumerate(texts))), model, count).orderBy("rank").collect()
     for doc_id, text in enumerate(texts):
         own = [row for row in found if row.doc_id == doc_id]
-        assert [row.score * SCORE_UNIT for row in own] == best_scores(processor.normalize(text), processor, scores, count)
+        expected = best_scores(processor.normalize(text), processor, scores, count)
+        assert [row.score * SCORE_UNIT for row in own] == expected
         assert [row["rank"] for row in own] == list(range(1, len({tuple(row.ids) for row in own}) + 1))
         for row in own:
             assert sum(scores[piece] for piece in row.ids) == row.score * SCORE_UNIT

@@ -5,7 +5,6 @@ Viterbi pass once for each distinct chunk of a batch. The N best segmentations o
 the N - 1 chunks whose second best is closest, and a backward A* search over these finds them in order.
 """
 
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np

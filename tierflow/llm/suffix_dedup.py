@@ -152,7 +152,8 @@ def _undecided_excerpts(batch: pa.RecordBatch, window: int) -> Columns:
             starts.append(start)
             excerpts.append(text[start:stop])
     keys = {name: batch[name].take(np.array(rows, np.int64)) for name in ROW_KEY}
-    return keys | {"start": starts, "copies": np.ones(len(rows), np.int64), "text": pa.array(excerpts, pa.large_binary())}
+    copies = np.ones(len(rows), np.int64)
+    return keys | {"start": starts, "copies": copies, "text": pa.array(excerpts, pa.large_binary())}
 
 
 def _sort_buckets(batches: Batches, window: int) -> Iterator[Columns]:

@@ -176,8 +176,8 @@ def _search(column: pa.Array, lexicon: Lexicon) -> pa.StructArray:
     texts = Ragged.of_texts(column)
     words = split_words(texts, _SEPARATORS)
     known, weights = pa.array(lexicon.terms, pa.string()), np.append(lexicon.log_odds, 0.0)
-    by_word = np.max([weights[pc.index_in(terms, known).fill_null(-1).to_numpy()] for terms in _terms_of(words)], axis=0)
-    scores = by_word[words.ids.values]
+    by_term = [weights[pc.index_in(terms, known).fill_null(-1).to_numpy()] for terms in _terms_of(words)]
+    scores = np.max(by_term, axis=0)[words.ids.values]
     places = np.flatnonzero(scores)
     hits, n_words = Ragged(places, np.searchsorted(places, words.ids.offsets)), words.ids.lengths
 
