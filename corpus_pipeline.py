@@ -12,7 +12,7 @@ from tierflow.llm.packing import pack
 from tierflow.llm.queries import PACKING_TOKENIZER, documents, vocabulary_path, with_checksums
 from tierflow.llm.repetition import drop_repetitive
 from tierflow.llm.suffix_dedup import drop_repeated_passages
-from tierflow.sources.workspace import materialize_as_table
+from tierflow.sources.workspace import Scratch, materialize_as_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,6 +52,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the STAGES to a data folder's `documents`. Each result is written to the shared folder and read again."""
     docs = documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, (_, last) = STAGES
+    with Scratch(spark) as scratch:
+        for _, stage in cleaning:
+            docs = scratch.table(stage(spark, docs, sf_dir))
+        return materialize_as_table(last(spark, docs, sf_dir))
