@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.llm import corpus
@@ -29,14 +29,14 @@ from tierflow.llm.tasks import Batches, Columns, batch_column, map_batches, whol
 from tierflow.llm.words import shingle_sets
 from tierflow.operators.components import connected_components
 from tierflow.operators.dedup import top_per_key
-from tierflow.operators.joins import attach_group_figures, broadcast_if_small, look_up
+from tierflow.operators.joins import HOT_SHARE, attach_group_figures, broadcast_if_small, look_up
 from tierflow.sources.workspace import Measured, Scratch, materialize, materialize_as_table, measure
 
 # The sets under one prefix shingle are paired in tiles of about this many by this many.
 TILE_SIZE = 500
 
-# Shingles are counted in buckets, one for this much text; a bucket is held in memory.
-_TEXT_BYTES_PER_BUCKET = 8 * 2**20
+# Shingles are counted in buckets, each held in memory. One task gets the shingles of this much text.
+_TEXT_BYTES_PER_TASK = 8 * 2**20
 _MIN_BUCKETS = 128
 _PARITY_WORDS = 8
 _SUFFIX_PIVOTS = 16
@@ -98,12 +98,7 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, tile_size: int) -> Da
     texts = corpus.keyed(docs).drop("document")
     with Scratch(docs.sparkSession) as scratch:
         rows = scratch.table(_shingled_rows(texts, scratch.table(_count_own_shingles(texts, similarity)), similarity))
-        sets = scratch.table(
-            rows.where(F.col("digest").isNotNull())
-            .groupBy("digest")
-            .agg(F.min("doc_id").alias("smallest_id"), F.first("shingles").alias("shingles"))
-            .withColumn("set_id", F.monotonically_increasing_id())
-        )
+        sets = scratch.table(_distinct_sets(rows))
         ordered = measure(_rare_first(sets, similarity), scratch.table)
         postings = ordered.rows.select("set_id", "size", "parities", F.inline("prefix"))
 
@@ -125,11 +120,12 @@ def _count_own_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     This is the one step that moves every shingle, so they travel packed in arrays, and with only 32 bits beyond those
     that pick their bucket. A collision makes a shingle look shared, which costs work later but loses no link.
     """
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(_MIN_BUCKETS, math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET))
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0]
+    n_tasks = math.ceil((text_bytes or 1) / _TEXT_BYTES_PER_TASK)
+    n_buckets = n_tasks * math.ceil(_MIN_BUCKETS / n_tasks)
     pack = partial(_pack_shingles, shingle_words=similarity.shingle_words, n_buckets=n_buckets)
     packed = map_batches(texts.select("row_id", "text"), pack, "bucket long, shingles binary, owners binary")
-    ordered = packed.repartition("bucket").sortWithinPartitions("bucket")
+    ordered = packed.repartitionById(n_tasks, F.col("bucket").cast("int")).sortWithinPartitions("bucket")
     counts = map_batches(ordered, _count_lone_shingles, "row_id long, n_own long")
     return (
         counts.unionByName(texts.select("row_id", F.lit(1).alias("n_rows")), allowMissingColumns=True)
@@ -198,6 +194,24 @@ def _shingled_rows(texts: DataFrame, own_counts: DataFrame, similarity: Similari
     return map_batches(texts.join(own_counts, "row_id", "left"), shingle, columns)
 
 
+def _distinct_sets(rows: DataFrame) -> DataFrame:
+    """One row for each `digest`, with a set_id. Copies are combined before the shuffle."""
+    return (
+        rows.where(F.col("digest").isNotNull())
+        .groupBy("digest", F.col("n_shingles").alias("size"))
+        .agg(F.min("doc_id").alias("smallest_id"), F.first("shingles").alias("shingles"))
+        .withColumn("set_id", F.monotonically_increasing_id())
+    )
+
+
+def _with_frequencies(members: DataFrame, total: int) -> DataFrame:
+    """Give each of `total` rows the `count` of the rows with its `hash`. Those of a hot hash are never gathered."""
+    counts = members.groupBy("hash").count()
+    hot = broadcast_if_small(measure(counts.where(F.col("count") > max(TILE_SIZE, total * HOT_SHARE))))
+    same_hash = Window.partitionBy("hash", F.when(F.isnotnull("count"), F.col("set_id")))
+    return members.join(hot, "hash", "left").withColumn("count", F.coalesce("count", F.count("*").over(same_hash)))
+
+
 def _rare_first(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Each set's `size`, its `prefix`, and in `shingles` those that another set has too, from rare to frequent.
 
@@ -224,11 +238,11 @@ def _rare_first(sets: DataFrame, similarity: Similarity) -> DataFrame:
                 "parities": list(zip((sizes - shared.lengths).tolist(), parities.tolist())),
             }
 
-    members = sets.select("set_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("hash"))
-    frequencies = members.groupBy("hash").count().where(F.col("count") > 1)
+    members = sets.select("set_id", "size", F.explode("shingles").alias("hash"))
     rank = F.shiftleft(F.floor(3 * F.log2("count")), 56) + F.shiftrightunsigned("hash", 8)
     ranked = (
-        attach_group_figures(members, frequencies, ["hash"], "count")
+        _with_frequencies(members, sets.agg(F.sum("size")).first()[0] or 0)
+        .where(F.col("count") > 1)
         .groupBy("set_id", "size")
         .agg(F.sort_array(F.collect_list(rank)).alias("shingles"))
         .where(100 * F.size("shingles").cast("long") >= similarity.percent * F.col("size"))
