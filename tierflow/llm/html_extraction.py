@@ -93,11 +93,11 @@ def _extract(html: str) -> str:
 
 
 def _headline(nodes: list[Node], title: str) -> Node | None:
-    """The longest heading that the page's title repeats, or else the first one of the top level."""
-    headings = [node for node in nodes if node.tag in HEADINGS and node.chars]
-    repeated = [node for node in headings if 2 * node.chars > len(title) and node.children[0].text in title]
-    top_level = (node for node in headings if node.tag == "h1" and not node.link_chars)
-    return max(repeated, key=lambda node: node.chars, default=next(top_level, None))
+    """The longest of the headings with which the page's title begins or ends, and the first unlinked `h1`."""
+    texts = {node.parent: node.text for node in nodes if node.text and node.parent.tag in HEADINGS}
+    top_level = [heading for heading in texts if heading.tag == "h1" and not heading.link_chars]
+    repeated = [heading for heading, text in texts.items() if title.startswith(text) or title.endswith(text)]
+    return max(top_level[:1] + repeated, key=lambda heading: heading.chars, default=None)
 
 
 def _beginning_at(headline: Node | None, nodes: list[Node]) -> list[Node]:

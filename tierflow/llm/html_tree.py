@@ -36,6 +36,8 @@ _FURNITURE_WORDS = frozenset(
 )
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(slots=True, eq=False)
@@ -61,7 +63,7 @@ class Node:
 def parse_page(html: str) -> tuple[str, list[Node]]:
     """The page's title, and all nodes in page order from the body on. Only runs of text have their figures set."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     # A tag or comment that the end of the page cuts off is not text.
     if not re.match(r"<[a-zA-Z/!?]", builder.rawdata):
         builder.close()
