@@ -12,13 +12,22 @@ from pyspark.sql import functions as F
 from tierflow.functions.measures import sum_where
 from tierflow.functions.names import NAMELESS, NUMBERED_NAME, snake_case_column
 from tierflow.functions.parsing import csv_fields, csv_unquote, is_blank, is_decimal_text, is_integer_text
+from tierflow.operators.joins import broadcast_if_small
 from tierflow.schema import EXPORT_COLUMNS
+from tierflow.sources.workspace import measure
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Each file's header fields, unquoted, as the array `raw_names`."""
-    header = F.min_by("line_text", "line_no")
-    return lines.groupBy("file_name").agg(F.transform(csv_fields(header), csv_unquote).alias("raw_names"))
+    """Each file's header: its `header_line`, and its fields, unquoted, as the array `raw_names`.
+
+    The line is found by its number alone and then fetched, so that no text is sorted.
+    """
+    first_lines = measure(lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")))
+    return lines.join(broadcast_if_small(first_lines), ["file_name", "line_no"], "left_semi").select(
+        "file_name",
+        F.col("line_no").alias("header_line"),
+        F.transform(csv_fields(F.col("line_text")), csv_unquote).alias("raw_names"),
+    )
 
 
 def header_names(lines: DataFrame) -> DataFrame:
@@ -43,10 +52,10 @@ def validate_files(lines: DataFrame, expected: Sequence[str] = EXPORT_COLUMNS) -
     text = F.col("line_text")
     shapes = (
         lines.groupBy("file_name", is_blank(text).alias("blank"), F.size(csv_fields(text)).alias("width"))
-        .agg(F.count("*").alias("lines"), F.min(F.struct("line_no", "line_text")).alias("first"))
-        .withColumn("header", F.min("first").over(Window.partitionBy("file_name")))
-        .withColumn("lines", F.col("lines") - (F.col("first") == F.col("header")).cast("int"))
-        .withColumn("names", F.transform(csv_fields(F.col("header.line_text")), snake_case_column))
+        .agg(F.count("*").alias("lines"), F.min("line_no").alias("first"))
+        .join(file_headers(lines), "file_name")
+        .withColumn("lines", F.col("lines") - (F.col("first") == F.col("header_line")).cast("int"))
+        .withColumn("names", F.transform("raw_names", snake_case_column))
     )
 
     names, wanted, is_record = F.col("names"), F.lit(list(expected)), ~F.col("blank")

@@ -43,8 +43,12 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_version_as_of(spark: SparkSession, data_dir: str, cutoff: datetime = VERSION_CUTOFF) -> DataFrame:
-    """Merge the updates before and after a cut-off separately, then query all three versions by number."""
-    return versions.category_totals_by_version(_merged_in_steps(spark, data_dir, [cutoff]), range(3))
+    """Merge the updates before and after a cut-off separately, log the history, and query all versions by number."""
+    silver = _merged_in_steps(spark, data_dir, [cutoff])
+    history = version_history(silver).collect()
+    for entry in history:
+        log.info("version %d of %s has %d rows", entry.version, entry.committed_at, entry.row_count)
+    return versions.category_totals_by_version(silver, [entry.version for entry in history])
 
 
 def silver_history(spark: SparkSession, data_dir: str, cutoff: datetime = VERSION_CUTOFF) -> DataFrame:
