@@ -90,6 +90,15 @@ def test_the_pairs_of_a_best_seller_are_not_gathered_by_item(spark, configure):
     assert "basket" in shuffled_join_keys(pairs) and "item_" not in shuffled_join_keys(pairs)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_aggregates_over_groups_leave_a_hot_group_spread_out(spark):
+    rows = spark.range(6000).withColumn("key", F.when(F.col("id") >= 3000, F.floor(F.col("id") / 3)))
+    found = joins.over_groups(rows, "key", "id", 6000, size=F.count("*"), first=F.min("id"))
+    expected = Counter((i, 3000, 0) if i < 3000 else (i, 3, i // 3 * 3) for i in range(6000))
+    assert bag(found, "id", "size", "first") == expected
+    assert max(bag(found.select("size", F.spark_partition_id())).values()) < 1000
+
+
 def test_components_of_long_chains_a_star_and_a_ring(spark):
     chain, shuffled = list(range(30_000)), random.Random(5).sample(range(40_000, 41_000), 1000)
     star, ring = list(range(50_000, 52_000)), [-1, -2, -3]

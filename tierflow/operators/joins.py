@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.sources.workspace import Measured, materialize_as_table, measure
@@ -13,6 +13,9 @@ MAX_BROADCAST_BYTES = 10 * 2**20
 # A group is hot above this share of all rows, so there are always fewer than 100,000 hot groups.
 HOT_SHARE = 1 / 100_000
 
+# A window takes a group of this many rows in its stride, however few rows there are in all.
+_SMALL_GROUP_ROWS = 500
+
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join in which null keys match each other. Key columns come from the left side."""
@@ -56,3 +59,17 @@ def attach_group_figures(rows: DataFrame, groups: DataFrame, keys: Sequence[str]
     hot = broadcast_if_small(measure(table.rows.where(F.col(size) > max(1, table.figures["members"] * HOT_SHARE))))
     other_rows = join_on_keys(rows, hot, keys, "left_anti")
     return join_on_keys(rows, hot, keys).unionByName(join_on_keys(other_rows, table.rows, keys))
+
+
+def over_groups(rows: DataFrame, key: str, spread_by: str, row_count: int, /, **aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's group, like a window over `key` that never gathers a hot group in one task.
+
+    This suits groups that are nearly as many as the rows, of which there are about `row_count`. The aggregates of hot
+    groups are computed apart and broadcast, and their rows pass the window spread out by another column.
+    """
+    groups = rows.groupBy(key).agg(F.count("*"), *aggregates.values()).toDF(key, "_rows", *aggregates)
+    hot = measure(groups.where(F.col("_rows") > max(_SMALL_GROUP_ROWS, row_count * HOT_SHARE)))
+    is_hot = F.isnotnull("_rows")
+    window = Window.partitionBy(key, F.when(is_hot, F.col(spread_by)))
+    figures = {name: F.when(is_hot, F.col(name)).otherwise(value.over(window)) for name, value in aggregates.items()}
+    return join_on_keys(rows, broadcast_if_small(hot), [key], "left").withColumns(figures).drop("_rows")

@@ -11,7 +11,7 @@ from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructField, StructType
 
 from tierflow.errors import ConfigurationError
 from tierflow.session import session_settings
@@ -106,5 +106,11 @@ def measure(
 
 def row_bytes(schema: StructType) -> Column:
     """About the memory that Spark needs for a row: a slot per field, and the content of the longer ones."""
-    texts = [F.col(field.name).cast("string") for field in schema if isinstance(field.dataType, _VARIABLE_WIDTH_TYPES)]
-    return sum((F.zeroifnull(F.octet_length(text)) for text in texts), F.lit(_BYTES_PER_FIELD * len(schema)))
+
+    def content(field: StructField) -> Column:
+        if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+            return _BYTES_PER_FIELD * F.array_size(field.name)
+        return F.octet_length(F.col(field.name).cast("string"))
+
+    longer = [field for field in schema if isinstance(field.dataType, _VARIABLE_WIDTH_TYPES)]
+    return sum((F.zeroifnull(content(field)) for field in longer), F.lit(_BYTES_PER_FIELD * len(schema)))
