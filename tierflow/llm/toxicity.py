@@ -30,6 +30,7 @@ FOLDS = 5
 # A token also counts under its first letters, which carries what is learnt over to its other forms.
 STEM_LENGTHS = (4, 6)
 
+_CELLS = 2 * FOLDS
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _PASSAGE = pa.struct({"start": pa.int64(), "stop": pa.int64(), "log_odds": pa.float64(), "expected": pa.float64()})
 _FINDINGS = "surprise double, passages array<struct<start: long, stop: long, log_odds: double, expected: double>>"
@@ -48,8 +49,8 @@ class ToxicitySettings:
     max_examples: int = MAX_EXAMPLES
     max_terms: int = 100_000
     prior: float = 1.0
-    min_log_odds: float = 2.0
-    min_evidence: float = 6.5
+    min_log_odds: float = 2.5
+    min_evidence: float = 9.0
     gap_cost: float = 0.05
     max_expected: float = 0.5
 
@@ -109,34 +110,35 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     return ToxicityModel(lexicon_of(list(range(FOLDS))), *_fit_logistic_curve(np.log1p(surprises), classes))
 
 
-def _terms_of(words: Words) -> list[pa.Array]:
-    """Each distinct word in lower case without marks around it, and its stems. A stem of a shorter word is null."""
+def _tokens_of(words: Words) -> tuple[np.ndarray, list[pa.Array]]:
+    """Each word's number among the distinct tokens, and the terms of those: themselves, and each kind of stem.
+
+    A token is a word in lower case without marks around it. A stem is null unless the token is longer.
+    """
     lowered = pc.utf8_lower(words.vocabulary.cast(pa.string()))
-    tokens = pc.replace_substring_regex(lowered, r"^[^\pL\pN]+|[^\pL\pN\pM]+$", "")
-    stems = [pc.utf8_replace_slice(tokens, size, 2**31, "-") for size in STEM_LENGTHS]
-    long_enough = [pc.greater_equal(pc.utf8_length(tokens), size) for size in STEM_LENGTHS]
-    return [tokens, *(pc.if_else(wanted, stem, None) for wanted, stem in zip(long_enough, stems))]
+    encoded = pc.dictionary_encode(pc.replace_substring_regex(lowered, r"^[^\pL\pN]+|[^\pL\pN\pM]+$", ""))
+    tokens, lengths = encoded.dictionary, pc.utf8_length(encoded.dictionary).to_numpy()
+    stems = [pc.if_else(lengths > n, pc.utf8_replace_slice(tokens, n, 2**31, "-"), None) for n in STEM_LENGTHS]
+    return encoded.indices.to_numpy().astype(np.int64)[words.ids.values], [tokens, *stems]
 
 
 def _count_in_batches(batches: Batches) -> Iterator[Columns]:
-    """Per `term` and `cell` of fold and label, the documents that hold it. The null term counts all distinct words."""
+    """Count each `term` per `cell` of fold and label. A token counts once per document; the null term counts all."""
     for batch in batches:
         words = split_words(Ragged.of_texts(batch["text"]), _SEPARATORS)
-        cells, rows = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy(), words.ids.owners()
-        for kind, terms in enumerate(map(pc.dictionary_encode, _terms_of(words))):
-            numbers = terms.indices.fill_null(-1).to_numpy().astype(np.int64)[words.ids.values]
-            pairs = np.sort((numbers * len(cells) + rows)[numbers >= 0])
-            number, row = np.divmod(pairs[run_heads(pairs)], len(cells))
-            found, documents = np.unique(number * 2 * FOLDS + cells[row], return_counts=True)
-            yield {"term": terms.dictionary.take(found // (2 * FOLDS)), "cell": found % (2 * FOLDS), "n": documents}
-            if kind == 0:
-                sizes = np.bincount(cells[row], minlength=2 * FOLDS)
-                yield {"term": [None] * len(sizes), "cell": np.arange(len(sizes)), "n": sizes}
+        (numbers, terms), cells = _tokens_of(words), 2 * batch["fold"].to_numpy() + batch["label"].to_numpy()
+        pairs = np.sort(numbers * len(cells) + words.ids.owners())
+        number, row = np.divmod(pairs[run_heads(pairs)], len(cells))
+        yield {"term": [None] * _CELLS, "cell": np.arange(_CELLS), "n": np.bincount(cells[row], minlength=_CELLS)}
+        found, documents = np.unique(number * _CELLS + cells[row], return_counts=True)
+        for kind in terms:
+            counts = pa.record_batch({"term": kind.take(found // _CELLS), "cell": found % _CELLS, "n": documents})
+            yield counts.drop_null()
 
 
 def _count_terms(examples: DataFrame, max_terms: int, scratch: Scratch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The terms that lean most to the toxic class, their counts by (term, fold, label), and totals by (fold, label)."""
-    cells = [F.sum(F.when(F.col("cell") == cell, F.col("n")).otherwise(0)) for cell in range(2 * FOLDS)]
+    cells = [F.sum(F.when(F.col("cell") == cell, F.col("n")).otherwise(0)) for cell in range(_CELLS)]
     toxic, clean = sum(cells[1::2]), sum(cells[::2])
     counts = scratch.table(
         map_batches(examples, _count_in_batches, "term string, cell long, n long")
@@ -176,8 +178,8 @@ def _search(column: pa.Array, lexicon: Lexicon) -> pa.StructArray:
     texts = Ragged.of_texts(column)
     words = split_words(texts, _SEPARATORS)
     known, weights = pa.array(lexicon.terms, pa.string()), np.append(lexicon.log_odds, 0.0)
-    by_term = [weights[pc.index_in(terms, known).fill_null(-1).to_numpy()] for terms in _terms_of(words)]
-    scores = np.max(by_term, axis=0)[words.ids.values]
+    numbers, terms = _tokens_of(words)
+    scores = np.max([weights[pc.index_in(kind, known).fill_null(-1).to_numpy()] for kind in terms], axis=0)[numbers]
     places = np.flatnonzero(scores)
     hits, n_words = Ragged(places, np.searchsorted(places, words.ids.offsets)), words.ids.lengths
 
