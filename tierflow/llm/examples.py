@@ -25,16 +25,17 @@ def draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EX
     documents with both labels. Of a family of copies and near copies, only few are drawn: a classifier would
     otherwise learn the wording of one much-copied text.
     """
-    drawn = (
+    usable = (
         labels.select(corpus.doc_id(), F.col("label").cast("int").alias("label"))
         .where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
         .where(F.col("label") == F.col("highest"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-        .select("doc_id", "label")
+        .select("doc_id", "label", (F.xxhash64("doc_id") / 2.0**64 + 0.5).alias("lot"))
     )
+    # Only about twice as many labels as are wanted reach the task that picks the lowest lots.
+    likely = usable.where(F.col("lot") * usable.count() <= 2 * max_examples)
+    drawn = likely.orderBy("lot", "doc_id").limit(max_examples).drop("lot")
     examples = docs.select(corpus.doc_id(), corpus.text()).join(broadcast_if_small(measure(drawn)), "doc_id")
     sketched = examples.withColumn("family", batch_column(_sketch, "long", F.col("text")))
     return earliest_per_key(sketched, ["family", "label"], ["doc_id", "text"]).drop("family")

@@ -19,10 +19,7 @@ from pyspark.sql import functions as F
 from tierflow.llm import corpus
 from tierflow.llm.examples import MAX_EXAMPLES, draw_examples
 from tierflow.llm.text_statistics import STATISTICS, text_statistics
-from tierflow.sources.workspace import Scratch, measure
-
-# The sample is small, and each step of the fit is a job over all its partitions.
-_TRAINING_PARTITIONS = 4
+from tierflow.sources.workspace import Scratch, materialize, measure
 
 
 @dataclass(frozen=True)
@@ -92,28 +89,24 @@ def fit_rule_ensemble(
     """
     with Scratch(docs.sparkSession) as scratch:
         drawn = draw_examples(docs, labels, settings.max_examples)
-        stored = scratch.table(drawn.select("doc_id", "label", text_statistics(F.col("text")).alias("statistics")))
-        # A fixed layout makes the forest's random draws the same however the corpus is partitioned.
-        arranged = stored.repartition(_TRAINING_PARTITIONS, "doc_id").sortWithinPartitions("doc_id", "statistics")
-        examples = measure(arranged, good=F.count_if(F.col("label") == 1))
+        described = drawn.select("label", text_statistics(F.col("text")).alias("statistics"))
+        examples = measure(described, scratch.table, good=F.count_if(F.col("label") == 1))
         good, bad = examples.figures["good"], examples.row_count - examples.figures["good"]
         rules = _grow_rules(examples.rows, settings, scratch) if good and bad else []
-    if not rules:
-        return RuleEnsemble(math.log((good + 1) / (bad + 1)), {})
-
-    lasso = LogisticRegression(regParam=settings.penalty, elasticNetParam=1.0, maxIter=50, tol=1e-5)
-    fitted = lasso.fit(_as_vectors(examples.rows, [_holds(rule, F.col("statistics")) for rule in rules]))
+        if not rules:
+            return RuleEnsemble(math.log((good + 1) / (bad + 1)), {})
+        lasso = LogisticRegression(regParam=settings.penalty, elasticNetParam=1.0, maxIter=50, weightCol="count")
+        fitted = lasso.fit(_training_set(examples.rows, [_holds(rule, F.col("statistics")) for rule in rules]))
     weights = zip(rules, fitted.coefficients.toArray().tolist())
     return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
 
 
 def _grow_rules(examples: DataFrame, settings: EnsembleSettings, scratch: Scratch) -> list[Rule]:
     """The distinct paths from a root to any other node of a forest. Its saved form is a table of the nodes."""
-    learner = RandomForestClassifier(
-        numTrees=settings.trees, maxDepth=settings.depth, maxBins=128, featureSubsetStrategy="0.5", seed=settings.seed
-    )
+    shape = {"numTrees": settings.trees, "maxDepth": settings.depth, "maxBins": 128, "featureSubsetStrategy": "0.5"}
+    learner = RandomForestClassifier(**shape, seed=settings.seed, weightCol="count")
     path = scratch.new_path()
-    learner.fit(_as_vectors(examples, [F.col("statistics")[name] for name in STATISTICS])).save(path)
+    learner.fit(_training_set(examples, [F.col("statistics")[name] for name in STATISTICS])).save(path)
     saved = examples.sparkSession.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()
     nodes = {(node.treeID, node.id): node for node in saved}
 
@@ -136,8 +129,14 @@ def _holds(rule: Rule, statistics: Column) -> Column:
     return reduce(operator.and_, (condition.holds(statistics) for condition in rule)).cast("double")
 
 
-def _as_vectors(examples: DataFrame, features: list[Column]) -> DataFrame:
-    return examples.select("label", array_to_vector(F.array(*features)).alias("features"))
+def _training_set(examples: DataFrame, features: list[Column]) -> DataFrame:
+    """The distinct examples of the bounded sample with their `count`.
+
+    As one sorted partition they give the same model however the corpus is laid out, and each step of a fit is one task.
+    """
+    distinct = examples.groupBy("label", F.array(*features).alias("features")).count()
+    ordered = distinct.repartition(1).sortWithinPartitions("label", "features")
+    return materialize(ordered.withColumn("features", array_to_vector(F.col("features"))))
 
 
 def _balanced_sum(terms: list[Column]) -> Column:
