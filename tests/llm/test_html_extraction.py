@@ -49,6 +49,7 @@ CASES = {
         "ab c &é<p>\nd\ne &am",
     ),
     "broken markup": ("</div><![bad]><div><p>one < two</b></span><p>three <a href='cut", "one < two\nthree"),
+    "heading with an id": ("<article><p>a</p><h2 id=related-work>b</h2></article>", "a\nb"),
     "impossible reference": (f"<p>a&#{'9' * 5000};b", "a\N{REPLACEMENT CHARACTER}b"),
     "deep": ("<div>" * 5000 + "deep text", "deep text"),
     "long": (f"<div>{BODY * 3000}</div>", "\n".join(PARAGRAPHS * 3000)),

@@ -139,7 +139,8 @@ class _TreeBuilder(HTMLParser):
         while self._block.tag == "p" or self._block.tag in _ENDS.get(tag, ()):
             self._end_block()
         article = self._block.article
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")) if attributes else ""
+        # A heading's id is often made from its own words, as in "related-work".
+        names = "" if tag in HEADINGS else " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
         marks = _FURNITURE_WORDS.intersection(map(str.lower, _WORD.findall(names))) | (_FURNITURE_TAGS & {tag})
         # An article's own header holds its title.
         is_furniture = bool(marks - {"header"} if article else marks) or _is_hidden(attributes)
