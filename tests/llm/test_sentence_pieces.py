@@ -1,6 +1,9 @@
-"""The N best segmentations equal those of an exhaustive search, and decode to the text."""
+"""The N best segmentations equal those of an exhaustive search and of SentencePiece's own, and decode to the text."""
 
+import random
+import struct
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -53,6 +56,28 @@ def test_the_best_segmentations_of_whole_texts(spark, model, processor, scores,
             assert processor.decode(row.ids) == text
 
 
+def unigram_model(pieces: dict[str, float]) -> bytes:
+    """A model file that is made up for the test: a protocol buffer with the unknown piece and the given ones."""
+
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    unknown = field(1, field(1, b"<unk>") + b"\x18\x02")
+    scored = [field(1, field(1, name.encode()) + b"\x15" + struct.pack("<f", score)) for name, score in pieces.items()]
+    return b"".join([unknown, *scored, field(3, field(1, b"identity"))])
+
+
+def test_a_unigram_model_gives_the_lists_of_sentencepiece_itself(spark, tmp_path):
+    draw = random.Random(0)
+    names = [mark + "".join(word) for mark in ("", "▁") for n in (1, 2, 3) for word in product("abcdéf", repeat=n)]
+    (tmp_path / "model").write_bytes(unigram_model({name: draw.uniform(-12, -2) for name in ["▁", *names]}))
+    texts, own = ["abcdéf", "  fé  dcb a", "fad x bécf"], SentencePieceProcessor(model_file=str(tmp_path / "model"))
+
+    model = PieceModel(spark, str(tmp_path / "model"))
+    found = segment(corpus_of(spark, list(enumerate(texts))), model, 12).orderBy("doc_id", "rank").collect()
+    assert [row.ids for row in found] == [ids for text in texts for ids in own.nbest_encode_as_ids(text, 12)]
+
+
 def test_odd_rows_make_the_round_trip(spark, model, processor):
     found = segment(corpus_of(spark, odd_rows()), model, 3).collect()
     assert all(row.round_trip for row in found)
