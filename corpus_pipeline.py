@@ -2,16 +2,22 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before has kept. All but the last return the
 columns of `documents`. The stages that edit texts keep every row, also one that they leave empty.
+
+    python corpus_pipeline.py DATA_DIR OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.llm.jaccard_join import Similarity, drop_near_copies
 from tierflow.llm.line_dedup import drop_shared_lines
-from tierflow.llm.packing import pack
+from tierflow.llm.packing import assemble, pack
 from tierflow.llm.queries import PACKING_TOKENIZER, documents, vocabulary_path, with_checksums
 from tierflow.llm.repetition import drop_repetitive
 from tierflow.llm.suffix_dedup import drop_repeated_passages
+from tierflow.session import build_session
+from tierflow.sources.tables import publish
 from tierflow.sources.workspace import Scratch, materialize_as_table
 
 
@@ -57,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = scratch.table(stage(spark, docs, sf_dir))
         return materialize_as_table(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline and publish the padded training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the table to write")
+    arguments = parser.parse_args()
+    publish(assemble(run(build_session("corpus pipeline"), arguments.data_dir)), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
