@@ -1,5 +1,7 @@
 """The columns of a corpus, and carrying whole documents through an operator."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,14 @@ def keyed(docs: DataFrame) -> DataFrame:
     )
 
 
+def join_findings(rows: DataFrame, findings: DataFrame, how: str = "left", on: Sequence[str] = ROW_KEY) -> DataFrame:
+    """Join `keyed` rows to at most one short row of findings each.
+
+    Findings grow with the corpus, so they are never broadcast. A hash join per partition spares the texts a sort.
+    """
+    return rows.join(findings.hint("shuffle_hash"), list(on), how)
+
+
 def with_new_text(rows: DataFrame, new_text: Column) -> DataFrame:
     """The `document` structs as rows again, with another text. Null stays null, and a column `n_chars` follows."""
     document, fields = F.col("document"), rows.schema["document"].dataType

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from tierflow.llm import corpus
 from tierflow.llm.corpus import ROW_KEY
 from tierflow.llm.words import WHITE_SPACE
-from tierflow.operators.joins import broadcast_if_small, look_up
+from tierflow.operators.joins import look_up
 from tierflow.sources.folders import Folder
-from tierflow.sources.workspace import Measured, Scratch, materialize_as_table, measure
+from tierflow.sources.workspace import Scratch, materialize_as_table, measure
 
 _RUN_COLUMNS = "line_hash binary, n_documents bigint, keeper bigint"
 
@@ -65,9 +65,10 @@ class Run:
 
 
 class LineIndex:
-    """The lines of all batches so far, in a folder with one writer. A document must come in one batch only.
+    """The lines of all batches so far, in a folder with one writer. It must always be opened with the same rule.
 
-    Runs are bucketed tables, so a batch is joined to them without shuffling them. `fanout` runs fill a level.
+    A document must come in one batch only. Runs are bucketed tables, so a batch is joined to them without shuffling
+    them. `fanout` runs fill a level.
     """
 
     def __init__(self, spark: SparkSession, path: str, rule: LineRule = LineRule(), fanout: int = 3):
@@ -113,12 +114,12 @@ class LineIndex:
             compacted = Run(full[0].first, full[-1].last, full[-1].level + 1, buckets)
             runs[-self._fanout :] = [self._write(self._merged(full), compacted)]
 
-    def lines_to_drop(self, lines: DataFrame) -> Measured:
+    def lines_to_drop(self, lines: DataFrame) -> DataFrame:
         """For each document that loses any of the hashed `lines`: its ROW_KEY and their `positions`."""
         shared = self._merged(self.runs()).where(F.col("n_documents") >= self._rule.min_documents)
         judged = look_up(lines, measure(shared.select("line_hash", "keeper")), ["line_hash"])
         lost = judged.where(F.col("row_id") < F.col("keeper"))
-        return measure(lost.groupBy(*ROW_KEY).agg(F.collect_set("position").alias("positions")), materialize_as_table)
+        return materialize_as_table(lost.groupBy(*ROW_KEY).agg(F.collect_set("position").alias("positions")))
 
     def _merged(self, runs: Sequence[Run]) -> DataFrame:
         tables = [self._read(run) for run in runs] or [self._spark.read.load([], "parquet", _RUN_COLUMNS)]
@@ -184,8 +185,8 @@ def _descending_ranges(lines: DataFrame, count: int) -> list[DataFrame]:
     return [lines.where(row_id.between(low, above - 1)) for above, low in pairwise(borders)]
 
 
-def _without_lines(docs: DataFrame, dropped: Measured) -> DataFrame:
-    rows = corpus.keyed(docs).join(broadcast_if_small(dropped), list(ROW_KEY), "left")
+def _without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    rows = corpus.join_findings(corpus.keyed(docs), dropped)
     lines, positions = F.col("lines"), F.col("positions")
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions), lambda place: lines[place])
     return rows.withColumn("lines", F.split("text", "\n")).select(

@@ -59,7 +59,7 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW_BYTES, max_bucket: int = M
         F.col("text"),
         F.col("unique"),
     )
-    return rows.join(unique, list(ROW_KEY), "left").select(
+    return corpus.join_findings(rows, unique).select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         cut["spans"].alias("spans"),
@@ -83,7 +83,7 @@ def _find_unique_windows(texts: DataFrame, window: int, max_bucket: int) -> Data
     seed, *longer_seeds = sorted({max(1, round(share * window)) for share in _SEED_SHARES})
     with Scratch(texts.sparkSession) as scratch:
         lone = scratch.table(_per_document(_lone_stretches(texts, window, seed)))
-        candidates = texts.join(lone, list(ROW_KEY), "left")
+        candidates = corpus.join_findings(texts, lone)
         stretches = scratch.table(_distinct_stretches(candidates, window, seed, whole_texts=True))
 
         small_buckets = []
