@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -11,8 +12,8 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.corpora import corpus_of, edited, odd_rows, prose, with_extras
 from tests.support import bag, tuples
-from tierflow.llm import jaccard_join
-from tierflow.llm.jaccard_join import Similarity, drop_near_copies, shares_at_least, similar_groups
+from tierflow.llm.jaccard_join import Similarity, drop_near_copies, similar_groups, similar_pairs
+from tierflow.llm.prefix_join import PrefixJoin, shares_at_least
 
 
 def test_odd_rows_families_and_chains(spark):
@@ -35,18 +36,29 @@ def test_crowded_shingles_in_small_tiles_without_broadcasts(spark, scattered, no
 
 
 def test_a_crowd_of_near_copies_takes_few_verifications_and_none_twice(spark, monkeypatch):
-    tried, verified = [], jaccard_join._verified
+    tried, verify = [], PrefixJoin.verify
 
-    def counting(pairs, *arguments):
+    def counting(join, pairs):
         tried.extend(tuples(pairs.select("a", "b").toArrow()))
-        return verified(pairs, *arguments)
+        return verify(join, pairs)
 
-    monkeypatch.setattr(jaccard_join, "_verified", counting)
-    rows = [(i, edited(prose(0, 150), i, 1)) for i in range(500)]
-    assert bag(similar_groups(corpus_of(spark, rows)), "component_id") == {(0,): 500}
+    monkeypatch.setattr(PrefixJoin, "verify", counting)
+    rows = [(i, edited(prose(0, 150), i, 1)) for i in range(700)]
+    assert bag(similar_groups(corpus_of(spark, rows)), "component_id") == {(0,): 700}
     assert len(set(tried)) == len(tried) < 4 * len(rows)
 
 
+def test_every_link_between_different_sets_is_listed(spark):
+    draw = random.Random(1)
+    rows = [(i, " ".join(draw.choices("abcdefghij", k=draw.randint(1, 9)))) for i in range(120)]
+    first_with = {frozenset(text.split()): doc_id for doc_id, text in reversed(rows)}
+    linked = [(a, b) for a, b in combinations(first_with, 2) if 10 * len(a & b) >= 7 * len(a | b)]
+
+    links, members = similar_pairs(corpus_of(spark, rows), Similarity(1, 70), tile_size=9)
+    assert bag(links) == Counter(tuple(sorted(map(first_with.get, pair))) for pair in linked)
+    assert bag(members) == Counter((doc_id, first_with[frozenset(text.split())]) for doc_id, text in rows)
+
+
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
     first, second = prose(1, 200), prose(2, 200)
     stay = [(2, edited(first, 0, 1)), (4, second), (4, prose(3, 9)), (7, ""), (8, ""), (9, None), (None, "alone")]

@@ -6,64 +6,33 @@ With all shingles ordered from rare to frequent, two similar sets must share a s
 2. The other documents are reduced to their distinct sets, and each set is put in rare-first order.
 3. Sets are joined on prefix shingles under the length, positional and suffix filters, and each pair is verified once.
 
-Only the groups are wanted, not every link within them. So each set is first tried against one central set per prefix
-shingle, which unites a crowd of near copies with as many comparisons as it has members. The full join then only has
-to pair sets that are still apart. Shingles are compared by hashes of at least 56 bits.
+Where only the groups are wanted, not every link within them, each set is first tried against one central set per
+prefix shingle. That unites a crowd of near copies with as many comparisons as it has members, and the full join only
+has to pair sets that are still apart. Shingles are compared by hashes of at least 56 bits.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import partial
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.llm import corpus
-from tierflow.llm.arrays import Ragged, byte_strings, ranges, run_heads, run_lengths, stands_alone
 from tierflow.llm.corpus import ROW_KEY
-from tierflow.llm.tasks import Batches, Columns, batch_column, map_batches, whole_groups
-from tierflow.llm.words import shingle_sets
+from tierflow.llm.prefix_join import PrefixJoin
+from tierflow.llm.shingle_order import Similarity, count_own_shingles, distinct_sets, rare_first, shingled_rows
 from tierflow.operators.components import connected_components
 from tierflow.operators.dedup import top_per_key
-from tierflow.operators.joins import HOT_SHARE, attach_group_figures, broadcast_if_small, look_up
-from tierflow.sources.workspace import Measured, Scratch, materialize, materialize_as_table, measure
+from tierflow.operators.joins import look_up, over_groups
+from tierflow.sources.workspace import Scratch, materialize_as_table, measure
 
-# The sets under one prefix shingle are paired in tiles of about this many by this many.
 TILE_SIZE = 500
 
-# Shingles are counted in buckets, each held in memory. One task gets the shingles of this much text.
-_TEXT_BYTES_PER_TASK = 8 * 2**20
-_MIN_BUCKETS = 128
-_PARITY_WORDS = 8
-_SUFFIX_PIVOTS = 16
 
+class SimilarPairs(NamedTuple):
+    """The `links` (doc_a, doc_b) between representatives, and per row its doc_id and `representative` in `members`."""
 
-@dataclass(frozen=True)
-class Similarity:
-    """Documents link if the Jaccard similarity of their sets of `shingle_words` words is at least `percent`."""
-
-    shingle_words: int = 5
-    percent: int = 80
-
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.percent <= 100:
-            raise ValueError("a shingle needs a word, and the similarity must be from 1 to 100 percent")
-
-    def min_shared(self, size: np.ndarray) -> np.ndarray:
-        """How many of its shingles a set shares with any partner."""
-        return -(-self.percent * size // 100)
-
-    def min_overlap(self, combined_size: np.ndarray) -> np.ndarray:
-        """How many shingles two linked sets share, given the sum of their sizes."""
-        return -(-self.percent * combined_size // (100 + self.percent))
-
-    def reach(self, size: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-        """The size of the largest partner that a set can have if they share no more than `remaining` shingles."""
-        return remaining * (100 + self.percent) // self.percent - size
+    links: DataFrame
+    members: DataFrame
 
 
 def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), tile_size: int = TILE_SIZE) -> DataFrame:
@@ -78,276 +47,63 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), tile_
     return _grouped_rows(docs, similarity, tile_size).select("doc_id", "n_shingles", component_id)
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), tile_size: int = TILE_SIZE) -> SimilarPairs:
+    """Every link between different sets. Documents with the same set are represented by their smallest id.
+
+    Odd rows are treated as by `similar_groups`, which is far cheaper for crowds of near copies: they have many links.
+    """
+    with Scratch(docs.sparkSession) as scratch:
+        rows, sets, join = _prepare(docs, similarity, tile_size, scratch)
+        links = join.verify(join.pairs_across_groups(join.postings().withColumn("group", F.col("set_id"))))
+        for side in ("a", "b"):
+            links = look_up(links, measure(sets.select("set_id", "smallest_id").toDF(side, f"doc_{side}")), [side])
+        links = links.select(F.least("doc_a", "doc_b").alias("doc_a"), F.greatest("doc_a", "doc_b").alias("doc_b"))
+        members = look_up(rows, measure(sets), ["digest"]).select("doc_id", F.coalesce("smallest_id", "doc_id"))
+        return SimilarPairs(materialize_as_table(links), materialize_as_table(members.toDF("doc_id", "representative")))
+
+
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each of the `similar_groups`, with all its columns: one with the smallest id."""
     grouped = _grouped_rows(docs, similarity, TILE_SIZE).where(F.col("group").isNotNull())
     members = grouped.groupBy("group", "doc_id", *ROW_KEY).agg(F.count("*").alias("copies"))
     winners = top_per_key(members, ["group"], [F.asc_nulls_last("doc_id"), F.asc("text_hash")], 1)
-    losers = members.join(winners, list(ROW_KEY), "left_anti").select(*ROW_KEY)
-    repeated = measure(winners.where(F.col("copies") > 1).select(*ROW_KEY))
+    winners = measure(winners, materialize_as_table, repeated=F.count_if(F.col("copies") > 1))
+    leaving = members.join(winners.rows.where(F.col("copies") == 1), list(ROW_KEY), "left_anti")
 
     rows = corpus.keyed(docs)
-    kept = rows.join(broadcast_if_small(measure(losers.union(repeated.rows))), list(ROW_KEY), "left_anti")
-    if repeated.row_count:
-        kept = kept.union(rows.join(broadcast_if_small(repeated), list(ROW_KEY), "left_semi").dropDuplicates(ROW_KEY))
+    kept = corpus.join_findings(rows, leaving, "left_anti")
+    if winners.figures["repeated"]:
+        repeated = corpus.join_findings(rows, winners.rows.where(F.col("copies") > 1), "left_semi")
+        kept = kept.unionByName(repeated.dropDuplicates(ROW_KEY))
     return kept.select("document.*")
 
 
-def _grouped_rows(docs: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
-    """Per row: doc_id, ROW_KEY, n_shingles and, unless it surely has no partner, its `group` and its `smallest_id`."""
+def _prepare(
+    docs: DataFrame, similarity: Similarity, tile_size: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame, PrefixJoin]:
+    """The `shingled_rows` and their `distinct_sets`, both without the shingles, and the join of those sets."""
     texts = corpus.keyed(docs).drop("document")
-    with Scratch(docs.sparkSession) as scratch:
-        rows = scratch.table(_shingled_rows(texts, scratch.table(_count_own_shingles(texts, similarity)), similarity))
-        sets = scratch.table(_distinct_sets(rows))
-        ordered = measure(_rare_first(sets, similarity), scratch.table)
-        postings = ordered.rows.select("set_id", "size", "parities", F.inline("prefix"))
-
-        first_pairs = scratch.table(_filtered_pairs(_matches_with_centres(postings), similarity))
-        first_links = scratch.table(_verified(first_pairs, ordered, similarity))
-        labelled = scratch.table(_with_groups(postings, first_links))
-        pairs = _filtered_pairs(_matches_across_groups(labelled, tile_size), similarity)
-        links = first_links.union(_verified(pairs.join(first_pairs, ["a", "b"], "left_anti"), ordered, similarity))
-
-        members = scratch.table(_with_groups(sets.drop("shingles"), links))
-        groups = members.groupBy("group").agg(F.min("smallest_id").alias("smallest_id"), F.count("*").alias("n_sets"))
-        named = attach_group_figures(members.select("digest", "group"), groups, ["group"], "n_sets").drop("n_sets")
-        return materialize_as_table(look_up(rows.drop("shingles"), measure(named), ["digest"]).drop("digest"))
-
-
-def _count_own_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each `row_id` that one row has: as `n_own`, how many of its shingles no other row has, or slightly fewer.
-
-    This is the one step that moves every shingle, so they travel packed in arrays, and with only 32 bits beyond those
-    that pick their bucket. A collision makes a shingle look shared, which costs work later but loses no link.
-    """
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0]
-    n_tasks = math.ceil((text_bytes or 1) / _TEXT_BYTES_PER_TASK)
-    n_buckets = n_tasks * math.ceil(_MIN_BUCKETS / n_tasks)
-    pack = partial(_pack_shingles, shingle_words=similarity.shingle_words, n_buckets=n_buckets)
-    packed = map_batches(texts.select("row_id", "text"), pack, "bucket long, shingles binary, owners binary")
-    ordered = packed.repartitionById(n_tasks, F.col("bucket").cast("int")).sortWithinPartitions("bucket")
-    counts = map_batches(ordered, _count_lone_shingles, "row_id long, n_own long")
-    return (
-        counts.unionByName(texts.select("row_id", F.lit(1).alias("n_rows")), allowMissingColumns=True)
-        .groupBy("row_id")
-        .agg(F.sum("n_own").alias("n_own"), F.sum("n_rows").alias("n_rows"))
-        .where(F.col("n_rows") == 1)
-        .drop("n_rows")
-    )
-
-
-def _pack_shingles(batches: Batches, shingle_words: int, n_buckets: int) -> Iterator[Columns]:
-    """Send each shingle once per batch, however frequent it is. Its lowest bit tells if several rows there have it."""
-    for batch in batches:
-        sets = shingle_sets(batch["text"], shingle_words)
-        keys = (sets.values >> 32) % n_buckets << 32 | sets.values & 0xFFFFFFFE
-        order = np.argsort(keys)
-        heads = run_heads(keys[order])
-        sent = order[heads]
-        keys = keys[sent] | ~stands_alone(heads)[heads]
-        buckets = run_heads(keys >> 32)
-        owners = batch["row_id"].to_numpy()[sets.owners()[sent]]
-        yield {
-            "bucket": keys[buckets] >> 32,
-            "shingles": Ragged.of_lengths(keys.astype("<u4"), run_lengths(buckets)).to_binary(),
-            "owners": [_byte_planes(row) for row in Ragged.of_lengths(owners, run_lengths(buckets))],
-        }
-
-
-def _count_lone_shingles(batches: Batches) -> Iterator[Columns]:
-    for batch in whole_groups(batches, "bucket"):
-        shingles = Ragged.of_bytes(byte_strings(batch["shingles"]), "<u4")
-        keys = batch["bucket"].to_numpy()[shingles.owners()] << 32 | shingles.values
-        order = np.argsort(keys)
-        keys = keys[order]
-        lone = order[stands_alone(run_heads(keys >> 1)) & (keys & 1 == 0)]
-        row_ids, counts = np.unique(_from_byte_planes(byte_strings(batch["owners"]))[lone], return_counts=True)
-        yield {"row_id": row_ids, "n_own": counts}
-
-
-def _byte_planes(ids: np.ndarray) -> bytes:
-    """The first byte of all ids, then the second, and so on. Their high bytes then compress to almost nothing."""
-    return ids.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _from_byte_planes(parts: list[bytes]) -> np.ndarray:
-    planes = np.concatenate([np.frombuffer(part, np.uint8).reshape(8, -1) for part in parts], axis=1)
-    return np.frombuffer(planes.T.tobytes(), "<i8")
-
-
-def _shingled_rows(texts: DataFrame, own_counts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's n_shingles. One that shares enough of them also gets its `shingles` and their 128-bit `digest`."""
-
-    def shingle(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            sets = shingle_sets(batch["text"], similarity.shingle_words)
-            sizes = sets.lengths
-            may_link = (sizes > 0) & (sizes - batch["n_own"].fill_null(0).to_numpy() >= similarity.min_shared(sizes))
-            wanted = Ragged.of_lengths(sets.values[np.repeat(may_link, sizes)], sizes * may_link)
-            yield {name: batch[name] for name in ("doc_id", *ROW_KEY)} | {
-                "n_shingles": sizes,
-                "shingles": wanted.to_lists(),
-                "digest": [xxhash.xxh3_128_digest(row) if len(row) else None for row in wanted],
-            }
-
-    columns = "doc_id long, row_id long, text_hash long, n_shingles long, shingles array<long>, digest binary"
-    return map_batches(texts.join(own_counts, "row_id", "left"), shingle, columns)
-
-
-def _distinct_sets(rows: DataFrame) -> DataFrame:
-    """One row for each `digest`, with a set_id. Copies are combined before the shuffle."""
-    return (
-        rows.where(F.col("digest").isNotNull())
-        .groupBy("digest", F.col("n_shingles").alias("size"))
-        .agg(F.min("doc_id").alias("smallest_id"), F.first("shingles").alias("shingles"))
-        .withColumn("set_id", F.monotonically_increasing_id())
-    )
+    rows = scratch.table(shingled_rows(texts, scratch.table(count_own_shingles(texts, similarity)), similarity))
+    sets = measure(distinct_sets(rows), scratch.table, n_shingles=F.sum("size"))
+    in_order = rare_first(sets.rows, sets.figures["n_shingles"] or 0, similarity)
+    ordered = measure(in_order, scratch.table, n_postings=F.sum(F.size("prefix")))
+    join = PrefixJoin(ordered, ordered.figures["n_postings"] or 0, similarity, tile_size)
+    return rows.drop("shingles"), sets.rows.select("digest", "set_id", "smallest_id"), join
 
 
-def _with_frequencies(members: DataFrame, total: int) -> DataFrame:
-    """Give each of `total` rows the `count` of the rows with its `hash`. Those of a hot hash are never gathered."""
-    counts = members.groupBy("hash").count()
-    hot = broadcast_if_small(measure(counts.where(F.col("count") > max(TILE_SIZE, total * HOT_SHARE))))
-    same_hash = Window.partitionBy("hash", F.when(F.isnotnull("count"), F.col("set_id")))
-    return members.join(hot, "hash", "left").withColumn("count", F.coalesce("count", F.count("*").over(same_hash)))
-
-
-def _rare_first(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set's `size`, its `prefix`, and in `shingles` those that another set has too, from rare to frequent.
-
-    A shingle's top byte is replaced by the logarithm of its frequency, so that this is their order as numbers.
-    `parities` tells for each of some hundred classes of hashes whether the set has an odd number of them.
-    """
-
-    def describe(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            sizes, shared = batch["size"].to_numpy(), Ragged.of_lists(batch["shingles"])
-            counts = shared.lengths - similarity.min_shared(sizes) + 1
-            prefix = Ragged.of_lengths(ranges(shared.offsets[:-1], counts), counts)
-            rows = prefix.owners()
-            reach = similarity.reach(sizes[rows], shared.offsets[rows + 1] - prefix.values)
-            entries = pa.StructArray.from_arrays([shared.values[prefix.values], reach], ["shingle", "reach"])
-            parities = np.zeros((len(shared), _PARITY_WORDS), np.int64)
-            words = (shared.values >> 6) % _PARITY_WORDS
-            np.bitwise_xor.at(parities, (shared.owners(), words), 1 << (shared.values & 63))
-            yield {
-                "set_id": batch["set_id"],
-                "size": sizes,
-                "shingles": shared.to_binary(),
-                "prefix": pa.ListArray.from_arrays(prefix.offsets, entries),
-                "parities": list(zip((sizes - shared.lengths).tolist(), parities.tolist())),
-            }
-
-    members = sets.select("set_id", "size", F.explode("shingles").alias("hash"))
-    rank = F.shiftleft(F.floor(3 * F.log2("count")), 56) + F.shiftrightunsigned("hash", 8)
-    ranked = (
-        _with_frequencies(members, sets.agg(F.sum("size")).first()[0] or 0)
-        .where(F.col("count") > 1)
-        .groupBy("set_id", "size")
-        .agg(F.sort_array(F.collect_list(rank)).alias("shingles"))
-        .where(100 * F.size("shingles").cast("long") >= similarity.percent * F.col("size"))
-    )
-    columns = """set_id long, size long, shingles binary, prefix array<struct<shingle: long, reach: long>>,
-        parities struct<n_own: long, bits: array<long>>"""
-    return map_batches(ranked, describe, columns)
-
-
-def _posting() -> Column:
-    return F.struct("set_id", "size", "reach", "parities")
-
-
-def _centrality() -> Column:
-    """Greatest for the posting whose set has the smallest share of rarer shingles."""
-    return F.struct(F.col("reach") / F.col("size"), "set_id")
-
-
-def _filtered_pairs(matches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct sets `a` < `b` of the postings `one` and `other` that may link, with their `combined_size`.
-
-    A posting's reach is the length filter at the first position, and the positional filter further on. Each class
-    in which the parities differ holds a shingle that only one of the sets has.
-    """
-    one, other = F.col("one"), F.col("other")
-    combined_size = one["size"] + other["size"]
-    differing = (
-        F.bit_count(one["parities"]["bits"][word].bitwiseXOR(other["parities"]["bits"][word]))
-        for word in range(_PARITY_WORDS)
-    )
-    unshared = sum(differing, one["parities"]["n_own"] + other["parities"]["n_own"])
-    in_reach = (one["size"] <= other["reach"]) & (other["size"] <= one["reach"])
-    close = (100 + similarity.percent) * unshared <= (100 - similarity.percent) * combined_size
-    ids = one["set_id"], other["set_id"]
-    pairs = matches.where(in_reach & close).select(F.least(*ids), F.greatest(*ids), combined_size)
-    return pairs.toDF("a", "b", "combined_size").distinct()
-
-
-def _matches_with_centres(postings: DataFrame) -> DataFrame:
-    """Match each posting with the most central one of its shingle."""
-    centre = F.max_by(_posting(), _centrality()).alias("other")
-    centres = postings.groupBy("shingle").agg(centre, F.count("*").alias("n")).where(F.col("n") > 1)
-    matches = attach_group_figures(postings.select("shingle", _posting().alias("one")), centres, ["shingle"], "n")
-    return matches.where(F.col("one.set_id") != F.col("other.set_id"))
-
-
-def _matches_across_groups(postings: DataFrame, tile_size: int) -> DataFrame:
-    """Match the postings of each shingle that lie in different groups.
-
-    Such a pair has a member outside the group of the centre, so only those `outsiders` are joined to all postings.
-    Both sides are cut into tiles, which spreads a frequent shingle over many tasks.
-    """
-    mixed = postings.groupBy("shingle").agg(
-        (F.min("group") < F.max("group")).alias("is_mixed"),
-        F.max_by("group", _centrality()).alias("central_group"),
-        F.min("size").alias("min_size"),
-        F.max("reach").alias("max_reach"),
-        F.count("*").alias("n"),
-    )
-    in_reach = (F.col("reach") >= F.col("min_size")) & (F.col("size") <= F.col("max_reach"))
-    outside = F.col("group") != F.col("central_group")
-    contenders = materialize(
-        attach_group_figures(postings, mixed.where("is_mixed"), ["shingle"], "n")
-        .where(in_reach)
-        .select("shingle", "group", outside.alias("outside"), _posting().alias("one"))
-    )
-    sizes = contenders.groupBy("shingle").agg(F.count_if("outside").alias("n_outside"), F.count("*").alias("n"))
-    sized = attach_group_figures(contenders, sizes.where(F.col("n_outside") > 0), ["shingle"], "n")
-
-    def tiled(rows: DataFrame, own: str, every: str) -> DataFrame:
-        counts = {"tile_row": F.ceil(F.col("n_outside") / tile_size), "tile_column": F.ceil(F.col("n") / tile_size)}
-        placed = rows.withColumn(own, F.pmod(F.xxhash64("one.set_id"), counts[own]))
-        return placed.withColumn(every, F.explode(F.sequence(F.lit(0), counts[every] - 1))).drop("n", "n_outside")
-
-    outsiders = tiled(sized.where("outside"), "tile_row", "tile_column").drop("outside")
-    everyone = tiled(sized, "tile_column", "tile_row").withColumnsRenamed({"one": "other", "group": "other_group"})
-    once = ~F.col("outside") | (F.col("group") < F.col("other_group"))
-    return outsiders.join(everyone, ["shingle", "tile_row", "tile_column"]).where(once)
-
-
-def _verified(pairs: DataFrame, ordered: Measured, similarity: Similarity) -> DataFrame:
-    """The pairs (a, b) whose sets link."""
-    for side in ("a", "b"):
-        shingles = ordered.rows.select(F.col("set_id").alias(side), F.col("shingles").alias(f"shingles_{side}"))
-        pairs = look_up(pairs, replace(ordered, rows=shingles), [side])
-
-    def verify(lefts: pa.Array, rights: pa.Array, combined_sizes: pa.Array) -> pa.Array:
-        sides = [Ragged.of_bytes(byte_strings(column), "i8") for column in (lefts, rights)]
-        return pa.array(map(shares_at_least, *sides, similarity.min_overlap(combined_sizes.to_numpy())), pa.bool_())
-
-    links = batch_column(verify, "boolean", F.col("shingles_a"), F.col("shingles_b"), F.col("combined_size"))
-    return pairs.where(links).select("a", "b")
-
-
-def shares_at_least(left: np.ndarray, right: np.ndarray, overlap: int) -> bool:
-    """Whether two sorted sets have `overlap` members in common.
-
-    The suffix filter comes first: pivots from one set cut both into the same ranges, found by binary search. No range
-    can contribute more than its smaller side.
-    """
-    cuts = np.arange(0, len(left), max(1, len(left) // _SUFFIX_PIVOTS))
-    sizes = np.diff(cuts, append=len(left)), np.diff(np.searchsorted(right, left[cuts]), append=len(right))
-    if np.minimum(*sizes).sum() < overlap:
-        return False
-    return len(np.intersect1d(left, right, assume_unique=True)) >= overlap
+def _grouped_rows(docs: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
+    """Per row: doc_id, ROW_KEY, n_shingles and, unless it surely has no partner, its `group` and its `smallest_id`."""
+    with Scratch(docs.sparkSession) as scratch:
+        rows, sets, join = _prepare(docs, similarity, tile_size, scratch)
+        first_pairs = scratch.table(join.pairs_with_centres())
+        first_links = scratch.table(join.verify(first_pairs))
+        other_pairs = join.pairs_across_groups(_with_groups(join.postings(), first_links))
+        links = first_links.union(join.verify(other_pairs.join(first_pairs, ["a", "b"], "left_anti")))
+
+        members = measure(_with_groups(sets, links))
+        named = over_groups(members.rows, "group", "set_id", members.row_count, name=F.min("smallest_id"))
+        groups = measure(named.select("digest", "group", F.col("name").alias("smallest_id")))
+        return materialize_as_table(look_up(rows, groups, ["digest"]).drop("digest"))
 
 
 def _with_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
