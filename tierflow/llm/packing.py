@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tierflow.llm import corpus
 from tierflow.llm.arrays import Ragged
 from tierflow.llm.tasks import Batches, Columns, map_batches
-from tierflow.llm.tokenizing import ID_TYPE, Encoder, broadcast_file, shared_encoder
+from tierflow.llm.tokenizing import ID_TYPE, Encoder, broadcast_file
 
 ID_BYTES = np.dtype(ID_TYPE).itemsize
 
@@ -93,7 +93,7 @@ def pack(docs: DataFrame, tokenizer_path: str, rule: HarmonicRule = HarmonicRule
     definition = broadcast_file(docs.sparkSession, tokenizer_path)
 
     def pack_partition(batches: Batches) -> Iterator[Columns]:
-        sequences = enumerate(rule.fill(_pieces(batches, shared_encoder(definition.value), rule, end_id)))
+        sequences = enumerate(rule.fill(_pieces(batches, Encoder(definition.value), rule, end_id)))
         for group in batched(sequences, max(1, _TOKENS_PER_BATCH // rule.capacity)):
             rows = [row for number, pieces in group for row in _placed(number, pieces)]
             yield dict(zip([*Piece._fields, "sequence_id", "offset"], zip(*rows)))

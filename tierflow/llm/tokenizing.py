@@ -5,7 +5,6 @@ import os
 import posixpath
 import re
 import string
-from functools import lru_cache
 from itertools import batched
 
 import numpy as np
@@ -21,7 +20,7 @@ from tierflow.sources.folders import Folder
 ID_TYPE = "<u4"
 MAX_VOCABULARY_BYTES = 64 * 2**20
 
-# The memory that a Python worker spends on remembering words, and what an entry takes beyond its content.
+# The memory that an encoder spends on remembering words, and what an entry takes beyond its content.
 _CACHE_BYTES = 96 * 2**20
 _ENTRY_BYTES = 130
 _CHUNKS_PER_CALL = 4096
@@ -90,15 +89,16 @@ class Encoder:
     def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
         if self._known_bytes > _CACHE_BYTES:
             self._known, self._known_bytes = {}, 0
-        for unseen in batched((chunk for chunk in chunks if chunk not in self._known), _CHUNKS_PER_CALL):
-            strings = [chunk.decode(errors="replace") for chunk in unseen]
-            for chunk, encoding in zip(unseen, self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)):
-                self._known[chunk] = ids = np.array(encoding.ids, ID_TYPE).tobytes()
+        found = list(map(self._known.get, chunks))
+        for places in batched([place for place, ids in enumerate(found) if ids is None], _CHUNKS_PER_CALL):
+            unseen = [chunks[place] for place in places]
+            for place, chunk, ids in zip(places, unseen, self._tokenize(unseen)):
+                found[place] = self._known[chunk] = ids
                 self._known_bytes += _ENTRY_BYTES + len(chunk) + len(ids)
-        return [self._known[chunk] for chunk in chunks]
+        return found
 
-
-@lru_cache(maxsize=1)
-def shared_encoder(definition: bytes) -> Encoder:
-    """One encoder for all the tasks that a Python worker runs."""
-    return Encoder(definition)
+    def _tokenize(self, chunks: list[bytes]) -> list[bytes]:
+        strings = [chunk.decode(errors="replace") for chunk in chunks]
+        encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(chunks))
+        return byte_strings(Ragged.of_lengths(np.array(encoding.ids, ID_TYPE), counts).to_binary())
