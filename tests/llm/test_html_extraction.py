@@ -44,6 +44,10 @@ CASES = {
         f"{ARTICLE}\nThe end.",
     ),
     "wrapped in a form": (f"<form><div class=has-sidebar><div>{MENU}</div><div><h1>Title</h1>{BODY}</div>", ARTICLE),
+    "misleading classes": (
+        f"<title>Title</title><div class=with-sidebar><div class=post-header><h2>Title</h2></div><div>{BODY}</div>",
+        ARTICLE,
+    ),
     "inline markup": (
         "<article><p>a<b>b</b>\n  <a href=x>c</a> &amp;&#233;&lt;p&gt;<!-- no --><em hidden>no</em><p><i>d<li>e &am",
         "ab c &é<p>\nd\ne &am",

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm import brute_force
-from tests.llm.corpora import edited, prose
+from tests.llm.corpora import CLASHING_COLUMNS, edited, prose
 from tests.support import assert_same_table, bag, tuples
 from tierflow.llm import queries, sql
 
@@ -93,6 +93,8 @@ def test_accuracy_on_held_out_labels(spark, generated_dir, query, label, accurac
 def run_pipeline(spark, folder, rows) -> list:
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "n_chars": pa.int64()})
     docs = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    for name in CLASHING_COLUMNS:
+        docs = docs.append_column(name, pa.nulls(len(rows), pa.string()))
     pq.write_table(docs, folder / "documents.parquet")
     return corpus_pipeline.run(spark, str(folder)).orderBy("start").collect()
 

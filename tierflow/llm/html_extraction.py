@@ -68,7 +68,7 @@ def _extract(html: str) -> str:
     _add_up(nodes)
     body = nodes[0]
     link_share = max(MIN_LINK_SHARE, body.link_chars / max(body.chars, 1))
-    nodes = _without_furniture(nodes)
+    nodes = _without_furniture(nodes, _headline(nodes, title))
     _add_up(nodes)
 
     density, headline = {node: composite_density(node, link_share) for node in nodes}, _headline(nodes, title)
@@ -127,11 +127,11 @@ def _add_up(nodes: list[Node]) -> None:
                 node.links += child.links
 
 
-def _without_furniture(nodes: list[Node]) -> list[Node]:
-    """Cut off what is declared furniture, unless it holds the title and most of the text and so wraps the page."""
+def _without_furniture(nodes: list[Node], headline: Node | None) -> list[Node]:
+    """Cut off what is declared furniture, unless it holds the headline and most of the text and so wraps the page."""
     titled = set()
     for node in reversed(nodes):
-        if node.tag in ("h1", "main") or node in titled:
+        if node is headline or node.tag in ("h1", "main") or node in titled:
             titled.update((node, node.parent))
     body = nodes[0]
     kept = {body: None}

@@ -34,6 +34,7 @@ _FURNITURE_WORDS = frozenset(
     navigation newsletter notice pager pagination popup promo related replies reply search share sharing sidebar signup
     social sponsor sponsored subscribe toolbar topbar""".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits.
@@ -141,9 +142,12 @@ class _TreeBuilder(HTMLParser):
         article = self._block.article
         # A heading's id is often made from its own words, as in "related-work".
         names = "" if tag in HEADINGS else " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        marks = _FURNITURE_WORDS.intersection(map(str.lower, _WORD.findall(names))) | (_FURNITURE_TAGS & {tag})
+        words = {word.lower() for word in _WORD.findall(names)}
+        marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
         # An article's own header holds its title.
-        is_furniture = bool(marks - {"header"} if article else marks) or _is_hidden(attributes)
+        if article or self._open["main"] or words & _ARTICLE_WORDS:
+            marks.discard("header")
+        is_furniture = bool(marks) or _is_hidden(attributes)
         self._block = self._add(Node(tag, self._block, attributes.get("class", ""), is_furniture))
         self._block.article = self._block if tag == "article" else article
         self._open[tag] += 1
