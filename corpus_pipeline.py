@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before has kept. All but the last return the
 columns of `documents`. The stages that edit texts keep every row, also one that they leave empty.
 
+In every stage a null text counts as empty and a long one is read whole. Other columns, whatever their names and values,
+pass through until packing, and no rows give no rows. The quality rules drop empty texts. Of repeated rows one survives
+near-duplicate removal, where the smallest id wins and a null id loses to any other.
+
     python corpus_pipeline.py DATA_DIR OUTPUT
 """
 
