@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import bag, data_files, frame_of, values
+from tests.support import bag, data_files, failing_once, frame_of, values
 from tierflow.errors import (
     CommitConflictError,
     ConfigurationError,
@@ -22,7 +22,7 @@ from tierflow.session import run_together
 from tierflow.sources.folders import Folder
 from tierflow.sources.history import expired_files, version_history
 from tierflow.sources.layouts import Layout
-from tierflow.sources.numbered import AppendOnlyTable, Commit, NumberedFolders
+from tierflow.sources.numbered import SINGLE_WRITER_SETTING, AppendOnlyTable, Commit, NumberedFolders
 from tierflow.sources.tables import publish, read_table
 from tierflow.sources.versions import VersionedTable
 from tierflow.sources.workspace import Scratch, materialize, shared_folder
@@ -121,11 +121,20 @@ def test_exactly_one_of_many_writers_gets_each_number(spark, tmp_path):
     assert all(folders[number].operation == str(writer) for writer, numbers in enumerate(won) for number in numbers)
 
 
-def test_a_store_without_atomic_renames_is_refused(spark, table, monkeypatch):
+def test_a_store_without_atomic_renames_takes_only_a_single_writer(spark, table, monkeypatch, configure):
     monkeypatch.setattr(Folder, "uri", lambda *_: "s3a://made-up-bucket/table")
     with pytest.raises(ConfigurationError, match="atomically"):
         table.overwrite(spark.range(1))
 
+    configure({SINGLE_WRITER_SETTING: "true"})
+    table.overwrite(spark.range(2))
+    monkeypatch.setattr(Commit, "save", failing_once(Commit.save))
+    with pytest.raises(OSError, match="planned"):
+        table.overwrite(spark.range(3))
+    assert values(table.read(), "id") == [0, 1]
+    assert table.overwrite(spark.range(7, 9)).number == 1
+    assert values(table.read(), "id") == [7, 8]
+
 
 def test_partition_values_come_back_unchanged(spark, table):
     parts = [None, " ", "007", "Scarf/Wrap", "Kids' & Co", "a=b%2F+{*}?[x],y", "back\\up", "_hidden", "Größe", "NULL"]

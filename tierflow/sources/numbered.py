@@ -21,13 +21,16 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tierflow.errors import CommitConflictError, ConfigurationError, SchemaMismatchError, UnknownVersionError
 from tierflow.sources.folders import Folder
-from tierflow.sources.layouts import PLAIN_LAYOUT, Contents, Layout
+from tierflow.sources.layouts import CONTENTS_FILE, PLAIN_LAYOUT, Contents, Layout
 
 log = logging.getLogger(__name__)
 
 # The folders are named like partitions of this column. No snake-case name has two underscores in a row.
 FOLDER_NUMBER = "folder__no"
 
+# By this setting a session promises that no other job writes its tables at the same time.
+SINGLE_WRITER_SETTING = "spark.tierflow.singleWriter"
+
 _DRAFTS = "_drafts"
 # Object stores that rename a folder by copying file after file.
 _NO_ATOMIC_RENAME = ("cos", "gs", "oss", "s3", "s3a", "s3n", "wasb", "wasbs")
@@ -55,7 +58,7 @@ class NumberedFolders[Kind: Commit]:
         self._spark, self._root, self._kind = spark, Folder(spark, path), kind
 
     def __contains__(self, number: int) -> bool:
-        return self._root.exists(f"{FOLDER_NUMBER}={number}")
+        return self._root.exists(f"{FOLDER_NUMBER}={number}/{CONTENTS_FILE}")
 
     def __len__(self) -> int:
         """Search for the first free number. A stream adds a folder per batch, too many to list each time."""
@@ -100,8 +103,6 @@ class NumberedFolders[Kind: Commit]:
         `follow` adapts the description to the folder before it, or raises if the draft cannot come after that one.
         It is asked again if another writer takes the number first.
         """
-        if self._root.uri().partition(":")[0] in _NO_ATOMIC_RENAME:
-            raise ConfigurationError(f"{self._root.path} is on a store that cannot rename a folder atomically")
         name = commit.draft or uuid.uuid4().hex
         source = f"{_DRAFTS}/_{name}"
         if commit.draft:
@@ -111,8 +112,7 @@ class NumberedFolders[Kind: Commit]:
             number, earliest = (before.number + 1, before.committed_micros + 1) if before else (0, 0)
             now = max(time.time_ns() // 1000, earliest)
             numbered = replace(follow(before) if follow else commit, number=number, committed_micros=now, draft=name)
-            numbered.save(self._root / source)
-            self._root.rename(source, f"{FOLDER_NUMBER}={number}")
+            self._move_into_place(source, numbered)
             if self[number].draft == name:
                 log.info("%s: %s of %d rows is number %d", self._root.path, commit.operation, commit.row_count, number)
                 return numbered
@@ -132,6 +132,21 @@ class NumberedFolders[Kind: Commit]:
             with suppress(CommitConflictError):
                 self.publish(commit, only_first)
 
+    def _move_into_place(self, source: str, commit: Kind) -> None:
+        """Where a rename is not atomic, rival writers cannot be told apart, and the description has to come last."""
+        target = f"{FOLDER_NUMBER}={commit.number}"
+        if self._root.uri().partition(":")[0] not in _NO_ATOMIC_RENAME:
+            commit.save(self._root / source)
+            self._root.rename(source, target)
+            return
+        if self._spark.conf.get(SINGLE_WRITER_SETTING, "false") != "true":
+            raise ConfigurationError(f"{self._root.path} cannot be renamed atomically; see {SINGLE_WRITER_SETTING}")
+        (self._root / source).create()
+        if self._root.exists(target):
+            self._root.move(target, f"{source}-unfinished")
+        self._root.move(source, target)
+        commit.save(self._root / target)
+
 
 class AppendOnlyTable:
     """A table with one folder per batch. Any reader of its file format sees exactly the appended rows."""
