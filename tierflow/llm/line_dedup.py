@@ -129,7 +129,7 @@ class LineIndex:
         return reduce(DataFrame.union, tables).groupBy("line_hash").agg(*totals)
 
     def _write(self, entries: DataFrame, run: Run) -> Run:
-        draft = f"_draft-{uuid.uuid4().hex}"
+        draft = f"draft-{uuid.uuid4().hex}"
         writer = entries.repartition(run.buckets, "line_hash").write.bucketBy(run.buckets, "line_hash")
         with self._table_name() as name:
             writer.sortBy("line_hash").saveAsTable(name, "parquet", path=self._folder.uri(draft))
