@@ -1,16 +1,17 @@
 """Token ids of whole texts by a `tokenizers` file, computed once for each distinct word."""
 
-import json
 import os
 import posixpath
 import re
 import string
+from functools import lru_cache
 from itertools import batched
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tierflow.errors import ConfigurationError
 from tierflow.llm.arrays import Ragged, byte_strings, is_among
@@ -47,20 +48,15 @@ class Encoder:
     """
 
     def __init__(self, definition: bytes):
-        # Spark runs one task per core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        settings = json.loads(definition)
-        splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-        self._added_tokens = [re.compile(re.escape(token["content"].encode())) for token in added]
+        self._tokenizer = _load_tokenizer(definition)
+        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
+        self._added_tokens = [re.compile(re.escape(token.content.encode())) for token in added]
         self._can_cut = (
-            not settings["normalizer"]
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
-            and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+            self._tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
         )
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
@@ -102,3 +98,14 @@ class Encoder:
         encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(chunks))
         return byte_strings(Ragged.of_lengths(np.array(encoding.ids, ID_TYPE), counts).to_binary())
+
+
+@lru_cache(maxsize=1)
+def _load_tokenizer(definition: bytes) -> Tokenizer:
+    """One tokenizer for all tasks of a Python worker. Each new one would leave some megabytes behind."""
+    # Spark runs one task per core already.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_buffer(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
