@@ -145,7 +145,7 @@ def _pack_shingles(batches: Batches, shingle_words: int, n_buckets: int) -> Iter
     """Send each shingle once per batch, however frequent it is. Its lowest bit tells if several rows there have it."""
     for batch in batches:
         sets = shingle_sets(batch["text"], shingle_words)
-        keys = (sets.values >> 32) % n_buckets << 32 | sets.values & 0xFFFFFFFE
+        keys = (((sets.values >> 32) % n_buckets) << 32) | (sets.values & 0xFFFFFFFE)
         order = np.argsort(keys)
         heads = run_heads(keys[order])
         sent = order[heads]
@@ -162,7 +162,7 @@ def _pack_shingles(batches: Batches, shingle_words: int, n_buckets: int) -> Iter
 def _count_lone_shingles(batches: Batches) -> Iterator[Columns]:
     for batch in whole_groups(batches, "bucket"):
         shingles = Ragged.of_bytes(byte_strings(batch["shingles"]), "<u4")
-        keys = batch["bucket"].to_numpy()[shingles.owners()] << 32 | shingles.values
+        keys = (batch["bucket"].to_numpy()[shingles.owners()] << 32) | shingles.values
         order = np.argsort(keys)
         keys = keys[order]
         lone = order[stands_alone(run_heads(keys >> 1)) & (keys & 1 == 0)]

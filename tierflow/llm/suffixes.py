@@ -56,7 +56,7 @@ def unique_windows(
     last pass are exactly the repeated windows.
     """
     digits_at, unique = _digits(data), np.zeros(len(starts), bool)
-    members, heads = np.arange(len(starts)), run_heads(buckets)
+    members, starts, heads = np.arange(len(starts)), starts.copy(), run_heads(buckets)
     for depth in range(0, window, DIGIT_BYTES):
         digits = _leading(digits_at[starts + depth], window - depth)
         dividing = run_heads(digits) & ~heads
@@ -65,7 +65,7 @@ def unique_windows(
         groups = np.cumsum(heads) - 1
         moving = np.flatnonzero(_in_group_with(dividing, groups))
         order = moving[np.lexsort((digits[moving], groups[moving]))]
-        for column in (members, starts := starts.copy(), digits):
+        for column in (members, starts, digits):
             column[moving] = column[order]
 
         heads |= run_heads(digits)
