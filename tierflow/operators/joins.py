@@ -14,7 +14,7 @@ MAX_BROADCAST_BYTES = 10 * 2**20
 HOT_SHARE = 1 / 100_000
 
 # A window takes a group of this many rows in its stride, however few rows there are in all.
-_SMALL_GROUP_ROWS = 500
+_SMALL_GROUP_ROWS = 100
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
