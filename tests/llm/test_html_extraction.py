@@ -5,6 +5,7 @@ import math
 import pytest
 
 from tests.llm.corpora import prose
+from tests.llm.layouts import Site
 from tests.support import bag, frame_of, tuples
 from tierflow.llm.html_extraction import composite_density, extract_pages
 from tierflow.llm.html_tree import Node
@@ -48,6 +49,32 @@ CASES = {
         f"<title>Title</title><div class=with-sidebar><div class=post-header><h2>Title</h2></div><div>{BODY}</div>",
         ARTICLE,
     ),
+    "comments within the article": (f"<article><h1>Title</h1>{BODY}<div><h3>Replies</h3>{COMMENTS}</div>", ARTICLE),
+    "one comment": (
+        f"<article><h1>Title</h1>{BODY}<div><ol><li><b>reader</b><p>{prose(4, 40)}</p><a href=#r>Reply</a></ol></div>",
+        ARTICLE,
+    ),
+    "comments far longer than the article": (f"<div><p>{prose(1, 30)}</div><div>{COMMENTS * 9}</div>", prose(1, 30)),
+    "forum": (
+        f"<article><h1>Title</h1><div>{COMMENTS}</div>",
+        "\n".join(["Title", *(f"reader today\n{prose(i, 25)}" for i in range(3))]),
+    ),
+    "interview": (
+        f"<article><h1>Title</h1>{BODY}<div>{f'<div><b>Guest</b><p>{prose(4, 30)}</div>' * 2}</div><p>{prose(5, 30)}",
+        "\n".join([ARTICLE, *["Guest", prose(4, 30)] * 2, prose(5, 30)]),
+    ),
+    "sections with bookmarks": (
+        f"<article><h1>Title</h1>{BODY}<div>{f'<section><h2><a href=#s>Part</a></h2><p>{prose(4, 30)}</section>' * 2}",
+        "\n".join([ARTICLE, *["Part", prose(4, 30)] * 2]),
+    ),
+    "closing list of terms": (
+        f"<article><h1>Title</h1>{BODY}<ul>{f'<li><a href=/t>Term</a><p>{prose(4, 30)}' * 2}</ul>",
+        "\n".join([ARTICLE, *["Term", prose(4, 30)] * 2]),
+    ),
+    "body with a byline, after a lead": (
+        f"<article><h1>Title</h1><p>{prose(4, 30)}<div><div><div>By <a href=/w>writer</a></div>{BODY}</div></div>",
+        "\n".join(["Title", prose(4, 30), *PARAGRAPHS]),
+    ),
     "inline markup": (
         "<article><p>a<b>b</b>\n  <a href=x>c</a> &amp;&#233;&lt;p&gt;<!-- no --><em hidden>no</em><p><i>d<li>e &am",
         "ab c &é<p>\nd\ne &am",
@@ -75,6 +102,12 @@ def test_main_text(extracted, name):
     assert extracted[name] == CASES[name][1]
 
 
+@pytest.mark.parametrize("labelled, share", [(True, 1.0), (False, 0.9)])
+def test_articles_come_out_exactly_from_random_layouts(spark, labelled, share):
+    pages = frame_of(spark, [Site(seed, labelled).page() for seed in range(300)], "html", "article")
+    assert extract_pages(pages).where("text = article").count() >= share * 300
+
+
 def test_density_by_hand():
     mixed = Node("div", chars=100, link_chars=20, tags=4, links=2)
     base = math.log(100 / 80 * 20 + 0.3 * 100 + math.e)

@@ -4,8 +4,8 @@ A node's density is its characters per tag, weighted down the more of them are l
 dense children, so the subtree with the greatest sum of child densities is taken. The least density on the path from
 there to the body is the threshold: further subtrees must reach it, and blocks of links below it are left out.
 
-Density alone cannot tell a short article from long comments. So what the markup declares as menus, adverts or comments
-is cut off first, and a subtree that begins at the headline is preferred.
+Density alone cannot tell a short article from long comments. So menus, adverts and comments that `html_furniture`
+recognises are cut off first, and a subtree that begins at the headline is preferred.
 """
 
 import math
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.llm.arrays import byte_strings
+from tierflow.llm.html_furniture import cut_off, declared_furniture, threads
 from tierflow.llm.html_tree import HEADINGS, Node, parse_page
 from tierflow.llm.tasks import batch_column
 
@@ -65,11 +66,10 @@ def composite_density(node: Node, page_link_share: float) -> float:
 
 def _extract(html: str) -> str:
     title, nodes = parse_page(html)
-    _add_up(nodes)
     body = nodes[0]
     link_share = max(MIN_LINK_SHARE, body.link_chars / max(body.chars, 1))
-    nodes = _without_furniture(nodes, _headline(nodes, title))
-    _add_up(nodes)
+    nodes = cut_off(nodes, declared_furniture(nodes, _headline(nodes, title)))
+    nodes = cut_off(nodes, threads(nodes, set(_beginning_at(_headline(nodes, title), nodes))))
 
     density, headline = {node: composite_density(node, link_share) for node in nodes}, _headline(nodes, title)
     sums = {node: sum(density[child] for child in node.children) for node in nodes if node.tag not in _TEXT_PARTS}
@@ -115,34 +115,6 @@ def _is_mostly_links(node: Node) -> bool:
     return node.tag not in _PARAGRAPHS and 2 * node.link_chars > node.chars and node.links > (node.tag in _TEXT_PARTS)
 
 
-def _add_up(nodes: list[Node]) -> None:
-    """Give each element the figures of everything within it."""
-    for node in reversed(nodes):
-        if node.tag:
-            node.chars = node.link_chars = node.tags = node.links = 0
-            for child in node.children:
-                node.chars += child.chars
-                node.link_chars += child.link_chars
-                node.tags += child.tags + bool(child.tag)
-                node.links += child.links
-
-
-def _without_furniture(nodes: list[Node], headline: Node | None) -> list[Node]:
-    """Cut off what is declared furniture, unless it holds the headline and most of the text and so wraps the page."""
-    titled = set()
-    for node in reversed(nodes):
-        if node is headline or node.tag in ("h1", "main") or node in titled:
-            titled.update((node, node.parent))
-    body = nodes[0]
-    kept = {body: None}
-    for node in nodes[1:]:
-        if node.parent in kept and (not node.is_furniture or (node in titled and 2 * node.chars > body.chars)):
-            kept[node] = None
-    for node in kept:
-        node.children = [child for child in node.children if child in kept]
-    return list(kept)
-
-
 def _reached_by_dense_nodes(nodes: list[Node], density: dict[Node, float], threshold: float) -> set[Node]:
     reached = {nodes[0]}
     for node in nodes:

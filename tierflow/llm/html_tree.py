@@ -45,7 +45,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 class Node:
     """A block element, or with an empty tag a run of `text` in one. Inline elements only count in its figures.
 
-    `is_furniture` says that the markup declares it a menu, advert or the like.
+    `is_furniture` says that the markup declares it a menu, advert or the like. `opening` is the first of its `runs`.
     """
 
     tag: str
@@ -54,7 +54,10 @@ class Node:
     is_furniture: bool = False
     article: "Node | None" = None
     text: str = ""
+    opens_with_link: bool = False
     children: list["Node"] = field(default_factory=list)
+    opening: "Node | None" = None
+    runs: int = 0
     chars: int = 0
     link_chars: int = 0
     tags: int = 0
@@ -62,16 +65,34 @@ class Node:
 
 
 def parse_page(html: str) -> tuple[str, list[Node]]:
-    """The page's title, and all nodes in page order from the body on. Only runs of text have their figures set."""
+    """The page's title, and all nodes in page order from the body on."""
     builder = _TreeBuilder()
     builder.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     # A tag or comment that the end of the page cuts off is not text.
     if not re.match(r"<[a-zA-Z/!?]", builder.rawdata):
         builder.close()
     builder.end_run()
+    add_up(builder.nodes)
     return _collapse(builder.title_parts), builder.nodes
 
 
+def add_up(nodes: list[Node]) -> None:
+    """Give each element the figures of everything within it."""
+    for node in reversed(nodes):
+        if not node.tag:
+            node.opening, node.runs = node, 1
+            continue
+        node.opening = None
+        node.runs = node.chars = node.link_chars = node.tags = node.links = 0
+        for child in node.children:
+            node.opening = node.opening or child.opening
+            node.runs += child.runs
+            node.chars += child.chars
+            node.link_chars += child.link_chars
+            node.tags += child.tags + bool(child.tag)
+            node.links += child.links
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -103,7 +124,8 @@ class _TreeBuilder(HTMLParser):
             self._unshown, self._unshown_depth = tag, 1
         elif tag in _INLINE:
             self._inline_tags += 1
-            if tag == "a" and "href" in attributes:
+            is_bookmark = self._block.tag in HEADINGS and attributes.get("href", "").startswith("#")
+            if tag == "a" and "href" in attributes and not is_bookmark:
                 self._links += 1
                 self._link_within = self._block
         else:
@@ -132,7 +154,8 @@ class _TreeBuilder(HTMLParser):
         if text := _collapse(self._parts):
             link_chars = min(len(text), len(_collapse(self._link_parts)))
             figures = {"chars": len(text), "link_chars": link_chars, "tags": self._inline_tags, "links": self._links}
-            self._add(Node("", self._block, text=text, **figures))
+            opens_with_link = link_chars > 0 and text.startswith(_collapse(self._link_parts[:1]))
+            self._add(Node("", self._block, text=text, opens_with_link=opens_with_link, **figures))
         self._parts, self._link_parts, self._inline_tags, self._links = [], [], 0, 0
 
     def _start_block(self, tag: str, attributes: dict[str, str]) -> None:
