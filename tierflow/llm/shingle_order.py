@@ -1,9 +1,10 @@
 """From documents to shingle sets in rare-first order, for the Jaccard join."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,16 @@ from tierflow.operators.joins import over_groups
 # A set's parities take this many 64-bit words.
 PARITY_WORDS = 8
 
-# Shingles are counted in buckets, each held in memory. One task gets the shingles of this much text.
-_TEXT_BYTES_PER_TASK = 16 * 2**20
+# Shingles are counted in buckets, each held in memory. One bucket gets the shingles of at most this much text.
+_TEXT_BYTES_PER_BUCKET = 16 * 2**20
 _MIN_BUCKETS = 128
+_MAX_TASKS = 2**17
+
+# A batch has some 300,000 shingles. Dealt into more arrays than this, those would be too short to be worth packing.
+_MAX_FANOUT = 2**13
+
+# Shingles as keys, which hold the bucket above 32 bits of the hash, and the row_id that each comes from.
+_Shingles = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -49,18 +57,46 @@ class Similarity:
         return remaining * (100 + self.percent) // self.percent - size
 
 
-def count_own_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+@dataclass(frozen=True)
+class Routing:
+    """How shingles reach the `buckets` in which they are counted, which are dealt out to `tasks`.
+
+    With a `lane_width` above 1 they travel in two hops: to a lane of that many buckets, and from there to their own.
+    Each hop then divides a batch by only the square root of the number of buckets, and combines frequent shingles.
+    """
+
+    buckets: int
+    tasks: int
+    lane_width: int = 1
+
+    @classmethod
+    def for_text(cls, n_bytes: int) -> Self:
+        """The routing for a corpus of that size. Any other gives the same links."""
+        needed = max(1, math.ceil(n_bytes / _TEXT_BYTES_PER_BUCKET))
+        tasks = min(needed, _MAX_TASKS)
+        buckets = tasks * math.ceil(max(needed, _MIN_BUCKETS) / tasks)
+        return cls(buckets, tasks, math.isqrt(buckets) if buckets > _MAX_FANOUT else 1)
+
+    def send(self, texts: DataFrame, shingle_words: int) -> DataFrame:
+        """The shingles of all texts and their owners, packed in arrays, partitioned and sorted by `bucket`."""
+        packed = _packed(texts, partial(_of_texts, shingle_words=shingle_words, buckets=self.buckets), self.lane_width)
+        if self.lane_width > 1:
+            per_lane = max(1, self.tasks * self.lane_width // self.buckets)
+            # Spread by the sending task, a shingle takes the same way if that task is run again with other batches.
+            relay = F.col("bucket") * per_lane + F.spark_partition_id() % per_lane
+            lanes = packed.withColumn("relay", relay.cast("int")).repartitionById(self.tasks, F.col("relay"))
+            packed = _packed(lanes, _of_lanes, 1)
+        return packed.repartitionById(self.tasks, F.col("bucket").cast("int")).sortWithinPartitions("bucket")
+
+
+def count_own_shingles(texts: DataFrame, similarity: Similarity, routing: Routing | None = None) -> DataFrame:
     """For each `row_id` that one row has: as `n_own`, how many of its shingles no other row has, or slightly fewer.
 
     This is the one step that moves every shingle, so they travel packed in arrays, and with only 32 bits beyond those
     that pick their bucket. A collision makes a shingle look shared, which costs work later but loses no link.
     """
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0]
-    n_tasks = math.ceil((text_bytes or 1) / _TEXT_BYTES_PER_TASK)
-    n_buckets = n_tasks * math.ceil(_MIN_BUCKETS / n_tasks)
-    pack = partial(_pack_shingles, shingle_words=similarity.shingle_words, n_buckets=n_buckets)
-    packed = map_batches(texts.select("row_id", "text"), pack, "bucket long, shingles binary, owners binary")
-    ordered = packed.repartitionById(n_tasks, F.col("bucket").cast("int")).sortWithinPartitions("bucket")
+    routing = routing or Routing.for_text(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    ordered = routing.send(texts.select("row_id", "text"), similarity.shingle_words)
     counts = map_batches(ordered, _count_lone_shingles, "row_id long, n_own long")
     return (
         counts.unionByName(texts.select("row_id", F.lit(1).alias("n_rows")), allowMissingColumns=True)
@@ -141,22 +177,39 @@ def rare_first(sets: DataFrame, n_shingles: int, similarity: Similarity) -> Data
     return map_batches(ranked, describe, columns)
 
 
-def _pack_shingles(batches: Batches, shingle_words: int, n_buckets: int) -> Iterator[Columns]:
-    """Send each shingle once per batch, however frequent it is. Its lowest bit tells if several rows there have it."""
-    for batch in batches:
-        sets = shingle_sets(batch["text"], shingle_words)
-        keys = (((sets.values >> 32) % n_buckets) << 32) | (sets.values & 0xFFFFFFFE)
-        order = np.argsort(keys)
-        heads = run_heads(keys[order])
-        sent = order[heads]
-        keys = keys[sent] | ~stands_alone(heads)[heads]
-        buckets = run_heads(keys >> 32)
-        owners = batch["row_id"].to_numpy()[sets.owners()[sent]]
-        yield {
-            "bucket": keys[buckets] >> 32,
-            "shingles": Ragged.of_lengths(keys.astype("<u4"), run_lengths(buckets)).to_binary(),
-            "owners": [_byte_planes(row) for row in Ragged.of_lengths(owners, run_lengths(buckets))],
-        }
+def _of_texts(batch: pa.RecordBatch, shingle_words: int, buckets: int) -> _Shingles:
+    sets = shingle_sets(batch["text"], shingle_words)
+    keys = (((sets.values >> 32) % buckets) << 32) | (sets.values & 0xFFFFFFFE)
+    return keys, batch["row_id"].to_numpy()[sets.owners()]
+
+
+def _of_lanes(batch: pa.RecordBatch) -> _Shingles:
+    keys = Ragged.of_bytes(byte_strings(batch["shingles"]), "<i8")
+    return keys.values, _from_byte_planes(byte_strings(batch["owners"]))
+
+
+def _packed(rows: DataFrame, shingles_of: Callable[[pa.RecordBatch], _Shingles], lane_width: int) -> DataFrame:
+    """Per batch, one row for each lane of buckets. A lane of one bucket needs only the lower half of the keys.
+
+    Each shingle is sent once per batch, however frequent it is. Its lowest bit tells if several rows have it.
+    """
+    key_type = "<u4" if lane_width == 1 else "<i8"
+
+    def pack(batches: Batches) -> Iterator[Columns]:
+        for keys, owners in map(shingles_of, batches):
+            order = np.argsort(keys)
+            heads = run_heads(keys[order] >> 1)
+            sent = order[heads]
+            marked = keys[sent] | ~stands_alone(heads)[heads]
+            lanes = (marked >> 32) // lane_width
+            firsts = run_heads(lanes)
+            yield {
+                "bucket": lanes[firsts],
+                "shingles": Ragged.of_lengths(marked.astype(key_type), run_lengths(firsts)).to_binary(),
+                "owners": [_byte_planes(row) for row in Ragged.of_lengths(owners[sent], run_lengths(firsts))],
+            }
+
+    return map_batches(rows, pack, "bucket long, shingles binary, owners binary")
 
 
 def _count_lone_shingles(batches: Batches) -> Iterator[Columns]:
