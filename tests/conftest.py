@@ -4,7 +4,7 @@ import pytest
 
 from tests import samples
 from tests.support import sample_folder
-from tierflow.operators import joins
+from tierflow.operators import dedup, joins
 from tierflow.session import build_session
 
 
@@ -50,6 +50,13 @@ def no_broadcasts(configure, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
 
 
+@pytest.fixture
+def task_rows(monkeypatch) -> int:
+    """Make a few rows count as all that one task should sort, and give their number."""
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 100, raising=False)
+    return 100
+
+
 @pytest.fixture(scope="session")
 def generated_dir() -> str:
     return str(sample_folder("sf0.01"))

@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES = ("landing_lines", "bronze_lines", "silver_lines", "silver_updates", "order_report")
 
@@ -84,6 +85,16 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_task(frame: DataFrame) -> int:
+    """The most rows that one task of a frame's last stage gives."""
+    return max(bag(frame.select(F.spark_partition_id().alias("task"))).values())
+
+
+def sorts_while_reading(frame: DataFrame) -> bool:
+    """Whether the plan of a frame with one shuffle sorts rows before it."""
+    return "Sort" in plan_of(frame).rpartition("Exchange")[2]
+
+
 def shuffled_join_keys(frame: DataFrame) -> str:
     """The key lists of all joins in a frame's plan that bring equal keys together in one task."""
     return " ".join(re.findall(r"(?:SortMerge|ShuffledHash)Join (\[.*?\]), \[", plan_of(frame)))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of
-from tierflow.operators.dedup import latest_per_key
+from tierflow.operators.dedup import first_per_key, latest_per_key
 from tierflow.plans.audit import queries as audit
 from tierflow.plans.bronze import queries as bronze
 from tierflow.plans.gold import queries as gold
@@ -67,3 +67,16 @@ def test_a_hot_key_sends_one_row_per_task_into_the_shuffle(spark, configure):
     while node.nodeName() != "Exchange":
         node = node.children().head()
     assert node.metrics().apply("shuffleRecordsWritten").value() == 4
+
+
+def test_hot_keys_among_wide_rows_send_one_row_per_task_into_the_shuffle(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    key = F.when(F.col("id") < 100, F.col("id")).when(F.col("id") % 2 == 0, -1)
+    first = first_per_key(spark.range(0, 30_000, numPartitions=4).withColumn("key", key), ["key"], [F.desc("id")])
+    assert sorted(row.id for row in first.collect()) == [*range(100), 29_998, 29_999]
+
+    def shuffled(node) -> int:
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(shuffled(node.children().apply(n)) for n in range(node.children().size()))
+
+    assert shuffled(first._jdf.queryExecution().executedPlan()) == 100 + 2 * 4

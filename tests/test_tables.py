@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import bag, data_files, failing_once, frame_of, values
+from tests.support import bag, data_files, failing_once, frame_of, largest_task, sorts_while_reading, values
 from tierflow.errors import (
     CommitConflictError,
     ConfigurationError,
@@ -169,6 +169,46 @@ def test_compaction_keeps_the_rows_and_frees_the_small_files(spark, table):
     assert expired_files(table, keep_versions=2).isEmpty()
 
 
+def digests(spark, count: int, time: int = 0):
+    columns = {"time": F.lit(time), "part": (F.col("id") % 3).cast("string"), "text": F.sha2(F.hex("id"), 512)}
+    return spark.range(0, count, numPartitions=12).withColumns(columns)
+
+
+def test_compaction_gives_each_task_one_file_near_the_small_file_limit(spark, table, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
+    table.overwrite(digests(spark, 9000), Layout(["part"]), ["id"], ["time"])
+    old_files, limit = data_files(table.path), 80_000
+
+    compact_table(table, limit)
+
+    new_files = data_files(table.path).keys() - old_files
+    assert all(0.75 * limit < file.stat().st_size < 1.5 * limit for file in new_files)
+    assert len({file.name.split("-")[1] for file in new_files}) == len(new_files) < len(old_files)
+    assert bag(table.read()) == bag(table.read(0))
+
+
+@pytest.mark.parametrize("partition", [[], ["part"]], ids=["plain", "partitioned"])
+def test_compaction_leaves_no_small_files_when_rows_have_shrunk(spark, table, partition):
+    table.overwrite(digests(spark, 9000), Layout(partition), ["id"], ["time"])
+    table.merge(digests(spark, 9000, time=1).withColumn("text", F.lit("")))
+    old_files = data_files(table.path)
+
+    compact_table(table, 80_000)
+
+    assert len(table.read().inputFiles()) == (3 if partition else 1)
+    assert bag(table.read()) == bag(table.read(1))
+    assert values(expired_files(table), "path") == sorted(f"file:{file}" for file in old_files)
+
+
+@pytest.mark.parametrize("copies", [0, 1], ids=["unique keys", "a repeated key"])
+def test_a_much_changed_table_is_sorted_in_tasks_of_bounded_size(spark, table, task_rows, copies):
+    table.overwrite(digests(spark, 1000).union(digests(spark, copies)), key=["id"], order=["time"])
+    table.merge(digests(spark, 1000, time=1))
+
+    assert bag(table.read()) == bag(digests(spark, 1000, time=1))
+    assert largest_task(table.read()) <= task_rows and not sorts_while_reading(table.read())
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_any_reader_finds_only_the_rows_published_last(spark, tmp_path, file_format):
     path, layout = str(tmp_path / "table"), Layout(["part"], file_format=file_format)

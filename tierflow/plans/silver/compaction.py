@@ -1,24 +1,27 @@
 """Folding the changes that merges have left into a new snapshot of few, large files."""
 
 import logging
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.errors import CommitConflictError, VerificationError
-from tierflow.functions.measures import total_revenue, unique_orders
+from tierflow.functions.measures import sum_or_zero, total_revenue, unique_orders
 from tierflow.operators.joins import join_on_keys, look_up
+from tierflow.operators.running import running_totals
 from tierflow.sources.history import expired_files
 from tierflow.sources.tables import publish
 from tierflow.sources.versions import COMPACTION, Version, VersionedTable
-from tierflow.sources.workspace import measure
+from tierflow.sources.workspace import Measured, measure
 
 log = logging.getLogger(__name__)
 
 SMALL_FILE_BYTES = 16 * 2**20
 
-# A new file is planned for this many times the small-file limit in stored bytes, some of which are outdated rows.
-_FILE_SIZE_FACTOR = 8
+# A new file is planned for at most this many times the small-file limit, since one task has to sort all its rows.
+_FILE_SIZE_FACTOR = 1.25
 
 # A stream compacts once it has left this many folders, whose rows come to this share of the snapshot's.
 _MIN_CHANGE_FOLDERS = 16
@@ -32,25 +35,36 @@ def compact_table(table: VersionedTable, small_file_bytes: int = SMALL_FILE_BYTE
     """
     base = table.version()
     partition = base.layout.partition_by
-    by_size = F.floor(F.col("bytes") / (_FILE_SIZE_FACTOR * small_file_bytes))
-    n_files = F.greatest(F.least("files", by_size), F.lit(1)).alias("_files")
-    plan = measure(file_counts(table, base).select(*partition, n_files), files=F.sum("_files"))
 
-    def arrange(rows: DataFrame) -> DataFrame:
-        total = plan.figures["files"] or 1
-        planned = look_up(rows, plan, partition) if partition else rows.withColumn("_files", F.lit(total))
-        slot = F.pmod(F.xxhash64(*base.key or rows.columns), F.col("_files"))
-        return planned.repartition(total, *partition, slot).drop("_files")
+    def files_for(size: Column) -> Column:
+        return F.greatest(F.least("files", F.ceil(size / (_FILE_SIZE_FACTOR * small_file_bytes))), F.lit(1))
 
     def follow(before: Version) -> Version:
         if before.number != base.number:
             raise CommitConflictError(f"{table.path}: another writer has committed version {before.number}")
         return draft
 
-    draft, expected = table.draft_snapshot(base, COMPACTION, arrange), table.scan(base).count()
-    if draft.row_count != expected:
-        raise VerificationError(f"{table.path}: compacting {expected} rows gave {draft.row_count}")
-    return table.folders.publish(draft, follow)
+    current = table.scan(base).groupBy(*partition).agg(F.count("*").alias("_current"))
+    stored = table.stored_rows(base).groupBy(*partition).agg(F.count("*").alias("_stored"))
+    sizes = file_counts(table, base)
+    for counts in (current, stored):
+        sizes = sizes.unionByName(counts, allowMissingColumns=True)
+    sums = [sum_or_zero(name).alias(name) for name in ("files", "bytes", "_current", "_stored")]
+    n_files = files_for(F.col("bytes") * F.try_divide("_current", "_stored"))
+    sizes = sizes.groupBy(*partition).agg(*sums).withColumn("_files", n_files)
+    plan = measure(sizes, files=F.sum("_files"), rows=sum_or_zero("_current"))
+    expected = plan.figures["rows"]
+
+    # Where the rows take much less room than estimated, the new files are small too. Their true size calls for fewer.
+    while True:
+        draft = table.draft_snapshot(base, COMPACTION, partial(_one_task_per_file, version=base, plan=plan))
+        if draft.row_count != expected:
+            raise VerificationError(f"{table.path}: compacting {expected} rows gave {draft.row_count}")
+        written = _count_files(table.folders.read_draft(draft), partition)
+        too_many = F.count_if(F.col("files") > 1 + F.col("bytes") / small_file_bytes)
+        plan = measure(written.withColumn("_files", files_for(F.col("bytes"))), files=F.sum("_files"), redo=too_many)
+        if not plan.figures["redo"]:
+            return table.folders.publish(draft, follow)
 
 
 def compact_if_due(table: VersionedTable) -> None:
@@ -65,9 +79,7 @@ def compact_if_due(table: VersionedTable) -> None:
 
 def file_counts(table: VersionedTable, version: Version) -> DataFrame:
     """Per value of the partition columns, the `files` of a version that hold it and their `bytes`."""
-    partition = version.layout.partition_by
-    files = table.stored_rows(version).select(*partition, "_metadata.file_path", "_metadata.file_size").distinct()
-    return files.groupBy(*partition).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+    return _count_files(table.stored_rows(version), version.layout.partition_by)
 
 
 def compact_and_report(
@@ -83,3 +95,20 @@ def compact_and_report(
     totals = silver.scan(version).groupBy(*partition).agg(row_count, unique_orders(), total_revenue())
     report = join_on_keys(join_on_keys(totals, before, partition), after, partition)
     return report.withColumn("old_files", F.lit(old_files).cast("bigint"))
+
+
+def _count_files(stored: DataFrame, partition: Sequence[str]) -> DataFrame:
+    files = stored.select(*partition, "_metadata.file_path", "_metadata.file_size").distinct()
+    return files.groupBy(*partition).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+
+
+def _one_task_per_file(rows: DataFrame, version: Version, plan: Measured) -> DataFrame:
+    """Deal each partition's rows to its planned `_files`. They are numbered, as a hash gives some tasks several."""
+    partition, total = version.layout.partition_by, plan.figures["files"] or 1
+    digest = F.xxhash64(*version.key or rows.columns)
+    if not partition:
+        return rows.repartition(total, digest)
+    numbered = running_totals(plan.rows.select(*partition, "_files"), [F.col(name) for name in partition], ["_files"])
+    planned = look_up(rows, measure(numbered), partition)
+    task = F.col("running__files") - 1 - F.pmod(digest, F.col("_files"))
+    return planned.repartitionById(total, task.cast("int")).select(*rows.columns)
