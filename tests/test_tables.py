@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import bag, data_files, failing_once, frame_of, largest_task, sorts_while_reading, values
+from tests.support import bag, data_files, failing_once, frame_of, largest_task, plan_of, sorts_while_reading, values
 from tierflow.errors import (
     CommitConflictError,
     ConfigurationError,
@@ -17,6 +17,7 @@ from tierflow.errors import (
     UnknownVersionError,
     VerificationError,
 )
+from tierflow.operators import joins
 from tierflow.plans.silver.compaction import compact_table
 from tierflow.session import run_together
 from tierflow.sources.folders import Folder
@@ -25,7 +26,7 @@ from tierflow.sources.layouts import Layout
 from tierflow.sources.numbered import SINGLE_WRITER_SETTING, AppendOnlyTable, Commit, NumberedFolders
 from tierflow.sources.tables import publish, read_table
 from tierflow.sources.versions import VersionedTable
-from tierflow.sources.workspace import Scratch, materialize, shared_folder
+from tierflow.sources.workspace import Scratch, materialize, measure, shared_folder
 
 
 def stamped(spark, *rows: tuple):
@@ -209,6 +210,26 @@ def test_a_much_changed_table_is_sorted_in_tasks_of_bounded_size(spark, table, t
     assert largest_task(table.read()) <= task_rows and not sorts_while_reading(table.read())
 
 
+def test_untouched_rows_are_not_shuffled_when_the_changed_keys_cannot_be_broadcast(spark, table, no_broadcasts):
+    others = [(key, 5, "kept") for key in range(3, 200)]
+    table.overwrite(stamped(spark, (None, 5, "a"), (1, 5, "a"), (2, 5, "a"), *others), key=["id"], order=["time"])
+    merged = table.merge(stamped(spark, (None, 9, "newer"), (1, 5, "tied"), (0, 1, "new")))
+    table.replace_keys(merged, spark.range(2, 3), table.read().limit(0), "delete")
+
+    assert bag(table.read()) == dict.fromkeys([(None, 9, "newer"), (0, 1, "new"), (1, 5, "a"), *others], 1)
+    assert "LeftAnti, BuildRight" in plan_of(table.read())
+
+
+def test_rows_that_stray_through_a_crowded_sieve_are_read_once(spark, table, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", 4)
+    stored, changed = digests(spark, 1000), digests(spark, 100, time=1)
+    assert 100 < joins.key_sieve(measure(changed.select("id")), ["id"])(stored, "left_semi").count() < 600
+
+    table.overwrite(stored, key=["id"], order=["time"])
+    table.merge(changed)
+    assert bag(table.read()) == bag(changed) + bag(stored.where("id >= 100"))
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_any_reader_finds_only_the_rows_published_last(spark, tmp_path, file_format):
     path, layout = str(tmp_path / "table"), Layout(["part"], file_format=file_format)
