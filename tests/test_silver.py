@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import clean_lines, clean_row, hour, raw_row, raw_rows
-from tests.support import assert_same_table, bag, data_files, plan_of, run_sql, values
+from tests.support import assert_same_table, bag, data_files, largest_task, plan_of, run_sql, sorts_while_reading, values
 from tierflow.errors import SchemaMismatchError
-from tierflow.plans.silver import concurrency, enrichment, queries, sql
+from tierflow.plans.silver import concurrency, enrichment, queries, sql, withdrawal
 from tierflow.plans.silver.cleaning import clean_rows
 from tierflow.plans.silver.merging import delete_lines, merge_lines
 from tierflow.plans.silver.quarantine import quarantine_rows
@@ -43,6 +43,12 @@ def test_rows_without_a_record_number_have_the_same_survivor_in_any_order(spark)
     assert bag(current_lines(raw_rows(spark, rows))) == bag(current_lines(raw_rows(spark, rows[::-1])))
 
 
+def test_bronze_is_sorted_only_after_the_shuffle_in_tasks_of_bounded_size(spark, task_rows):
+    lines = current_lines(raw_rows(spark, [raw_row(n, str(n // 2)) for n in range(2000)]))
+    assert values(lines, "index") == list(range(1, 2000, 2))
+    assert largest_task(lines) <= task_rows and not sorts_while_reading(lines)
+
+
 def test_bronze_with_guessed_types_is_cleaned_like_text(spark):
     text = raw_rows(spark, [raw_row(1, ship_postal_code="40008100.0", b2b="True")])
     types = {"qty": "int", "amount": "double", "ship_postal_code": "double", "b2b": "boolean"}
@@ -124,6 +130,24 @@ def test_withdrawn_files_stay_out_of_later_withdrawals_and_rebuilds(spark, tmp_p
     assert bag(silver.read(2)) == bag(silver.read(1))
 
 
+def test_a_large_withdrawal_sieves_bronze_before_shuffling_it(spark, tmp_path, no_broadcasts, monkeypatch):
+    rows = [raw_row(n, str(n), source_file="1.csv") for n in range(200)]
+    rows += [raw_row(200, "7", source_file="2.csv"), raw_row(201, None, source_file="2.csv")]
+    bronze = raw_rows(spark, rows)
+    silver, plans = store_silver(current_lines(bronze), str(tmp_path)), []
+
+    def note_the_plan(rivals, order):
+        plans.append(plan_of(rivals))
+        return current_lines(rivals, order)
+
+    monkeypatch.setattr(withdrawal, "current_lines", note_the_plan)
+    changes = withdraw_files(bronze, silver, bronze.where(F.col("source_file") == "2.csv"))
+
+    assert bag(changes, "order_id", "action", "new_index") == Counter([("7", "reverted", 7), (None, "removed", None)])
+    first_join = [line for line in plans[0].splitlines() if "Join" in line][-1]
+    assert "BroadcastHashJoin" in first_join and "LeftSemi" in first_join
+
+
 def test_compaction_leaves_one_file_per_small_category_and_the_same_totals(spark, data_dir):
     report = queries.silver_compaction(spark, data_dir)
     merged_totals = f"SELECT * EXCLUDE (version) FROM ({sql.CATEGORY_TOTALS_BY_VERSION}) WHERE version = 2"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.errors import VerificationError
-from tierflow.operators.dedup import latest_per_key
+from tierflow.operators.dedup import first_per_key
 from tierflow.operators.joins import broadcast_if_small, join_on_keys
 from tierflow.plans.silver.cleaning import as_stored, clean_rows
 from tierflow.schema import ARRIVAL_ORDER, LINE_KEY
@@ -43,7 +43,8 @@ def current_lines(bronze: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> Da
     """
     content = [name for name in bronze.columns if name not in ARRIVAL_ORDER]
     hashed = bronze.withColumn("_content", F.xxhash64(*content))
-    return clean_rows(latest_per_key(hashed, LINE_KEY, [*order, "_content"]).drop("_content"))
+    latest = first_per_key(hashed, LINE_KEY, [F.desc(name) for name in (*order, "_content")])
+    return clean_rows(latest.drop("_content"))
 
 
 def rebuild_silver(

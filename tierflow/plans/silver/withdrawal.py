@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.operators.joins import broadcast_if_small, join_on_keys
+from tierflow.operators.joins import broadcast_if_small, join_on_keys, rows_with_keys
 from tierflow.plans.silver.rebuild import current_lines, valid_rows, withdrawn_files
 from tierflow.schema import LINE_KEY
 from tierflow.sources.versions import REMOVED, VersionedTable
@@ -25,7 +25,7 @@ def withdraw_files(bronze: DataFrame, silver: VersionedTable, files: DataFrame)
     base = silver.version()
     supplied = silver.scan(base).join(broadcast_if_small(measure(register.read())), "source_file", "left_semi")
     affected = measure(supplied.select(*LINE_KEY, *[F.col(name).alias(f"old_{name}") for name in _REPORTED]))
-    rivals = join_on_keys(valid_rows(bronze, silver), broadcast_if_small(affected), LINE_KEY, "left_semi")
+    rivals = valid_rows(rows_with_keys(bronze, affected, LINE_KEY), silver)
     replacements = current_lines(rivals, base.order).select(*base.schema.names)
     if affected.row_count:
         version = silver.replace_keys(base, affected.rows, replacements, "withdraw")
