@@ -11,7 +11,7 @@ from tests.support import assert_same_table, bag, data_files, largest_task, plan
 from tierflow.errors import SchemaMismatchError
 from tierflow.plans.silver import concurrency, enrichment, queries, sql, withdrawal
 from tierflow.plans.silver.cleaning import clean_rows
-from tierflow.plans.silver.merging import delete_lines, merge_lines
+from tierflow.plans.silver.merging import delete_lines, merge_lines, merged_lines
 from tierflow.plans.silver.quarantine import quarantine_rows
 from tierflow.plans.silver.rebuild import current_lines, rebuild_silver, store_silver
 from tierflow.plans.silver.withdrawal import withdraw_files
@@ -78,6 +78,14 @@ def test_merging_in_pieces_backwards_and_twice_gives_the_same_table(spark, awkwa
     assert_same_table(silver.read(), run_sql(awkward_dir, sql.MERGED_LINES))
 
 
+def test_whole_tables_are_merged_in_tasks_of_bounded_size_and_stored_rows_win_ties(spark, task_rows):
+    stored = clean_lines(spark, [clean_row(n, str(n)) for n in range(1000)])
+    updates = clean_lines(spark, [clean_row(n + n % 2, str(n), qty=2) for n in range(1000)])
+    lines = merged_lines(stored, updates)
+    assert bag(lines, "order_id", "qty") == Counter((str(n), 1 + n % 2) for n in range(1000))
+    assert largest_task(lines) <= task_rows and not sorts_while_reading(lines)
+
+
 def test_a_deletion_judges_the_merged_lines(spark, silver):
     merge_lines(silver, clean_lines(spark, [clean_row(9, "A", date=date(2024, 2, 2), qty=None)]))
     delete_lines(silver, (F.col("qty") == 1) & (F.col("category") == "Tunic"))

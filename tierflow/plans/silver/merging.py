@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.operators.dedup import latest_per_key
+from tierflow.operators.dedup import first_per_key
 from tierflow.operators.joins import broadcast_if_small, join_on_keys
 from tierflow.plans.silver.cleaning import as_stored
 from tierflow.schema import ARRIVAL_ORDER, LINE_KEY
@@ -19,7 +19,7 @@ def merged_lines(stored: DataFrame, updates: DataFrame, order: Sequence[str] = A
     The stored row wins a tie, so the order, batching and repetition of updates do not matter.
     """
     rivals = stored.withColumn("_stored", F.lit(True)).unionByName(updates.withColumn("_stored", F.lit(False)))
-    return latest_per_key(rivals, LINE_KEY, [*order, "_stored"]).drop("_stored")
+    return first_per_key(rivals, LINE_KEY, [F.desc(name) for name in (*order, "_stored")]).drop("_stored")
 
 
 def merge_lines(silver: VersionedTable, updates: DataFrame) -> Version:
