@@ -230,6 +230,16 @@ def test_rows_that_stray_through_a_crowded_sieve_are_read_once(spark, table, no_
     assert bag(table.read()) == bag(changed) + bag(stored.where("id >= 100"))
 
 
+def test_a_large_batch_is_merged_and_read_back_in_tasks_of_bounded_size(spark, table, task_rows):
+    batch = digests(spark, 1000).union(digests(spark, 1000, time=1))
+    table.create_if_absent(batch.schema, Layout(), ["id"], ["time"])
+    table.merge(batch)
+
+    assert bag(table.read()) == bag(digests(spark, 1000, time=1))
+    assert max(data_files(table.path).values()) <= task_rows
+    assert largest_task(table.read()) <= 1.5 * task_rows
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_any_reader_finds_only_the_rows_published_last(spark, tmp_path, file_format):
     path, layout = str(tmp_path / "table"), Layout(["part"], file_format=file_format)
