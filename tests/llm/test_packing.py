@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from itertools import accumulate
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import corpus_of, odd_rows, prose
 from tests.support import bag
+from tierflow.llm import tokenizing
 from tierflow.llm.arrays import Ragged
 from tierflow.llm.packing import HarmonicRule, Piece, assemble, pack
 from tierflow.llm.queries import PACKING_TOKENIZER, vocabulary_path
@@ -39,6 +41,37 @@ def test_encoding_by_chunks_equals_encoding_whole_texts(both_encoders, texts):
     assert [row.tolist() for row in found] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def assert_same_ids(encoder: Encoder, tokenizer: Tokenizer, texts: list[str]) -> None:
+    found = encoder.encode(Ragged.of_bytes([text.encode() for text in texts]))
+    assert [row.tolist() for row in found] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_single_words_go_straight_to_the_model_and_only_once(path, monkeypatch):
+    tokenizer = Tokenizer.from_file(path)
+    spy = Mock(wraps=tokenizer, normalizer=None, pre_tokenizer=tokenizer.pre_tokenizer)
+    monkeypatch.setattr(tokenizing, "_load_tokenizer", lambda definition: spy)
+    encoder = Encoder(b"")
+    assert_same_ids(encoder, tokenizer, ["kalo mine's 12 mine", "kalo"])
+    assert_same_ids(encoder, tokenizer, ["kalo suta mine 12"])
+    assert [text for call in spy.encode.call_args_list for text in call.args[0]] == ["'s", " 12"]
+    assert [call.args[0] for call in spy.model.tokenize.call_args_list] == ["kalo", "Ġmine", "Ġsuta"]
+
+
+@pytest.mark.parametrize("added", ["alo", " mi", " ", "é", "o m"])
+def test_added_tokens_are_found_inside_words(path, added):
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.add_tokens([added])
+    assert_same_ids(Encoder(tokenizer.to_str().encode()), tokenizer, [prose(1, 300)])
+
+
+@pytest.mark.parametrize("cache_bytes", [0, 20_000])
+def test_ids_stay_right_when_words_are_forgotten(path, monkeypatch, cache_bytes):
+    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", cache_bytes)
+    encoder, tokenizer = Encoder(Path(path).read_bytes()), Tokenizer.from_file(path)
+    for seed in range(12):
+        assert_same_ids(encoder, tokenizer, [prose(seed, 300), "", f"{seed}.\n\nслово 漢字 {prose(seed + 1, 20)}"])
+
+
 def test_every_id_lies_in_one_piece_of_a_gapless_sequence(spark, path):
     rows = odd_rows() + [(100 + i, prose(i, 3 * i)) for i in range(200)]
     tokenizer, expected = Tokenizer.from_file(path), Counter()

@@ -4,13 +4,16 @@ import os
 import posixpath
 import re
 import string
+import sys
 from functools import lru_cache
-from itertools import batched
+from itertools import batched, compress
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tierflow.errors import ConfigurationError
@@ -21,14 +24,16 @@ from tierflow.sources.folders import Folder
 ID_TYPE = "<u4"
 MAX_VOCABULARY_BYTES = 64 * 2**20
 
-# The memory that an encoder spends on remembering words, and what an entry takes beyond its content.
-_CACHE_BYTES = 96 * 2**20
-_ENTRY_BYTES = 130
+# The memory that an encoder spends on remembering words, at some 40 bytes each. Adding to them takes a copy.
+_CACHE_BYTES = 32 * 2**20
 _CHUNKS_PER_CALL = 4096
 
 # The next-to-last bytes of the white space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = b"\xc2\x80\x81\x9a\xa0"
 
+# Writes a text as a byte-level model reads it, with one character for each byte.
+_spell_bytes = normalizers.ByteLevel().normalize_str
+
 
 def broadcast_file(spark: SparkSession, path: str) -> Broadcast[bytes]:
     """Send a vocabulary file to the executors. A path without a scheme is one on the submitting machine."""
@@ -43,8 +48,8 @@ class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, many times faster.
 
     A byte-level tokenizer first splits a text by a fixed pattern and never merges across the splits. Texts are cut at
-    places where that pattern surely splits, and only unseen chunks reach the tokenizer. Any other kind of tokenizer
-    gets whole texts.
+    places where that pattern surely splits, and only unseen chunks reach the tokenizer. Most of those are single
+    words, which need no splitting and go straight to its model. Any other kind of tokenizer gets whole texts.
     """
 
     def __init__(self, definition: bytes):
@@ -58,14 +63,16 @@ class Encoder:
             and not splitter.add_prefix_space
             and not any(token.lstrip or token.rstrip or token.single_word for token in added)
         )
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        # An added token splits the words that hold it, and the model does not know of that.
+        splits_words = any(token.content == " " or _is_word(token.content) for token in added)
+        self._keeps_words = self._can_cut and not splits_words
+        self._forget()
 
     def encode(self, texts: Ragged) -> Ragged:
         """A row of ids for each row of UTF-8 bytes."""
         borders = self._chunk_borders(texts)
         places, chunks = Ragged(texts.values, borders).distinct()
-        ids = Ragged.of_bytes(self._encode_chunks(byte_strings(chunks)), ID_TYPE).take(places)
+        ids = self._encode_chunks(chunks).take(places)
         return Ragged(ids.values, ids.offsets[np.searchsorted(borders, texts.offsets)])
 
     def _chunk_borders(self, texts: Ragged) -> np.ndarray:
@@ -82,22 +89,60 @@ class Encoder:
         cut[texts.offsets] = True
         return np.flatnonzero(cut)
 
-    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, chunks))
-        for places in batched([place for place, ids in enumerate(found) if ids is None], _CHUNKS_PER_CALL):
-            unseen = [chunks[place] for place in places]
-            for place, chunk, ids in zip(places, unseen, self._tokenize(unseen)):
-                found[place] = self._known[chunk] = ids
-                self._known_bytes += _ENTRY_BYTES + len(chunk) + len(ids)
-        return found
-
-    def _tokenize(self, chunks: list[bytes]) -> list[bytes]:
+    def _forget(self) -> None:
+        self._known, self._known_ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.uint32()))
+
+    def _encode_chunks(self, chunks: pa.Array) -> Ragged:
+        if self._known.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
+            self._forget()
+        # Looked up this way round, the hash table holds one batch's chunks and not all that are known.
+        places, rows = pc.index_in(self._known, value_set=chunks), np.full(len(chunks), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+
+        is_unseen = rows < 0
+        unseen = chunks.filter(is_unseen)
+        rows[is_unseen] = len(self._known) + np.arange(len(unseen))
+        new_ids = map(self._tokenize, batched(byte_strings(unseen), _CHUNKS_PER_CALL))
+        self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
+        self._known = pa.concat_arrays([self._known, unseen])
+        return Ragged.of_lists(self._known_ids.take(rows))
+
+    def _tokenize(self, chunks: tuple[bytes, ...]) -> pa.Array:
         strings = [chunk.decode(errors="replace") for chunk in chunks]
+        if not self._keeps_words:
+            return self._tokenize_texts(strings)
+        are_words = np.fromiter(map(_is_word, strings), bool, len(strings))
+        words = self._tokenize_words(list(compress(strings, are_words.tolist())))
+        others = self._tokenize_texts(list(compress(strings, (~are_words).tolist())))
+        rows = np.where(are_words, np.cumsum(are_words), len(words) + np.cumsum(~are_words)) - 1
+        return pa.concat_arrays([words, others]).take(rows)
+
+    def _tokenize_words(self, words: list[str]) -> pa.Array:
+        """By the model alone, since the tokenizer's splitting and its tracking of offsets cost more than the merges."""
+        spelled = _spell_bytes("\n".join([*words, ""])).split(_spell_bytes("\n"))[:-1]
+        ids, offsets = [], [0]
+        for tokens in map(self._tokenizer.model.tokenize, spelled):
+            for token in tokens:
+                ids.append(token.id)
+            offsets.append(len(ids))
+        return Ragged(np.array(ids, ID_TYPE), np.array(offsets)).to_lists()
+
+    def _tokenize_texts(self, strings: list[str]) -> pa.Array:
         encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(chunks))
-        return byte_strings(Ragged.of_lengths(np.array(encoding.ids, ID_TYPE), counts).to_binary())
+        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(strings))
+        return Ragged.of_lengths(np.array(encoding.ids, ID_TYPE), counts).to_lists()
+
+
+def _is_word(text: str) -> bool:
+    """Whether the text is only letters, after at most one space. The byte-level pattern leaves that in one piece."""
+    return text.removeprefix(" ").isalpha() and (text.isascii() or _pattern_knows_all_letters())
+
+
+@lru_cache(maxsize=1)
+def _pattern_knows_all_letters() -> bool:
+    """False if `tokenizers` was built with an older Unicode than Python, and so splits words at the newest letters."""
+    letters = "".join(filter(str.isalpha, map(chr, range(sys.maxunicode + 1))))
+    return len(ByteLevel().pre_tokenize_str(letters)) == 1
 
 
 @lru_cache(maxsize=1)
