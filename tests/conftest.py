@@ -57,6 +57,12 @@ def task_rows(monkeypatch) -> int:
     return 100
 
 
+@pytest.fixture
+def sieve_few_rows(monkeypatch):
+    """Make a few rows worth sieving by their repeated keys."""
+    monkeypatch.setattr(dedup, "_MIN_ROWS_PER_TASK", 100)
+
+
 @pytest.fixture(scope="session")
 def generated_dir() -> str:
     return str(sample_folder("sf0.01"))

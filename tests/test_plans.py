@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of
-from tierflow.operators.dedup import first_per_key, latest_per_key
+from tests.support import bag, plan_of
+from tierflow.operators import joins
+from tierflow.operators.dedup import first_per_key, latest_per_key, sole_and_first_rows
 from tierflow.plans.audit import queries as audit
 from tierflow.plans.bronze import queries as bronze
 from tierflow.plans.gold import queries as gold
@@ -80,3 +81,19 @@ def test_hot_keys_among_wide_rows_send_one_row_per_task_into_the_shuffle(spark,
         return own + sum(shuffled(node.children().apply(n)) for n in range(node.children().size()))
 
     assert shuffled(first._jdf.queryExecution().executedPlan()) == 100 + 2 * 4
+
+
+@pytest.mark.parametrize(
+    ("words", "spared"),
+    [(2**19, range(11_900, 12_001)), (128, range(9_000, 11_900)), (4, range(1))],
+    ids=["roomy sieve", "crowded sieve", "full sieve"],
+)
+def test_rows_without_a_rival_pass_no_window_beside_hot_and_null_keys(spark, monkeypatch, words, spared):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", words)
+    key = F.when(F.col("id") < 14_000, F.col("id") % 13_000).when(F.col("id") % 2 == 0, -1)
+    rows = spark.range(0, 30_000, numPartitions=4).withColumn("key", key)
+
+    sole, first = sole_and_first_rows(rows, ["key"], [F.desc("id")])
+
+    assert bag(sole) + bag(first) == bag(latest_per_key(rows, ["key"], ["id"]))
+    assert sole.count() in spared and "Window" not in plan_of(sole)

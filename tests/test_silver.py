@@ -7,13 +7,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import clean_lines, clean_row, hour, raw_row, raw_rows
-from tests.support import assert_same_table, bag, data_files, largest_task, plan_of, run_sql, sorts_while_reading, values
+from tests.support import (
+    assert_same_table,
+    bag,
+    data_files,
+    largest_task,
+    plan_of,
+    run_sql,
+    sorts_while_reading,
+    values,
+    work_done,
+)
 from tierflow.errors import SchemaMismatchError
 from tierflow.plans.silver import concurrency, enrichment, queries, sql, withdrawal
 from tierflow.plans.silver.cleaning import clean_rows
 from tierflow.plans.silver.merging import delete_lines, merge_lines, merged_lines
 from tierflow.plans.silver.quarantine import quarantine_rows
-from tierflow.plans.silver.rebuild import current_lines, rebuild_silver, store_silver
+from tierflow.plans.silver.rebuild import SILVER_LAYOUT, current_lines, rebuild_silver, store_silver
 from tierflow.plans.silver.withdrawal import withdraw_files
 from tierflow.sources.datasets import bronze_lines, dataset_path, silver_lines, silver_updates
 from tierflow.sources.folders import Folder
@@ -86,6 +96,43 @@ def test_whole_tables_are_merged_in_tasks_of_bounded_size_and_stored_rows_win_ti
     assert largest_task(lines) <= task_rows and not sorts_while_reading(lines)
 
 
+def test_merging_whole_tables_shuffles_only_digests_of_the_untouched_lines(spark, sieve_few_rows):
+    stored = clean_lines(spark, [clean_row(n, str(n)) for n in range(2000)]).withColumn("asin", F.sha2("order_id", 512))
+    with work_done(spark) as whole:
+        bag(stored.repartition(8, "order_id"))
+    with work_done(spark) as merging:
+        lines = bag(merged_lines(stored, clean_lines(spark, [clean_row(2000, "7")]), layout=SILVER_LAYOUT))
+    assert len(lines) == 2000 and merging["bytes_shuffled"] < whole["bytes_shuffled"] / 3
+
+
+@pytest.mark.parametrize("layout", [None, SILVER_LAYOUT], ids=["unarranged", "arranged"])
+def test_whole_merges_keep_the_rules_for_null_repeated_and_tied_keys(spark, tmp_path, sieve_few_rows, layout):
+    kept = [clean_row(n, str(n)) for n in range(10, 200)]
+    kept += [clean_row(2, "twice"), clean_row(3, None), clean_row(4, "S1-M", sku=None), clean_row(5, "", date=None)]
+    outdated = [clean_row(1, "twice", category="Jacket"), clean_row(3, None), clean_row(6, None, sku=None)]
+    winning = [clean_row(7, None, sku=None, category=None), clean_row(8, "new")]
+    losing = [clean_row(10, "10", qty=9), clean_row(999, "11", ingest_timestamp=None)]
+    silver = store_silver(clean_lines(spark, kept + outdated), str(tmp_path))
+
+    lines = merged_lines(silver.read(), clean_lines(spark, winning + losing), layout=layout)
+
+    assert bag(lines) == bag(clean_lines(spark, kept + winning))
+
+
+def test_arranged_lines_are_stored_without_being_shuffled_again(spark, tmp_path, sieve_few_rows):
+    stored = clean_lines(spark, [clean_row(n, str(n), category=str(n % 2)) for n in range(2000)])
+    updates = clean_lines(spark, [clean_row(n + 1, str(n), category=str(n % 2)) for n in range(1995, 2500)])
+    with work_done(spark) as first:
+        silver = store_silver(stored, str(tmp_path))
+    lines = merged_lines(silver.read(), updates, layout=SILVER_LAYOUT)
+
+    with work_done(spark) as second:
+        store_silver(lines, silver.path, is_unique=True, is_arranged=True)
+
+    assert bag(silver.read()) == bag(stored.where("index < 1995")) + bag(updates)
+    assert second["bytes_shuffled"] < first["bytes_shuffled"] / 20 and len(silver.read().inputFiles()) <= 4
+
+
 def test_a_deletion_judges_the_merged_lines(spark, silver):
     merge_lines(silver, clean_lines(spark, [clean_row(9, "A", date=date(2024, 2, 2), qty=None)]))
     delete_lines(silver, (F.col("qty") == 1) & (F.col("category") == "Tunic"))

@@ -9,7 +9,17 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import bag, data_files, failing_once, frame_of, largest_task, plan_of, sorts_while_reading, values
+from tests.support import (
+    bag,
+    data_files,
+    failing_once,
+    frame_of,
+    largest_task,
+    plan_of,
+    sorts_while_reading,
+    values,
+    work_done,
+)
 from tierflow.errors import (
     CommitConflictError,
     ConfigurationError,
@@ -175,6 +185,23 @@ def digests(spark, count: int, time: int = 0):
     return spark.range(0, count, numPartitions=12).withColumns(columns)
 
 
+def test_a_snapshot_is_restored_in_its_layout_without_a_shuffle(spark, table):
+    table.overwrite(digests(spark, 1000), Layout(["part"], ["text"]), ["id"], ["time"])
+    table.merge(digests(spark, 10, time=1))
+    old_files, scan_bytes = data_files(table.path), spark.conf.get("spark.sql.files.maxPartitionBytes")
+
+    with work_done(spark) as work:
+        table.restore(0)
+
+    # Only the counts of the verification are shuffled.
+    assert work["bytes_shuffled"] < 1000 and bag(table.read()) == bag(digests(spark, 1000))
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == scan_bytes
+    assert len(table.read().inputFiles()) <= len(table.read(0).inputFiles())
+    for file in data_files(table.path).keys() - old_files:
+        texts = pq.ParquetFile(file).read()["text"].to_pylist()
+        assert texts == sorted(texts)
+
+
 def test_compaction_gives_each_task_one_file_near_the_small_file_limit(spark, table, configure):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
     table.overwrite(digests(spark, 9000), Layout(["part"]), ["id"], ["time"])

Keep arranged rows in place in silver_interrupted_overwrite

Symptom: Overwriting Silver with its merge, retrying and restoring shuffled the whole table six times, although most lines never change.
Evidence: On 0.03 GB, 992 MB were shuffled: 163 by key and 167 by layout in each of the two attempts, 140 in the restore, and 22 to look for repeated keys among lines that had just been merged.
Fix: Rows that already lie in the table's layout are written by the small scan tasks that read them. Given the layout, merged_lines finds repeated keys from their digests, sieves out their lines with a Bloom filter of bounded size, and compares and arranges only those, once. It compares all lines if the filter would spare less than a quarter.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 938 -> 1120 s, shuffle 9.78 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 2.66 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 252 -> 218 MB; at 6 GB of input CPU 5471 -> 4784 s, shuffle 59.49 -> 13.74 GB, spill 0.00 -> 0.00 GB, read 14.49 -> 16.25 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 1254 -> 1256 s, shuffle 9.72 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 2.64 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -2,11 +2,15 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from statistics import median
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierflow.operators.joins import bloom_sieve, bloom_stray_share
+from tierflow.sources.workspace import measure
+
 # The rows that one task sorts. So many order lines take about 250 MB of memory, but only 12 MB of Parquet.
 ROWS_PER_TASK = 400_000
 
@@ -18,6 +22,27 @@ _MAX_TASKS = 100_000
 _BUCKETS = 4096
 _MIN_HOT_ROWS = 1000
 
+# Sieving reads the rows once more, so it has to keep at least this share of them out of the shuffle.
+_MIN_SPARED_SHARE = 0.25
+
+
+@dataclass(frozen=True)
+class KeyCounts:
+    """The rows of keys that are not hot, or an upper bound of them, and the rows and buckets of the hot keys."""
+
+    ordinary_rows: int
+    hot_rows: int = 0
+    hot_buckets: Sequence[int] = ()
+
+
+def count_keys(rows: DataFrame, keys: Sequence[str]) -> KeyCounts:
+    """Count rows and find their hot keys, in one pass over the key columns."""
+    sizes = dict(rows.groupBy(_bucket(keys)).count().collect())
+    usual = median(sizes.get(number, 0) for number in range(_BUCKETS))
+    limit = usual + min(usual + _MIN_HOT_ROWS, ROWS_PER_TASK)
+    hot = {number: size for number, size in sizes.items() if size > limit}
+    return KeyCounts(sum(sizes.values()) - sum(hot.values()), sum(hot.values()), sorted(hot))
+
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
     """The first `count` rows of each key, numbered from 1 in `position`.
@@ -30,30 +55,42 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], c
 
 
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], row_count: int | None = None
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], counts: KeyCounts | None = None
 ) -> DataFrame:
     """The first row of each key, for wide rows of which most have a key of their own.
 
     `top_per_key` sorts all that a task reads, which can be twenty times the size of its files. Here rows are shuffled
     unsorted, to as many tasks as their number calls for. A count of the keys finds the hot ones, whose rows alone take
-    the other route. A caller who knows that no key is hot skips that count by giving an upper `row_count`.
+    the other route. A caller who has these `counts`, or knows that no key is hot, skips that pass by giving them.
     """
-    hot_rows = None
-    if row_count is None:
-        bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
-        sizes = dict(rows.groupBy(bucket).count().collect())
-        usual = median(sizes.get(number, 0) for number in range(_BUCKETS))
-        limit = usual + min(usual + _MIN_HOT_ROWS, ROWS_PER_TASK)
-        row_count = sum(size for size in sizes.values() if size <= limit)
-        if hot := sorted(number for number, size in sizes.items() if size > limit):
-            rows, hot_rows = rows.where(~bucket.isin(hot)), rows.where(bucket.isin(hot))
+    counts = counts or count_keys(rows, keys)
+    dealt = _deal(_without_hot_keys(rows, keys, counts), keys, counts.ordinary_rows)
+    return _add_hot_keys(top_per_key(dealt, keys, order, 1).drop("position"), rows, keys, order, counts)
 
-    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, row_count // _MIN_ROWS_PER_TASK)
-    tasks = min(max(math.ceil(row_count / ROWS_PER_TASK), busy_cores, 1), _MAX_TASKS)
-    first = top_per_key(rows.repartition(tasks, *keys), keys, order, 1)
-    if hot_rows is not None:
-        first = first.unionByName(top_per_key(hot_rows, keys, order, 1))
-    return first.drop("position")
+
+def sole_and_first_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], counts: KeyCounts | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """`first_per_key` in two parts: rows that are alone with their key and pass no shuffle, and the other first rows.
+
+    Only a digest of each key is shuffled to find the repeated ones, and a Bloom filter of those sieves the rows. A
+    chance match merely sends a row to the exact comparison. If the rows are few, or the filter would spare too few of
+    them, all are compared and the first part is empty.
+    """
+    counts = counts or count_keys(rows, keys)
+    if counts.ordinary_rows >= _MIN_ROWS_PER_TASK:
+        ordinary = _without_hot_keys(rows, keys, counts).withColumn("_digest", F.xxhash64(*keys))
+        digests = _deal(ordinary.select("_digest"), ["_digest"], counts.ordinary_rows)
+        numbered = digests.withColumn("position", F.row_number().over(Window.partitionBy("_digest").orderBy("_digest")))
+        repeats = measure(numbered.where(F.col("position") > 1), keys=F.count_if(F.col("position") == 2))
+        stray_rows = round(bloom_stray_share(repeats.figures["keys"]) * counts.ordinary_rows)
+        rival_rows = repeats.figures["keys"] + repeats.row_count + stray_rows
+        if rival_rows <= (1 - _MIN_SPARED_SHARE) * counts.ordinary_rows:
+            sieve = bloom_sieve(repeats.rows, ["_digest"])
+            sole, rivals = (sieve(ordinary, how).drop("_digest") for how in ("left_anti", "left_semi"))
+            first = first_per_key(rivals, keys, order, KeyCounts(rival_rows))
+            return sole, _add_hot_keys(first, rows, keys, order, counts)
+    return rows.limit(0), first_per_key(rows, keys, order, counts)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -64,3 +101,27 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row with the smallest `order` values of each key."""
     return top_per_key(rows, keys, [F.asc(name) for name in order], 1).drop("position")
+
+
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+
+
+def _deal(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle rows by their keys to as many tasks as their number calls for."""
+    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, row_count // _MIN_ROWS_PER_TASK)
+    return rows.repartition(min(max(math.ceil(row_count / ROWS_PER_TASK), busy_cores, 1), _MAX_TASKS), *keys)
+
+
+def _without_hot_keys(rows: DataFrame, keys: Sequence[str], counts: KeyCounts) -> DataFrame:
+    return rows.where(~_bucket(keys).isin(*counts.hot_buckets)) if counts.hot_buckets else rows
+
+
+def _add_hot_keys(
+    first: DataFrame, rows: DataFrame, keys: Sequence[str], order: Sequence[Column], counts: KeyCounts
+) -> DataFrame:
+    """Add the first row of each hot key of `rows` to the `first` rows of other keys."""
+    if not counts.hot_buckets:
+        return first
+    hot_rows = rows.where(_bucket(keys).isin(*counts.hot_buckets))
+    return first.unionByName(top_per_key(hot_rows, keys, order, 1).drop("position"))

@@ -46,19 +46,29 @@ def key_sieve(table: Measured, keys: Sequence[str]) -> Callable[[DataFrame, str]
     """
     if is_small(table):
         return lambda rows, how: join_on_keys(rows, F.broadcast(table.rows), keys, how)
+    return bloom_sieve(table.rows, keys)
+
+
+def bloom_sieve(table: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame, str], DataFrame]:
+    """A `key_sieve` that always sends the Bloom filter, and so never more than _SIEVE_WORDS rows."""
     digest, bits = F.xxhash64(*keys), F.lit(0)
     for number in range(_BITS_PER_KEY):
         place = F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int")
         bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
     word = F.pmod(F.shiftright(digest, 6 * _BITS_PER_KEY), F.lit(_SIEVE_WORDS))
-    words = table.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     matches = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
     return lambda rows, how: rows.join(F.broadcast(words), matches, how)
 
 
 def stray_share(table: Measured) -> float:
     """An upper bound of the expected share of other keys that match a table's `key_sieve`; 1 if that is of no use."""
-    return 0 if is_small(table) else min(1, _BITS_PER_KEY * table.row_count / (64 * _SIEVE_WORDS))
+    return 0 if is_small(table) else bloom_stray_share(table.row_count)
+
+
+def bloom_stray_share(key_count: int) -> float:
+    """The `stray_share` of a `bloom_sieve` with so many keys."""
+    return min(1, _BITS_PER_KEY * key_count / (64 * _SIEVE_WORDS))
 
 
 def rows_with_keys(rows: DataFrame, table: Measured, keys: Sequence[str]) -> DataFrame:

@@ -5,21 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.operators.dedup import first_per_key
+from tierflow.operators.dedup import first_per_key, sole_and_first_rows
 from tierflow.operators.joins import broadcast_if_small, join_on_keys
 from tierflow.plans.silver.cleaning import as_stored
 from tierflow.schema import ARRIVAL_ORDER, LINE_KEY
+from tierflow.sources.layouts import Layout
 from tierflow.sources.versions import Version, VersionedTable
-from tierflow.sources.workspace import measure
+from tierflow.sources.workspace import materialize_as_table, measure
 
 
-def merged_lines(stored: DataFrame, updates: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+def merged_lines(
+    stored: DataFrame, updates: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, layout: Layout | None = None
+) -> DataFrame:
     """The latest row of each stored or updated line.
 
     The stored row wins a tie, so the order, batching and repetition of updates do not matter.
+
+    Given the `layout` of the snapshot that `stored` reads, the result is arranged like it. Lines without a rival stay
+    as they lie and the others are arranged once, so that neither a write of the result nor its retry shuffles a line.
     """
     rivals = stored.withColumn("_stored", F.lit(True)).unionByName(updates.withColumn("_stored", F.lit(False)))
-    return first_per_key(rivals, LINE_KEY, [F.desc(name) for name in (*order, "_stored")]).drop("_stored")
+    latest_first = [F.desc(name) for name in (*order, "_stored")]
+    if layout is None:
+        return first_per_key(rivals, LINE_KEY, latest_first).drop("_stored")
+    sole, winners = sole_and_first_rows(rivals, LINE_KEY, latest_first)
+    untouched, moved = sole.where("_stored"), sole.where(~F.col("_stored")).unionByName(winners)
+    return untouched.unionByName(materialize_as_table(layout.arrange(moved))).drop("_stored")
 
 
 def merge_lines(silver: VersionedTable, updates: DataFrame) -> Version:

@@ -65,10 +65,15 @@ def rebuild_silver(
     return report
 
 
-def store_silver(lines: DataFrame, path: str, layout: Layout = SILVER_LAYOUT) -> VersionedTable:
-    """Overwrite Silver with lines that are clean already. Repeated keys stay until the first change."""
+def store_silver(
+    lines: DataFrame, path: str, layout: Layout = SILVER_LAYOUT, is_unique: bool = False, is_arranged: bool = False
+) -> VersionedTable:
+    """Overwrite Silver with lines that are clean already. Repeated keys stay until the first change.
+
+    `is_unique` and `is_arranged` each spare a shuffle. Both hold for the `merged_lines` in this layout.
+    """
     silver = VersionedTable(lines.sparkSession, path)
-    silver.overwrite(as_stored(lines), layout, LINE_KEY, ARRIVAL_ORDER)
+    silver.overwrite(as_stored(lines), layout, LINE_KEY, ARRIVAL_ORDER, is_unique, is_arranged=is_arranged)
     return silver
 
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tierflow.errors import CommitConflictError, ConfigurationError, UnknownVersionError
-from tierflow.operators.dedup import first_per_key
+from tierflow.operators.dedup import KeyCounts, first_per_key
 from tierflow.operators.joins import broadcast_if_small, join_on_keys, key_sieve, stray_share
+from tierflow.session import session_settings
 from tierflow.sources.layouts import PLAIN_LAYOUT, Layout, folder_label
 from tierflow.sources.numbered import FOLDER_NUMBER, Commit, NumberedFolders
 from tierflow.sources.workspace import Measured, measure, row_bytes
@@ -30,6 +31,9 @@ REMOVED = "_removed"
 # The operation of a snapshot that holds the same rows as the version before it.
 COMPACTION = "compact"
 
+# A task that writes what it reads also sorts it. So it gets one row group or a few small files, not 128 MB of them.
+_SMALL_SCAN_TASKS = {"spark.sql.files.maxPartitionBytes": "4m", "spark.sql.files.openCostInBytes": "512k"}
+
 
 @dataclass(frozen=True, kw_only=True)
 class Version(Commit):
@@ -140,10 +144,14 @@ class VersionedTable:
         order: Sequence[str] = (),
         is_unique: bool = False,
         notes: Mapping[str, Any] | None = None,
+        is_arranged: bool = False,
     ) -> Version:
-        """Make `rows` the whole table. Unless the caller knows that the `key` `is_unique`, that is looked up."""
+        """Make `rows` the whole table. Unless the caller knows that the `key` `is_unique`, that is looked up.
+
+        `is_arranged` says that the rows come from files in this layout, and need no shuffle.
+        """
         version = Version(operation="overwrite", schema=rows.schema, layout=layout, key=key, order=order)
-        draft = self.folders.draft(version, rows)
+        draft = self._draft_arranged(version, rows) if is_arranged else self.folders.draft(version, rows)
         if key and not is_unique:
             stored_keys = self.folders.read_draft(draft).select(*key)
             is_unique = first_per_key(stored_keys, key, [F.col(key[0])]).count() == draft.row_count
@@ -156,8 +164,13 @@ class VersionedTable:
     def draft_snapshot(
         self, version: Version, operation: str, arrange: Callable[[DataFrame], DataFrame] | None = None
     ) -> Version:
-        """Write a version's rows as a snapshot, to be published by the caller."""
-        draft = self.folders.draft(replace(version, operation=operation), self.scan(version), arrange)
+        """Write a version's rows as a snapshot, to be published by the caller.
+
+        The rows of a version without changes keep their arrangement, unless another is asked for.
+        """
+        copy, rows = replace(version, operation=operation), self.scan(version)
+        is_arranged = not (arrange or version.depth)
+        draft = self._draft_arranged(copy, rows) if is_arranged else self.folders.draft(copy, rows, arrange)
         return draft.as_snapshot(version.is_unique or version.depth > 0)
 
     def merge(self, rows: DataFrame) -> Version:
@@ -185,6 +198,11 @@ class VersionedTable:
             raise ConfigurationError(f"{self.path} was stored without a key and an order, and can only be overwritten")
         return version.key
 
+    def _draft_arranged(self, version: Version, rows: DataFrame) -> Version:
+        """Write rows from the tasks that read them."""
+        with session_settings(rows.sparkSession, _SMALL_SCAN_TASKS):
+            return self.folders.draft(version, rows, lambda arranged: arranged)
+
     def _commit_changes(self, base: Version, rows: DataFrame, operation: str, replaces: bool) -> Version:
         observation, key_bytes = Observation(), F.sum(row_bytes(rows.select(*base.key).schema)).alias("key_bytes")
 
@@ -229,7 +247,7 @@ class VersionedTable:
             is_live = (F.col(FOLDER_NUMBER) >= F.zeroifnull("_replaced_in")) & F.isnull(REMOVED)
             rows = rows.where(is_live).drop("_replaced_in")
         order = [*(F.desc(name) for name in version.order), F.asc(FOLDER_NUMBER)]
-        return first_per_key(rows, version.key, order, row_count if version.is_unique else None)
+        return first_per_key(rows, version.key, order, KeyCounts(row_count) if version.is_unique else None)
 
     def _keys_in(self, version: Version, numbers: Iterable[int], columns: Sequence[str]) -> Measured:
         """Key columns of some folders of changes, with an upper bound of their size."""
