@@ -81,6 +81,22 @@ def test_batches_are_bounded_by_bytes(spark, tmp_path, checkpoint):
     assert sizes == [200] * 6
 
 
+def test_sieved_batches_keep_the_rules_for_null_hot_and_late_lines(arrive, table, checkpoint, sieve_few_rows):
+    first = [raw_row(n, str(n)) for n in range(10, 300)] + [raw_row(n, "hot") for n in range(1000, 3000)]
+    first += [raw_row(1, None), raw_row(1, None), raw_row(2, "S1-M", sku=None), raw_row(3, None, sku=None)]
+    second = [raw_row(n, str(n)) for n in range(300, 600)]
+    second += [raw_row(4, None, sku=None, category=""), raw_row(5, "", date="")]
+    second += [raw_row(10, "10", qty="2"), raw_row(999, "11", ingest_timestamp=hour(-1))]
+
+    for batch in (first, [], second):
+        tiers.maintain_silver(arrive(samples.BRONZE, *batch), table, checkpoint)
+
+    expected = [(4, None, 1), *((n, "Tunic", 1) for n in (1, 2, 5, *range(10, 600), 2999))]
+    assert bag(table.read(), "index", "category", "qty") == Counter(expected)
+    assert table.read_partition("Tunic").count() == len(expected) - 1
+    assert table.version(1).row_count == 294
+
+
 def test_every_line_is_passed_on_once_as_one_of_its_rows(spark, data_dir):
     passed, bronze = queries.stream_dedup(spark, data_dir), bronze_lines(spark, data_dir)
     assert bag(passed, *LINE_KEY) == Counter(set(bag(bronze, *LINE_KEY)))

@@ -267,6 +267,23 @@ def test_a_large_batch_is_merged_and_read_back_in_tasks_of_bounded_size(spark, t
     assert largest_task(table.read()) <= 1.5 * task_rows
 
 
+def test_rows_without_a_rival_are_shuffled_once_to_be_merged_and_not_to_be_read(spark, table, sieve_few_rows):
+    batch, corrections = digests(spark, 5000), digests(spark, 50, time=1)
+    table.create_if_absent(batch.schema, Layout(["part"]), ["id"], ["time"])
+    table.merge(corrections)
+
+    with work_done(spark) as whole:
+        bag(batch.repartition(8, "id"))
+    with work_done(spark) as merging:
+        table.merge(batch)
+    with work_done(spark) as reading:
+        rows = bag(table.read())
+
+    assert rows == bag(corrections) + bag(batch.where("id >= 50"))
+    assert merging["bytes_shuffled"] < 1.5 * whole["bytes_shuffled"]
+    assert reading["bytes_shuffled"] < 0.5 * whole["bytes_shuffled"]
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_any_reader_finds_only_the_rows_published_last(spark, tmp_path, file_format):
     path, layout = str(tmp_path / "table"), Layout(["part"], file_format=file_format)
