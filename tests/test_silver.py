@@ -185,6 +185,27 @@ def test_withdrawn_files_stay_out_of_later_withdrawals_and_rebuilds(spark, tmp_p
     assert bag(silver.read(2)) == bag(silver.read(1))
 
 
+def test_a_rebuild_counts_bronze_without_a_pass_of_its_own(spark, tmp_path):
+    raw_rows(spark, [raw_row(n, str(n // 10)) for n in range(1000)]).write.parquet(str(tmp_path / "bronze"))
+    with work_done(spark) as work:
+        report = rebuild_silver(spark, str(tmp_path / "bronze"), str(tmp_path / "silver"))
+    assert (report.bronze_rows, report.silver_rows, work["rows_read"]) == (1000, 100, 2 * 1000 + 100)
+
+
+def test_a_withdrawal_searches_bronze_once_also_for_hot_null_and_repeated_lines(spark, tmp_path):
+    rows = [raw_row(n, "unaffected") for n in range(20_000)] + [raw_row(n, None) for n in range(20_000, 22_000)]
+    rows += [raw_row(30_000, None, source_file="2.csv"), *[raw_row(30_001, "", sku=None, source_file="2.csv")] * 2]
+    raw_rows(spark, rows).write.parquet(str(tmp_path / "bronze"))
+    bronze, silver = read_table(spark, str(tmp_path / "bronze")), VersionedTable(spark, str(tmp_path / "silver"))
+    assert rebuild_silver(spark, str(tmp_path / "bronze"), silver.path).bronze_rows == len(rows)
+
+    with work_done(spark) as work:
+        changes = withdraw_files(bronze, silver, raw_rows(spark, rows[-1:]))
+
+    assert bag(changes, "order_id", "action", "new_index") == {(None, "reverted", 21_999): 1, ("", "removed", None): 1}
+    assert len(rows) <= work["rows_read"] < 1.5 * len(rows)
+
+
 def test_a_large_withdrawal_sieves_bronze_before_shuffling_it(spark, tmp_path, no_broadcasts, monkeypatch):
     rows = [raw_row(n, str(n), source_file="1.csv") for n in range(200)]
     rows += [raw_row(200, "7", source_file="2.csv"), raw_row(201, None, source_file="2.csv")]

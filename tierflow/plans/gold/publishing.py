@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -14,28 +15,40 @@ from tierflow.plans.silver.cleaning import as_stored
 from tierflow.plans.silver.rebuild import SILVER_LAYOUT
 from tierflow.session import run_together
 from tierflow.sources.layouts import Layout
-from tierflow.sources.tables import publish, read_table
+from tierflow.sources.tables import has_changes, publish, read_table
+from tierflow.sources.workspace import held_on_disk
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class GoldTable:
-    """How a table is built from Silver lines, and the order in which it is presented. Files keep no order."""
+    """How a table is built from which `columns` of Silver lines, and how it is sorted for show. Files keep no order."""
 
     build: Callable[[DataFrame], DataFrame]
+    columns: Sequence[str]
     sort_by: Sequence[str]
     ascending: bool = True
 
 
+_SALES = ("order_id", "qty", "amount")
+
 GOLD_TABLES = {
-    "daily_revenue": GoldTable(sales.daily_revenue, ["date"]),
-    "category_revenue": GoldTable(sales.category_revenue, ["total_revenue"], ascending=False),
-    "status_fulfillment": GoldTable(sales.status_fulfillment, ["status", "fulfilment"]),
-    "sales_by_category": GoldTable(sales.sales_by_category, ["category", "size"]),
-    "sales_by_state": GoldTable(places.sales_by_state, ["ship_state", "ship_city"]),
-    "fulfilment_status": GoldTable(sales.fulfilment_rates, ["fulfilment", "courier_status"]),
-    "b2b_summary": GoldTable(sales.b2b_summary, ["segment"]),
+    "daily_revenue": GoldTable(sales.daily_revenue, ["date", *_SALES], ["date"]),
+    "category_revenue": GoldTable(sales.category_revenue, ["category", *_SALES], ["total_revenue"], ascending=False),
+    "status_fulfillment": GoldTable(
+        sales.status_fulfillment, ["status", "fulfilment", "order_id", "amount"], ["status", "fulfilment"]
+    ),
+    "sales_by_category": GoldTable(
+        sales.sales_by_category, ["category", "size", "qty", "amount"], ["category", "size"]
+    ),
+    "sales_by_state": GoldTable(
+        places.sales_by_state, ["ship_state", "ship_city", "order_id", "amount"], ["ship_state", "ship_city"]
+    ),
+    "fulfilment_status": GoldTable(
+        sales.fulfilment_rates, ["fulfilment", "courier_status", "status"], ["fulfilment", "courier_status"]
+    ),
+    "b2b_summary": GoldTable(sales.b2b_summary, ["b2b", *_SALES], ["segment"]),
 }
 CORE_TABLES = ("daily_revenue", "category_revenue", "status_fulfillment")
 
@@ -57,16 +70,20 @@ def publish_gold(
 ) -> dict[str, DataFrame]:
     """Publish several tables side by side from one version of Silver, and log the first rows of each.
 
-    Silver is not cached: each table reads four narrow columns at most, which is cheaper than holding them.
+    A snapshot is not cached: each table reads four narrow columns at most, which is cheaper than holding them. Changes
+    since the snapshot take joins and a second scan to apply, so that is done once for all tables.
     """
-    lines = read_table(spark, silver_path)
+    columns = dict.fromkeys(column for name in names for column in GOLD_TABLES[name].columns)
+    silver = read_table(spark, silver_path).select(*columns)
+    shared = held_on_disk if len(names) > 1 and has_changes(spark, silver_path) else nullcontext
 
-    def publish_and_show(name: str) -> DataFrame:
+    def publish_and_show(lines: DataFrame, name: str) -> DataFrame:
         stored = publish_table(lines, gold_path, name, file_format)
         log.info("%s begins with\n%s", name, "\n".join(str(row.asDict()) for row in stored.take(preview_rows)))
         return stored
 
-    return dict(zip(names, run_together(spark, publish_and_show, names)))
+    with shared(silver) as lines:
+        return dict(zip(names, run_together(spark, partial(publish_and_show, lines), names)))
 
 
 def publish_open_tables(lines: DataFrame, root: str, file_format: str = "parquet") -> DataFrame:

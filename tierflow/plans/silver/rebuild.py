@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.errors import VerificationError
-from tierflow.operators.dedup import first_per_key
+from tierflow.operators.dedup import KeyCounts, count_keys, first_per_key
 from tierflow.operators.joins import broadcast_if_small, join_on_keys
 from tierflow.plans.silver.cleaning import as_stored, clean_rows
 from tierflow.schema import ARRIVAL_ORDER, LINE_KEY
@@ -36,14 +36,17 @@ class RebuildReport:
         return self.bronze_rows - self.silver_rows
 
 
-def current_lines(bronze: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+def current_lines(
+    bronze: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, counts: KeyCounts | None = None
+) -> DataFrame:
     """The latest row of each order line by `order`, cleaned. Only the surviving rows are parsed.
 
     Rows can tie where record numbers are missing. A hash of their content then decides, so that a rerun agrees.
+    A caller who has the `counts` of the keys spares a pass by giving them.
     """
     content = [name for name in bronze.columns if name not in ARRIVAL_ORDER]
     hashed = bronze.withColumn("_content", F.xxhash64(*content))
-    latest = first_per_key(hashed, LINE_KEY, [F.desc(name) for name in (*order, "_content")])
+    latest = first_per_key(hashed, LINE_KEY, [F.desc(name) for name in (*order, "_content")], counts)
     return clean_rows(latest.drop("_content"))
 
 
@@ -57,8 +60,9 @@ def rebuild_silver(
     """Overwrite Silver with the current lines of Bronze, less the deliveries that have been withdrawn from it."""
     silver = VersionedTable(spark, silver_path)
     bronze = valid_rows(read_table(spark, bronze_path), silver)
-    version = silver.overwrite(current_lines(bronze, order), layout, LINE_KEY, order, is_unique=True)
-    report = RebuildReport(bronze.count(), version.row_count)
+    counts = count_keys(bronze, LINE_KEY)
+    version = silver.overwrite(current_lines(bronze, order, counts), layout, LINE_KEY, order, is_unique=True)
+    report = RebuildReport(counts.ordinary_rows + counts.hot_rows, version.row_count)
     if report.rows_removed < 0 or (report.bronze_rows and not report.silver_rows):
         raise VerificationError(f"{report.bronze_rows} Bronze rows cannot give {report.silver_rows} Silver rows")
     log.info("Bronze %d rows, Silver %d, removed %d", report.bronze_rows, report.silver_rows, report.rows_removed)

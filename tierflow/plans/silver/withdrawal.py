@@ -7,7 +7,7 @@ from tierflow.operators.joins import broadcast_if_small, join_on_keys, rows_with
 from tierflow.plans.silver.rebuild import current_lines, valid_rows, withdrawn_files
 from tierflow.schema import LINE_KEY
 from tierflow.sources.versions import REMOVED, VersionedTable
-from tierflow.sources.workspace import measure
+from tierflow.sources.workspace import held_on_disk, measure
 
 _REPORTED = ("source_file", "status", "amount", "date")
 
@@ -25,11 +25,12 @@ def withdraw_files(bronze: DataFrame, silver: VersionedTable, files: DataFrame)
     base = silver.version()
     supplied = silver.scan(base).join(broadcast_if_small(measure(register.read())), "source_file", "left_semi")
     affected = measure(supplied.select(*LINE_KEY, *[F.col(name).alias(f"old_{name}") for name in _REPORTED]))
-    rivals = valid_rows(rows_with_keys(bronze, affected, LINE_KEY), silver)
-    replacements = current_lines(rivals, base.order).select(*base.schema.names)
-    if affected.row_count:
-        version = silver.replace_keys(base, affected.rows, replacements, "withdraw")
-        replacements = silver.stored_rows(version, [version.number]).where(F.isnull(REMOVED))
+    # Picking the latest rows takes up to three passes, and each would search all of Bronze again.
+    with held_on_disk(valid_rows(rows_with_keys(bronze, affected, LINE_KEY), silver)) as rivals:
+        replacements = current_lines(rivals, base.order).select(*base.schema.names)
+        if affected.row_count:
+            version = silver.replace_keys(base, affected.rows, replacements, "withdraw")
+            replacements = silver.stored_rows(version, [version.number]).where(F.isnull(REMOVED))
 
     new = replacements.select(*LINE_KEY, *[F.col(name).alias(f"new_{name}") for name in ("index", *_REPORTED)])
     changes = join_on_keys(affected.rows, new, LINE_KEY, "left")
